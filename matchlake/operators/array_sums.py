@@ -1,0 +1,64 @@
+"""Add up a fixed-size array, such as a gradient, over all rows. Tasks sum their own rows and merge in a tree."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+FAN_IN = 32
+
+Term = Callable[[pa.RecordBatch], np.ndarray]
+
+
+def _as_row(terms: Iterable[np.ndarray], size: int) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(size)
+    for term in terms:
+        total += term.ravel()
+    yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def _sum(rows: DataFrame, tasks: int, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+    size = math.prod(shape)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_row((np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"]), size)
+
+    totals = rows.mapInArrow(lambda batches: _as_row(map(term, batches), size), "total binary")
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        totals = totals.repartition(tasks).mapInArrow(merge, "total binary")
+    return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(size)).reshape(shape)
+
+
+def sum_arrays(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of `term` over all batches of the rows."""
+    return _sum(rows, rows.rdd.getNumPartitions(), term, shape)
+
+
+@contextmanager
+def repeated_sums(rows: DataFrame) -> Iterator[Callable[[Term, tuple[int, ...]], np.ndarray]]:
+    """`sum_arrays` for many passes over the same rows.
+
+    They are cached as ready Arrow batches, so no pass converts them again. The cache keeps its lineage,
+    and Spark rebuilds whatever a lost executor held.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"packed": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
+
+    def total(term: Term, shape: tuple[int, ...]) -> np.ndarray:
+        def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(term(pa.ipc.open_stream(packed.as_buffer()).read_next_batch()) for packed in batch["packed"])
+
+        return _sum(cache, tasks, unpacked, shape)
+
+    cache = rows.mapInArrow(pack, "packed binary").persist()
+    try:
+        tasks = cache.rdd.getNumPartitions()
+        yield total
+    finally:
+        cache.unpersist()

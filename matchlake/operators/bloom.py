@@ -1,0 +1,61 @@
+"""A Bloom filter of 64-bit hashes that Python tasks can probe, so that they never emit rows no join would keep."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# The filter is broadcast, so it has a fixed upper size: 2**24 words are 128 MB.
+MAX_WORDS = 1 << 24
+HASHES_PER_WORD = 4
+MAX_HASHES_PER_WORD = 32
+CHUNK_WORDS = 1 << 14
+
+
+def _slots(hashes: np.ndarray, word_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's word and its two bits there. One word per hash means one memory access per probe."""
+    return (hashes >> 12) & (word_count - 1), (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63))
+
+
+@dataclass(frozen=True, eq=False)
+class BloomFilter:
+    words: np.ndarray
+
+    def may_contain(self, hashes: np.ndarray) -> np.ndarray:
+        index, bits = _slots(hashes, len(self.words))
+        return self.words[index] & bits == bits
+
+
+def build_bloom_filter(
+    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], hash_count: int
+) -> BloomFilter:
+    """The filter of all hashes of the rows. For more hashes than it could hold, one that lets everything pass."""
+    if hash_count > MAX_WORDS * MAX_HASHES_PER_WORD:
+        return BloomFilter(np.array([-1]))
+    word_count = min(max(1 << (hash_count // HASHES_PER_WORD).bit_length(), CHUNK_WORDS), MAX_WORDS)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = np.zeros(word_count, np.int64)
+        for batch in batches:
+            for hashes in hashes_of(batch):
+                np.bitwise_or.at(words, *_slots(hashes, word_count))
+        for number, chunk in enumerate(words.reshape(-1, CHUNK_WORDS)):
+            if chunk.any():
+                yield pa.record_batch({"number": [number], "chunk": [chunk.tobytes()]})
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        united = {}
+        for batch in batches:
+            for number, chunk in zip(*batch.to_pydict().values()):
+                united[number] = united.get(number, 0) | np.frombuffer(chunk, np.int64)
+        for number, chunk in united.items():
+            yield pa.record_batch({"number": [number], "chunk": [chunk.tobytes()]})
+
+    schema = "number bigint, chunk binary"
+    chunks = np.zeros((word_count // CHUNK_WORDS, CHUNK_WORDS), np.int64)
+    united = rows.mapInArrow(fill, schema).repartition("number").mapInArrow(unite, schema).toArrow()
+    for number, chunk in zip(*united.to_pydict().values()):
+        chunks[number] = np.frombuffer(chunk, np.int64)
+    return BloomFilter(chunks.ravel())

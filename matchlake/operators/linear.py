@@ -1,0 +1,115 @@
+"""Ridge regression of a number on a match's heroes, codes and a few other numbers, fitted in one pass."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.functions.teams import both_teams
+from matchlake.operators.array_sums import sum_arrays
+from matchlake.operators.ordering import top_per_group
+from matchlake.operators.roster import Roster
+from matchlake.store.table import Table
+
+CATEGORIES = ("hero", "lobby_type", "game_mode")
+# The most frequent values of a category get a weight each. Any other value has the average effect.
+VOCABULARY_SIZE = 500
+PENALTY = 20.0
+INTERCEPT_PENALTY = 1e-6
+
+
+def _categories() -> list[Column]:
+    return [(both_teams() if name == "hero" else F.array(name)).alias(name) for name in CATEGORIES]
+
+
+@dataclass(frozen=True)
+class Features:
+    """An indicator per category value in the `vocabulary`, then the `numbers`, as SQL, then a constant."""
+
+    vocabulary: dict[str, Roster]
+    numbers: tuple[str, ...]
+
+    def terms(self) -> list[tuple[str, int | None]]:
+        indicators = [(name, value) for name in CATEGORIES for value in self.vocabulary[name].ids.tolist()]
+        return indicators + [(number, None) for number in (*self.numbers, "1")]
+
+    def inputs(self) -> Column:
+        numbers = ", ".join(f"coalesce(CAST({number} AS DOUBLE), 0D)" for number in (*self.numbers, "1"))
+        return F.struct(*_categories(), F.expr(f"array({numbers}) AS numbers"))
+
+    def matrix(self, inputs: pa.StructArray) -> np.ndarray:
+        indicators = [self.vocabulary[name].indicators(inputs.field(name), np.int8) for name in CATEGORIES]
+        return np.hstack([*indicators, inputs.field("numbers").flatten().to_numpy().reshape(len(inputs), -1)])
+
+
+def learn_vocabulary(matches: DataFrame) -> dict[str, Roster]:
+    """The hero ids and codes that occur, up to VOCABULARY_SIZE of each."""
+    counts = (
+        matches.select(F.posexplode(F.array(*_categories())).alias("category", "values"))
+        .selectExpr("category", "explode_outer(values) AS value")
+        .where("value IS NOT NULL")
+        .groupBy("category", "value")
+        .count()
+    )
+    found = top_per_group(counts, "category", [F.desc("count"), "value"], VOCABULARY_SIZE).collect()
+    return {name: Roster.of(row.value for row in found if row.category == n) for n, name in enumerate(CATEGORIES)}
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.xxhash64("match_id"), F.lit(folds))
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """A row of `weights` per fold of the matches, and the root mean squared `error` on those learned from."""
+
+    features: Features
+    weights: np.ndarray
+    error: float
+
+    @classmethod
+    def fit(cls, matches: DataFrame, features: Features, target: Column, folds: int = 1) -> "LinearModel":
+        """Learn from the matches with a non-null target.
+
+        With several folds, each fold's weights are learned from the other folds, so that no match's prediction
+        draws on its own target. That is still one pass, because the folds' moments add up.
+        """
+        size = len(features.terms())
+
+        def moments(batch: pa.RecordBatch) -> np.ndarray:
+            rows = np.column_stack([features.matrix(batch["inputs"]), batch["target"].to_numpy()])
+            parts = (rows[batch["fold"].to_numpy() == fold] for fold in range(folds))
+            return np.stack([part.T @ part for part in parts])
+
+        examples = matches.select(features.inputs().alias("inputs"), target.alias("target"), _fold(folds).alias("fold"))
+        by_fold = sum_arrays(examples.where("target IS NOT NULL"), moments, (folds, size + 1, size + 1))
+        ridge = np.diag([PENALTY] * (size - 1) + [INTERCEPT_PENALTY])
+        taught = by_fold if folds == 1 else [np.delete(by_fold, fold, axis=0).sum(axis=0) for fold in range(folds)]
+        weights = np.array([np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1]) for sums in taught])
+        misses = np.column_stack([weights, -np.ones(folds)])
+        squared_error = np.einsum("fi,fij,fj->", misses, by_fold, misses)
+        return cls(features, weights, float(np.sqrt(max(squared_error, 0) / max(by_fold[:, -2, -2].sum(), 1))))
+
+    def prediction(self) -> Column:
+        features, weights = self.features, self.weights
+
+        @F.arrow_udf("double")
+        def predict(inputs: pa.Array, fold: pa.Array) -> pa.Array:
+            return pa.array((features.matrix(inputs) @ weights.T)[np.arange(len(fold)), fold.to_numpy()])
+
+        return predict(features.inputs(), _fold(len(weights)))
+
+    def save(self, table: Table) -> None:
+        terms, values = zip(*self.features.terms())
+        columns = {"position": range(len(terms)), "term": terms, "value": pa.array(values, pa.int64())}
+        rows = table.spark.createDataFrame(pa.table(columns | {"weights": self.weights.T.tolist()}))
+        table.replace(rows, error=self.error)
+
+    @classmethod
+    def load(cls, table: Table) -> "LinearModel":
+        rows = sorted(table.read().collect(), key=lambda row: row.position)
+        vocabulary = {name: Roster.of(row.value for row in rows if row.term == name) for name in CATEGORIES}
+        numbers = tuple(row.term for row in rows[:-1] if row.value is None)
+        return cls(Features(vocabulary, numbers), np.array([row.weights for row in rows]).T, table.notes["error"])

@@ -1,0 +1,130 @@
+"""Penalized logistic regression on features that are rebuilt from the picks in every pass.
+
+MLlib would cache a feature vector per match, which with pair features is tens of times the size of the match
+itself, and would take hundreds of passes on features this correlated. Here each pass sums the exact loss and
+gradient over all matches. The optimizer is L-BFGS whose first guess at the curvature comes from a small sample
+(Byrd, Chin, Neveitt and Nocedal 2011). The sample only sets the number of passes, about a dozen, not the answer.
+"""
+
+import math
+from collections.abc import Callable
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from matchlake.operators.array_sums import repeated_sums
+
+MAX_PASSES = 300
+MAX_INNER_STEPS = 40
+INNER_TOLERANCE = 0.03
+
+# The variance of an outcome at the chances that are typical between two teams.
+OUTCOME_VARIANCE = 0.23
+
+Rows = pa.RecordBatch | pa.Table
+LinearMap = Callable[[np.ndarray], np.ndarray]
+
+
+class Design(Protocol):
+    """The feature matrix X of some matches."""
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """X times the weights: radiant's log odds in each match."""
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The transpose of X times one value per match."""
+
+    def squares(self) -> np.ndarray:
+        """The sum of squares of each column of X."""
+
+
+class NotConverged(RuntimeError):
+    """The weights were still moving after the last pass allowed."""
+
+
+def chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def fit_logistic(
+    matches: DataFrame,
+    match_count: int,
+    design: Callable[[Rows], Design],
+    penalties: np.ndarray,
+    tolerance: float,
+    sample_size: int = 30_000,
+) -> np.ndarray:
+    """The weights that minimize the summed log loss on `radiant_win` plus half of `penalties` times their squares."""
+    if not match_count:
+        return np.zeros(len(penalties))
+    sample = matches.where(f"pmod(xxhash64(match_id), {math.ceil(match_count / sample_size) + 1}) = 0").toArrow()
+    first_guess = _sampled_inverse_curvature(design(sample), match_count / max(len(sample), 1), penalties)
+
+    with repeated_sums(matches.drop("match_id")) as total:
+
+        def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            def loss_and_gradient(batch: pa.RecordBatch) -> np.ndarray:
+                features, won = design(batch), batch["radiant_win"].to_numpy(zero_copy_only=False)
+                margins = features.margins(weights)
+                return np.r_[np.logaddexp(0, np.where(won, -margins, margins)).sum(), features.totals(chance(margins) - won)]
+
+            sums = total(loss_and_gradient, (1 + len(weights),))
+            return sums[0] + penalties * weights @ weights / 2, sums[1:] + penalties * weights
+
+        return _minimize(evaluate, first_guess, np.zeros(len(penalties)), tolerance)
+
+
+def _sampled_inverse_curvature(sample: Design, matches_per_row: float, penalties: np.ndarray) -> LinearMap:
+    """Solve against the sample's Hessian by conjugate gradients. Every feature counts as seen at least once."""
+    scale = OUTCOME_VARIANCE * matches_per_row
+    ridge = np.maximum(penalties, scale)
+    diagonal = scale * sample.squares() + ridge
+
+    def solve(target: np.ndarray) -> np.ndarray:
+        solution, residual = np.zeros(len(target)), target
+        direction = residual / diagonal
+        size = first_size = residual @ direction
+        for _ in range(MAX_INNER_STEPS):
+            if size <= INNER_TOLERANCE**2 * first_size:
+                break
+            pushed = scale * sample.totals(sample.margins(direction)) + ridge * direction
+            length = size / (direction @ pushed)
+            solution, residual = solution + length * direction, residual - length * pushed
+            size, last_size = residual @ (residual / diagonal), size
+            direction = residual / diagonal + size / last_size * direction
+        return solution
+
+    return solve
+
+
+def _minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], first_guess: LinearMap, weights: np.ndarray, tolerance: float
+) -> np.ndarray:
+    loss, gradient = evaluate(weights)
+    history = []
+    step = -first_guess(gradient)
+    for _ in range(MAX_PASSES):
+        if np.abs(step).max() <= tolerance:
+            return weights + step
+        new_loss, new_gradient = evaluate(weights + step)
+        change = new_gradient - gradient
+        if new_loss > loss * (1 + 1e-10):
+            step = step * np.clip(-(gradient @ step) / (change @ step), 0.05, 0.5)
+            continue
+        if change @ step > 0:
+            history.append((step, change))
+        weights, loss, gradient = weights + step, new_loss, new_gradient
+        step = -_corrected(first_guess, history, gradient)
+    raise NotConverged(f"A weight still moved by {np.abs(step).max():.1e} after {MAX_PASSES} passes")
+
+
+def _corrected(first_guess: LinearMap, history: list[tuple[np.ndarray, np.ndarray]], vector: np.ndarray) -> np.ndarray:
+    """Apply the BFGS estimate of the inverse Hessian, given each earlier step and its change of the gradient."""
+    if not history:
+        return first_guess(vector)
+    step, change = history[-1]
+    along = step @ vector / (step @ change)
+    rest = _corrected(first_guess, history[:-1], vector - along * change)
+    return rest + step * (along - change @ rest / (step @ change))

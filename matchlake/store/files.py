@@ -1,0 +1,73 @@
+"""The few file operations that tables need, on any file system that Spark can read."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+def plain_uri(listed: str) -> str:
+    """A URI as Spark lists it, in the form that `Folder.uri` has and that readers take."""
+    return unquote(listed).replace(":///", ":/", 1)
+
+
+class Folder:
+    """A folder on the Hadoop file system of its URI. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(self._new_path(path))
+        self.uri = self._root.toString()
+
+    def _at(self, name: str):
+        return self._new_path(self._root, name)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the file that sorts last among those that match a glob pattern."""
+        found = self._fs.globStatus(self._at(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a file appear with its whole content at once. An existing file is an error."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.tmp")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(self._at(name)) or not self._fs.rename(draft, self._at(name)):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{self.uri}/{name} was written by someone else")
+
+    def new_subfolder(self) -> "NewFolder":
+        return NewFolder(self._fs, self._at(f"data/{uuid.uuid4().hex}"))
+
+
+class NewFolder:
+    """A folder under a random name that this run chose, and so the only kind that it may remove."""
+
+    def __init__(self, fs, path):
+        self._fs, self._path = fs, path
+        self.uri = path.toString()
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+
+    @contextmanager
+    def discarded_on_error(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            self.discard()
+            raise
