@@ -1,4 +1,4 @@
-"""Strict conversion of JSON values to column types, as SQL text for use inside array lambdas.
+"""Strict conversion of JSON values to column types, as SQL text that also works inside array lambdas.
 
 Spark's own casts are too forgiving here: they turn `true` into 1, 2.5 into 2 and "true" into a boolean.
 So each value is judged by its compact JSON text, in which strings still have their quotes.
@@ -8,7 +8,6 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Inte
 
 DIGITS = r'^"?-?\d+"?$'
 NUMBER = r'^"?-?\d+(\.\d+)?([eE][-+]?\d+)?"?$'
-INTEGER_ARRAY = r"^\[[-\dnul,]*\]$"
 
 
 def json_text(variant: str, target: DataType) -> str:
@@ -34,10 +33,7 @@ def typed_value(text: str, target: DataType) -> str:
                 f" WHEN {text} RLIKE r'{NUMBER}' AND {exact} % 1 = 0 THEN try_cast({exact} AS {name}) END"
             )
         case ArrayType(elementType=IntegralType()):
-            elements = f"try_cast(parse_json({text}) AS {name})"
-            # Only a number of ten digits or more can be out of range and so be lost in the cast.
-            intact = rf"NOT {text} RLIKE r'\d{{10}}' OR to_json({elements}) = {text}"
-            return f"CASE WHEN {text} RLIKE r'{INTEGER_ARRAY}' AND ({intact}) THEN {elements} END"
+            return f"CASE WHEN startswith({text}, '[') THEN from_json({text}, '{name}') END"
     raise TypeError(f"No JSON form is declared for {name}")
 
 

@@ -10,29 +10,41 @@ from pyspark.sql import functions as F
 TEAM_SIZE = 5
 
 
-def hero_set(team: str | Column) -> Column:
-    """The distinct non-null ids of a team; empty for a null team."""
-    return F.array_except(F.coalesce(team, F.array()), F.expr("array(CAST(NULL AS INT))"))
+def is_lineup(team: str) -> Column:
+    """Whether the team has exactly five elements, all different and not null. Never null."""
+    firsts = " AND ".join(f"array_position({team}, get({team}, {slot})) = {slot + 1}" for slot in range(TEAM_SIZE))
+    return F.expr(f"(size({team}) = {TEAM_SIZE} AND {firsts}) IS TRUE")
+
+
+def lineup(team: str) -> Column:
+    """The team's ids in ascending order if it is a lineup, otherwise null."""
+    return F.when(is_lineup(team), F.sort_array(team))
+
+
+def hero_set(team: str) -> Column:
+    """The distinct non-null ids of a team; empty for a null team. Only an odd team pays for a hash set."""
+    cleaned = F.expr(f"array_except(coalesce({team}, array()), array(CAST(NULL AS INT)))")
+    return F.when(is_lineup(team), F.col(team)).otherwise(cleaned)
 
 
 def both_teams() -> Column:
-    """The elements of both teams, nulls and repeats included."""
+    """The elements of both teams, radiant first, nulls and repeats included."""
     return F.expr("concat(coalesce(radiant_team, array()), coalesce(dire_team, array()))")
 
 
-def players() -> Column:
-    """The distinct non-null ids that either team lists."""
-    return hero_set(both_teams())
+def is_five_a_side() -> Column:
+    """Whether two lineups with no id in common meet. Never null."""
+    return is_lineup("radiant_team") & is_lineup("dire_team") & F.expr("NOT arrays_overlap(radiant_team, dire_team)")
 
 
-def winning_team() -> Column:
-    """The winning side's team; null while the outcome is unknown."""
-    return F.expr("CASE WHEN radiant_win THEN radiant_team WHEN NOT radiant_win THEN dire_team END")
+def lists(team: str, hero: str) -> Column:
+    """Whether the team lists the hero. Never null, unlike `array_contains`."""
+    return F.expr(f"array_contains({team}, {hero}) IS TRUE")
 
 
-def lists(team: str | Column, hero: str) -> Column:
-    """Whether the team lists the hero. Never null, unlike `array_contains`."""
-    return F.coalesce(F.array_contains(team, F.col(hero)), F.lit(False))
+def has_won(hero: str) -> Column:
+    """Whether the winning side lists the hero. False while the outcome is unknown."""
+    return lists("CASE WHEN radiant_win THEN radiant_team WHEN NOT radiant_win THEN dire_team END", hero)
 
 
 def result_label() -> Column:
@@ -40,16 +52,6 @@ def result_label() -> Column:
     return F.expr("IF(won, 'Win', 'Loss')")
 
 
-def is_lineup(team: str | Column) -> Column:
-    """Whether the team has exactly five elements, all different and not null."""
-    return (F.size(team) == TEAM_SIZE) & (F.size(hero_set(team)) == TEAM_SIZE)
-
-
-def lineup(team: str | Column) -> Column:
-    """The team's ids in ascending order if it is a lineup, otherwise null."""
-    return F.when(is_lineup(team), F.sort_array(team))
-
-
 def ids_text(ids: str) -> Column:
     """An array of ids joined by commas."""
     return F.expr(f"array_join(CAST({ids} AS ARRAY<STRING>), ',')")

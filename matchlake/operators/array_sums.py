@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 FAN_IN = 32
@@ -38,27 +39,40 @@ def sum_arrays(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarra
     return _sum(rows, rows.rdd.getNumPartitions(), term, shape)
 
 
-@contextmanager
-def repeated_sums(rows: DataFrame) -> Iterator[Callable[[Term, tuple[int, ...]], np.ndarray]]:
-    """`sum_arrays` for many passes over the same rows.
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"packed": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(packed.as_buffer()).read_next_batch() for packed in batch["packed"])
+
+
+class CachedRows:
+    """Rows kept on the executors for many `sum_arrays` passes, within a `with` block.
 
     They are cached as ready Arrow batches, so no pass converts them again. The cache keeps its lineage,
     and Spark rebuilds whatever a lost executor held.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"packed": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
+    def __init__(self, rows: DataFrame):
+        self._schema = rows.schema
+        self._cache = rows.mapInArrow(_packed, "packed binary")
+
+    def __enter__(self) -> "CachedRows":
+        self._tasks = self._cache.persist().rdd.getNumPartitions()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._cache.unpersist()
 
-    def total(term: Term, shape: tuple[int, ...]) -> np.ndarray:
-        def unpacked(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(term(pa.ipc.open_stream(packed.as_buffer()).read_next_batch()) for packed in batch["packed"])
+    def sum(self, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+        return _sum(self._cache, self._tasks, lambda batch: sum(map(term, _unpacked(batch))), shape)
 
-        return _sum(cache, tasks, unpacked, shape)
+    def sample(self, fraction: float) -> DataFrame:
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            random = np.random.default_rng(TaskContext.get().partitionId())
+            for rows in chain.from_iterable(map(_unpacked, batches)):
+                yield rows.filter(random.random(len(rows)) < fraction)
 
-    cache = rows.mapInArrow(pack, "packed binary").persist()
-    try:
-        tasks = cache.rdd.getNumPartitions()
-        yield total
-    finally:
-        cache.unpersist()
+        return self._cache.mapInArrow(draw, self._schema)

@@ -6,7 +6,7 @@ gradient over all matches. The optimizer is L-BFGS whose first guess at the curv
 (Byrd, Chin, Neveitt and Nocedal 2011). The sample only sets the number of passes, about a dozen, not the answer.
 """
 
-import math
+import logging
 from collections.abc import Callable
 from typing import Protocol
 
@@ -14,9 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchlake.operators.array_sums import repeated_sums
+from matchlake.operators.array_sums import CachedRows
+
+log = logging.getLogger(__name__)
 
 MAX_PASSES = 300
+ROUNDING_NOISE = 1e-10
+
+SAMPLE_SIZE = 30_000
 MAX_INNER_STEPS = 40
 INNER_TOLERANCE = 0.03
 
@@ -25,6 +30,7 @@ OUTCOME_VARIANCE = 0.23
 
 Rows = pa.RecordBatch | pa.Table
 LinearMap = Callable[[np.ndarray], np.ndarray]
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 class Design(Protocol):
@@ -49,31 +55,28 @@ def chance(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    matches: DataFrame,
-    match_count: int,
-    design: Callable[[Rows], Design],
-    penalties: np.ndarray,
-    tolerance: float,
-    sample_size: int = 30_000,
+    matches: CachedRows, match_count: int, design: Callable[[Rows], Design], penalties: np.ndarray, min_gain: float
 ) -> np.ndarray:
-    """The weights that minimize the summed log loss on `radiant_win` plus half of `penalties` times their squares."""
+    """The weights that minimize the summed log loss on `radiant_win` plus half of `penalties` times their squares.
+
+    The search ends with the first step that is expected to lower that sum by no more than `min_gain`.
+    """
     if not match_count:
         return np.zeros(len(penalties))
-    sample = matches.where(f"pmod(xxhash64(match_id), {math.ceil(match_count / sample_size) + 1}) = 0").toArrow()
+    sample = matches.sample(SAMPLE_SIZE / (SAMPLE_SIZE + max(match_count, SAMPLE_SIZE))).toArrow()
     first_guess = _sampled_inverse_curvature(design(sample), match_count / max(len(sample), 1), penalties)
 
-    with repeated_sums(matches.drop("match_id")) as total:
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def loss_and_gradient(batch: pa.RecordBatch) -> np.ndarray:
+            features, won = design(batch), batch["radiant_win"].to_numpy(zero_copy_only=False)
+            margins = features.margins(weights)
+            loss = np.logaddexp(0, np.where(won, -margins, margins)).sum(dtype=np.float64)
+            return np.r_[loss, features.totals(chance(margins) - won)]
 
-        def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            def loss_and_gradient(batch: pa.RecordBatch) -> np.ndarray:
-                features, won = design(batch), batch["radiant_win"].to_numpy(zero_copy_only=False)
-                margins = features.margins(weights)
-                return np.r_[np.logaddexp(0, np.where(won, -margins, margins)).sum(), features.totals(chance(margins) - won)]
+        sums = matches.sum(loss_and_gradient, (1 + len(weights),))
+        return sums[0] + penalties * weights @ weights / 2, sums[1:] + penalties * weights
 
-            sums = total(loss_and_gradient, (1 + len(weights),))
-            return sums[0] + penalties * weights @ weights / 2, sums[1:] + penalties * weights
-
-        return _minimize(evaluate, first_guess, np.zeros(len(penalties)), tolerance)
+    return _minimize(evaluate, first_guess, np.zeros(len(penalties)), min_gain)
 
 
 def _sampled_inverse_curvature(sample: Design, matches_per_row: float, penalties: np.ndarray) -> LinearMap:
@@ -99,25 +102,25 @@ def _sampled_inverse_curvature(sample: Design, matches_per_row: float, penalties
     return solve
 
 
-def _minimize(
-    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], first_guess: LinearMap, weights: np.ndarray, tolerance: float
-) -> np.ndarray:
+def _minimize(evaluate: Objective, first_guess: LinearMap, weights: np.ndarray, min_gain: float) -> np.ndarray:
     loss, gradient = evaluate(weights)
     history = []
     step = -first_guess(gradient)
-    for _ in range(MAX_PASSES):
-        if np.abs(step).max() <= tolerance:
+    for number in range(1, MAX_PASSES + 1):
+        gain = -(gradient @ step) / 2
+        log.debug("Pass %d: loss %.6f, expected gain %.2e", number, loss, gain)
+        if abs(gain) <= min_gain:
             return weights + step
         new_loss, new_gradient = evaluate(weights + step)
         change = new_gradient - gradient
-        if new_loss > loss * (1 + 1e-10):
-            step = step * np.clip(-(gradient @ step) / (change @ step), 0.05, 0.5)
+        if new_loss > loss * (1 + ROUNDING_NOISE):
+            step = step * np.clip(2 * gain / (change @ step), 0.05, 0.5)
             continue
         if change @ step > 0:
             history.append((step, change))
         weights, loss, gradient = weights + step, new_loss, new_gradient
         step = -_corrected(first_guess, history, gradient)
-    raise NotConverged(f"A weight still moved by {np.abs(step).max():.1e} after {MAX_PASSES} passes")
+    raise NotConverged(f"The loss was still expected to fall by {gain:.1e} after {MAX_PASSES} passes")
 
 
 def _corrected(first_guess: LinearMap, history: list[tuple[np.ndarray, np.ndarray]], vector: np.ndarray) -> np.ndarray:

@@ -14,13 +14,35 @@ Ids that the hero list lacks are dropped afterwards, from the counts, with `only
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.rates import wins_and_total
-from matchlake.functions.teams import lists, players, winning_team
+from matchlake.functions.rates import sums, wins_and_total
+from matchlake.functions.teams import both_teams, has_won, lists
+
+
+def explode_distinct(rows: DataFrame, ids: str, name: str, where: str = "TRUE") -> DataFrame:
+    """One row per distinct non-null element of the array `ids`, as `name`, with its first index as `<name>_at`.
+
+    On arrays this short, skipping later occurrences is much cheaper than the hash set of `array_distinct`.
+    """
+    elements = rows.selectExpr("*", f"posexplode_outer({ids}) AS ({name}_at, {name})")
+    return elements.where(f"({where}) AND array_position({ids}, {name}) = {name}_at + 1")
+
+
+def _winners_first(matches: DataFrame) -> DataFrame:
+    """Add the teams as `first_team` and `second_team`, never null. If the match is `decided`, the first one won."""
+    return matches.selectExpr(
+        "*",
+        "coalesce(IF(radiant_win, radiant_team, dire_team), array()) AS first_team",
+        "coalesce(IF(radiant_win, dire_team, radiant_team), array()) AS second_team",
+        "radiant_win IS NOT NULL AS decided",
+    )
 
 
 def hero_rows(matches: DataFrame) -> DataFrame:
     """One row per match and id that it lists: the match's columns, `hero_id` and `won`."""
-    return matches.withColumn("hero_id", F.explode(players())).withColumn("won", lists(winning_team(), "hero_id"))
+    players = _winners_first(matches).selectExpr("*", "concat(first_team, second_team) AS players")
+    return explode_distinct(players, "players", "hero_id").selectExpr(
+        *matches.columns, "hero_id", "decided AND hero_id_at < size(first_team) AS won"
+    )
 
 
 def hero_tally(matches: DataFrame, *by: str) -> DataFrame:
@@ -31,15 +53,18 @@ def hero_tally(matches: DataFrame, *by: str) -> DataFrame:
 def _first_teammates(matches: DataFrame) -> DataFrame:
     """One row per side and `id1` in its `team`.
 
-    `counted` is the radiant team where this is a dire row and radiant lists `id1` too. A group that lies
-    wholly in `counted` has had its row for this match.
+    `again` marks a row of the second team whose id the first team lists too. A group that lies wholly in the
+    first team has had its row for this match.
     """
+    sides = (
+        _winners_first(matches)
+        .selectExpr("*", "explode(array(TRUE, FALSE)) AS is_first")
+        .selectExpr("*", "IF(is_first, first_team, second_team) AS team")
+    )
     return (
-        matches.selectExpr("*", "explode(array(TRUE, FALSE)) AS on_radiant")
-        .selectExpr("*", "array_distinct(IF(on_radiant, radiant_team, dire_team)) AS team")
-        .selectExpr("*", "explode_outer(team) AS id1")
-        .selectExpr("*", "IF(NOT on_radiant AND array_contains(radiant_team, id1), radiant_team, NULL) AS counted")
-        .withColumn("won", lists(winning_team(), "id1"))
+        explode_distinct(sides, "team", "id1")
+        .selectExpr("*", "(NOT is_first AND array_contains(first_team, id1)) IS TRUE AS again")
+        .selectExpr("*", "decided AND (is_first OR again) AS won")
     )
 
 
@@ -49,28 +74,23 @@ def pair_rows(matches: DataFrame, with_solo: bool = False) -> DataFrame:
     `with_solo` adds a row per hero with `id1 = id2`, so that one scan counts both pairs and single heroes.
     """
     return (
-        _first_teammates(matches)
-        .selectExpr("*", "explode_outer(team) AS id2")
-        .where("id1 <= id2" if with_solo else "id1 < id2")
-        .where(~lists("counted", "id2"))
-        .drop("on_radiant", "team", "counted")
+        explode_distinct(_first_teammates(matches), "team", "id2", where="id1 <= id2" if with_solo else "id1 < id2")
+        .where(~(F.col("again") & lists("first_team", "id2")))
+        .select(*matches.columns, "id1", "id2", "won")
     )
 
 
-def pair_tally(matches: DataFrame, with_solo: bool = False) -> DataFrame:
-    """`wins` and `total` per `id1` and `id2` of `pair_rows`."""
-    return pair_rows(matches, with_solo).groupBy("id1", "id2").agg(*wins_and_total())
+def pair_tally(matches: DataFrame, *by: str, with_solo: bool = False) -> DataFrame:
+    """`wins` and `total` per `id1` and `id2` of `pair_rows`, within each value of the columns `by`."""
+    return pair_rows(matches, with_solo).groupBy(*by, "id1", "id2").agg(*wins_and_total())
 
 
 def trio_tally(matches: DataFrame) -> DataFrame:
     """`wins` and `total` per three teammates, `id1` below `id2` below `id3`."""
+    pairs = explode_distinct(_first_teammates(matches), "team", "id2", where="id1 < id2")
     return (
-        _first_teammates(matches)
-        .selectExpr("*", "explode_outer(team) AS id2")
-        .where("id1 < id2")
-        .selectExpr("*", "explode_outer(team) AS id3")
-        .where("id2 < id3")
-        .where(~(lists("counted", "id2") & lists("counted", "id3")))
+        explode_distinct(pairs, "team", "id3", where="id2 < id3")
+        .where(~(F.col("again") & lists("first_team", "id2") & lists("first_team", "id3")))
         .groupBy("id1", "id2", "id3")
         .agg(*wins_and_total())
     )
@@ -82,14 +102,15 @@ def encounter_rows(matches: DataFrame) -> DataFrame:
     `together` and `opposed` say how they met; both hold if one of them is on both sides. `won1` and `won2`
     are their own results.
     """
-    rows = matches.withColumn("players", players())
+    rows = matches.withColumn("players", both_teams())
     for n in (1, 2):
         rows = (
-            rows.selectExpr("*", f"explode_outer(players) AS id{n}")
-            .withColumns({f"radiant{n}": lists("radiant_team", f"id{n}"), f"dire{n}": lists("dire_team", f"id{n}")})
+            explode_distinct(rows, "players", f"id{n}", where=f"id1 <= id{n}")
+            .withColumn(f"radiant{n}", F.expr(f"id{n}_at < coalesce(array_size(radiant_team), 0)"))
+            .withColumn(f"dire{n}", ~F.col(f"radiant{n}") | lists("dire_team", f"id{n}"))
             .selectExpr("*", f"radiant_win IS NOT NULL AND IF(radiant_win, radiant{n}, dire{n}) AS won{n}")
         )
-    return rows.where("id1 <= id2").selectExpr(
+    return rows.selectExpr(
         "id1",
         "id2",
         "(radiant1 AND radiant2) OR (dire1 AND dire2) AS together",
@@ -102,25 +123,20 @@ def encounter_rows(matches: DataFrame) -> DataFrame:
 def opponent_tally(matches: DataFrame) -> DataFrame:
     """`total` meetings and the `wins` of `hero_id`, per ordered `hero_id` and different `opponent_id`."""
     met_the_other_way_too = lists("dire_team", "id1") & lists("radiant_team", "id2")
+    radiant = explode_distinct(matches, "radiant_team", "id1").withColumn("won", has_won("id1"))
     by_side = (
-        matches.selectExpr("*", "array_distinct(dire_team) AS opponents")
-        .selectExpr("*", "explode(array_distinct(radiant_team)) AS id1")
-        .withColumn("won", lists(winning_team(), "id1"))
-        .selectExpr("*", "explode_outer(opponents) AS id2")
+        explode_distinct(radiant, "dire_team", "id2")
         .where(F.expr("id1 < id2") | (F.expr("id1 > id2") & ~met_the_other_way_too))
         .groupBy("id1", "id2")
         .agg(*wins_and_total(), wins_of("id2").alias("id2_wins"))
     )
-    return (
-        both_ways(by_side, "opponent_id", wins="id2_wins")
-        .groupBy("hero_id", "opponent_id")
-        .agg(F.sum("wins").alias("wins"), F.sum("total").alias("total"))
-    )
+    turned = both_ways(by_side, "opponent_id", wins="id2_wins")
+    return turned.groupBy("hero_id", "opponent_id").agg(*sums("wins", "total"))
 
 
 def wins_of(hero: str) -> Column:
     """Aggregate: in how many of the rows' matches the id in this column won."""
-    return F.sum(lists(winning_team(), hero).cast("long"))
+    return F.sum(has_won(hero).cast("long"))
 
 
 def both_ways(pairs: DataFrame, other: str, **turned: str) -> DataFrame:
@@ -136,9 +152,9 @@ def both_ways(pairs: DataFrame, other: str, **turned: str) -> DataFrame:
     )
 
 
-def solo_value(value: str, hero: str, solo: str = "id1 = id2") -> Column:
-    """In a tally with solo rows, `value` on the solo row of the id in column `hero`."""
-    return F.max(F.expr(f"IF({solo}, {value}, NULL)")).over(Window.partitionBy(hero))
+def solo_value(value: str, hero: str, *by: str, solo: str = "id1 = id2") -> Column:
+    """In a tally with solo rows, `value` on the solo row of the id in column `hero`, within the columns `by`."""
+    return F.max(F.expr(f"IF({solo}, {value}, NULL)")).over(Window.partitionBy(*by, hero))
 
 
 def only_listed(rows: DataFrame, heroes: DataFrame, *id_columns: str) -> DataFrame:

@@ -82,20 +82,14 @@ def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     gains 32 times the mean of its results minus those expectations.
     """
     spark, roster = matches.sparkSession, Roster.listed(heroes)
-    dated = regular_matches(matches.where(has_start()), roster).select(period(DAY).alias("day"), "radiant_win", *TEAMS)
-    # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected or broadcast here.
-    periods = _periods(dated.groupBy("day").count().collect())
-    calendar = pa.table(
-        {
-            "day": pa.array([day for days in periods for day in days], pa.int64()),
-            "period": pa.array([number for number, days in enumerate(periods) for _ in days], pa.int32()),
-        }
-    )
-    by_period = stage(dated.join(F.broadcast(spark.createDataFrame(calendar)), "day").hint("rebalance", "day"), "period")
+    regular = regular_matches(matches.where(has_start()), roster)
+    by_day = stage(regular.select(period(DAY).alias("day"), "radiant_win", *TEAMS).hint("rebalance", "day"), "day")
+    # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected here.
+    periods = _periods(by_day.groupBy("day").count().collect())
 
     ratings, played = np.full(len(roster), START_RATING), [SURPRISES.empty_table()]
-    for number, days in enumerate(periods):
-        played.append(_play(by_period.where(F.col("period") == number), days, roster, ratings))
+    for days in periods:
+        played.append(_play(by_day.where(F.col("day").between(days[0], days[-1])), days, roster, ratings))
         ratings = _updated(ratings, roster, played[-1])
 
     gains = F.sum(F.expr(f"{K_FACTOR}D * surprise / matches")).over(Window.partitionBy("hero_id").orderBy("day"))

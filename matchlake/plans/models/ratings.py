@@ -1,30 +1,32 @@
 """What each hero, and each pair, adds to the odds of winning once the rest of the match is allowed for."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import TEAM_SIZE, players
+from matchlake.functions.teams import TEAM_SIZE, is_five_a_side
+from matchlake.operators.array_sums import CachedRows
 from matchlake.operators.logistic import Rows, fit_logistic
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
-from matchlake.operators.tallies import hero_tally, pair_tally
 from matchlake.schemas import TEAMS
 from matchlake.sources.tables import matches_and_heroes
 
 # The loss gains half of the penalty times each squared weight.
 STRENGTH_PENALTY = 1.0
 PAIR_PENALTY = 100.0
-TOLERANCE = 1e-8
+# No weight is further than this from its exact value.
+TOLERANCE = 1e-7
 
 
 def regular_matches(matches: DataFrame, roster: Roster) -> DataFrame:
     """The decided matches between two teams of five that together list ten different heroes of the roster."""
-    sized = " AND ".join(f"size({team}) = {TEAM_SIZE}" for team in TEAMS)
-    listed = " AND ".join(roster.contains(f"get({team}, {slot})") for team in TEAMS for slot in range(TEAM_SIZE))
-    return matches.where(f"radiant_win IS NOT NULL AND {sized} AND {listed}").where(F.size(players()) == 2 * TEAM_SIZE)
+    listed = " AND ".join(f"forall({team}, id -> {roster.contains('id')})" for team in TEAMS)
+    return matches.where(F.col("radiant_win").isNotNull() & is_five_a_side()).where(listed)
 
 
 def team_positions(rows: Rows, roster: Roster) -> list[np.ndarray]:
@@ -54,56 +56,54 @@ class TeamScores:
         return np.r_[np.bincount(np.append(self.radiant, self.dire), minlength=self.size), self.radiant.shape[1]]
 
 
-def _fit_team_scores(regular: DataFrame, design, size: int, penalty: float) -> np.ndarray | None:
-    """The weights, or None unless both outcomes occur, since the side's advantage would then be infinite."""
-    count, radiant_wins = regular.selectExpr("count(*)", "count_if(radiant_win)").first()
-    if not 0 < radiant_wins < count:
-        return None
-    examples = regular.select("match_id", "radiant_win", *[F.sort_array(team).alias(team) for team in TEAMS])
-    return fit_logistic(examples, count, design, np.r_[np.full(size, penalty), 0], TOLERANCE)
-
+def _fit_team_scores(
+    regular: DataFrame, design: Callable[[Rows], TeamScores], size: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, and in how many matches each of the first `size` occurs.
 
-def _odds_factor(weights: np.ndarray, roster: Roster, *id_columns: str) -> Column:
-    """Look up the weight of the given ids in an array with one axis per id."""
+    Unless both outcomes occur the side's advantage would be infinite, so then no weight counts as occurring.
+    """
 
-    @F.arrow_udf("double")
-    def look_up(*ids: pa.Array) -> pa.Array:
-        return pa.array(weights[tuple(roster.positions(column.to_numpy()) for column in ids)])
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return np.r_[design(batch).squares(), batch["radiant_win"].true_count]
 
-    return F.exp(look_up(*id_columns)).alias("odds_factor")
+    with CachedRows(regular) as examples:
+        uses, (match_count, radiant_wins) = np.split(examples.sum(count, (size + 2,)).astype(np.int64), [size])
+        if not 0 < radiant_wins < match_count:
+            return np.zeros(size + 1), np.zeros_like(uses)
+        penalties = np.r_[np.full(size, penalty), 0]
+        return fit_logistic(examples, match_count, design, penalties, min_gain=penalty * TOLERANCE**2 / 2), uses
 
 
 def hero_strength_ratings(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which each hero, and the radiant side itself, multiplies the odds of winning."""
     roster = Roster.listed(heroes)
-    regular = regular_matches(matches, roster)
 
     def design(rows: Rows) -> TeamScores:
         return TeamScores(*team_positions(rows, roster), len(roster))
 
-    weights = _fit_team_scores(regular, design, len(roster), STRENGTH_PENALTY)
-    if weights is None:
-        regular, weights = regular.limit(0), np.zeros(1)
-    played = hero_tally(regular).selectExpr("CAST(hero_id AS BIGINT) AS hero_id", "total AS matches")
-    return played.select("*", _odds_factor(weights, roster, "hero_id"), F.exp(F.lit(weights[-1])).alias("side_factor"))
+    regular = regular_matches(matches, roster).select("radiant_win", *TEAMS)
+    weights, uses = _fit_team_scores(regular, design, len(roster), STRENGTH_PENALTY)
+    ratings = pa.table({"hero_id": roster.ids, "matches": uses, "odds_factor": np.exp(weights[:-1])}).filter(uses > 0)
+    return matches.sparkSession.createDataFrame(ratings).withColumn("side_factor", F.exp(F.lit(weights[-1])))
 
 
 def adjusted_pair_effects(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which two teammates multiply the odds, beyond all single heroes and all other pairs."""
     roster = Roster.listed(heroes)
-    regular = regular_matches(matches, roster)
     width = len(roster)
     # The weights form a hero-by-hero matrix: the pairs lie above its diagonal and the single heroes on it.
     first, second = np.triu_indices(TEAM_SIZE)
 
     def design(rows: Rows) -> TeamScores:
-        return TeamScores(*(side[first] * width + side[second] for side in team_positions(rows, roster)), width**2)
-
-    weights = _fit_team_scores(regular, design, width**2, PAIR_PENALTY)
-    if weights is None:
-        regular, weights = regular.limit(0), np.zeros(width**2 + 1)
-    pairs = pair_tally(regular).selectExpr("CAST(id1 AS BIGINT) AS id1", "CAST(id2 AS BIGINT) AS id2", "total")
-    return pairs.select("*", _odds_factor(weights[:-1].reshape(width, width), roster, "id1", "id2"))
+        return TeamScores(*((side * width)[first] + side[second] for side in team_positions(rows, roster)), width**2)
+
+    ascending = [F.sort_array(team).alias(team) for team in TEAMS]
+    regular = regular_matches(matches, roster).select("radiant_win", *ascending)
+    weights, uses = _fit_team_scores(regular, design, width**2, PAIR_PENALTY)
+    id1, id2 = np.repeat(roster.ids, width), np.tile(roster.ids, width)
+    cells = pa.table({"id1": id1, "id2": id2, "total": uses, "odds_factor": np.exp(weights[:-1])})
+    return matches.sparkSession.createDataFrame(cells.filter((id1 < id2) & (uses > 0)))
 
 
 def run_hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

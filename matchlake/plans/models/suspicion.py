@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import known_tier
-from matchlake.functions.teams import TEAM_SIZE, is_lineup, lineup, players
+from matchlake.functions.teams import TEAM_SIZE, both_teams, is_five_a_side, lineup
 from matchlake.operators.linear import learn_vocabulary
 from matchlake.operators.lineups import lineup_tally
 from matchlake.operators.partitioning import join_group_summaries, spread
@@ -85,11 +85,11 @@ def suspicious_match_scores(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """
     habits, vocabulary = _PickHabits(matches, heroes), learn_vocabulary(matches)
     durations, tiers = fit_duration(matches, vocabulary), fit_tier(matches, vocabulary)
-    well_formed = is_lineup("radiant_team") & is_lineup("dire_team") & ~F.arrays_overlap(*TEAMS)
+    rarity = F.greatest(habits.rarity(both_teams()), F.lit(0.0))
     length_miss = F.abs(F.expr(LOG_DURATION) - durations.prediction()) / max(durations.error, 0.01)
     rank_miss = F.abs(known_tier() - estimated_tier(tiers)) / max(tiers.error, 1.0)
     signals = {
-        "pick_score": F.when(well_formed, F.greatest(habits.rarity(players()), F.lit(0.0))).otherwise(IMPOSSIBLE),
+        "pick_score": F.when(is_five_a_side(), rarity).otherwise(IMPOSSIBLE),
         "duration_score": F.coalesce(length_miss, F.lit(IMPOSSIBLE)),
         "rank_score": F.coalesce(rank_miss, F.lit(0.0)),
     }

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.matches import SCALED_TIER
 from matchlake.functions.teams import TEAM_SIZE, hero_set
+from matchlake.operators.array_sums import CachedRows
 from matchlake.operators.feed import incoming_matches
 from matchlake.operators.logistic import Rows, chance, fit_logistic
 from matchlake.operators.partitioning import spread
@@ -28,7 +30,8 @@ STRENGTH_PENALTY = 40.0
 TIER_PENALTY = 60.0
 INTERACTION_PENALTY = 800.0
 
-TOLERANCE = 5e-3
+# Training ends when a pass would lower the mean log loss by less than this, far below its sampling noise.
+MIN_MEAN_GAIN = 1e-4
 MAX_LOG_ODDS = 10.0
 CHANCE_DECIMALS = 4
 
@@ -76,14 +79,16 @@ class WinModel:
         """Learn from all decided matches."""
         roster = Roster.listed(heroes)
         decided = matches.where("radiant_win IS NOT NULL")
-        examples = spread(decided.select("match_id", "radiant_win", *TEAMS, _tier()), "match_id")
-        penalties = np.tile([STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * len(roster), len(roster))
-        weights = fit_logistic(
-            examples, decided.count(), lambda rows: _Interactions(rows, roster), np.r_[penalties, SIDE_PENALTY], TOLERANCE
-        )
+        count = decided.count()
+        of_one_hero = [STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * len(roster)
+        penalties = np.r_[np.tile(of_one_hero, len(roster)), SIDE_PENALTY]
+        design = partial(_Interactions, roster=roster)
+        with CachedRows(spread(decided, "match_id").select("radiant_win", *TEAMS, _tier())) as examples:
+            weights = fit_logistic(examples, count, design, penalties, min_gain=MIN_MEAN_GAIN * count)
         matrix = weights[:-1].reshape(len(roster), len(roster) + 2)
-        with_itself = matrix[:, 2:].diagonal()
-        return cls(roster, float(weights[-1]), matrix[:, 0] + with_itself, matrix[:, 1], matrix[:, 2:] - np.diag(with_itself))
+        strength, per_tier, per_hero = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
+        with_itself = per_hero.diagonal()
+        return cls(roster, float(weights[-1]), strength + with_itself, per_tier, per_hero - np.diag(with_itself))
 
     def save(self, table: Table) -> None:
         columns = {"hero_id": self.roster.ids, "strength": self.strength, "per_tier": self.per_tier}

@@ -8,7 +8,7 @@ from matchlake.functions.times import DAY, MICROS, has_start, period
 from matchlake.operators.ordering import max_before, with_blocks
 from matchlake.operators.partitioning import broadcast_if_small
 from matchlake.operators.tallies import hero_tally
-from matchlake.plans.sync.heroes import usable_snapshots
+from matchlake.plans.sync.heroes import usable_listings
 from matchlake.scratch import materialize
 from matchlake.sources.tables import read_table
 
@@ -37,14 +37,13 @@ def hero_win_rate_as_of(matches: DataFrame, hero_pages: DataFrame) -> DataFrame:
 
     The as-of join is an equi-join on the day. Names join only the counts per snapshot and hero.
     """
-    snapshots = usable_snapshots(hero_pages)
+    listings = usable_listings(hero_pages).withColumnRenamed("id", "hero_id")
     dated = (
         matches.where(has_start())
         .withColumn("day", period(DAY))
-        .join(broadcast_if_small(materialize(_reigns(snapshots))), "day")
+        .join(broadcast_if_small(materialize(_reigns(listings.where("row_no = 1")))), "day")
         .where("since <= start_time AND start_time < until")
     )
-    listings = snapshots.select("page_id", F.inline("rows")).withColumnRenamed("id", "hero_id")
     return (
         listings.join(hero_tally(dated, "page_id"), ["page_id", "hero_id"])
         .groupBy("hero_id", "localized_name", "primary_attr")
