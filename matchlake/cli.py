@@ -3,99 +3,178 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from matchlake.catalog import jobs
 from matchlake.functions.matches import ELIGIBLE_CODES
-from matchlake.plans.reports.adhoc import query_tables
+from matchlake.plans.quality.compaction import compact_matches_by_day
+from matchlake.plans.quality.responses import ranges_to_refetch
+from matchlake.plans.reports.adhoc import run_adhoc_sql
+from matchlake.plans.sync.corrections import merge_corrections
+from matchlake.plans.sync.from_feed import incremental_sync
 from matchlake.plans.sync.from_pages import full_sync
-from matchlake.plans.sync.from_service import sync_from_service
+from matchlake.plans.sync.from_service import refetch_ranges, refresh_heroes_from_service, sync_from_service
 from matchlake.plans.sync.routine import publish_reports
+from matchlake.scratch import scratch_scope
 from matchlake.session import build_session
+from matchlake.sources.archive import endpoint_at
 from matchlake.sources.service import Service
+from matchlake.sources.tables import read_table
 from matchlake.store.match_store import MatchStore
+from matchlake.streaming.ingest import follow_service
+
+RECENT_LOADS = 10
+
+POSITIONALS = {
+    "service": "the service's HTTP address, or a folder with a Parquet copy of its tables",
+    "source": "a folder of input tables",
+    "store": "the folder of the store",
+    "data": "a store, or a folder of input tables",
+    "query": "Spark SQL text",
+    "job": "a name that `jobs` lists",
+}
+
+
+def _service(args: argparse.Namespace) -> Service:
+    return Service(endpoint_at(args.service), page_size=args.page_size, connections=args.connections)
+
+
+def _codes(args: argparse.Namespace) -> dict[str, int]:
+    return {column: getattr(args, column) for column in ELIGIBLE_CODES}
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        rows.show(args.rows, truncate=False)
 
 
 def _sync(args: argparse.Namespace) -> None:
-    service = Service.at(args.service, page_size=args.page_size, connections=args.connections)
-    codes = {column: getattr(args, column) for column in ELIGIBLE_CODES}
-    print(sync_from_service(MatchStore.ensure(build_session(), args.store), service, codes, args.commits))
+    """Refresh the heroes and load new matches from the service."""
+    store = MatchStore.ensure(build_session(), args.store)
+    if args.every:
+        refresh_heroes_from_service(store, _service(args))
+        follow_service(store, _service(args), _codes(args), args.every)
+    else:
+        print(sync_from_service(store, _service(args), _codes(args), args.commits))
 
 
 def _sync_pages(args: argparse.Namespace) -> None:
+    """Refresh the heroes and load new matches from saved responses."""
     report = full_sync(build_session(), args.source, args.store)
     print(report.load)
-    report.refused_match_pages.groupBy("reason").count().show()
+    report.refused_match_pages.groupBy("reason").count().orderBy("reason").show()
+
+
+def _sync_feed(args: argparse.Namespace) -> None:
+    """Load new matches from the feed."""
+    store = MatchStore.ensure(build_session(), args.store)
+    feed = read_table(store.spark, args.source, "match_feed")
+    print(f"Merged {merge_corrections(store, feed)} matches" if args.corrections else incremental_sync(store, feed))
+
+
+def _refetch(args: argparse.Namespace) -> None:
+    """Ask the service again for the ids at which saved responses failed."""
+    store = MatchStore(build_session(), args.store)
+    ranges = ranges_to_refetch(read_table(store.spark, args.source, "match_pages"))
+    print(refetch_ranges(store, _service(args), ranges.select("after_match_id", "through_match_id"), _codes(args)))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the stored matches into one folder per day."""
+    _deliver(compact_matches_by_day(MatchStore(build_session(), args.store)).orderBy("match_day"), args)
 
 
 def _publish(args: argparse.Namespace) -> None:
+    """Write the three standard reports into the store."""
     for name, rows in publish_reports(MatchStore(build_session(), args.store), args.min_total).items():
         print(f"{name}: {rows.count()} rows")
 
 
-def _sql(args: argparse.Namespace) -> None:
+def _status(args: argparse.Namespace) -> None:
+    """Show the store's size, its cursor and its last loads."""
     store = MatchStore(build_session(), args.store)
-    _deliver(query_tables(store.matches.read(), store.heroes.read(), args.query), args)
+    print(f"{store.matches.read().count()} matches, {store.heroes.read().count()} heroes, cursor {store.cursor()}")
+    for load in store.loads()[-RECENT_LOADS:]:
+        print(load)
 
 
-def _run(args: argparse.Namespace) -> None:
-    job = jobs()[args.job]
-    if args.out and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} keeps no tables; use --save to keep its result")
-    _deliver(job(build_session(), args.data, **({"out_dir": args.out} if args.out else {})), args)
+def _sql(args: argparse.Namespace) -> None:
+    """Query public_matches and heroes."""
+    _deliver(run_adhoc_sql(build_session(), args.data, args.query), args)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
+    """List the jobs that `run` knows, with their options."""
     for name, job in jobs().items():
-        print(f"{name:30}{inspect.getdoc(job)}")
+        print(f"{name:31}{inspect.getdoc(job)}", *(f"[{option}]" for option in _options(job)))
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        rows.write.parquet(args.save)
-    else:
-        rows.show(args.rows, truncate=False)
+def _run(args: argparse.Namespace) -> None:
+    """Run one job."""
+    job, settings = jobs().get(args.job), dict(args.options)
+    if job is None:
+        raise SystemExit(f"There is no job {args.job}; `jobs` lists them")
+    if unknown := sorted(set(settings) - set(_options(job))):
+        raise SystemExit(f"{args.job} has no option {', '.join(unknown)}; `jobs` lists its options")
+    _deliver(job(build_session(), args.data, **settings), args)
+
+
+def _options(job: Callable) -> list[str]:
+    """A job's parameters after the session and the data folder."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _option(text: str) -> tuple[str, str | int]:
+    name, _, value = text.partition("=")
+    return name, int(value) if value.isdecimal() and name != "out_dir" else value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchlake", description="Load and analyse two-team matches with Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, summary: str, **positionals: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, action: Callable[[argparse.Namespace], None], *positionals: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
-        for positional, meaning in positionals.items():
-            subparser.add_argument(positional, help=meaning)
+        for positional in positionals:
+            subparser.add_argument(positional, help=POSITIONALS[positional])
         return subparser
 
-    store = "folder of the store"
-    sync = command("sync", _sync, "sync a store from the service", service="HTTP address or archive folder", store=store)
-    sync.add_argument("--page-size", type=int, default=Service.page_size)
-    sync.add_argument("--connections", type=int, default=Service.connections, help="requests in flight at a time")
+    sync = command("sync", _sync, "service", "store")
     sync.add_argument("--commits", type=int, default=1, help="publish a long load in this many resumable slices")
-    for column, code in ELIGIBLE_CODES.items():
-        sync.add_argument(f"--{column.replace('_', '-')}", type=int, default=code, help=f"code to load (default {code})")
-
-    command("sync-pages", _sync_pages, "sync a store from saved responses", source="folder of input tables", store=store)
-    publish = command("publish", _publish, "write the three standard reports into a store", store=store)
+    sync.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
+    command("sync-pages", _sync_pages, "source", "store")
+    sync_feed = command("sync-feed", _sync_feed, "source", "store")
+    sync_feed.add_argument("--corrections", action="store_true", help="take late and corrected matches too")
+    refetch = command("refetch", _refetch, "service", "source", "store")
+    for subparser in (sync, refetch):
+        subparser.add_argument("--page-size", type=int, default=Service.page_size, help="matches per request")
+        subparser.add_argument("--connections", type=int, default=Service.connections, help="requests at a time")
+        for column, code in ELIGIBLE_CODES.items():
+            subparser.add_argument(f"--{column.replace('_', '-')}", type=int, default=code, help=f"default {code}")
+
+    compact = command("compact", _compact, "store")
+    publish = command("publish", _publish, "store")
     publish.add_argument("--min-total", type=int, help="a pair needs more matches than this")
-    sql = command("sql", _sql, "query public_matches and heroes", store=store, query="Spark SQL text")
-
-    command("jobs", _list_jobs, "list the jobs that `run` knows")
-    run = command("run", _run, "run one job")
-    run.add_argument("job", choices=jobs(), metavar="job", help="a name from `jobs`")
-    run.add_argument("data", help="folder of input tables, or a store")
-    run.add_argument("--out", help="folder for the job's tables and checkpoints; use it again to resume")
-    for subparser in (sql, run):
+    command("status", _status, "store")
+    sql = command("sql", _sql, "data", "query")
+    command("jobs", _list_jobs)
+    run = command("run", _run, "job", "data")
+    run.add_argument("options", nargs="*", type=_option, metavar="option=value", help="an option of the job")
+    for subparser in (compact, sql, run):
         subparser.add_argument("--rows", type=int, default=200, help="rows to print")
         subparser.add_argument("--save", help="write the whole result to this new Parquet folder instead")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate results afterwards."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.action(args)
+    with scratch_scope():
+        args.action(args)

@@ -17,8 +17,7 @@ class Folder:
     """A folder on the Hadoop file system of its URI. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(self._new_path(path))
         self.uri = self._root.toString()
@@ -26,12 +25,12 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(self._root, name)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the file that sorts last among those that match a glob pattern."""
-        found = self._fs.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def has(self, name: str) -> bool:
+        """Whether there is a file or a folder of this name."""
+        return self._fs.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -46,12 +45,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._at(name)) or not self._fs.rename(draft, self._at(name)):
+        if self.has(name) or not self._fs.rename(draft, self._at(name)):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
-    def new_subfolder(self) -> "NewFolder":
-        return NewFolder(self._fs, self._at(f"data/{uuid.uuid4().hex}"))
+    def new_subfolder(self, parent: str) -> "NewFolder":
+        """A folder inside `parent` that nothing has used yet."""
+        return NewFolder(self._fs, self._at(f"{parent}/{uuid.uuid4().hex}"))
 
 
 class NewFolder:
@@ -62,10 +62,12 @@ class NewFolder:
         self.uri = path.toString()
 
     def discard(self) -> None:
+        """Remove the folder with all that this run wrote into it."""
         self._fs.delete(self._path, True)
 
     @contextmanager
     def discarded_on_error(self) -> Iterator[None]:
+        """Remove the folder if the block raises."""
         try:
             yield
         except Exception:

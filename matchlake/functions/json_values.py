@@ -1,45 +1,40 @@
 """Strict conversion of JSON values to column types, as SQL text that also works inside array lambdas.
 
 Spark's own casts are too forgiving here: they turn `true` into 1, 2.5 into 2 and "true" into a boolean.
-So each value is judged by its compact JSON text, in which strings still have their quotes.
+So each VARIANT is judged by its JSON kind and its compact text. The usual case is tried first and is the cheapest.
 """
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType, StringType
 
-DIGITS = r'^"?-?\d+"?$'
-NUMBER = r'^"?-?\d+(\.\d+)?([eE][-+]?\d+)?"?$'
+NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 
 
-def json_text(variant: str, target: DataType) -> str:
-    """The text by which `typed_value` judges a VARIANT. A text column takes any value as it is."""
-    return f"CAST({variant} AS STRING)" if isinstance(target, StringType) else f"to_json({variant})"
-
-
-def typed_value(text: str, target: DataType) -> str:
-    """The value of `json_text` as the target type, or null if it does not fit. Numbers may be quoted."""
+def typed_value(variant: str, target: DataType) -> str:
+    """The value as the target type, or null if it does not fit. Numbers may be quoted; text takes anything."""
     name = target.simpleString()
-    unquoted = f"""replace({text}, '"')"""
+    kind, text, unquoted = f"schema_of_variant({variant})", f"to_json({variant})", f"CAST({variant} AS STRING)"
+    number = rf"IF({unquoted} RLIKE r'^{NUMBER}\z', {unquoted}, NULL)"
     match target:
         case StringType():
-            return text
+            return unquoted
         case BooleanType():
-            return f"CASE {text} WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END"
+            return f"IF({kind} = 'BOOLEAN', {text} = 'true', NULL)"
         case DoubleType():
-            return f"CASE WHEN {text} RLIKE r'{NUMBER}' THEN try_cast({unquoted} AS DOUBLE) END"
+            return f"try_cast({number} AS DOUBLE)"
         case IntegralType():
-            exact = f"try_cast({unquoted} AS DECIMAL(38, 18))"
-            return (
-                f"CASE WHEN {text} RLIKE r'{DIGITS}' THEN try_cast({unquoted} AS {name})"
-                f" WHEN {text} RLIKE r'{NUMBER}' AND {exact} % 1 = 0 THEN try_cast({exact} AS {name}) END"
-            )
+            exact = f"try_cast({number} AS DECIMAL(38, 18))"
+            whole = f"try_cast(IF({exact} % 1 = 0, {exact}, NULL) AS {name})"
+            return f"IF({kind} = 'BIGINT', try_cast({text} AS {name}), {whole})"
         case ArrayType(elementType=IntegralType()):
-            return f"CASE WHEN startswith({text}, '[') THEN from_json({text}, '{name}') END"
+            usual = f"try_cast(split(btrim({text}, '[]'), ',') AS {name})"
+            strict = f"IF(startswith({kind}, 'ARRAY'), from_json({text}, '{name}'), NULL)"
+            return rf"IF({text} RLIKE r'^\[(?:[0-9]{{1,9}}+[,\]])++\z', {usual}, {strict})"
     raise TypeError(f"No JSON form is declared for {name}")
 
 
-def is_misfit(text: str, typed: str) -> str:
+def is_misfit(variant: str, typed: str) -> str:
     """Whether a value was sent and lost in the conversion. Null and missing values always fit."""
-    return f"({typed} IS NULL AND {text} != 'null')"
+    return f"({typed} IS NULL AND {variant} IS NOT NULL AND NOT is_variant_null({variant}))"
 
 
 def json_kind(variant: str) -> str:

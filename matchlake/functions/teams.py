@@ -10,21 +10,30 @@ from pyspark.sql import functions as F
 TEAM_SIZE = 5
 
 
+def hero_set(team: str) -> Column:
+    """The distinct non-null ids of a team; empty for a null team."""
+    return F.expr(f"array_except(coalesce({team}, array()), array(CAST(NULL AS INT)))")
+
+
+def sorted_set(team: str) -> Column:
+    """The `hero_set` in ascending order."""
+    return F.sort_array(hero_set(team))
+
+
 def is_lineup(team: str) -> Column:
     """Whether the team has exactly five elements, all different and not null. Never null."""
-    firsts = " AND ".join(f"array_position({team}, get({team}, {slot})) = {slot + 1}" for slot in range(TEAM_SIZE))
-    return F.expr(f"(size({team}) = {TEAM_SIZE} AND {firsts}) IS TRUE")
+    return F.expr(f"size({team}) <=> {TEAM_SIZE}") & (F.size(hero_set(team)) == TEAM_SIZE)
 
 
-def lineup(team: str) -> Column:
-    """The team's ids in ascending order if it is a lineup, otherwise null."""
-    return F.when(is_lineup(team), F.sort_array(team))
+def sorted_five(team: str) -> Column:
+    """A lineup's ids in ascending order. The array is rebuilt as one without nulls, which Spark sorts unboxed."""
+    slots = ", ".join(f"coalesce(get({team}, {slot}), 0)" for slot in range(TEAM_SIZE))
+    return F.expr(f"sort_array(array({slots}))")
 
 
-def hero_set(team: str) -> Column:
-    """The distinct non-null ids of a team; empty for a null team. Only an odd team pays for a hash set."""
-    cleaned = F.expr(f"array_except(coalesce({team}, array()), array(CAST(NULL AS INT)))")
-    return F.when(is_lineup(team), F.col(team)).otherwise(cleaned)
+def lineup(team: str) -> Column:
+    """The team's ids in ascending order if it is a lineup, otherwise null."""
+    return F.when(is_lineup(team), sorted_five(team))
 
 
 def both_teams() -> Column:
@@ -34,7 +43,8 @@ def both_teams() -> Column:
 
 def is_five_a_side() -> Column:
     """Whether two lineups with no id in common meet. Never null."""
-    return is_lineup("radiant_team") & is_lineup("dire_team") & F.expr("NOT arrays_overlap(radiant_team, dire_team)")
+    sizes = F.expr(f"size(radiant_team) <=> {TEAM_SIZE} AND size(dire_team) <=> {TEAM_SIZE}")
+    return sizes & (F.size(hero_set("concat(radiant_team, dire_team)")) == 2 * TEAM_SIZE)
 
 
 def lists(team: str, hero: str) -> Column:
@@ -42,6 +52,14 @@ def lists(team: str, hero: str) -> Column:
     return F.expr(f"array_contains({team}, {hero}) IS TRUE")
 
 
+def in_one_team(*heroes: str) -> Column:
+    """Whether either side lists all these heroes. For one hero, whether it played. Never null."""
+    radiant = dire = F.lit(True)
+    for hero in heroes:
+        radiant, dire = radiant & lists("radiant_team", hero), dire & lists("dire_team", hero)
+    return radiant | dire
+
+
 def has_won(hero: str) -> Column:
     """Whether the winning side lists the hero. False while the outcome is unknown."""
     return lists("CASE WHEN radiant_win THEN radiant_team WHEN NOT radiant_win THEN dire_team END", hero)

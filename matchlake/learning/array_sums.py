@@ -67,9 +67,12 @@ class CachedRows:
         self._cache.unpersist()
 
     def sum(self, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of `term` over all batches of the rows."""
         return _sum(self._cache, self._tasks, lambda batch: sum(map(term, _unpacked(batch))), shape)
 
     def sample(self, fraction: float) -> DataFrame:
+        """About this share of the rows, chosen at random."""
+
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             random = np.random.default_rng(TaskContext.get().partitionId())
             for rows in chain.from_iterable(map(_unpacked, batches)):

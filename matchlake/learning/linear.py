@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.teams import both_teams
-from matchlake.operators.array_sums import sum_arrays
+from matchlake.learning.array_sums import sum_arrays
 from matchlake.operators.ordering import top_per_group
 from matchlake.operators.roster import Roster
 from matchlake.store.table import Table
@@ -32,16 +32,25 @@ class Features:
     numbers: tuple[str, ...]
 
     def terms(self) -> list[tuple[str, int | None]]:
+        """What each feature stands for: a category and its value, or a number."""
         indicators = [(name, value) for name in CATEGORIES for value in self.vocabulary[name].ids.tolist()]
         return indicators + [(number, None) for number in (*self.numbers, "1")]
 
-    def inputs(self) -> Column:
-        numbers = ", ".join(f"coalesce(CAST({number} AS DOUBLE), 0D)" for number in (*self.numbers, "1"))
-        return F.struct(*_categories(), F.expr(f"array({numbers}) AS numbers"))
+    def inputs(self, *further: Column) -> Column:
+        """All that `matrix` needs to know of a match. Any `further` numbers become its last columns."""
+        numbers = [F.expr(f"coalesce(CAST({number} AS DOUBLE), 0D)") for number in (*self.numbers, "1")]
+        return F.struct(*_categories(), F.array(*numbers, *further).alias("numbers"))
 
     def matrix(self, inputs: pa.StructArray) -> np.ndarray:
-        indicators = [self.vocabulary[name].indicators(inputs.field(name), np.int8) for name in CATEGORIES]
-        return np.hstack([*indicators, inputs.field("numbers").flatten().to_numpy().reshape(len(inputs), -1)])
+        """A row of features per match."""
+        numbers = inputs.field("numbers").flatten().to_numpy().reshape(len(inputs), -1)
+        offsets = np.cumsum([0, *(len(self.vocabulary[name]) for name in CATEGORIES)])
+        matrix = np.zeros((len(inputs), offsets[-1] + numbers.shape[1]))
+        for name, offset in zip(CATEGORIES, offsets):
+            rows, positions = self.vocabulary[name].picks(inputs.field(name))
+            matrix[rows, offset + positions] = 1
+        matrix[:, offsets[-1] :] = numbers
+        return matrix
 
 
 def learn_vocabulary(matches: DataFrame) -> dict[str, Roster]:
@@ -77,14 +86,17 @@ class LinearModel:
         draws on its own target. That is still one pass, because the folds' moments add up.
         """
         size = len(features.terms())
+        shape = folds, size + 1, size + 1
 
         def moments(batch: pa.RecordBatch) -> np.ndarray:
-            rows = np.column_stack([features.matrix(batch["inputs"]), batch["target"].to_numpy()])
-            parts = (rows[batch["fold"].to_numpy() == fold] for fold in range(folds))
-            return np.stack([part.T @ part for part in parts])
-
-        examples = matches.select(features.inputs().alias("inputs"), target.alias("target"), _fold(folds).alias("fold"))
-        by_fold = sum_arrays(examples.where("target IS NOT NULL"), moments, (folds, size + 1, size + 1))
+            sums, fold_of_row = np.zeros(shape), batch["fold"].to_numpy()
+            for fold in np.unique(fold_of_row):
+                rows = features.matrix(batch["inputs"].filter(fold_of_row == fold))
+                sums[fold] = rows.T @ rows
+            return sums
+
+        examples = matches.where(target.isNotNull()).select(features.inputs(target), _fold(folds))
+        by_fold = sum_arrays(examples.toDF("inputs", "fold"), moments, shape)
         ridge = np.diag([PENALTY] * (size - 1) + [INTERCEPT_PENALTY])
         taught = by_fold if folds == 1 else [np.delete(by_fold, fold, axis=0).sum(axis=0) for fold in range(folds)]
         weights = np.array([np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1]) for sums in taught])
@@ -93,6 +105,7 @@ class LinearModel:
         return cls(features, weights, float(np.sqrt(max(squared_error, 0) / max(by_fold[:, -2, -2].sum(), 1))))
 
     def prediction(self) -> Column:
+        """The predicted target of a match, by the weights of its fold."""
         features, weights = self.features, self.weights
 
         @F.arrow_udf("double")
@@ -102,6 +115,7 @@ class LinearModel:
         return predict(features.inputs(), _fold(len(weights)))
 
     def save(self, table: Table) -> None:
+        """Write the model as one row per feature."""
         terms, values = zip(*self.features.terms())
         columns = {"position": range(len(terms)), "term": terms, "value": pa.array(values, pa.int64())}
         rows = table.spark.createDataFrame(pa.table(columns | {"weights": self.weights.T.tolist()}))
@@ -109,6 +123,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, table: Table) -> "LinearModel":
+        """Read a saved model."""
         rows = sorted(table.read().collect(), key=lambda row: row.position)
         vocabulary = {name: Roster.of(row.value for row in rows if row.term == name) for name in CATEGORIES}
         numbers = tuple(row.term for row in rows[:-1] if row.value is None)

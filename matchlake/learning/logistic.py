@@ -3,7 +3,7 @@
 MLlib would cache a feature vector per match, which with pair features is tens of times the size of the match
 itself, and would take hundreds of passes on features this correlated. Here each pass sums the exact loss and
 gradient over all matches. The optimizer is L-BFGS whose first guess at the curvature comes from a small sample
-(Byrd, Chin, Neveitt and Nocedal 2011). The sample only sets the number of passes, about a dozen, not the answer.
+(Byrd, Chin, Neveitt and Nocedal 2011). The sample only sets the number of passes, not the answer.
 """
 
 import logging
@@ -12,17 +12,16 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from matchlake.operators.array_sums import CachedRows
+from matchlake.learning.array_sums import CachedRows
 
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 300
 ROUNDING_NOISE = 1e-10
 
-SAMPLE_SIZE = 30_000
-MAX_INNER_STEPS = 40
+SAMPLE_SIZE = 50_000
+MAX_INNER_STEPS = 20
 INNER_TOLERANCE = 0.03
 
 # The variance of an outcome at the chances that are typical between two teams.
@@ -51,20 +50,30 @@ class NotConverged(RuntimeError):
 
 
 def chance(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def fit_logistic(
-    matches: CachedRows, match_count: int, design: Callable[[Rows], Design], penalties: np.ndarray, min_gain: float
+    matches: CachedRows,
+    match_count: int,
+    design: Callable[[Rows], Design],
+    penalties: np.ndarray,
+    min_gain: float,
+    smallest: LinearMap = np.asarray,
 ) -> np.ndarray:
     """The weights that minimize the summed log loss on `radiant_win` plus half of `penalties` times their squares.
 
-    The search ends with the first step that is expected to lower that sum by no more than `min_gain`.
+    The search ends with the first step that is expected to lower that sum by no more than `min_gain`. If different
+    weights give the same margins, `smallest` should map them all to the least penalized, where the search then stays.
     """
     if not match_count:
         return np.zeros(len(penalties))
     sample = matches.sample(SAMPLE_SIZE / (SAMPLE_SIZE + max(match_count, SAMPLE_SIZE))).toArrow()
-    first_guess = _sampled_inverse_curvature(design(sample), match_count / max(len(sample), 1), penalties)
+    solve = _sampled_inverse_curvature(design(sample), match_count / max(len(sample), 1), penalties)
+
+    def first_guess(gradient: np.ndarray) -> np.ndarray:
+        return smallest(solve(smallest(gradient)))
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
         def loss_and_gradient(batch: pa.RecordBatch) -> np.ndarray:

@@ -1,61 +1,82 @@
-"""A Bloom filter of 64-bit hashes that Python tasks can probe, so that they never emit rows no join would keep."""
+"""A Bloom filter of 64-bit hashes that Python tasks can probe, so that they emit few rows that no join would keep."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# The filter is broadcast, so it has a fixed upper size: 2**24 words are 128 MB.
-MAX_WORDS = 1 << 24
-HASHES_PER_WORD = 4
-MAX_HASHES_PER_WORD = 32
+# About one false hit in a hundred.
+HASHES_PER_WORD = 5
+# The filter is built in chunks of 128 KB. It is broadcast, so it has a fixed upper size of 128 MB.
 CHUNK_WORDS = 1 << 14
+MAX_CHUNKS = 1 << 10
+# Any fuller, and most hashes would pass anyway.
+MAX_HASHES_PER_WORD = 32
+
+CHUNKS = "number bigint, words binary"
 
 
 def _slots(hashes: np.ndarray, word_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's word and its two bits there. One word per hash means one memory access per probe."""
-    return (hashes >> 12) & (word_count - 1), (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63))
+    """Each hash's word and its three bits there. One word per hash means one memory access per probe."""
+    words = ((hashes >> 32) & 0xFFFFFFFF) * word_count >> 32
+    return words, (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63)) | (1 << ((hashes >> 12) & 63))
+
+
+def _insert(words: np.ndarray, hashes: np.ndarray) -> None:
+    index, bits = _slots(hashes, len(words))
+    # Of several writes to one word only the last takes effect, so the others are repeated.
+    while len(index):
+        words[index] |= bits
+        lost = words[index] & bits != bits
+        index, bits = index[lost], bits[lost]
+
+
+def _united(chunks: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    united = {}
+    for batch in chunks:
+        for number, words in zip(batch["number"].to_pylist(), batch["words"]):
+            united[number] = united.get(number, 0) | np.frombuffer(words.as_buffer(), np.int64)
+    return united
+
+
+def _as_rows(chunks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for number, words in chunks:
+        if words.any():
+            yield pa.record_batch({"number": [number], "words": [words.tobytes()]})
 
 
 @dataclass(frozen=True, eq=False)
 class BloomFilter:
+    """A set of hashes that may claim a few more than it was given, but never fewer."""
+
     words: np.ndarray
 
+    @classmethod
+    def of(cls, rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], count: int) -> "BloomFilter":
+        """The filter of the rows' about `count` hashes. For more than it could hold, one that lets everything pass."""
+        if count > MAX_CHUNKS * CHUNK_WORDS * MAX_HASHES_PER_WORD:
+            return cls(np.array([-1]))
+        shape = min(count // (HASHES_PER_WORD * CHUNK_WORDS) + 1, MAX_CHUNKS), CHUNK_WORDS
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = np.zeros(shape, np.int64)
+            for batch in batches:
+                for part in hashes(batch):
+                    _insert(own.reshape(-1), part.ravel())
+            return _as_rows(enumerate(own))
+
+        def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_rows(_united(batches).items())
+
+        united = rows.mapInArrow(fill, CHUNKS).repartition("number").mapInArrow(unite, CHUNKS)
+        chunks = np.zeros(shape, np.int64)
+        for number, words in _united(united.toArrow().to_batches()).items():
+            chunks[number] = words
+        return cls(chunks.ravel())
+
     def may_contain(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, false if it is certainly absent."""
         index, bits = _slots(hashes, len(self.words))
         return self.words[index] & bits == bits
-
-
-def build_bloom_filter(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], hash_count: int
-) -> BloomFilter:
-    """The filter of all hashes of the rows. For more hashes than it could hold, one that lets everything pass."""
-    if hash_count > MAX_WORDS * MAX_HASHES_PER_WORD:
-        return BloomFilter(np.array([-1]))
-    word_count = min(max(1 << (hash_count // HASHES_PER_WORD).bit_length(), CHUNK_WORDS), MAX_WORDS)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.zeros(word_count, np.int64)
-        for batch in batches:
-            for hashes in hashes_of(batch):
-                np.bitwise_or.at(words, *_slots(hashes, word_count))
-        for number, chunk in enumerate(words.reshape(-1, CHUNK_WORDS)):
-            if chunk.any():
-                yield pa.record_batch({"number": [number], "chunk": [chunk.tobytes()]})
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        united = {}
-        for batch in batches:
-            for number, chunk in zip(*batch.to_pydict().values()):
-                united[number] = united.get(number, 0) | np.frombuffer(chunk, np.int64)
-        for number, chunk in united.items():
-            yield pa.record_batch({"number": [number], "chunk": [chunk.tobytes()]})
-
-    schema = "number bigint, chunk binary"
-    chunks = np.zeros((word_count // CHUNK_WORDS, CHUNK_WORDS), np.int64)
-    united = rows.mapInArrow(fill, schema).repartition("number").mapInArrow(unite, schema).toArrow()
-    for number, chunk in zip(*united.to_pydict().values()):
-        chunks[number] = np.frombuffer(chunk, np.int64)
-    return BloomFilter(chunks.ravel())

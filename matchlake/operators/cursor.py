@@ -21,6 +21,7 @@ def high_water_mark() -> Column:
 
 
 def cursor_of(matches: DataFrame) -> int:
+    """The `high_water_mark` of these matches."""
     return matches.agg(high_water_mark()).first()[0]
 
 

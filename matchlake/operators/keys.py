@@ -3,24 +3,43 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.partitioning import fits_broadcast
+
+# Bare keys take less room than rows, so more of them may be broadcast.
 BROADCAST_KEYS = 2_000_000
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose key is in the one column of `keys`.
+class KeyLookup:
+    """The keys in the one column of `keys`, prepared for finding their rows in a much larger `table`.
 
-    Keys rise with time, so most keys of a batch lie above the table and need no lookup. Files outside the
-    range of the others are skipped, and as long as those keys are few the table is not shuffled.
+    Keys rise with time, so most keys of a large batch lie above the table and need no lookup. Files outside
+    the range of the others are skipped, and as long as those keys are few the table is not shuffled.
     """
-    (key,) = keys.columns
-    top = rows.where(F.col(key) >= keys.agg(F.min(key)).scalar()).agg(F.max(key)).first()[0]
-    if top is None:
-        return rows.limit(0)
-    wanted = keys.where(F.col(key) <= top)
-    count, low, high = wanted.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-    if count <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    return rows.where(F.col(key).between(low, high)).join(wanted, key, "left_semi").select(rows.columns)
+
+    def __init__(self, table: DataFrame, keys: DataFrame):
+        (self.key,) = keys.columns
+        key = F.col(self.key)
+        extent = F.count(key), F.min(key), F.max(key)
+        count, low, high = keys.agg(*extent).first()
+        if not fits_broadcast(count):
+            keys = keys.where(key <= F.lit(table.where(key >= low).agg(F.max(key)).first()[0]))
+            count, low, high = keys.agg(*extent).first()
+        self._in_range = key.between(F.lit(low), F.lit(high))
+        keys = keys.where(key.isNotNull())
+        self._keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys.distinct()
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Of some rows of the table, those with one of the keys."""
+        return rows.where(self._in_range).join(self._keys, self.key, "left_semi").select(rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Of some rows of the table, those with none of the keys."""
+        return rows.join(self._keys, self.key, "left_anti").select(rows.columns)
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose key is in the one column of `keys`."""
+    return KeyLookup(table, keys).matching(table)
 
 
 def _one_per_key(rows: DataFrame, keys: tuple[str, ...], pick, order: str) -> DataFrame:

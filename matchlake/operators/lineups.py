@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import wins_and_total
-from matchlake.functions.teams import is_lineup
+from matchlake.functions.teams import is_lineup, sorted_five
 
 
 def team_rows(matches: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def team_rows(matches: DataFrame) -> DataFrame:
 
 def lineup_rows(matches: DataFrame) -> DataFrame:
     """The `team_rows` of exactly five different ids, with those ids in ascending order as `lineup`."""
-    return team_rows(matches).where(is_lineup("team")).withColumn("lineup", F.sort_array("team"))
+    return team_rows(matches).where(is_lineup("team")).withColumn("lineup", sorted_five("team"))
 
 
 def lineup_tally(matches: DataFrame) -> DataFrame:

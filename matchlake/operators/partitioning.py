@@ -12,6 +12,7 @@ HOT_SHARE = 10_000
 
 
 def core_count(rows: DataFrame) -> int:
+    """How many tasks the rows' session runs at a time."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
@@ -24,6 +25,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(row_count: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
     return row_count <= BROADCAST_ROWS
 
 

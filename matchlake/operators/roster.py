@@ -9,11 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.teams import TEAM_SIZE, is_five_a_side
+from matchlake.schemas import TEAMS
+
 # Keeps a hero-by-hero matrix of doubles within 32 MB. The game has well under 200 heroes.
 MAX_HEROES = 2000
 
-# Ids in a range no wider than this are looked up in a table, others by binary search.
-LOOKUP_RANGE = 1 << 16
+# Ids from 0 to below this are looked up by their place in a table, others by a search.
+LOOKUP_RANGE = 1 << 12
 
 
 class RosterTooLarge(ValueError):
@@ -28,6 +31,7 @@ class Roster:
 
     @classmethod
     def of(cls, ids: Iterable[int]) -> "Roster":
+        """These ids, in any order."""
         return cls(np.array(sorted(set(ids)), dtype=np.int64))
 
     @classmethod
@@ -46,8 +50,16 @@ class Roster:
         return F.expr(f"CAST(array({', '.join(map(str, self.ids))}) AS ARRAY<BIGINT>)")
 
     def contains(self, hero: str) -> str:
-        """A SQL condition that the id in `hero` is on the roster. Never null."""
-        return f"({hero} IN ({', '.join(map(str, self.ids)) or 'NULL'})) IS TRUE"
+        """A SQL condition that the team element `hero` is on the roster. Never null."""
+        is_near = (0 <= self.ids) & (self.ids < LOOKUP_RANGE)
+        flags = ",".join(map(str, np.bincount(self.ids[is_near], minlength=1)))
+        far = "" if is_near.all() else f" OR {hero} IN ({', '.join(map(str, self.ids[~is_near]))})"
+        return f"((get(CAST(split('{flags}', ',') AS ARRAY<BOOLEAN>), {hero}){far}) IS TRUE)"
+
+    def fields_ten(self) -> Column:
+        """Whether two teams of five meet that together list ten different heroes of the roster. Never null."""
+        slots = [f"get({team}, {slot})" for team in TEAMS for slot in range(TEAM_SIZE)]
+        return is_five_a_side() & F.expr(" AND ".join(map(self.contains, slots)))
 
     def positions(self, ids: np.ndarray) -> np.ndarray:
         """The position of each id, or -1 for one that is not on the roster."""

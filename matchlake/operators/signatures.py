@@ -1,0 +1,110 @@
+"""Join keys for finding matches with many picks in common, without comparing all pairs.
+
+A signature is the hash of a few of a match's picks. With all picks in one fixed order, two matches that share
+`overlap` picks share `length` of them even after each drops its last `overlap - length` (the prefix filter of
+Chaudhuri, Ganti and Kaushik 2006). So each signs every choice of `length` among the others.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.operators.bloom import BloomFilter
+from matchlake.schemas import TEAMS
+
+# A task holds no more signatures than this at a time.
+PORTION = 100_000
+
+
+def _pick_hashes(ids: np.ndarray, side: int) -> np.ndarray:
+    """The SplitMix64 finalizer of each id and its side. A signature is a sum of these."""
+    mixed = (2 * ids.astype(np.int64) + side).view(np.uint64) + 0x9E3779B97F4A7C15
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return (mixed ^ (mixed >> 31)).view(np.int64)
+
+
+def _by_team_sizes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of matches with equal team sizes, and their hashes with a row per pick and a column per match."""
+    radiant_sizes, dire_sizes = (batch[team].value_lengths().to_numpy().astype(np.int64) for team in TEAMS)
+    sizes = radiant_sizes << 32 | dire_sizes
+    for size in np.unique(sizes):
+        alike = batch.filter(sizes == size)
+        sides = [_pick_hashes(alike[team].flatten().to_numpy(), side) for side, team in enumerate(TEAMS)]
+        yield alike["match_id"].to_numpy(), np.hstack([side.reshape(len(alike), -1) for side in sides]).T
+
+
+def _newest_copies(ids: np.ndarray, hashes: np.ndarray, copies: int) -> np.ndarray:
+    """The indexes of the matches that are among the newest `copies` with their very picks."""
+    whole = hashes.sum(axis=0)
+    order = np.lexsort((ids, whole))
+    return np.delete(order, np.flatnonzero(whole[order[:-copies]] == whole[order[copies:]]))
+
+
+def _subset_sums(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The sum of every choice of `size` rows, in portions."""
+    count, width = hashes.shape
+    if size > 1 and math.comb(count, size) > PORTION:
+        for first in range(count - size + 1):
+            yield from (hashes[first] + rest for rest in _subset_sums(hashes[first + 1 :], size - 1))
+        return
+    # As in Pascal's triangle: the choices of n rows are those without the next row, and those with it.
+    none = np.zeros((0, width), np.int64)
+    sums = {0: np.zeros((1, width), np.int64)}
+    for seen, row in enumerate(hashes, 1):
+        useful = range(max(size - (count - seen), 0), min(size, seen) + 1)
+        sums = {n: np.vstack([sums.get(n, none), sums.get(n - 1, none) + row]) for n in useful}
+    yield sums[size]
+
+
+@dataclass(frozen=True)
+class Signer:
+    """Signs rows of `match_id` and two teams of distinct ids. Those with `overlap` picks in common share a signature.
+
+    With `copies`, only so many of the newest matches with the very same picks are signed in each batch of rows.
+    That is a partial aggregate for callers who keep no more than that anyway.
+    """
+
+    overlap: int
+    length: int
+    copies: int | None = None
+
+    def sign(self, matches: DataFrame, among: BloomFilter | None = None) -> DataFrame:
+        """One row per `match_id` and `signature`, leaving out those that are certainly not `among` the sought ones."""
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for ids, signatures in self._signatures(batch):
+                    kept = among.may_contain(signatures) if among else np.ones(signatures.shape, bool)
+                    yield pa.record_batch({"match_id": ids[kept.nonzero()[1]], "signature": signatures[kept]})
+
+        return matches.mapInArrow(spell_out, "match_id bigint, signature bigint")
+
+    def filter_of(self, matches: DataFrame) -> BloomFilter:
+        """All signatures of these matches as a filter."""
+        by_size = matches.groupBy(F.size(TEAMS[0]) + F.size(TEAMS[1])).count().collect()
+        count = sum(self._per_match(picks) * match_count for picks, match_count in by_size)
+        return BloomFilter.of(matches, lambda batch: (signatures for _, signatures in self._signatures(batch)), count)
+
+    def _signed_picks(self, picks: int) -> int:
+        return max(picks - self.overlap + self.length, 0)
+
+    def _per_match(self, picks: int) -> int:
+        return math.comb(self._signed_picks(picks), self.length)
+
+    def _signatures(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Match ids, each with a column of signatures."""
+        for ids, hashes in _by_team_sizes(batch):
+            if len(hashes) < self.overlap:
+                continue
+            chosen = _newest_copies(ids, hashes, self.copies) if self.copies else np.arange(len(ids))
+            step = max(PORTION // self._per_match(len(hashes)), 1)
+            prefix = np.sort(hashes, axis=0)[: self._signed_picks(len(hashes))]
+            for part in np.split(chosen, range(step, len(chosen), step)):
+                for signatures in _subset_sums(prefix.take(part, axis=1), self.length):
+                    yield ids[part], signatures

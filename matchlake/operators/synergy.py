@@ -25,19 +25,19 @@ def evidence_threshold(matches: DataFrame, min_total: int | None = None, share:
     return matches.agg(threshold_for(F.count("*"), share)).scalar()
 
 
-def rate_pairs(tally: DataFrame, heroes: DataFrame) -> DataFrame:
-    """Add the rates and the synergy to a pair tally with solo rows, which stay in the result.
+def rate_pairs(tally: DataFrame, heroes: DataFrame, *by: str) -> DataFrame:
+    """Add the rates and the synergy, within each value of the columns `by`, to a pair tally with solo rows.
 
-    The three rates are rounded first. The expectation and the synergy are not rounded again.
+    The three rates are rounded first. The expectation and the synergy are not rounded again. The solo rows stay.
     """
     return (
         only_listed(tally, heroes, "id1", "id2")
         .withColumn("pair_win_rate", win_rate())
-        .withColumn("hero1_win_rate", solo_value("pair_win_rate", "id1"))
-        .withColumn("hero2_win_rate", solo_value("pair_win_rate", "id2"))
+        .withColumn("hero1_win_rate", solo_value("pair_win_rate", "id1", *by))
+        .withColumn("hero2_win_rate", solo_value("pair_win_rate", "id2", *by))
         .selectExpr("*", "(hero1_win_rate + hero2_win_rate) / 2 AS expected_win_rate")
         .selectExpr("*", "pair_win_rate - expected_win_rate AS synergy")
-        .select("id1", "id2", *SYNERGY_COLUMNS)
+        .select(*by, "id1", "id2", *SYNERGY_COLUMNS)
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.rates import sums, wins_and_total
 from matchlake.functions.teams import both_teams, has_won, lists
+from matchlake.schemas import TEAMS
 
 
 def explode_distinct(rows: DataFrame, ids: str, name: str, where: str = "TRUE") -> DataFrame:
@@ -27,6 +28,11 @@ def explode_distinct(rows: DataFrame, ids: str, name: str, where: str = "TRUE")
     return elements.where(f"({where}) AND array_position({ids}, {name}) = {name}_at + 1")
 
 
+def _copied(team: str) -> str:
+    """The team as a fresh array. Straight from the scan, an element would be decoded anew on every access."""
+    return f"concat({team}, array())"
+
+
 def _winners_first(matches: DataFrame) -> DataFrame:
     """Add the teams as `first_team` and `second_team`, never null. If the match is `decided`, the first one won."""
     return matches.selectExpr(
@@ -59,7 +65,7 @@ def _first_teammates(matches: DataFrame) -> DataFrame:
     sides = (
         _winners_first(matches)
         .selectExpr("*", "explode(array(TRUE, FALSE)) AS is_first")
-        .selectExpr("*", "IF(is_first, first_team, second_team) AS team")
+        .withColumn("team", F.expr(_copied("IF(is_first, first_team, second_team)")))
     )
     return (
         explode_distinct(sides, "team", "id1")
@@ -123,7 +129,8 @@ def encounter_rows(matches: DataFrame) -> DataFrame:
 def opponent_tally(matches: DataFrame) -> DataFrame:
     """`total` meetings and the `wins` of `hero_id`, per ordered `hero_id` and different `opponent_id`."""
     met_the_other_way_too = lists("dire_team", "id1") & lists("radiant_team", "id2")
-    radiant = explode_distinct(matches, "radiant_team", "id1").withColumn("won", has_won("id1"))
+    teams = matches.selectExpr("radiant_win", *[f"{_copied(team)} AS {team}" for team in TEAMS])
+    radiant = explode_distinct(teams, "radiant_team", "id1").withColumn("won", has_won("id1"))
     by_side = (
         explode_distinct(radiant, "dire_team", "id2")
         .where(F.expr("id1 < id2") | (F.expr("id1 > id2") & ~met_the_other_way_too))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import sums
-from matchlake.functions.teams import hero_set
+from matchlake.functions.teams import sorted_set
 from matchlake.operators.partitioning import fits_broadcast, join_group_summaries
 from matchlake.schemas import TEAMS
 from matchlake.scratch import materialize
@@ -29,7 +29,7 @@ def _distinct_teams(matches: DataFrame) -> DataFrame:
         struct(dire_team AS team, 1 AS total, CAST(radiant_win <=> FALSE AS INT) AS wins),
         struct(array_intersect(radiant_team, dire_team) AS team, -1 AS total, 0 AS wins))"""
     return (
-        matches.withColumns({team: F.sort_array(hero_set(team)) for team in TEAMS})
+        matches.withColumns({team: sorted_set(team) for team in TEAMS})
         .selectExpr("match_id AS last_match_id", f"inline({weighted})")
         .where("size(team) > 0")
         .groupBy("team")
@@ -49,26 +49,35 @@ def _anchors(teams: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"IF({still_rising}, {higher}, NULL) AS rest").drop("team")
 
 
-def draft_history_lookup(drafts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per draft with a pick: the matches in which one team listed all its allies, their wins, and the last one."""
-    picked = drafts.select("draft_id", F.sort_array(hero_set("ally_team")).alias("picks")).where("size(picks) > 0")
-    pick_sets = materialize(picked.groupBy("picks").agg(F.count("*").alias("drafts")))
-    anchor = [f"picks[least({index}, size(picks) - 1)] AS {name}" for index, name in enumerate(ANCHOR)]
-    wanted = pick_sets.selectExpr("picks", *anchor, f"slice(picks, {len(ANCHOR) + 1}, size(picks)) AS further")
+def _records_of(pick_sets: DataFrame, matches: DataFrame) -> DataFrame:
+    """The record of each `set_id` whose `picks` some team holds."""
+    own_anchor = [f"picks[least({index}, size(picks) - 1)] AS own_{name}" for index, name in enumerate(ANCHOR)]
+    further = f"IF(size(picks) > {len(ANCHOR)}, slice(picks, {len(ANCHOR) + 1}, size(picks)), NULL) AS further"
+    wanted = pick_sets.selectExpr("set_id", *own_anchor, further)
     offered = _anchors(_distinct_teams(matches))
     if fits_broadcast(pick_sets.count()):
         wanted = F.broadcast(wanted)
     else:
         # A short anchor lies in a large share of all teams, so it is summed before a shuffle.
         offered = offered.groupBy(*ANCHOR, "rest").agg(*_record())
-    found = (
-        offered.join(wanted, ANCHOR)
-        .where("size(further) = 0 OR size(array_except(further, rest)) = 0")
-        .groupBy("picks")
+    # Spark joins on one number at twice the speed of four, so the ids are compared only after their hashes.
+    same_hash = F.xxhash64(*ANCHOR) == F.xxhash64(*[f"own_{name}" for name in ANCHOR])
+    differing_bits = F.expr(" | ".join(f"({name} ^ own_{name})" for name in ANCHOR))
+    return (
+        offered.join(wanted, same_hash & (differing_bits == 0))
+        .where("further IS NULL OR size(array_except(further, rest)) = 0")
+        .groupBy("set_id")
         .agg(*_record())
     )
-    records = materialize(pick_sets.join(found, "picks", "left").fillna(0, ["total", "wins"]))
-    return join_group_summaries(picked, records, "picks", "drafts").selectExpr(
+
+
+def draft_history_lookup(drafts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per draft with a pick: the matches in which one team listed all its allies, their wins, and the last one."""
+    picked = drafts.select("draft_id", sorted_set("ally_team").alias("picks")).where("size(picks) > 0")
+    facts = F.count("*").alias("drafts"), F.min("draft_id").alias("set_id")
+    pick_sets = materialize(picked.groupBy("picks").agg(*facts))
+    records = pick_sets.join(_records_of(pick_sets, matches), "set_id", "left").fillna(0, ["total", "wins"])
+    return join_group_summaries(picked, materialize(records), "picks", "drafts").selectExpr(
         "draft_id", "size(picks) AS picks", "total", "wins", "last_match_id"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import thousandths
-from matchlake.operators.neighbours import best_columns
+from matchlake.learning.neighbours import best_columns
 from matchlake.operators.roster import Roster
 from matchlake.operators.synergy import evidence_threshold, has_evidence, rate_pairs
 from matchlake.operators.tallies import pair_tally

@@ -1,160 +1,106 @@
 """Stored matches with nearly the same picks as an incoming one.
 
-Two matches are close if they share eight picks, side for side. So each match spells out a hash, its
-signature, for every way to choose eight of its picks: 45 for five against five. Matches with a signature
-in common are close, so three stored ones per signature are all that any incoming match can need, and no
-popular lineup makes a large join. A Bloom filter of the incoming signatures keeps nearly all stored ones
-out of the shuffle. Overlong teams, with too many signatures, are compared through four shared teammates.
-"""
+Two matches are close if they share eight picks, side for side. They are found by equi-joins on signatures:
 
-import math
-from collections.abc import Iterator
-from itertools import combinations
+1. Each match signs every choice of eight among the five lowest ids of its teams, 45 in all. A signature in
+   common proves closeness, so a few stored matches per signature are all that any incoming one can need,
+   and no popular lineup makes a large join.
+2. That leaves out only pairs with an overlong team, whose choices of eight would run into millions. For the
+   incoming matches that still have room, shorter signatures bring up every such pair, to be checked in full.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import hero_set
-from matchlake.operators.bloom import build_bloom_filter
+from matchlake.functions.teams import TEAM_SIZE, hero_set
+from matchlake.operators.bloom import BloomFilter
 from matchlake.operators.feed import incoming_matches
 from matchlake.operators.keys import rows_with_keys
-from matchlake.operators.lineups import extend_subset
 from matchlake.operators.ordering import top_per_group
-from matchlake.operators.partitioning import spread
+from matchlake.operators.partitioning import join_group_summaries, spread
+from matchlake.operators.signatures import Signer
 from matchlake.schemas import TEAMS
 from matchlake.scratch import stage
 from matchlake.sources.tables import read_table
 
 MIN_SHARED = 8
-MAX_SIGNATURES = 500_000
-
-# The sizes of the radiant and the dire team, or of the parts that a signature takes from them.
-Sizes = tuple[int, int]
-SPLITS = [(radiant, MIN_SHARED - radiant) for radiant in range(MIN_SHARED + 1)]
-
-
-def _choices(sizes: Sizes, split: Sizes) -> int:
-    return math.comb(sizes[0], split[0]) * math.comb(sizes[1], split[1])
-
-
-def _signed_splits(sizes: Sizes) -> list[Sizes]:
-    return [split for split in SPLITS if 0 < _choices(sizes, split) <= MAX_SIGNATURES]
-
-
-def _pick_hashes(ids: np.ndarray, side: int) -> np.ndarray:
-    """The SplitMix64 finalizer of each id and its side. A signature is the sum of eight of these."""
-    mixed = (2 * ids.astype(np.int64) + side).view(np.uint64) + 0x9E3779B97F4A7C15
-    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return (mixed ^ (mixed >> 31)).view(np.int64)
-
-
-def _subset_sums(hashes: np.ndarray, size: int) -> np.ndarray:
-    return hashes[:, np.array(list(combinations(range(hashes.shape[1]), size)), int)].sum(axis=2)
-
+SHORT_SIGNATURE = 5
 
-def _signatures(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Match ids, each with a row of signatures, in portions of at most MAX_SIGNATURES."""
-    radiant_sizes, dire_sizes = (batch[team].value_lengths().to_numpy() for team in TEAMS)
-    for sizes in sorted(set(zip(radiant_sizes.tolist(), dire_sizes.tolist()))):
-        alike = batch.filter((radiant_sizes == sizes[0]) & (dire_sizes == sizes[1]))
-        radiant, dire = (
-            _pick_hashes(alike[team].flatten().to_numpy(), side).reshape(len(alike), sizes[side])
-            for side, team in enumerate(TEAMS)
-        )
-        for split in _signed_splits(sizes):
-            step = MAX_SIGNATURES // _choices(sizes, split)
-            for rows in (slice(start, start + step) for start in range(0, len(alike), step)):
-                sums = _subset_sums(radiant[rows], split[0])[:, :, None] + _subset_sums(dire[rows], split[1])[:, None]
-                yield alike["match_id"].to_numpy()[rows], sums.reshape(len(sums), -1)
 
-
-def _by_signature(incoming: DataFrame, stored: DataFrame, incoming_sizes: dict[Sizes, int], k: int) -> DataFrame:
-    """Pairs of `match_id` and `past_match_id` with a signature in common, from the newest `k` per signature."""
-    count = sum(n * _choices(sizes, split) for sizes, n in incoming_sizes.items() for split in _signed_splits(sizes))
-    sought = build_bloom_filter(incoming, lambda batch: (rows.ravel() for _, rows in _signatures(batch)), count)
-
-    def sign(matches: DataFrame, keep) -> DataFrame:
-        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for ids, signatures in _signatures(batch):
-                    rows, columns = np.nonzero(keep(signatures))
-                    yield pa.record_batch({"match_id": ids[rows], "signature": signatures[rows, columns]})
-
-        return matches.mapInArrow(spell_out, "match_id bigint, signature bigint")
-
-    offered = top_per_group(sign(stored, sought.may_contain), "signature", [F.desc("match_id")], k)
-    # Written out, this side is broadcast if it is small, and otherwise lets Spark split a skewed join.
-    offered = stage(offered.selectExpr("signature", "match_id AS past_match_id"))
-    found = build_bloom_filter(offered, lambda batch: iter([batch["signature"].to_numpy()]), offered.count())
-    return sign(incoming, found.may_contain).join(offered, "signature").drop("signature")
-
-
-def _has_sizes(sizes: list[Sizes]) -> Column:
-    return F.expr(" OR ".join(f"(size(radiant_team) = {r} AND size(dire_team) = {d})" for r, d in sizes) or "FALSE")
+def _pick_sets(matches: DataFrame) -> DataFrame:
+    return matches.select("match_id", *[hero_set(team).alias(team) for team in TEAMS])
 
 
-def _quartets(matches: DataFrame) -> DataFrame:
-    rows = matches.selectExpr("*", "posexplode(array(radiant_team, dire_team)) AS (side, team)")
-    for size in range(1, MIN_SHARED // 2 + 1):
-        rows = extend_subset(rows, "team", size)
-    return rows.select(*matches.columns, F.xxhash64(*rows.drop(*matches.columns, "team").columns).alias("quartet"))
+def _lowest_five(pick_sets: DataFrame) -> DataFrame:
+    lowest = "IF(size({team}) > {size}, slice(sort_array({team}), 1, {size}), {team}) AS {team}"
+    return pick_sets.selectExpr("match_id", *[lowest.format(team=team, size=TEAM_SIZE) for team in TEAMS])
 
 
-def _by_quartet(incoming: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """The close pairs between two sets of matches. Whatever shares eight picks shares four on one side."""
-    newest = top_per_group(stored.withColumn("picks", F.struct(*TEAMS)), "picks", [F.desc("match_id")], k)
-    pairs = _quartets(incoming).join(_as_past(_quartets(newest.select(stored.columns))), "quartet")
-    return pairs.where(_shared_picks() >= MIN_SHARED).select("match_id", "past_match_id")
+def _is_overlong() -> Column:
+    return F.greatest(*map(F.size, TEAMS)) > TEAM_SIZE
 
 
-def _unsigned(own: dict[Sizes, int], others: dict[Sizes, int]) -> tuple[list[Sizes], list[Sizes]]:
-    """The team sizes in `own` that leave out a split, and those in `others` that could match them in it."""
-    pairs = [
-        (sizes, other)
-        for sizes in own
-        for split in SPLITS
-        if _choices(sizes, split) > MAX_SIGNATURES
-        for other in others
-        if _choices(other, split)
-    ]
-    return sorted({pair[0] for pair in pairs}), sorted({pair[1] for pair in pairs})
+def _as_past(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"past_{name}" for name in ("match_id", *TEAMS)})
 
 
-def _pick_sets(matches: DataFrame) -> DataFrame:
-    return matches.select("match_id", *[hero_set(team).alias(team) for team in TEAMS])
+def _pairs(incoming_signatures: DataFrame, stored_signatures: DataFrame) -> DataFrame:
+    return incoming_signatures.join(_as_past(stored_signatures), "signature").select("match_id", "past_match_id")
 
 
-def _team_sizes(matches: DataFrame) -> dict[Sizes, int]:
-    return {(radiant, dire): n for radiant, dire, n in matches.groupBy(*map(F.size, TEAMS)).count().collect()}
+def _proven_pairs(wanted: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """By `place`, each wanted match's `k` newest stored ones that are close within the five lowest ids of each team."""
+    wanted, signer = _lowest_five(wanted), Signer(MIN_SHARED, MIN_SHARED)
+    offered = Signer(MIN_SHARED, MIN_SHARED, copies=k).sign(_lowest_five(stored), signer.filter_of(wanted))
+    newest = stage(top_per_group(offered, "signature", [F.desc("match_id")], k))
+    on_offer = BloomFilter.of(newest, lambda batch: [batch["signature"].to_numpy()], newest.count())
+    pairs = _pairs(signer.sign(wanted, on_offer), newest).distinct()
+    return top_per_group(pairs, "match_id", [F.desc("past_match_id")], k)
 
 
-def _as_past(matches: DataFrame) -> DataFrame:
-    return matches.withColumnsRenamed({name: f"past_{name}" for name in ("match_id", *TEAMS)})
+def _overlong_candidates(wanted: DataFrame, stored: DataFrame, overlong_stored: DataFrame, k: int) -> DataFrame:
+    """Pairs of ids, among them every close pair in which either match has an overlong team."""
+    signer, stored_signer = Signer(MIN_SHARED, SHORT_SIGNATURE), Signer(MIN_SHARED, SHORT_SIGNATURE, copies=k)
+    overlong, usual = wanted.where(_is_overlong()), wanted.where(~_is_overlong())
+    of_overlong = _pairs(signer.sign(overlong), stored_signer.sign(stored, signer.filter_of(overlong)))
+    of_usual = _pairs(signer.sign(usual, stored_signer.filter_of(overlong_stored)), stored_signer.sign(overlong_stored))
+    return of_overlong.union(of_usual)
 
 
-def _shared_picks() -> Column:
-    return F.expr(" + ".join(f"size(array_intersect({team}, past_{team}))" for team in TEAMS))
+def _candidates(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """The distinct pairs that either search finds, and whether the first one has `proven` them."""
+    stored = _pick_sets(spread(matches, "match_id"))
+    proven = stage(_proven_pairs(wanted, stored, k))
+    with_room = stage(wanted.join(proven.where(F.col("place") == k), "match_id", "left_anti"))
+    others = _overlong_candidates(with_room, stored, _pick_sets(matches.where(_is_overlong())), k)
+    both = proven.unionByName(others, allowMissingColumns=True)
+    return both.groupBy("match_id", "past_match_id").agg(F.expr("count(place) > 0 AS proven"))
 
 
 def similar_past_matches(incoming: DataFrame, matches: DataFrame, k: int = 3) -> DataFrame:
-    """For each incoming match, the `k` newest stored matches that share at least eight picks with it."""
-    incoming, stored = stage(_pick_sets(incoming)), _pick_sets(matches)
-    incoming_sizes, stored_sizes = _team_sizes(incoming), _team_sizes(stored)
-    pairs = _by_signature(incoming, _pick_sets(spread(matches, "match_id")), incoming_sizes, k)
-    for new, past in (_unsigned(incoming_sizes, stored_sizes), _unsigned(stored_sizes, incoming_sizes)[::-1]):
-        if new:
-            pairs = pairs.union(_by_quartet(incoming.where(_has_sizes(new)), stored.where(_has_sizes(past)), k))
-    newest = stage(top_per_group(pairs.distinct(), "match_id", [F.desc("past_match_id")], k).drop("place"))
-    past = _as_past(rows_with_keys(stored, newest.selectExpr("past_match_id AS match_id")))
-    return (
-        newest.join(past, "past_match_id")
-        .join(incoming, "match_id")
-        .select("match_id", "past_match_id", _shared_picks().alias("shared_picks"))
+    """For each incoming match, `k` stored matches that share at least eight picks with it, or all if there are fewer.
+
+    The newest are chosen, but those that are close only through the higher ids of an overlong team come last.
+    """
+    incoming = stage(_pick_sets(incoming).withColumns({team: F.sort_array(team) for team in TEAMS}))
+    # Incoming matches with the same picks are looked up once, under the lowest of their ids.
+    wanted = stage(incoming.groupBy(*TEAMS).agg(F.min("match_id").alias("match_id"), F.count("*").alias("copies")))
+    candidates = stage(_candidates(wanted.drop("copies"), matches, k))
+    past = _as_past(_pick_sets(rows_with_keys(matches, candidates.selectExpr("past_match_id AS match_id"))))
+    close = (
+        candidates.join(past, "past_match_id")
+        .join(wanted, "match_id")
+        .withColumn("shared_picks", sum(F.size(F.array_intersect(team, f"past_{team}")) for team in TEAMS))
         .where(F.col("shared_picks") >= MIN_SHARED)
     )
+    picks = F.struct(*TEAMS).alias("picks")
+    answers = stage(
+        top_per_group(close, "match_id", [F.desc("proven"), F.desc("past_match_id")], k)
+        .groupBy(picks, "copies")
+        .agg(F.collect_list(F.struct("past_match_id", "shared_picks")).alias("found"))
+    )
+    answered = join_group_summaries(incoming.select("match_id", picks), answers, "picks", "copies")
+    return answered.select("match_id", F.inline("found"))
 
 
 def run_similar_past_matches(spark: SparkSession, data_dir: str) -> DataFrame:

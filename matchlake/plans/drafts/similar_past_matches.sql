@@ -5,7 +5,9 @@ WITH versions AS (
     UNION ALL
     SELECT match_id, radiant_team, dire_team, false FROM public_matches
 ), picks AS (
-    SELECT match_id, incoming, list_distinct(coalesce(radiant_team, [])) AS r, list_distinct(coalesce(dire_team, [])) AS d FROM versions
+    SELECT match_id, incoming, list_sort(list_distinct(coalesce(radiant_team, []))) AS r,
+           list_sort(list_distinct(coalesce(dire_team, []))) AS d
+    FROM versions
 ), keyed AS (
     SELECT picks.*, hash(r1, r2, d1, d2) AS common
     FROM picks, unnest(r) a(r1), unnest(r) b(r2), unnest(d) c(d1), unnest(d) e(d2) WHERE r1 < r2 AND d1 < d2
@@ -13,7 +15,9 @@ WITH versions AS (
     SELECT *, 0 FROM picks WHERE greatest(len(r), len(d)) >= 6
 ), compared AS (
     SELECT DISTINCT new.match_id, old.match_id AS past_match_id,
-           (len(list_intersect(new.r, old.r)) + len(list_intersect(new.d, old.d)))::INTEGER AS shared_picks
+           (len(list_intersect(new.r, old.r)) + len(list_intersect(new.d, old.d)))::INTEGER AS shared_picks,
+           len(list_intersect(new.r[:5], old.r[:5])) + len(list_intersect(new.d[:5], old.d[:5])) < 8 AS needs_higher_ids
     FROM keyed new JOIN keyed old USING (common) WHERE new.incoming AND NOT old.incoming
 )
-SELECT * FROM compared WHERE shared_picks >= 8 QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY past_match_id DESC) <= 3
+SELECT match_id, past_match_id, shared_picks FROM compared WHERE shared_picks >= 8
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY needs_higher_ids, past_match_id DESC) <= 3

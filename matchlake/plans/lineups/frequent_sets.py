@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import sums, wins_and_total
-from matchlake.functions.teams import hero_set, ids_text
+from matchlake.functions.teams import ids_text, sorted_set
 from matchlake.operators.lineups import extend_subset, team_rows
 from matchlake.operators.partitioning import fits_broadcast
 from matchlake.operators.roster import Roster
@@ -20,27 +20,30 @@ def _ids(size: int, first: int = 1) -> list[str]:
     return [f"id{n}" for n in range(first, first + size)]
 
 
-def _frequent_levels(teams: DataFrame, min_teams: int) -> list[DataFrame]:
-    """The frequent sets of each size from 1, with their ids as ascending columns.
+def _grown_subsets(teams: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
+    """Each team's subsets of this size that are among the `shorter` sets both without their first and their last id.
 
-    A subset of a team grows only while it is frequent (Agrawal and Srikant's Apriori rule), so an overlong
-    team never spells out all its subsets.
+    A subset grows only while one of those sets begins with it, so an overlong team never spells out all its subsets.
     """
-    levels, filters = [], []
+    subsets = teams
+    for length in range(1, size):
+        subsets = extend_subset(subsets, "team", length).join(shorter.select(_ids(length)), _ids(length), "left_semi")
+    tail = _ids(size - 1, first=2)
+    return extend_subset(subsets, "team", size).join(shorter.toDF(*tail), tail, "left_semi")
+
+
+def _frequent_levels(teams: DataFrame, roster: Roster, min_teams: int) -> list[DataFrame]:
+    """The frequent sets of each size from 1, with their ids as ascending columns (Agrawal and Srikant's Apriori)."""
+    levels = []
+    subsets = extend_subset(teams, "team", 1).where(roster.contains("id1"))
     for size in count(1):
-        subsets = teams
-        for length, frequent in enumerate(filters, 1):
-            subsets = extend_subset(subsets, "team", length).join(frequent, _ids(length), "left_semi")
-        subsets = extend_subset(subsets, "team", size)
-        if filters:
-            subsets = subsets.join(filters[-1].toDF(*_ids(size - 1, first=2)), _ids(size - 1, first=2), "left_semi")
         level = materialize(subsets.groupBy(_ids(size)).agg(*sums("teams", "wins")).where(F.col("teams") >= min_teams))
         levels.append(level)
         found = level.count()
         if found <= size:
             return levels
         sets = level.select(_ids(size))
-        filters.append(F.broadcast(sets) if fits_broadcast(found) else sets)
+        subsets = _grown_subsets(teams, F.broadcast(sets) if fits_broadcast(found) else sets, size + 1)
 
 
 def frequent_hero_sets(matches: DataFrame, heroes: DataFrame, one_in: int = 2000, min_teams: int = 5) -> DataFrame:
@@ -48,14 +51,10 @@ def frequent_hero_sets(matches: DataFrame, heroes: DataFrame, one_in: int = 2000
 
     `lift` is the set's share of the teams divided by the share expected if its heroes were picked independently.
     """
-    teams = stage(
-        team_rows(matches)
-        .groupBy(F.sort_array(hero_set("team")).alias("team"))
-        .agg(*wins_and_total("teams"))
-        .withColumn("team", F.expr(f"filter(team, id -> {Roster.listed(heroes).contains('id')})"))
-    ).where("size(team) > 0")
-    team_count = teams.agg(F.sum("teams")).first()[0] or 1
-    levels = _frequent_levels(teams, max(min_teams, math.ceil(team_count / one_in)))
+    roster = Roster.listed(heroes)
+    teams = stage(team_rows(matches).groupBy(sorted_set("team").alias("team")).agg(*wins_and_total("teams")))
+    team_count = teams.where(f"exists(team, id -> {roster.contains('id')})").agg(F.sum("teams")).first()[0] or 1
+    levels = _frequent_levels(teams, roster, max(min_teams, math.ceil(team_count / one_in)))
     as_arrays = [level.select(F.array(_ids(n)).alias("ids"), "teams", "wins") for n, level in enumerate(levels, 1)]
     shares = levels[0].selectExpr("id1", f"teams / {team_count} AS share")
     return (

@@ -1,5 +1,7 @@
 """Records of five-hero lineups and of team make-ups."""
 
+import math
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ def lineup_win_rate(matches: DataFrame, min_teams: int = 2) -> DataFrame:
     )
 
 
-def heavy_hitter_lineups(matches: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The lineups that at least one team in `one_in` fields, with exact counts.
+def heavy_lineups(matches: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The lineups, as arrays, that at least one team in `one_in` fields. The counts are exact.
 
     Most lineups occur once, so counting them all would shuffle about a row per team. A first scan counts
     teams per hash bucket instead. At most `one_in` buckets are full enough, and a second scan counts only those.
@@ -39,14 +41,14 @@ def heavy_hitter_lineups(matches: DataFrame, one_in: int = 1000) -> DataFrame:
     teams = lineup_rows(matches).selectExpr("lineup", f"pmod(xxhash64(lineup), {HASH_BUCKETS}) AS bucket")
     buckets = teams.groupBy("bucket").count().toArrow()
     all_teams = pc.sum(buckets["count"], min_count=0).as_py()
-    enough = -(-all_teams // one_in)
+    enough = math.ceil(all_teams / one_in)
     full = buckets.filter(pc.field("count") >= enough)["bucket"].to_pylist()
     return (
         teams.where(F.col("bucket").isin(full))
         .groupBy("lineup")
         .agg(F.count("*").alias("teams_estimate"))
         .where(F.col("teams_estimate") >= enough)
-        .withColumns({"lineup": ids_text("lineup"), "all_teams": F.lit(all_teams).cast("long")})
+        .withColumn("all_teams", F.lit(all_teams).cast("long"))
     )
 
 
@@ -77,7 +79,7 @@ def run_lineup_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_heavy_hitter_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few lineups that are played often enough to distort pair statistics."""
-    return heavy_hitter_lineups(read_table(spark, data_dir, "public_matches"))
+    return heavy_lineups(read_table(spark, data_dir, "public_matches")).withColumn("lineup", ids_text("lineup"))
 
 
 def run_team_composition_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def _join_stretches(stretches: pa.RecordBatch, max_pause: int) -> pa.RecordBatch
 
 
 def _join_partition(batches: Iterator[pa.RecordBatch], max_pause: int, min_matches: int) -> Iterator[pa.RecordBatch]:
-    """Join a task's ordered stretches. Short ones are dropped, but for the first and last, which may go on elsewhere."""
+    """Join a task's ordered stretches. Of the short ones only the first and last stay, which may go on elsewhere."""
     unfinished, at_first = [], True
     for batch in batches:
         joined = _join_stretches(pa.concat_batches([*unfinished, batch]), max_pause)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from matchlake.functions.times import has_start, week_start
 from matchlake.operators.lineups import lineup_rows
 from matchlake.operators.tallies import only_listed
+from matchlake.session import tuned
 from matchlake.sources.tables import matches_and_heroes
 from matchlake.store.table import publish
 
 # 2**14 registers give a standard error of 0.8 percent in 16 KB.
 SKETCH_BITS = 14
+# By default Spark sorts a task's rows once they fall into more than 128 groups. This many sketches take 64 MB.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def weekly_lineup_sketches(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -46,4 +49,5 @@ def lineups_by_week(sketches: DataFrame) -> DataFrame:
 def run_approx_distinct_lineups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The different lineups of each hero per week and so far, from sketches written as a table."""
     sketches = weekly_lineup_sketches(*matches_and_heroes(spark, data_dir))
-    return lineups_by_week(publish(sketches, out_dir, "weekly_lineup_sketches"))
+    with tuned(spark, SKETCHES_IN_MEMORY):
+        return lineups_by_week(publish(sketches, out_dir, "weekly_lineup_sketches"))

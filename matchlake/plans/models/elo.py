@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.rates import sums
 from matchlake.functions.times import DAY, has_start, period
-from matchlake.operators.logistic import Rows
+from matchlake.learning.logistic import Rows
+from matchlake.learning.team_scores import TeamScores, regular_matches, team_positions
 from matchlake.operators.roster import Roster
-from matchlake.plans.models.ratings import TeamScores, regular_matches, team_positions
 from matchlake.schemas import TEAMS
 from matchlake.scratch import stage
 from matchlake.sources.tables import matches_and_heroes

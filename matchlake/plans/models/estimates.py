@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import MAX_TIER, MIDDLE_TIER, MIN_TIER, SCALED_TIER, known_tier
+from matchlake.learning.linear import Features, LinearModel, learn_vocabulary
 from matchlake.operators.feed import incoming_matches
-from matchlake.operators.linear import Features, LinearModel, learn_vocabulary
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
 from matchlake.sources.tables import read_table
@@ -34,10 +34,12 @@ def fit_tier(matches: DataFrame, vocabulary: dict[str, Roster]) -> LinearModel:
 
 
 def predicted_duration(model: LinearModel) -> Column:
+    """A match's length in seconds by a model from `fit_duration`."""
     return USUAL_DURATION * F.exp(model.prediction())
 
 
 def estimated_tier(model: LinearModel) -> Column:
+    """A match's tier by a model from `fit_tier`, kept within the real tiers."""
     return F.least(F.greatest(MIDDLE_TIER + model.prediction(), F.lit(MIN_TIER)), F.lit(MAX_TIER))
 
 

@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import TEAM_SIZE, is_five_a_side
-from matchlake.operators.array_sums import CachedRows
-from matchlake.operators.logistic import Rows, fit_logistic
+from matchlake.functions.teams import TEAM_SIZE, sorted_five
+from matchlake.learning.array_sums import CachedRows
+from matchlake.learning.logistic import LinearMap, Rows, fit_logistic
+from matchlake.learning.team_scores import TeamScores, regular_matches, team_positions
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
 from matchlake.schemas import TEAMS
@@ -19,45 +19,12 @@ from matchlake.sources.tables import matches_and_heroes
 # The loss gains half of the penalty times each squared weight.
 STRENGTH_PENALTY = 1.0
 PAIR_PENALTY = 100.0
-# No weight is further than this from its exact value.
+# No weight is expected to be further than this from its exact value.
 TOLERANCE = 1e-7
 
 
-def regular_matches(matches: DataFrame, roster: Roster) -> DataFrame:
-    """The decided matches between two teams of five that together list ten different heroes of the roster."""
-    listed = " AND ".join(f"forall({team}, id -> {roster.contains('id')})" for team in TEAMS)
-    return matches.where(F.col("radiant_win").isNotNull() & is_five_a_side()).where(listed)
-
-
-def team_positions(rows: Rows, roster: Roster) -> list[np.ndarray]:
-    """For each side of some regular matches, its heroes' positions with a row per slot and a column per match."""
-    ids = (pc.list_flatten(rows[team]).to_numpy().reshape(-1, TEAM_SIZE) for team in TEAMS)
-    return [roster.positions(np.ascontiguousarray(side.T)) for side in ids]
-
-
-class TeamScores:
-    """A design in which a side scores the sum of some weights. The last weight is radiant's own advantage.
-
-    `radiant` and `dire` hold the indexes of each side's weights, with a column per match.
-    """
-
-    def __init__(self, radiant: np.ndarray, dire: np.ndarray, size: int):
-        self.radiant, self.dire, self.size = radiant, dire, size
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        return weights.take(self.radiant).sum(axis=0) - weights.take(self.dire).sum(axis=0) + weights[-1]
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        repeated = np.tile(values, len(self.radiant))
-        radiant, dire = (np.bincount(side.ravel(), repeated, self.size) for side in (self.radiant, self.dire))
-        return np.r_[radiant - dire, values.sum()]
-
-    def squares(self) -> np.ndarray:
-        return np.r_[np.bincount(np.append(self.radiant, self.dire), minlength=self.size), self.radiant.shape[1]]
-
-
 def _fit_team_scores(
-    regular: DataFrame, design: Callable[[Rows], TeamScores], size: int, penalty: float
+    regular: DataFrame, design: Callable[[Rows], TeamScores], size: int, penalty: float, smallest: LinearMap
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights, and in how many matches each of the first `size` occurs.
 
@@ -67,12 +34,15 @@ def _fit_team_scores(
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return np.r_[design(batch).squares(), batch["radiant_win"].true_count]
 
+    def smallest_with_side(weights: np.ndarray) -> np.ndarray:
+        return np.r_[smallest(weights[:-1]), weights[-1]]
+
     with CachedRows(regular) as examples:
         uses, (match_count, radiant_wins) = np.split(examples.sum(count, (size + 2,)).astype(np.int64), [size])
         if not 0 < radiant_wins < match_count:
             return np.zeros(size + 1), np.zeros_like(uses)
-        penalties = np.r_[np.full(size, penalty), 0]
-        return fit_logistic(examples, match_count, design, penalties, min_gain=penalty * TOLERANCE**2 / 2), uses
+        penalties, min_gain = np.r_[np.full(size, penalty), 0], penalty * TOLERANCE**2 / 2
+        return fit_logistic(examples, match_count, design, penalties, min_gain, smallest_with_side), uses
 
 
 def hero_strength_ratings(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -82,12 +52,29 @@ def hero_strength_ratings(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     def design(rows: Rows) -> TeamScores:
         return TeamScores(*team_positions(rows, roster), len(roster))
 
+    def centred(strengths: np.ndarray) -> np.ndarray:
+        return strengths - strengths.mean()
+
     regular = regular_matches(matches, roster).select("radiant_win", *TEAMS)
-    weights, uses = _fit_team_scores(regular, design, len(roster), STRENGTH_PENALTY)
+    weights, uses = _fit_team_scores(regular, design, len(roster), STRENGTH_PENALTY, centred)
     ratings = pa.table({"hero_id": roster.ids, "matches": uses, "odds_factor": np.exp(weights[:-1])}).filter(uses > 0)
     return matches.sparkSession.createDataFrame(ratings).withColumn("side_factor", F.exp(F.lit(weights[-1])))
 
 
+def _smallest_split(weights: np.ndarray) -> np.ndarray:
+    """The matrix of hero and pair weights with the smallest squares that gives every match the same margin.
+
+    A hero is in four pairs of its team, so its weight can be traded for a quarter of it on each of its pairs.
+    And what all pairs have in common cancels between the two sides.
+    """
+    mates, is_pair = TEAM_SIZE - 1, ~np.eye(len(weights), dtype=bool)
+    lent = weights.diagonal() / mates
+    joint = weights + weights.T + lent[:, None] + lent
+    joint = is_pair * (joint - joint[is_pair].mean())
+    lent = joint.sum(axis=1) / (len(weights) - 2 + mates**2)
+    return np.triu(joint - lent[:, None] - lent, 1) + np.diag(mates * lent)
+
+
 def adjusted_pair_effects(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which two teammates multiply the odds, beyond all single heroes and all other pairs."""
     roster = Roster.listed(heroes)
@@ -98,9 +85,11 @@ def adjusted_pair_effects(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     def design(rows: Rows) -> TeamScores:
         return TeamScores(*((side * width)[first] + side[second] for side in team_positions(rows, roster)), width**2)
 
-    ascending = [F.sort_array(team).alias(team) for team in TEAMS]
-    regular = regular_matches(matches, roster).select("radiant_win", *ascending)
-    weights, uses = _fit_team_scores(regular, design, width**2, PAIR_PENALTY)
+    def smallest(weights: np.ndarray) -> np.ndarray:
+        return _smallest_split(weights.reshape(width, width)).ravel()
+
+    regular = regular_matches(matches, roster).select("radiant_win", *[sorted_five(t).alias(t) for t in TEAMS])
+    weights, uses = _fit_team_scores(regular, design, width**2, PAIR_PENALTY, smallest)
     id1, id2 = np.repeat(roster.ids, width), np.tile(roster.ids, width)
     cells = pa.table({"id1": id1, "id2": id2, "total": uses, "odds_factor": np.exp(weights[:-1])})
     return matches.sparkSession.createDataFrame(cells.filter((id1 < id2) & (uses > 0)))

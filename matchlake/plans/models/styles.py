@@ -3,20 +3,24 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.rates import sums
 from matchlake.functions.teams import TEAM_SIZE, ids_text
+from matchlake.learning.neighbours import most_similar
 from matchlake.operators.lineups import lineup_tally
-from matchlake.operators.neighbours import most_similar
 from matchlake.operators.ordering import top_per_group
-from matchlake.operators.roster import MAX_HEROES, Roster
+from matchlake.operators.roster import Roster
 from matchlake.operators.tallies import only_listed, opponent_tally, pair_tally
 from matchlake.scratch import stage
 from matchlake.sources.tables import matches_and_heroes, read_table
 from matchlake.store.table import publish
 
+# Ids are hashed to this many dimensions, so that any id has one and two heroes hardly ever share it.
+HERO_DIMENSIONS = 1 << 13
+
 # Added to both the observed and the expected meetings of two heroes, so that rare ones stay near "as expected".
 SMOOTHING = 5.0
 
@@ -24,21 +28,18 @@ SMOOTHING = 5.0
 def team_archetypes(matches: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """Each lineup's record and `archetype`, by k-means on its 0-1 vector of heroes, weighted by its teams."""
     lineups = stage(lineup_tally(matches))
-    by_use = lineups.select(F.explode("lineup").alias("id")).groupBy("id").count().orderBy(F.desc("count"), "id")
-    vocabulary = [str(row.id) for row in by_use.take(MAX_HEROES)]
-    if not vocabulary:
+    if lineups.isEmpty():
         return lineups.withColumn("archetype", F.lit(0))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="ids", outputCol="features")
-    vectors = vectorizer.transform(lineups.selectExpr("*", "CAST(lineup AS ARRAY<STRING>) AS ids"))
+    vectors = HashingTF(inputCol="lineup", outputCol="features", numFeatures=HERO_DIMENSIONS).transform(lineups)
     model = KMeans(k=k, seed=seed, weightCol="teams", predictionCol="archetype", maxIter=15, tol=0.01).fit(vectors)
-    return stage(model.transform(vectors).drop("ids", "features"))
+    return stage(model.transform(vectors).drop("features"))
 
 
 def describe_archetypes(lineups: DataFrame) -> DataFrame:
     """Each archetype's numbers of lineups and teams, and the five heroes that most of its teams have."""
-    sizes = lineups.groupBy("archetype").agg(F.count("*").alias("lineups"), F.sum("teams").alias("teams"))
-    picks = lineups.withColumn("hero_id", F.explode("lineup")).groupBy("archetype", "hero_id").agg(F.expr("sum(teams) AS picks"))
-    typical = top_per_group(picks, "archetype", [F.desc("picks"), "hero_id"], TEAM_SIZE)
+    sizes = lineups.groupBy("archetype").agg(F.count("*").alias("lineups"), *sums("teams"))
+    picks = lineups.withColumn("hero_id", F.explode("lineup")).groupBy("archetype", "hero_id").agg(*sums("teams"))
+    typical = top_per_group(picks, "archetype", [F.desc("teams"), "hero_id"], TEAM_SIZE)
     in_order = F.expr("sort_array(collect_list(struct(place, hero_id))).hero_id AS typical_heroes")
     return sizes.join(typical.groupBy("archetype").agg(in_order), "archetype")
 
@@ -81,7 +82,7 @@ def run_team_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every played lineup in one of eight styles. Each style's size and typical heroes are written as a table."""
     lineups = team_archetypes(read_table(spark, data_dir, "public_matches"))
     publish(describe_archetypes(lineups), out_dir, "archetypes")
-    return lineups.withColumn("lineup", ids_text("lineup"))
+    return lineups.select(ids_text("lineup").alias("lineup"), "teams", "wins", "archetype")
 
 
 def run_hero_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

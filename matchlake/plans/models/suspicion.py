@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.matches import known_tier
 from matchlake.functions.teams import TEAM_SIZE, both_teams, is_five_a_side, lineup
-from matchlake.operators.linear import learn_vocabulary
+from matchlake.learning.linear import learn_vocabulary
 from matchlake.operators.lineups import lineup_tally
 from matchlake.operators.partitioning import join_group_summaries, spread
 from matchlake.operators.roster import Roster

@@ -1,7 +1,6 @@
-"""Predict the winner from the picks, for finished matches and for drafts with picks still to come."""
+"""Predict the winner of a match from its picks and its rank."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,13 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import SCALED_TIER
-from matchlake.functions.teams import TEAM_SIZE, hero_set
-from matchlake.operators.array_sums import CachedRows
+from matchlake.learning.array_sums import CachedRows
+from matchlake.learning.logistic import Rows, chance, fit_logistic
 from matchlake.operators.feed import incoming_matches
-from matchlake.operators.logistic import Rows, chance, fit_logistic
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
-from matchlake.operators.tallies import only_listed, pair_tally
 from matchlake.schemas import TEAMS
 from matchlake.sources.tables import matches_and_heroes, read_table
 from matchlake.store.table import Table, open_table, publish
@@ -83,7 +80,7 @@ class WinModel:
         of_one_hero = [STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * len(roster)
         penalties = np.r_[np.tile(of_one_hero, len(roster)), SIDE_PENALTY]
         design = partial(_Interactions, roster=roster)
-        with CachedRows(spread(decided, "match_id").select("radiant_win", *TEAMS, _tier())) as examples:
+        with CachedRows(decided.select("radiant_win", *TEAMS, _tier())) as examples:
             weights = fit_logistic(examples, count, design, penalties, min_gain=MIN_MEAN_GAIN * count)
         matrix = weights[:-1].reshape(len(roster), len(roster) + 2)
         strength, per_tier, per_hero = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
@@ -91,12 +88,14 @@ class WinModel:
         return cls(roster, float(weights[-1]), strength + with_itself, per_tier, per_hero - np.diag(with_itself))
 
     def save(self, table: Table) -> None:
+        """Write the model as one row per hero."""
         columns = {"hero_id": self.roster.ids, "strength": self.strength, "per_tier": self.per_tier}
         rows = pa.table(columns | {"per_hero": pa.array(list(self.per_hero), pa.list_(pa.float64()))})
         table.replace(table.spark.createDataFrame(rows), side=self.side)
 
     @classmethod
     def load(cls, table: Table) -> "WinModel":
+        """Read a saved model."""
         rows = table.read().toArrow().sort_by("hero_id").to_pydict()
         roster = Roster.of(rows["hero_id"])
         per_hero = np.reshape(rows["per_hero"], (len(roster), len(roster)))
@@ -143,54 +142,13 @@ def prediction_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _open_slots(
-    picked: np.ndarray, pick_count: np.ndarray, free: np.ndarray, together: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A side's number of open slots, and each free hero's chance to fill one, by who plays with the picks so far."""
-    popularity = (together.diagonal() + 1) / (together.trace() + len(together))
-    teammates = (together + popularity) / (together.sum(axis=1, keepdims=True) + 1)
-    appeal = free * np.where(picked.any(axis=1, keepdims=True), picked @ teammates, popularity)
-    return np.maximum(TEAM_SIZE - pick_count, 0), appeal / np.maximum(appeal.sum(axis=1, keepdims=True), 1e-300)
-
-
-def draft_win_probability(drafts: DataFrame, matches: DataFrame, heroes: DataFrame) -> DataFrame:
-    """Each draft's `win_chance` for the allies, averaged over the picks still to come and over both sides of the map.
-
-    The open slots are filled with fractions of the heroes likely to take them. The spread of what those heroes
-    are worth then pulls the chance towards one half (MacKay's approximation of a logistic-normal mean).
-    """
-    model = WinModel.fit(matches, heroes)
-    pairs = only_listed(pair_tally(matches, with_solo=True), heroes, "id1", "id2")
-    together = model.roster.matrix(pairs.select("id1", "id2", "total"))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            picked = [model.roster.indicators(batch[f"{side}_team"]) for side in ("ally", "enemy")]
-            completed, variance = [], 0
-            for own, count in zip(picked, (batch["ally_picks"], batch["enemy_picks"])):
-                slots, likely = _open_slots(own, count.to_numpy(), sum(picked) == 0, together)
-                completed.append(own + slots[:, None] * likely)
-                variance = variance + slots * (likely @ model.strength**2 - (likely @ model.strength) ** 2)
-            edge, shrink = model.edge(*completed), np.sqrt(1 + np.pi * variance / 8)
-            win_chance = (chance((edge + model.side) / shrink) + chance((edge - model.side) / shrink)) / 2
-            yield batch.select(["draft_id", "ally_picks", "enemy_picks"]).append_column("win_chance", pa.array(win_chance))
-
-    counted = drafts.withColumns({f"{side}_picks": F.size(hero_set(f"{side}_team")) for side in ("ally", "enemy")})
-    return counted.mapInArrow(predict, "draft_id bigint, ally_picks int, enemy_picks int, win_chance double")
-
-
 def run_win_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Radiant's chance in every new match of the feed, from a saved model. The quality is written beside it."""
     matches, heroes = matches_and_heroes(spark, data_dir)
     saved = open_table(spark, out_dir, "win_model")
-    WinModel.fit(matches, heroes).save(saved)
+    WinModel.fit(spread(matches, "match_id"), heroes).save(saved)
+    prediction = WinModel.load(saved).radiant_chance().alias("radiant_chance")
     incoming = incoming_matches(read_table(spark, data_dir, "match_feed"), matches)
-    predictions = incoming.select("match_id", WinModel.load(saved).radiant_chance().alias("radiant_chance"), "radiant_win")
-    scored = publish(predictions, out_dir, "win_predictions")
+    scored = publish(incoming.select("match_id", prediction, "radiant_win"), out_dir, "win_predictions")
     log.info("Win prediction: %s", publish(prediction_quality(scored), out_dir, "win_prediction_quality").first())
     return scored
-
-
-def run_draft_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unfinished draft's chance of winning, allowing for the picks still to come."""
-    return draft_win_probability(read_table(spark, data_dir, "drafts"), *matches_and_heroes(spark, data_dir))

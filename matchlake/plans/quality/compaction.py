@@ -29,7 +29,7 @@ def compact_matches_by_day(store: MatchStore) -> DataFrame:
             raise RowsLostError(f"Wrote {found} of {expected} matches")
 
     by_day = matches.withColumn("match_day", match_day()).hint("rebalance", "match_day")
-    store.matches.replace(by_day.sortWithinPartitions("match_day", "match_id"), check_count, partition_by=["match_day"])
+    store.matches.rearrange(by_day.sortWithinPartitions("match_day", "match_id"), "match_day", check_count)
     return (
         store.spark.read.schema(MATCHES_BY_DAY)
         .parquet(*store.matches.paths)

@@ -1,6 +1,6 @@
 """Find the faults that distort the reports, and set faulty matches aside."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.teams import TEAM_SIZE, both_teams
@@ -28,28 +28,37 @@ FAULTS = {
 }
 
 
-def _fault_names() -> Column:
+def _with_faults(flagged: DataFrame) -> DataFrame:
     names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in FAULTS.items())
-    return F.expr(f"array_compact(array({names}))")
+    return flagged.selectExpr(*MATCH_COLUMNS, f"array_compact(array({names})) AS faults")
 
 
-def _flag_unknown_heroes(matches: DataFrame, heroes: DataFrame) -> DataFrame:
-    """Test each row against the roster; only a hero list too long for one takes a join."""
+def _split_by_join(matches: DataFrame, heroes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    unknown = hero_rows(matches).join(heroes.selectExpr("id AS hero_id"), "hero_id", "left_anti")
+    flags = unknown.selectExpr("match_id", "TRUE AS has_unknown_hero").distinct()
+    checked = _with_faults(matches.join(flags, "match_id", "left"))
+    return checked.where("size(faults) = 0").drop("faults"), checked.where("size(faults) > 0")
+
+
+def split_by_faults(matches: DataFrame, heroes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The matches that have none of the FAULTS, and the others with the names of theirs as `faults`.
+
+    One quick test passes the clean matches, so only the few others are searched for each fault. Nothing is
+    shuffled, unless the hero list is too long for a roster.
+    """
     try:
         roster = Roster.listed(heroes)
     except RosterTooLarge:
-        unknown = hero_rows(matches).join(heroes.selectExpr("id AS hero_id"), "hero_id", "left_anti")
-        return matches.join(unknown.selectExpr("match_id", "TRUE AS has_unknown_hero").distinct(), "match_id", "left")
+        return _split_by_join(matches, heroes)
+    is_clean = F.expr("(radiant_win IS NOT NULL AND start_time > 0 AND duration > 0) IS TRUE") & roster.fields_ten()
     flag = f"exists(elements, id -> id IS NOT NULL AND NOT {roster.contains('id')}) AS has_unknown_hero"
-    return matches.withColumn("elements", both_teams()).selectExpr("*", flag)
+    faulty = matches.where(~is_clean).withColumn("elements", both_teams()).selectExpr("*", flag)
+    return matches.where(is_clean), _with_faults(faulty)
 
 
 def validate_matches(matches: DataFrame, heroes: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write every match to either `clean_matches` or, with its faults, `quarantined_matches`; read both back."""
-    checked = _flag_unknown_heroes(matches, heroes)
-    is_faulty = F.expr(f"({' OR '.join(FAULTS.values())}) IS TRUE")
-    clean = checked.where(~is_faulty).select(*MATCH_COLUMNS)
-    faulty = checked.where(is_faulty).select(*MATCH_COLUMNS, _fault_names().alias("faults"))
+    clean, faulty = split_by_faults(matches, heroes)
     return publish(clean, out_dir, "clean_matches"), publish(faulty, out_dir, "quarantined_matches")
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import lists, result_label
+from matchlake.functions.matches import teams_as_json
+from matchlake.functions.teams import has_won, in_one_team, lists, result_label
 from matchlake.operators.partitioning import spread
+from matchlake.operators.synergy import synergy_by_id
 from matchlake.operators.tallies import hero_rows, only_listed, pair_rows
 from matchlake.sources.tables import matches_and_heroes
 from matchlake.store.table import publish
@@ -23,6 +25,29 @@ def pair_appearances(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     return only_listed(rows, heroes, "id1", "id2")
 
 
+def pair_matches(matches: DataFrame, hero_id: int, partner_id: int) -> DataFrame:
+    """The whole matches in which these two shared a team, with the pair's `result`. A filter; nothing is shuffled."""
+    id1, id2 = sorted((hero_id, partner_id))
+    return (
+        matches.selectExpr(f"{id1:d}L AS id1", f"{id2:d}L AS id2", "*")
+        .where(in_one_team("id1", "id2"))
+        .withColumn("won", has_won("id1"))
+        .withColumn("result", result_label())
+        .drop("won")
+    )
+
+
+def best_pair_matches(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """The `pair_matches` of the pair that heads the synergy report; none if that is empty."""
+    best = synergy_by_id(matches, heroes).orderBy(F.desc("synergy"), "id1", "id2").first()
+    return pair_matches(matches, best.id1, best.id2) if best else pair_matches(matches.limit(0), 0, 0)
+
+
+def run_best_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match behind the top line of the synergy report, to see whether it can be believed."""
+    return best_pair_matches(*matches_and_heroes(spark, data_dir)).withColumns(teams_as_json())
+
+
 def run_hero_appearances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each hero's side and result in each match, written as a table."""
     matches, heroes = matches_and_heroes(spark, data_dir)

@@ -2,20 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import rank_bracket
 from matchlake.functions.rates import percentage, sums, win_rate
-from matchlake.functions.teams import result_label
 from matchlake.operators.ordering import RankedColumn
-from matchlake.operators.tallies import hero_rows, hero_tally, only_listed
+from matchlake.operators.tallies import hero_tally, only_listed
 from matchlake.sources.tables import matches_and_heroes, read_table
 
 QUARTILES = (1, 2, 3, 4)
 DURATION_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimate's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 1000
 
 
 def hero_win_rate_by_rank(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -46,15 +43,30 @@ def hero_win_rate_by_duration(matches: DataFrame, heroes: DataFrame) -> DataFram
 
 
 def approx_duration_quantiles(matches: DataFrame, heroes: DataFrame) -> DataFrame:
-    """Quantiles of the length of each hero's wins and losses, from sketches that each task builds and Spark merges."""
-    estimates = F.percentile_approx("duration", list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = (
-        hero_rows(matches.where("duration > 0"))
-        .groupBy("hero_id", "won")
-        .agg(F.count("*").alias("matches"), estimates.alias("estimates"))
+    """Quantiles of the length of each hero's wins and losses: the shortest length that covers each share of them.
+
+    Lengths are whole seconds, so a count per length is a summary of a few thousand rows per hero. It is
+    cheaper to build than a quantile sketch, and leaves no error.
+    """
+    lengths = only_listed(hero_tally(matches.where("duration > 0"), "duration"), heroes, "hero_id")
+    by_length = Window.partitionBy("hero_id").orderBy("duration")
+    so_far = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = [
+        F.struct(F.lit(result), F.sum(count).over(so_far), F.sum(count).over(overall))
+        for result, count in (("Win", F.col("wins")), ("Loss", F.expr("total - wins")))
+    ]
+    quantiles = [
+        F.expr(f"min(duration) FILTER (WHERE covered >= {share}D * matches) AS {name}")
+        for name, share in DURATION_QUANTILES.items()
+    ]
+    return (
+        lengths.select("hero_id", "duration", F.array(counts).alias("counts"))
+        .selectExpr("hero_id", "duration", "inline(counts) AS (result, covered, matches)")
+        .where("matches > 0")
+        .groupBy("hero_id", "result", "matches")
+        .agg(*quantiles)
     )
-    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)]
-    return only_listed(groups, heroes, "hero_id").select("hero_id", result_label().alias("result"), "matches", *named)
 
 
 def side_advantage_subtotals(matches: DataFrame) -> DataFrame:

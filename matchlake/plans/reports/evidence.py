@@ -1,7 +1,5 @@
 """How far the pair statistics can be trusted."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.rates import percentage, thousandths, wins_and_total
 from matchlake.functions.statistics import two_proportion_z, two_sided_p
 from matchlake.operators.ordering import RankedColumn, sum_before, with_blocks
-from matchlake.operators.partitioning import core_count
+from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
 from matchlake.operators.synergy import FULL_EVIDENCE, synergy_by_id
 from matchlake.operators.tallies import (
@@ -27,11 +25,6 @@ from matchlake.sources.tables import matches_and_heroes
 
 EDGE_BAND = 10
 
-# Every way in which a match bears on a pair's synergy, as 0 or 1 for:
-# first hero played, first hero won, second hero played, second hero won, the two were teammates.
-SHARED_CASES = [(1, won1, 1, won2, together) for together in (0, 1) for won1 in (0, 1) for won2 in (0, 1)]
-SOLO_CASES = [(1, 0, 0, 0, 0), (1, 1, 0, 0, 0), (0, 0, 1, 0, 0), (0, 0, 1, 1, 0)]
-
 
 def hero_pairs(heroes: DataFrame, with_solo: bool = False) -> DataFrame:
     """Every two ids of the hero list, `id1` below `id2`. The roster's size check bounds the result."""
@@ -75,7 +68,8 @@ def partner_lift_significance(
     matches: DataFrame, heroes: DataFrame, level: float = 0.05, min_matches: int = 30
 ) -> DataFrame:
     """Test whether a hero wins more or less often with a partner than without, allowing for the many tests."""
-    tally = pair_rows(matches, with_solo=True).groupBy("id1", "id2").agg(*wins_and_total(), wins_of("id2").alias("wins2"))
+    records = *wins_and_total(), wins_of("id2").alias("wins2")
+    tally = pair_rows(matches, with_solo=True).groupBy("id1", "id2").agg(*records)
     own = {name: solo_value(name, "hero_id", solo="hero_id = partner_id") for name in ("total", "wins")}
     tests = (
         both_ways(only_listed(tally, heroes, "id1", "id2"), "partner_id", wins="wins2")
@@ -105,58 +99,6 @@ def sampled_pair_win_rates(
     )
 
 
-def bootstrap_synergy_intervals(
-    matches: DataFrame, heroes: DataFrame, min_matches: int = 100, resamples: int = 600, seed: int = 1
-) -> DataFrame:
-    """A 95 percent interval for each pair's unrounded synergy under resampling of whole matches.
-
-    A pair's three rates depend only on how many matches fall into each of twelve cases. Giving every match
-    a Poisson weight is the same as drawing those twelve counts, so the matches are scanned once, not once
-    per resample, and the rates keep the correlation that comes from the matches they share.
-    """
-    shared = [f"case{number}" for number in range(len(SHARED_CASES))]
-    case = "4 * CAST(together AS INT) + 2 * CAST(won1 AS INT) + CAST(won2 AS INT)"
-    counts = (
-        encounter_rows(matches)
-        .groupBy("id1", "id2", F.expr(case).alias("number"))
-        .count()
-        .groupBy("id1", "id2")
-        .agg(
-            *[F.expr(f"sum(IF(number = {number}, count, 0)) AS {name}") for number, name in enumerate(shared)],
-            F.expr("sum(IF(number >= 4, count, 0)) AS total"),
-            F.expr("sum(IF(number >= 6, count, 0)) AS wins"),
-        )
-    )
-    own = {f"{name}{n}": solo_value(name, f"id{n}") for n in (1, 2) for name in ("total", "wins")}
-    pairs = only_listed(counts, heroes, "id1", "id2").withColumns(own).where(f"id1 < id2 AND total >= {min_matches:d}")
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.array([_synergy_interval(pair, shared, resamples, seed) for pair in batch.to_pylist()])
-            kept = {name: batch[name] for name in ("id1", "id2", "total")}
-            yield pa.record_batch(kept | {"synergy_low": ends[:, 0], "synergy_high": ends[:, 1]})
-
-    schema = "id1 bigint, id2 bigint, total bigint, synergy_low double, synergy_high double"
-    return pairs.repartition(core_count(pairs), "id1", "id2").mapInArrow(resample, schema)
-
-
-def _synergy_interval(pair: dict, shared_columns: list[str], resamples: int, seed: int) -> np.ndarray:
-    shared = np.array([pair[name] for name in shared_columns])
-    both, shared_wins1, _, shared_wins2, _ = shared @ np.array(SHARED_CASES)
-    alone = []
-    for n, shared_wins in ((1, shared_wins1), (2, shared_wins2)):
-        wins = pair[f"wins{n}"] - shared_wins
-        alone += [pair[f"total{n}"] - both - wins, wins]
-    random = np.random.default_rng([seed, pair["id1"] % 2**64, pair["id2"] % 2**64])
-    draws = random.poisson([*shared, *alone], (resamples, len(shared) + len(alone))).astype(float)
-    played1, won1, played2, won2, together = np.array(SHARED_CASES + SOLO_CASES, float).T
-
-    def rate(won: np.ndarray, played: np.ndarray) -> np.ndarray:
-        return 100 * (draws @ won) / np.maximum(draws @ played, 1)
-
-    return np.quantile(rate(together * won1, together) - (rate(won1, played1) + rate(won2, played2)) / 2, [0.025, 0.975])
-
-
 def synergy_backtest(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """Radiant's wins in the newer half of the matches, by its edge in synergy as measured on the older half.
 
@@ -165,7 +107,8 @@ def synergy_backtest(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     ids = RankedColumn(matches, "match_id")
     is_newer = F.col("match_id") >= (ids.value_at(ids.count // 2 + 1) if ids.count else 0)
     roster = Roster.listed(heroes)
-    synergy = roster.matrix(synergy_by_id(matches.where(~is_newer), heroes).select("id1", "id2", thousandths("synergy")))
+    measured = synergy_by_id(matches.where(~is_newer), heroes)
+    synergy = roster.matrix(measured.select("id1", "id2", thousandths("synergy")))
 
     @F.arrow_udf("double")
     def team_synergy(teams: pa.Array) -> pa.Array:
@@ -183,7 +126,8 @@ def synergy_backtest(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 
 def run_hero_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much evidence exists for every possible pair, and how far it is from the synergy threshold."""
-    return hero_pair_coverage(*matches_and_heroes(spark, data_dir))
+    matches, heroes = matches_and_heroes(spark, data_dir)
+    return hero_pair_coverage(spread(matches, "match_id"), heroes)
 
 
 def run_partner_lift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +140,6 @@ def run_sampled_pair_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_pair_win_rates(*matches_and_heroes(spark, data_dir))
 
 
-def run_bootstrap_synergy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95 percent interval around each pair's synergy."""
-    return bootstrap_synergy_intervals(*matches_and_heroes(spark, data_dir))
-
-
 def run_synergy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether synergy measured on older matches predicts who wins newer ones."""
     return synergy_backtest(*matches_and_heroes(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import win_rate
-from matchlake.operators.neighbours import most_similar
+from matchlake.learning.neighbours import most_similar
 from matchlake.operators.roster import Roster
 from matchlake.operators.synergy import evidence_threshold
 from matchlake.operators.tallies import hero_tally, only_listed, opponent_tally, pair_tally

@@ -1,4 +1,4 @@
-"""Hero results over time. Every window here runs over counts per hero and day or week, never over matches."""
+"""Results over time. Every window here runs over counts per hero and day or week, never over matches."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.rates import percentage, win_rate
 from matchlake.functions.times import has_start, match_day, week_start
 from matchlake.operators.ordering import top_per_group
-from matchlake.operators.tallies import hero_tally, only_listed
+from matchlake.operators.synergy import has_evidence, rate_pairs, threshold_for
+from matchlake.operators.tallies import hero_tally, only_listed, pair_tally
 from matchlake.sources.tables import matches_and_heroes
 
 WEEK_DAYS = 7
@@ -56,6 +57,19 @@ def weekly_hero_ranking(matches: DataFrame, heroes: DataFrame, min_matches: int
     )
 
 
+def weekly_pair_synergy(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Synergy by id within each week, with the heroes' rates and the threshold for evidence taken from that week."""
+    dated = _dated(matches)
+    # A 32-bit start time spans fewer than 4,000 weeks, which bounds this broadcast.
+    thresholds = dated.groupBy("week_start").agg(threshold_for(F.count("*")).alias("threshold"))
+    return (
+        rate_pairs(pair_tally(dated, "week_start", with_solo=True), heroes, "week_start")
+        .join(F.broadcast(thresholds), "week_start")
+        .where(has_evidence(F.col("threshold")))
+        .drop("threshold")
+    )
+
+
 def hero_balance_shifts(matches: DataFrame, heroes: DataFrame, min_matches: int = 100) -> DataFrame:
     """Per hero, the day that best splits its matches into two spans of different win rates.
 
@@ -88,6 +102,11 @@ def run_weekly_hero_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_hero_ranking(*matches_and_heroes(spark, data_dir))
 
 
+def run_weekly_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair synergy week by week, to tell lasting pairs from passing ones."""
+    return weekly_pair_synergy(*matches_and_heroes(spark, data_dir))
+
+
 def run_hero_balance_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each hero's win rate changed most clearly."""
     return hero_balance_shifts(*matches_and_heroes(spark, data_dir))

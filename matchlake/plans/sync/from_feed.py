@@ -11,6 +11,7 @@ from matchlake.operators.partitioning import broadcast_if_small
 from matchlake.scratch import materialize
 from matchlake.sources.tables import read_table
 from matchlake.store.match_store import KeyViolationError, Load, MatchStore
+from matchlake.store.versions import FIRST_VERSION
 
 
 def incremental_sync(store: MatchStore, feed: DataFrame) -> Load:
@@ -58,15 +59,17 @@ def run_incremental_sync(spark: SparkSession, data_dir: str, out_dir: str | None
     """The stored matches after catching up with the feed; `appended` marks the new ones."""
     store = MatchStore.ensure(spark, out_dir, seed_dir=data_dir)
     incremental_sync(store, read_table(spark, data_dir, "match_feed"))
-    appended = F.col("match_id") > cursor_of(read_table(spark, data_dir, "public_matches"))
+    appended = F.col("match_id") > cursor_of(store.matches.read(version=FIRST_VERSION))
     return store.matches.read().withColumns(teams_as_json() | {"appended": appended})
 
 
 def run_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keys for which the store refuses the raw feed as one batch."""
-    return append_deliveries(MatchStore.ensure(spark, out_dir, seed_dir=data_dir), read_table(spark, data_dir, "match_feed"))
+    store = MatchStore.ensure(spark, out_dir, seed_dir=data_dir)
+    return append_deliveries(store, read_table(spark, data_dir, "match_feed"))
 
 
 def run_sync_progress_by_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the cursor stands at each poll of the feed, and what the poll loads and skips."""
-    return sync_progress_by_poll(read_table(spark, data_dir, "match_feed"), read_table(spark, data_dir, "public_matches"))
+    feed = read_table(spark, data_dir, "match_feed")
+    return sync_progress_by_poll(feed, read_table(spark, data_dir, "public_matches"))

@@ -1,30 +1,48 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import posixpath
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.files import Folder, NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[NewFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="matchlake-")
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="matchlake-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return posixpath.join(shared_folder(spark), "matchlake", f"{label}-{uuid.uuid4().hex}")
+    """An unused path under the shared folder. It lasts to the end of the `scratch_scope`, or for good outside one."""
+    folder = Folder(spark, shared_folder(spark)).new_subfolder(f"matchlake/{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that it made. DataFrames that read them then stop working."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of a data folder, read with their declared schemas.
 
-A table named `t` is the Parquet file, or the folder of Parquet files, `<data_dir>/t.parquet`.
+A table named `t` is the Parquet file, or the folder of Parquet files, `<data_dir>/t.parquet`. A store serves
+as a data folder too, so every report can run on synced matches.
 """
 
 import posixpath
@@ -8,6 +9,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
+from matchlake.files import Folder
+from matchlake.store.table import Table
 
 SCHEMAS = {
     "public_matches": schemas.MATCHES,
@@ -20,11 +23,20 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a plain data folder keeps this table."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files and folders that hold the table, in a store or in a plain data folder."""
+    stored = Table(spark, posixpath.join(data_dir, name))
+    return stored.paths if stored.exists else [table_path(data_dir, name)]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The table of this name."""
+    stored = Table(spark, posixpath.join(data_dir, name))
+    return stored.read() if stored.exists else spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def matches_and_heroes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +45,10 @@ def matches_and_heroes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of its files, oldest first. By default a batch takes all that are waiting."""
+    """A table of a plain data folder as a stream of its files, oldest first. By default a batch takes all that wait."""
+    if not Folder(spark, data_dir).has(table_path("", name)):
+        raise FileNotFoundError(f"No files to stream at {table_path(data_dir, name)}")
+    # Without this age, a file that lands with a modification time a week behind the others would be skipped.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

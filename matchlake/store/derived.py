@@ -7,28 +7,28 @@ So an update that is repeated, or resumed after a stop, applies every change exa
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.functions.rates import sums
 from matchlake.store.table import Table
 
 
-def unapplied_changes(derived: Table, source: Table) -> tuple[DataFrame, DataFrame] | None:
-    """The source's rows before and after the changes that `derived` lacks; None if it is up to date."""
+def unapplied_changes(derived: Table, source: Table) -> DataFrame | None:
+    """The source's signed changes that `derived` lacks; None if it is up to date."""
     reflected = derived.notes.get("source_version", 0)
-    return None if reflected == source.version else source.changes_since(reflected, "match_id")
+    return None if reflected == source.version else source.changes_since(reflected)
 
 
-def update_tally(counts: Table, source: Table, tally: Callable[[DataFrame], DataFrame]) -> Table:
-    """Keep `counts` equal to `tally(source)`, whose `wins` and `total` add up over matches."""
+def update_tally(counts: Table, source: Table, tally: Callable[[DataFrame, str], DataFrame]) -> Table:
+    """Keep `counts` equal to the `wins` and `total` that `tally` finds in all of the source's matches.
+
+    `tally` takes matches and the name of a column within whose values it counts.
+    """
     changes = unapplied_changes(counts, source)
     if changes is None:
         return counts
-    before, after = changes
-    updated = tally(after)
+    by_sign = tally(changes if counts.exists else source.read().selectExpr("*", "1 AS sign"), "sign")
+    keys = by_sign.drop("sign", "wins", "total").columns
+    updated = by_sign.selectExpr(*keys, "sign * wins AS wins", "sign * total AS total")
     if counts.exists:
-        keys = [column for column in updated.columns if column not in ("wins", "total")]
-        taken_back = tally(before).withColumns({"wins": -F.col("wins"), "total": -F.col("total")})
-        combined = counts.read().unionByName(updated).unionByName(taken_back)
-        updated = combined.groupBy(keys).agg(*sums("wins", "total")).where("total > 0")
+        updated = updated.unionByName(counts.read()).groupBy(keys).agg(*sums("wins", "total")).where("total > 0")
     return counts.replace(updated, source_version=source.version)

@@ -3,17 +3,17 @@
 import logging
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.operators.cursor import cursor_of
+from matchlake.operators.cursor import FIRST_CURSOR, cursor_of
 from matchlake.operators.keys import key_violations
 from matchlake.schemas import HEROES, MATCHES, conform
 from matchlake.scratch import materialize, scratch_folder
-from matchlake.sources.tables import table_path
+from matchlake.sources.tables import table_paths
 from matchlake.store.table import Table
 
 log = logging.getLogger(__name__)
@@ -48,14 +48,14 @@ class MatchStore:
         self.spark, self.path = spark, path
         self.matches = self.table("public_matches")
         self.heroes = self.table("heroes")
-        self._cursors: dict[int, int] = {}
+        self._cursor_by_version: dict[int, int] = {}
 
     @classmethod
     def ensure(cls, spark: SparkSession, path: str | None = None, seed_dir: str | None = None) -> "MatchStore":
         """Open the store and create the tables that are absent: empty, or starting as those in `seed_dir`."""
         store = cls(spark, path or scratch_folder(spark, "store"))
-        store.matches.create(MATCHES, seed_dir and table_path(seed_dir, "public_matches"))
-        store.heroes.create(HEROES, seed_dir and table_path(seed_dir, "heroes"))
+        for table, name, schema in ((store.matches, "public_matches", MATCHES), (store.heroes, "heroes", HEROES)):
+            table.create(schema, table_paths(spark, seed_dir, name) if seed_dir else ())
         return store
 
     def table(self, name: str) -> Table:
@@ -63,12 +63,18 @@ class MatchStore:
         return Table(self.spark, posixpath.join(self.path, name))
 
     def cursor(self) -> int:
-        """The largest stored `match_id`, or 0. The id noted by the last append only serves to skip older files."""
-        if self.matches.version not in self._cursors:
-            stored, noted = self.matches.read(), self.matches.notes.get("appended_through")
-            top = None if noted is None else stored.where(F.col("match_id") >= noted).agg(F.max("match_id")).first()[0]
-            self._cursors[self.matches.version] = cursor_of(stored) if top is None else top
-        return self._cursors[self.matches.version]
+        """The largest stored `match_id`, or 0. What the last load noted only serves to skip the older files."""
+        if self.matches.version not in self._cursor_by_version:
+            stored = self.matches.read()
+            if (noted := self.matches.notes.get("load", {}).get("cursor_after", FIRST_CURSOR)) > FIRST_CURSOR:
+                stored = stored.where(F.col("match_id") >= noted)
+            self._cursor_by_version[self.matches.version] = cursor_of(stored)
+        return self._cursor_by_version[self.matches.version]
+
+    def loads(self) -> list[Load]:
+        """Every append that added matches, oldest first."""
+        history = self.matches.history()
+        return [Load(**step.notes["load"]) for step in history if step.notes.get("load_version") == step.number]
 
     def append_matches(self, batch: DataFrame, origin: Sequence[str] = (), evidence: Sequence[Column] = ()) -> Load:
         """Append the whole batch, or raise KeyViolationError and leave the table as it is.
@@ -87,10 +93,11 @@ class MatchStore:
                 violations = materialize(key_violations(written, self.matches.read(), "match_id", *evidence))
                 if not violations.isEmpty():
                     raise KeyViolationError(violations)
-            return {"appended_through": highest}
+            return {"load": asdict(Load(before, rows, max(before, highest))), "load_version": self.matches.version + 1}
 
         schema = StructType([*MATCHES, *(batch.schema[name] for name in origin)])
-        load = Load(before, self.matches.append(conform(batch, schema), check_keys), self.cursor())
+        appended = self.matches.append(conform(batch, schema), check_keys)
+        load = Load(**self.matches.notes["load"]) if appended else Load(before, 0, before)
         log.info("Loaded %d matches; the cursor went from %d to %d", load.rows_loaded, before, load.cursor_after)
         return load
 

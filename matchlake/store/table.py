@@ -1,23 +1,21 @@
 """A Parquet table that readers see either before a change or after it.
 
-Spark writes every change into a new folder under `data/`. The change becomes visible when a small,
-numbered JSON file under `versions/` lists that folder. Published files are never altered or removed,
-so a job that stops halfway leaves no trace and a running reader keeps the version that it opened.
+Spark writes every change into a new folder, which becomes visible when the next version lists it. Published
+files are never altered or removed, so a job that stops halfway changes nothing, and a running reader keeps
+the version that it opened.
 """
 
-import json
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.operators.keys import rows_with_keys
+from matchlake.files import Folder, NewFolder, plain_uri
+from matchlake.operators.keys import KeyLookup
 from matchlake.scratch import scratch_folder
-from matchlake.store.files import Folder, NewFolder, plain_uri
-
-FIRST_VERSION = 1
+from matchlake.store.versions import DATA_FOLDER, FIRST_VERSION, Version, newest_number, read_version, write_version
 
 # Gets the rows as written. It raises to keep the old version, and may return notes to publish with the new one.
 Check = Callable[[DataFrame], dict | None]
@@ -26,16 +24,17 @@ Check = Callable[[DataFrame], dict | None]
 class Table:
     """The table at `path`, pinned to the version found on opening or since published through this object.
 
-    Each write publishes the next version number, so it fails if another writer got there first. `notes`
-    are small facts that are published together with the rows, such as how far a source has been read.
+    Each write publishes the next version, so it fails if another writer got there first.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        newest = self._folder.last_name("versions/*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
-        self._current = self._manifest(self.version)
+        self._current = read_version(self._folder, newest_number(self._folder))
+
+    @property
+    def version(self) -> int:
+        return self._current.number
 
     @property
     def exists(self) -> bool:
@@ -43,38 +42,52 @@ class Table:
 
     @property
     def paths(self) -> list[str]:
-        """The files and folders that hold this version's rows."""
-        return self._absolute(self._current["paths"])
+        return self._current.paths
 
     @property
     def notes(self) -> dict:
-        return self._current["notes"]
-
-    def create(self, schema: StructType, seed: str | None = None) -> "Table":
-        """Create the table unless it exists. It starts empty, or as the Parquet data at `seed`, which is not copied."""
-        if not self.exists:
-            self._publish(schema, kept=[], added=[Folder(self.spark, seed).uri] if seed else [])
-        return self
+        return self._current.notes
 
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         """The rows of this or an earlier version. A wider `schema` reads further columns, null where not stored."""
         if not self.exists:
             raise FileNotFoundError(f"No table at {self._folder.uri}")
-        return self._scan(self.paths if version is None else self._absolute(self._manifest(version)["paths"]), schema)
+        return self._scan(self.paths if version is None else read_version(self._folder, version).paths, schema)
+
+    def history(self, after: int = 0) -> list[Version]:
+        """The versions after that one, oldest first."""
+        return [read_version(self._folder, number) for number in range(after + 1, self.version + 1)]
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows added since that version with `sign` 1, and those removed with -1. No other row is read."""
+        later = self.history(after=version)
+        added = self._scan([path for step in later for path in step.added])
+        removed = self._scan([path for step in later for path in step.removed])
+        return added.selectExpr("*", "1 AS sign").union(removed.selectExpr("*", "-1 AS sign"))
+
+    def create(self, schema: StructType, seed: Sequence[str] = ()) -> "Table":
+        """Create the table unless it exists. It starts as the Parquet data at `seed`, which is not copied."""
+        if not self.exists:
+            paths = [Folder(self.spark, path).uri for path in seed]
+            self._publish(schema, {}, paths=paths, added=paths)
+        return self
 
-    def replace(
-        self, rows: DataFrame, check: Check | None = None, partition_by: Sequence[str] = (), **notes
-    ) -> "Table":
-        """Make `rows` the whole table. Columns in `partition_by` name its folders and are not stored."""
-        folder = self._write(rows, partition_by)
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes) -> "Table":
+        """Make `rows` the whole table."""
+        folder = self._write(rows)
         notes |= self._checked(folder, rows.schema, check)
-        self._publish(rows.drop(*partition_by).schema, kept=[], added=[folder.uri], notes=notes, replaced=True)
+        self._publish(rows.schema, notes, paths=[folder.uri], added=[folder.uri], removed=self.paths)
         return self
 
-    def append(self, rows: DataFrame, check: Check | None = None, **notes) -> int:
+    def rearrange(self, same_rows: DataFrame, partition_by: str, check: Check) -> None:
+        """Store the table's rows anew, in a folder per value of an extra column. It counts as no change."""
+        folder = self._write(same_rows, partition_by)
+        self._publish(self._current.schema, self._checked(folder, same_rows.schema, check), paths=[folder.uri])
+
+    def append(self, rows: DataFrame, check: Check | None = None) -> int:
         """Add rows without touching the stored ones, and return their number."""
         folder = self._write(rows)
-        return self._add(folder, rows.schema, self.paths, notes | self._checked(folder, rows.schema, check))
+        return self._add(folder, rows.schema, self._checked(folder, rows.schema, check), self.paths, removed=[])
 
     def merge(self, rows: DataFrame, key: str, stale_keys: DataFrame | None = None, **notes) -> int:
         """Put `rows` in the place of the stored rows with the same integer `key`, or with one of `stale_keys`.
@@ -82,79 +95,69 @@ class Table:
         Only the files that hold such a row are rewritten. Returns the number of new rows.
         """
         folder = self._write(rows)
-        kept = self.paths
+        kept, removed = self.paths, []
         if kept:
             keys = self._scan([folder.uri]).select(key)
-            kept = self._paths_without(keys if stale_keys is None else keys.union(stale_keys))
-        return self._add(folder, rows.schema, kept, notes, replaced=stale_keys is not None)
-
-    def changes_since(self, version: int, key: str) -> tuple[DataFrame, DataFrame]:
-        """Rows to take away from that earlier version, and rows to add, that together give this one."""
-        earlier = self._absolute(self._manifest(version)["paths"])
-        steps = [self._manifest(number) for number in range(version + 1, self.version + 1)]
-        if not earlier or any(step["replaced"] for step in steps):
-            return self._scan(earlier), self.read()
-        keys = self._scan(self._absolute([path for step in steps for path in step["added"]])).select(key)
-        return rows_with_keys(self._scan(earlier), keys), rows_with_keys(self.read(), keys)
-
-    def _add(self, folder: NewFolder, schema: StructType, kept: list[str], notes: dict, replaced: bool = False) -> int:
+            kept, removed = self._take_out(keys if stale_keys is None else keys.union(stale_keys))
+        return self._add(folder, rows.schema, notes, kept, removed)
+
+    def _take_out(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """Paths that hold the stored rows without these keys, and paths that hold those with them."""
+        stored = self.read()
+        lookup = KeyLookup(stored, keys)
+        files = lookup.matching(stored.select(lookup.key, "_metadata.file_path")).select("file_path").distinct()
+        touched = [plain_uri(row.file_path) for row in files.collect()]
+        if not touched:
+            return self.paths, []
+        rows = self._scan(touched)
+        survivors, removed = self._write(lookup.others(rows)), self._write(lookup.matching(rows))
+        return [*self._paths_without(touched), survivors.uri], [removed.uri]
+
+    def _paths_without(self, files: list[str]) -> list[str]:
+        """Paths that cover all stored files but these. A folder is listed file by file only if it loses one."""
+        broken = {path for file in files for path in _with_parents(file)}
+        inside = map(plain_uri, self._scan([path for path in self.paths if path in broken]).inputFiles())
+        parts = {file if posixpath.dirname(file) in broken else posixpath.dirname(file) for file in inside}
+        return sorted((set(self.paths) | parts) - broken)
+
+    def _add(self, folder: NewFolder, schema: StructType, notes: dict, kept: list[str], removed: list[str]) -> int:
         """Publish the folder beside the kept paths, unless that would change nothing."""
         count = self._scan([folder.uri], schema).count()
-        if not count:
+        added = [folder.uri] if count else []
+        if not added:
             folder.discard()
-        if count or notes or kept != self.paths or not self.exists:
-            declared = StructType.fromJson(self._current["schema"]) if self.exists else schema
-            self._publish(declared, kept, [folder.uri] if count else [], notes, replaced)
+        if added or removed or notes or not self.exists:
+            self._publish(self._current.schema or schema, notes, paths=kept + added, added=added, removed=removed)
         return count
 
-    def _paths_without(self, keys: DataFrame) -> list[str]:
-        stored = self.read()
-        located = rows_with_keys(stored.select(*keys.columns, "_metadata.file_name"), keys)
-        names = {plain_uri(row.file_name) for row in located.select("file_name").distinct().collect()}
-        if not names:
-            return self.paths
-        files = [plain_uri(file) for file in stored.inputFiles()]
-        touched = [file for file in files if posixpath.basename(file) in names]
-        survivors = self._write(self._scan(touched).join(keys, keys.columns, "left_anti"))
-        return sorted(set(files) - set(touched)) + [survivors.uri]
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> NewFolder:
-        folder = self._folder.new_subfolder()
+    def _write(self, rows: DataFrame, *partition_by: str) -> NewFolder:
+        folder = self._folder.new_subfolder(DATA_FOLDER)
         with folder.discarded_on_error():
             rows.write.partitionBy(*partition_by).parquet(folder.uri)
         return folder
 
     def _checked(self, folder: NewFolder, schema: StructType, check: Check | None) -> dict:
+        if check is None:
+            return {}
         with folder.discarded_on_error():
-            return (check and check(self.spark.read.schema(schema).parquet(folder.uri))) or {}
+            return check(self.spark.read.schema(schema).parquet(folder.uri)) or {}
 
     def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(self._current["schema"])
+        schema = schema or self._current.schema
         if not paths:
             return self.spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _absolute(self, paths: list[str]) -> list[str]:
-        return [f"{self._folder.uri}/{path}" if path.startswith("data/") else path for path in paths]
-
-    def _manifest(self, version: int) -> dict:
-        if not version:
-            return {"paths": [], "notes": {}}
-        return json.loads(self._folder.read_text(f"versions/{version:010d}.json"))
-
-    def _publish(
-        self, schema: StructType, kept: list[str], added: list[str], notes: dict | None = None, replaced: bool = False
-    ) -> None:
-        kept, added = ([path.removeprefix(f"{self._folder.uri}/") for path in paths] for paths in (kept, added))
-        manifest = {
-            "schema": schema.jsonValue(),
-            "paths": kept + added,
-            "added": added,
-            "replaced": replaced,
-            "notes": self.notes | (notes or {}),
-        }
-        self._folder.publish_text(f"versions/{self.version + 1:010d}.json", json.dumps(manifest))
-        self.version, self._current = self.version + 1, manifest
+    def _publish(self, schema: StructType, notes: dict, **path_lists: list[str]) -> None:
+        version = Version(self.version + 1, schema, notes=self.notes | notes, **path_lists)
+        write_version(self._folder, version)
+        self._current = version
+
+
+def _with_parents(path: str) -> Iterator[str]:
+    while "/" in path:
+        yield path
+        path = path.rpartition("/")[0]
 
 
 def open_table(spark: SparkSession, out_dir: str | None, name: str) -> Table:

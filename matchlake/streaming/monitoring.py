@@ -9,7 +9,7 @@ from matchlake.functions.times import DAY, HOUR, MICROS, has_start, period
 from matchlake.operators.keys import first_per_key, last_per_key, rows_with_keys
 from matchlake.operators.ordering import max_before, sum_before, with_hot_blocks
 from matchlake.schemas import FEED, MATCHES
-from matchlake.scratch import stage
+from matchlake.scratch import materialize, stage
 from matchlake.sources.tables import stream_table
 from matchlake.store.derived import unapplied_changes
 from matchlake.store.table import Table
@@ -25,6 +25,16 @@ CHANGE_LOG = StructType(
 )
 
 
+def _hourly_figures(matches: DataFrame, late_after: int) -> DataFrame:
+    return matches.groupBy("hour", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")).agg(
+        F.expr("count(*) AS matches"),
+        F.expr(f"count_if(delay > {late_after:d}) AS late_matches"),
+        F.expr("count_if(radiant_win IS NULL) AS undecided"),
+        F.expr("max(delay) AS max_delay"),
+        F.expr("avg(delay) AS mean_delay"),
+    )
+
+
 def stream_hourly_arrivals(feed: DataFrame, job: StreamJob, late_after: int = 6 * HOUR) -> Table:
     """Keep the table `hours` at the number, delay and missing outcomes of the matches that started in each hour.
 
@@ -36,16 +46,11 @@ def stream_hourly_arrivals(feed: DataFrame, job: StreamJob, late_after: int = 6
         fold_into(firsts, batch, lambda rows: first_per_key(rows, "delivery_id", "match_id"))
         if (changes := unapplied_changes(hours, firsts)) is None:
             return
-        touched = changes[0].union(changes[1]).select("hour").distinct()
-        matches = rows_with_keys(firsts.read(), touched) if hours.exists else firsts.read().dropna(subset="hour")
-        figures = matches.groupBy("hour", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")).agg(
-            F.expr("count(*) AS matches"),
-            F.expr(f"count_if(delay > {late_after:d}) AS late_matches"),
-            F.expr("count_if(radiant_win IS NULL) AS undecided"),
-            F.expr("max(delay) AS max_delay"),
-            F.expr("avg(delay) AS mean_delay"),
-        )
-        hours.merge(figures, "hour", stale_keys=touched, source_version=firsts.version)
+        matches, touched = firsts.read().where("hour IS NOT NULL"), None
+        if hours.exists:
+            touched = materialize(changes.select("hour").distinct())
+            matches = rows_with_keys(matches, touched)
+        hours.merge(_hourly_figures(matches, late_after), "hour", touched, source_version=firsts.version)
 
     deliveries = feed.where("match_id IS NOT NULL").select(
         "match_id",
@@ -64,8 +69,11 @@ def new_changes(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     """
     logged = last_per_key(rows_with_keys(log, deliveries.select("match_id")), "delivery_id", "match_id")
     last_entries = logged.selectExpr("match_id", "struct(delivery_id, version, sent) AS logged")
-    unseen = stage(deliveries.dropDuplicates(["delivery_id"])).join(stage(last_entries), "match_id", "left")
-    unseen = with_hot_blocks(unseen.where("logged IS NULL OR delivery_id > logged.delivery_id"), "match_id", "delivery_id")
+    unseen = (
+        with_hot_blocks(stage(deliveries.distinct()), "match_id", "delivery_id")
+        .join(stage(last_entries), "match_id", "left")
+        .where("logged IS NULL OR delivery_id > logged.delivery_id")
+    )
     changes = (
         max_before(unseen, "delivery_id", F.struct("delivery_id", "sent"), "previous", group=["match_id"])
         .withColumn("old", F.coalesce("previous.sent", "logged.sent"))
@@ -108,26 +116,29 @@ def stream_overdue_outcomes(feed: DataFrame, job: StreamJob, patience: int = DAY
     'waiting', or 'overdue' when the feed's own clock, the greatest `seen_at` so far, has passed the deadline.
     """
     progress, outcomes = job.table("progress"), job.table("outcomes")
-    deadline = f"unix_micros(opened_at) + {patience * MICROS:d}L"
+    opened_undecided = F.expr("NOT first_id <=> decided_id")
+    deadline = F.unix_micros("opened_at") + patience * MICROS
 
     def update(batch: DataFrame) -> None:
         clock = batch.agg(F.greatest(F.max(F.unix_micros("opened_at")), F.lit(outcomes.notes.get("clock")))).first()[0]
-        fold_into(progress, batch, _first_and_first_decided)
-        before, after = progress.changes_since(outcomes.notes.get("source_version", 0), "match_id")
-        followed = after.where("NOT first_id <=> decided_id").drop("first_id", "decided_id")
-        if outcomes.exists:
-            waiting = outcomes.read().where("status = 'waiting'").drop("status")
-            followed = followed.unionByName(waiting.join(before, "match_id", "left_anti"))
         status = (
-            F.when(F.expr(f"unix_micros(settled_at) <= {deadline}"), "on_time")
-            .when(F.expr("settled_at IS NOT NULL"), "late")
-            .when(F.expr(deadline) < F.lit(clock), "overdue")
+            F.when(F.unix_micros("settled_at") <= deadline, "on_time")
+            .when(F.col("settled_at").isNotNull(), "late")
+            .when(deadline < F.lit(clock), "overdue")
             .otherwise("waiting")
         )
-        notes = {"source_version": progress.version, "clock": clock}
-        outcomes.merge(followed.withColumn("status", status), "match_id", before.select("match_id"), **notes)
-
-    deliveries = feed.where("match_id IS NOT NULL").selectExpr(
+        fold_into(progress, batch.where("match_id IS NOT NULL"), _first_and_first_decided)
+        followed, touched = progress.read().where(opened_undecided), None
+        if outcomes.exists:
+            changed = progress.changes_since(outcomes.notes["source_version"]).where(opened_undecided)
+            expired = outcomes.read().where("status = 'waiting'").where(status != "waiting")
+            touched = materialize(changed.select("match_id").union(expired.select("match_id")))
+            followed = rows_with_keys(followed, touched)
+        rows = followed.drop("first_id", "decided_id").withColumn("status", status)
+        outcomes.merge(rows, "match_id", touched, source_version=progress.version, clock=clock)
+
+    # Each delivery as the progress of a match that had no other. Those without an id still move the clock.
+    deliveries = feed.selectExpr(
         "match_id",
         "delivery_id AS first_id",
         "seen_at AS opened_at",

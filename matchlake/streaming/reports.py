@@ -30,7 +30,7 @@ def stream_hero_win_rate(feed: DataFrame, heroes: DataFrame, job: StreamJob) ->
 
     def update(batch: DataFrame) -> None:
         fold_into(versions, batch, latest_versions)
-        update_tally(counts, versions, lambda matches: hero_tally(matches.where("eligible")))
+        update_tally(counts, versions, lambda matches, by: hero_tally(matches.where("eligible"), by))
         records = counts.read().selectExpr("hero_id", "wins", "total - wins AS losses", "total")
         report.replace(only_listed(records, heroes, "hero_id").withColumn("win_rate", win_rate()))
 

@@ -4,17 +4,18 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from matchlake.session import build_session
+from matchlake.session import build_session, tuned
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     # A time zone far from UTC, off the full hour, shows up any job that leans on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -35,8 +36,13 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def awkward() -> dict[str, list[dict]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +59,8 @@ def as_if_huge(spark, monkeypatch) -> Iterator[None]:
         "operators.keys.BROADCAST_KEYS": 1,
         "operators.ordering.MIN_BLOCK_ROWS": 2,
         "operators.ordering.HISTOGRAM_BINS": 16,
-        "operators.array_sums.FAN_IN": 3,
+        "operators.bloom.MAX_HASHES_PER_WORD": 0,
+        "learning.array_sums.FAN_IN": 3,
         "plans.models.elo.QUIET_MATCHES": 60,
     }
     for name, value in limits.items():
@@ -63,8 +70,12 @@ def as_if_huge(spark, monkeypatch) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with tuned(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["small", "as if huge"])
+def either_size(request) -> None:
+    """Run the test once on the paths for small tables and once on those for very large ones."""
+    if request.param != "small":
+        request.getfixturevalue("as_if_huge")
