@@ -58,7 +58,8 @@ def _versions(rng: random.Random, stored: list[dict], count: int) -> list[dict]:
             fresh = restless | {"radiant_win": rng.choice([None, True, True])}
         elif roll < 0.45:
             changed = rng.sample(list(fresh)[1:], rng.choice([0, 1, 3]))
-            fresh = rng.choice(versions if versions and roll < 0.35 else stored) | {name: fresh[name] for name in changed}
+            earlier = rng.choice(versions if versions and roll < 0.35 else stored)
+            fresh = earlier | {name: fresh[name] for name in changed}
         elif roll < 0.47:
             fresh["match_id"] = None
         versions.append(fresh)
@@ -77,33 +78,39 @@ def _page(rng: random.Random, page_id: int, rows: list[dict], fetched: float) ->
     return page(page_id, text, rng.choice([200] * 12 + [500, None]), fetched)
 
 
+def _heroes(rng: random.Random) -> list[dict]:
+    attrs, types = ["wit", "Wit", "might", None], ["Melee", None]
+    return [
+        hero(hero_id, name, primary_attr=rng.choice(attrs), attack_type=rng.choice(types))
+        for hero_id, name in zip([*HERO_IDS, 77, 2**40], NAMES + [""] * 12)
+    ]
+
+
+def _hero_page(rng: random.Random, number: int, heroes: list[dict]) -> dict:
+    listed = [row | {"localized_name": "New"} if rng.random() < 0.1 else row for row in heroes if rng.random() < 0.9]
+    return _page(rng, 2 * number, listed, 50_000 * (number + rng.choice([0, 1, 2])) + rng.choice([0, 0.5]))
+
+
+def _picks(rng: random.Random) -> list | None:
+    team = _team(rng, HERO_IDS)
+    return team and team[: rng.randrange(8)]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
+    """The rows of all six input tables."""
     rng = random.Random(seed)
-    names = NAMES + [""] * 12
-    heroes = [
-        hero(hero_id, name, primary_attr=rng.choice(["wit", "Wit", "might", None]), attack_type=rng.choice(["Melee", None]))
-        for hero_id, name in zip([*HERO_IDS, 77, 2**40], names)
-    ]
-    matches = _matches(rng)
+    heroes, matches = _heroes(rng), _matches(rng)
     feed = [
         delivery(7 * number, 3 * (number // 25), version, 2000 * number + rng.uniform(-9000, 90_000))
         for number, version in enumerate(_versions(rng, matches, 400))
     ]
     feed += rng.sample(feed, 30)
     sent = _versions(rng, matches, 300)
-    hero_pages = []
-    for number in range(30):
-        listed = [row | {"localized_name": "New"} if rng.random() < 0.1 else row for row in heroes if rng.random() < 0.9]
-        hero_pages.append(_page(rng, 2 * number, listed, 50_000 * (number + rng.choice([0, 1, 2])) + rng.choice([0, 0.5])))
     return {
         "public_matches": matches,
         "heroes": heroes,
+        "hero_pages": [_hero_page(rng, number, heroes) for number in range(30)],
         "match_feed": rng.sample(feed, len(feed)),
         "match_pages": [_page(rng, start, sent[start : start + 3], start) for start in range(0, len(sent), 3)],
-        "hero_pages": hero_pages,
-        "drafts": [
-            {"draft_id": number}
-            | {side: (team := _team(rng, HERO_IDS)) and team[: rng.randrange(8)] for side in ("ally_team", "enemy_team")}
-            for number in range(150)
-        ],
+        "drafts": [{"draft_id": number, "ally_team": _picks(rng), "enemy_team": _picks(rng)} for number in range(150)],
     }

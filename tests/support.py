@@ -2,8 +2,11 @@
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from matchlake.files import Folder
 from matchlake.sources.tables import SCHEMAS, table_path
 from matchlake.sql_specs import sql_specs
 
@@ -72,6 +76,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def land_file(data_dir: str, name: str, rows: pa.Table) -> None:
     """Add one file to a table that is a folder. A file stream takes them in the order in which they land."""
     folder = Path(table_path(data_dir, name))
@@ -86,6 +94,26 @@ def files_under(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+class Stopped(Exception):
+    """Stands for a job being stopped from outside."""
+
+
+@contextmanager
+def stopping_at(table: str, version: int, published: bool = False) -> Iterator[None]:
+    """Stop the job in the block just before this version of a table is published, or just after."""
+    publish_text = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        is_due = folder.uri.endswith(f"/{table}") and int(Path(name).stem) == version
+        if published or not is_due:
+            publish_text(folder, name, text)
+        if is_due:
+            raise Stopped
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows in ascending order, nulls first."""
     selected = rows.select(*columns) if columns else rows
@@ -111,7 +139,8 @@ def _sort_key(row: tuple) -> list:
 def _comparable(table: pa.Table) -> pa.Table:
     """The table with times as plain UTC, sorted by its exact columns first."""
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    order = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
+    sortable = [field for field in fields if not pa.types.is_list(field[1])]
+    order = sorted(sortable, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in order])
 
 
