@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import wins_and_total
-from matchlake.functions.teams import is_lineup, sorted_five
+from matchlake.functions.teams import TEAM_SIZE, is_lineup, sorted_five
+
+# A core's four 32-bit ids fill two 64-bit columns: one has the lower half of each id and one the upper half.
+CORE_HALVES = {"core_low": 0, "core_high": 16}
 
 
 def team_rows(matches: DataFrame) -> DataFrame:
@@ -24,24 +27,30 @@ def lineup_rows(matches: DataFrame) -> DataFrame:
 
 def lineup_tally(matches: DataFrame) -> DataFrame:
     """The number of `teams` that fielded each `lineup`, and their `wins`."""
-    return lineup_rows(matches).groupBy("lineup").agg(*wins_and_total("teams"))
+    # Spark hashes and compares five numbers faster than one array.
+    slots = {f"slot{number}": F.col("lineup")[number] for number in range(TEAM_SIZE)}
+    counted = lineup_rows(matches).withColumns(slots).groupBy(*slots).agg(*wins_and_total("teams"))
+    return counted.select(F.array(*slots).alias("lineup"), "teams", "wins")
 
 
 def core_rows(lineups: DataFrame) -> DataFrame:
-    """Five rows per lineup, one for each `core` of four ids and the id `left_out`.
+    """Five rows per lineup, with one of its cores of four ids in the place of `lineup`.
 
     Two different lineups share exactly four ids if and only if they have a core in common, and then it is
     just one. So an aggregate over a lineup's neighbours follows from aggregates per core, with no pairs.
     """
-    return lineups.selectExpr("*", "explode_outer(lineup) AS left_out").selectExpr(
-        "*", "array_remove(lineup, left_out) AS core"
-    )
+    ids = [f"lineup[IF({place} < left_out, {place}, {place + 1})]" for place in range(TEAM_SIZE - 1)]
+    halves = {
+        name: F.expr(" | ".join(f"((({hero} >> {shift}) & 65535L) << {16 * place})" for place, hero in enumerate(ids)))
+        for name, shift in CORE_HALVES.items()
+    }
+    rows = lineups.selectExpr("*", f"explode(sequence(0, {TEAM_SIZE - 1})) AS left_out")
+    return rows.withColumns(halves).drop("lineup", "left_out")
 
 
 def same_core() -> WindowSpec:
     """The `core_rows` of one core. Of distinct lineups there is at most one per hero, however popular it is."""
-    # Leading with the hash lets the sort compare numbers instead of arrays.
-    return Window.partitionBy(F.xxhash64("core"), "core")
+    return Window.partitionBy(*CORE_HALVES)
 
 
 def extend_subset(rows: DataFrame, ids: str, size: int) -> DataFrame:

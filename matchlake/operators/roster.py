@@ -87,9 +87,10 @@ class Roster:
         return matrix
 
     def matrix(self, cells: DataFrame, missing: float = 0.0) -> np.ndarray:
-        """Collect rows of (id, id, number), at most one per two roster ids, into a symmetric matrix."""
+        """Collect rows of (id, id, number), at most one per cell, into a matrix. A cell without a row is mirrored."""
         first, second, values = (column.to_numpy() for column in cells.toArrow().columns)
         rows, columns = self.positions(first), self.positions(second)
         matrix = np.full((len(self), len(self)), missing)
-        matrix[rows, columns] = matrix[columns, rows] = values
+        matrix[columns, rows] = values
+        matrix[rows, columns] = values
         return matrix

@@ -1,4 +1,8 @@
-"""The best next picks for unfinished drafts."""
+"""The best next picks and bans for unfinished drafts.
+
+Each task scores its drafts against hero-by-hero matrices, so the drafts are neither joined nor shuffled.
+All scores are whole thousandths of a point, so that they add and compare exactly.
+"""
 
 from collections.abc import Iterator
 
@@ -12,25 +16,31 @@ from matchlake.learning.neighbours import best_columns
 from matchlake.operators.roster import Roster
 from matchlake.operators.synergy import evidence_threshold, has_evidence, rate_pairs
 from matchlake.operators.tallies import pair_tally
+from matchlake.plans.reports.matchups import hero_counters
 from matchlake.sources.tables import matches_and_heroes, read_table
 
 
-def draft_pick_recommendations(
-    drafts: DataFrame, matches: DataFrame, heroes: DataFrame, k: int = 3, min_total: int | None = None
-) -> DataFrame:
-    """Per draft, the `k` played heroes in neither team with the highest win rate plus synergy with the allies.
-
-    Each task scores its drafts against one hero-by-hero matrix, so the drafts are neither joined nor shuffled.
-    """
-    roster = Roster.listed(heroes)
+def _rates_and_synergy(
+    matches: DataFrame, heroes: DataFrame, roster: Roster, min_total: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each hero's win rate, minus infinity if it never played, and each pair's synergy, 0 without evidence."""
     rated = rate_pairs(pair_tally(matches, with_solo=True), heroes)
     cells = rated.where(F.expr("id1 = id2") | has_evidence(evidence_threshold(matches, min_total)))
     points = roster.matrix(cells.select("id1", "id2", thousandths("IF(id1 = id2, pair_win_rate, synergy)")), np.nan)
-    rates, synergy = np.nan_to_num(points.diagonal(), nan=-np.inf), np.nan_to_num(points)
+    return np.where(np.isnan(points.diagonal()), -np.inf, points.diagonal()), np.nan_to_num(points)
+
+
+def _best_free_heroes(
+    drafts: DataFrame, roster: Roster, rates: np.ndarray, bonuses: dict[str, np.ndarray], k: int
+) -> DataFrame:
+    """Per draft, the `k` heroes in neither team with the highest rate plus bonuses. Ties go to the lower id.
+
+    `bonuses` has a matrix for each team that counts, with a row per hero in that team and a column per candidate.
+    """
 
     def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = rates + roster.indicators(batch["ally_team"]) @ synergy
+            scores = sum((roster.indicators(batch[team]) @ bonus for team, bonus in bonuses.items()), rates)
             for team in ("ally_team", "enemy_team"):
                 scores[roster.picks(batch[team])] = -np.inf
             for place, rows, picks, best in best_columns(scores, k):
@@ -46,6 +56,30 @@ def draft_pick_recommendations(
     return drafts.mapInArrow(recommend, "draft_id bigint, place int, hero_id bigint, score double")
 
 
+def draft_pick_recommendations(
+    drafts: DataFrame, matches: DataFrame, heroes: DataFrame, k: int = 3, min_total: int | None = None
+) -> DataFrame:
+    """Per draft, the `k` played heroes in neither team with the highest win rate plus synergy with the allies."""
+    roster = Roster.listed(heroes)
+    rates, synergy = _rates_and_synergy(matches, heroes, roster, min_total)
+    return _best_free_heroes(drafts, roster, rates, {"ally_team": synergy}, k)
+
+
+def draft_ban_recommendations(
+    drafts: DataFrame, matches: DataFrame, heroes: DataFrame, k: int = 3, min_total: int | None = None
+) -> DataFrame:
+    """Per draft, the `k` free heroes with the highest win rate, synergy with the enemies and edge over the allies."""
+    roster = Roster.listed(heroes)
+    rates, synergy = _rates_and_synergy(matches, heroes, roster, min_total)
+    counters = hero_counters(matches, heroes, min_total).select("opponent_id", "hero_id", thousandths("advantage"))
+    return _best_free_heroes(drafts, roster, rates, {"enemy_team": synergy, "ally_team": roster.matrix(counters)}, k)
+
+
 def run_draft_pick_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best next picks for every unfinished draft."""
     return draft_pick_recommendations(read_table(spark, data_dir, "drafts"), *matches_and_heroes(spark, data_dir))
+
+
+def run_draft_ban_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unfinished draft, the three heroes that the other side should not get."""
+    return draft_ban_recommendations(read_table(spark, data_dir, "drafts"), *matches_and_heroes(spark, data_dir))

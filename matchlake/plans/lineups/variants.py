@@ -20,11 +20,10 @@ def similar_lineup_record(matches: DataFrame) -> DataFrame:
         "neighbour_wins": F.sum("wins").over(same_core()) - F.col("wins"),
     }
     return (
-        core_rows(lineup_tally(matches))
+        core_rows(lineup_tally(matches).withColumn("text", ids_text("lineup")))
         .withColumns(others)
-        .groupBy("lineup", "teams", "wins")
+        .groupBy(F.col("text").alias("lineup"), "teams", "wins")
         .agg(*sums(*others))
-        .withColumn("lineup", ids_text("lineup"))
     )
 
 

@@ -1,19 +1,19 @@
 """Hero ratings that move from day to day.
 
-A day's update needs the ratings of the day before, so days follow one another, but each match is read only
-once. The days are grouped into periods: one busy day, shared among tasks, or a few quiet ones for one task.
+A day's update needs the ratings of the day before, so the days follow one another. The matches are first
+written into a folder per day. Each day is then one job that reads only its own matches, in as many tasks
+as their size calls for, and returns two sums per hero.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.rates import sums
-from matchlake.functions.times import DAY, has_start, period
-from matchlake.learning.logistic import Rows
+from matchlake.functions.times import has_start, match_day
+from matchlake.learning.array_sums import sum_arrays
 from matchlake.learning.team_scores import TeamScores, regular_matches, team_positions
 from matchlake.operators.roster import Roster
 from matchlake.schemas import TEAMS
@@ -24,55 +24,15 @@ START_RATING = 1500.0
 RATING_SCALE = 400.0
 K_FACTOR = 32.0
 
-# Consecutive days share a task only while they have no more matches than this between them.
-QUIET_MATCHES = 200_000
+RATINGS = pa.schema({"hero_id": pa.int64(), "match_day": pa.date32(), "matches": pa.int64(), "rating": pa.float64()})
 
-SURPRISES = pa.schema({"day": pa.int64(), "hero_id": pa.int64(), "matches": pa.int64(), "surprise": pa.float64()})
 
-
-def _periods(days: list[Row]) -> list[list[int]]:
-    periods, room = [], 0
-    for day, count in sorted(days):
-        if count > room:
-            periods.append([])
-            room = QUIET_MATCHES
-        periods[-1].append(day)
-        room -= count
-    return periods
-
-
-def _surprises(rows: Rows, roster: Roster, ratings: np.ndarray) -> pa.RecordBatch:
-    """Per hero in some matches of one day, their number and the sum of its results minus what its side expected."""
-    sides = TeamScores(*team_positions(rows, roster), len(roster))
+def _surprises(batch: pa.RecordBatch, roster: Roster, ratings: np.ndarray) -> np.ndarray:
+    """Two rows with a column per hero: its matches, and the sum of its results minus what its side expected."""
+    sides = TeamScores(*team_positions(batch, roster), len(roster))
     expected = 1 / (1 + 10 ** (-sides.margins(np.r_[ratings, 0]) / RATING_SCALE))
-    surprise = sides.totals(rows["radiant_win"].to_numpy(zero_copy_only=False) - expected)
-    columns = [pa.repeat(rows["day"][0], len(roster)), roster.ids, sides.squares()[:-1], surprise[:-1]]
-    return pa.record_batch(columns, schema=SURPRISES).filter(columns[2] > 0)
-
-
-def _updated(ratings: np.ndarray, roster: Roster, whole_days: Rows) -> np.ndarray:
-    gains = K_FACTOR * whole_days["surprise"].to_numpy() / whole_days["matches"].to_numpy()
-    return ratings + np.bincount(roster.positions(whole_days["hero_id"].to_numpy()), gains, len(roster))
-
-
-def _play(matches: DataFrame, days: list[int], roster: Roster, ratings: np.ndarray) -> pa.Table:
-    """The `_surprises` of each day of a period that starts with these ratings."""
-
-    def part_of_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_surprises(batch, roster, ratings) for batch in batches)
-
-    def quiet_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, current = pa.Table.from_batches(batches), ratings
-        day_of_row = rows["day"].to_numpy()
-        for day in days:
-            surprises = _surprises(rows.filter(day_of_row == day), roster, current)
-            current = _updated(current, roster, surprises)
-            yield surprises
-
-    schema = "day bigint, hero_id bigint, matches bigint, surprise double"
-    if len(days) > 1:
-        return matches.coalesce(1).mapInArrow(quiet_days, schema).toArrow()
-    return matches.mapInArrow(part_of_day, schema).groupBy("day", "hero_id").agg(*sums("matches", "surprise")).toArrow()
+    surprise = sides.totals(batch["radiant_win"].to_numpy(zero_copy_only=False) - expected)
+    return np.array([sides.squares()[:-1], surprise[:-1]])
 
 
 def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -81,24 +41,18 @@ def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     A side expects to win by the sum of its heroes' ratings at the start of the day. At its end a hero
     gains 32 times the mean of its results minus those expectations.
     """
-    spark, roster = matches.sparkSession, Roster.listed(heroes)
-    regular = regular_matches(matches.where(has_start()), roster)
-    by_day = stage(regular.select(period(DAY).alias("day"), "radiant_win", *TEAMS).hint("rebalance", "day"), "day")
-    # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected here.
-    periods = _periods(by_day.groupBy("day").count().collect())
-
-    ratings, played = np.full(len(roster), START_RATING), [SURPRISES.empty_table()]
-    for days in periods:
-        played.append(_play(by_day.where(F.col("day").between(days[0], days[-1])), days, roster, ratings))
-        ratings = _updated(ratings, roster, played[-1])
+    roster = Roster.listed(heroes)
+    regular = regular_matches(matches.where(has_start()), roster).withColumn("day", match_day())
+    by_day = stage(regular.select("day", "radiant_win", *TEAMS).hint("rebalance", "day"), "day")
 
-    gains = F.sum(F.expr(f"{K_FACTOR}D * surprise / matches")).over(Window.partitionBy("hero_id").orderBy("day"))
-    return spark.createDataFrame(pa.concat_tables(played).combine_chunks()).select(
-        "hero_id",
-        F.expr("date_from_unix_date(CAST(day AS INT)) AS match_day"),
-        "matches",
-        (START_RATING + gains).alias("rating"),
-    )
+    ratings, history = np.full(len(roster), START_RATING), [RATINGS.empty_table()]
+    # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected here.
+    for (day,) in sorted(by_day.select("day").distinct().collect()):
+        term = partial(_surprises, roster=roster, ratings=ratings)
+        played, surprise = sum_arrays(by_day.where(F.col("day") == day), term, (2, len(roster)))
+        ratings = ratings + K_FACTOR * surprise / np.maximum(played, 1)
+        history.append(pa.table([roster.ids, [day] * len(roster), played, ratings], schema=RATINGS).filter(played > 0))
+    return matches.sparkSession.createDataFrame(pa.concat_tables(history).combine_chunks())
 
 
 def run_daily_hero_elo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from matchlake.scratch import materialize
 from matchlake.sources.tables import matches_and_heroes
 
 EDGE_BAND = 10
+# The variance of one match's result in percentage points, at even chances.
+MATCH_VARIANCE = 2500
 
 
 def hero_pairs(heroes: DataFrame, with_solo: bool = False) -> DataFrame:
@@ -81,6 +83,20 @@ def partner_lift_significance(
     return with_significance(tests, level)
 
 
+def shrunk_pair_synergy(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Every played pair's synergy, pulled towards 0 by the share of it that is likely to be luck (empirical Bayes).
+
+    The spread of true synergies is what is left of the observed spread once the noise of counting is taken away.
+    `trust` is the part of a pair's synergy that survives, and `standard_error` the doubt that remains.
+    """
+    pairs = materialize(synergy_by_id(matches, heroes, min_total=0).select("id1", "id2", "total", "synergy"))
+    spread = pairs.selectExpr(f"greatest(sum(total * pow(synergy, 2) - {MATCH_VARIANCE}) / sum(total), 0)").first()[0]
+    noise = MATCH_VARIANCE / F.col("total")
+    return pairs.withColumn("trust", spread / (spread + noise)).withColumns(
+        {"shrunk_synergy": F.expr("trust * synergy"), "standard_error": F.sqrt(F.col("trust") * noise)}
+    )
+
+
 def sampled_pair_win_rates(
     matches: DataFrame, heroes: DataFrame, fraction: float = 0.1, min_matches: int = 10, seed: int = 1
 ) -> DataFrame:
@@ -135,6 +151,11 @@ def run_partner_lift_significance(spark: SparkSession, data_dir: str) -> DataFra
     return partner_lift_significance(*matches_and_heroes(spark, data_dir))
 
 
+def run_shrunk_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synergy for every played pair that needs no threshold, because thin evidence counts for little."""
+    return shrunk_pair_synergy(*matches_and_heroes(spark, data_dir))
+
+
 def run_sampled_pair_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair win rates from a random tenth of the matches, with a margin of error."""
     return sampled_pair_win_rates(*matches_and_heroes(spark, data_dir))

@@ -33,8 +33,11 @@ def append_deliveries(store: MatchStore, deliveries: DataFrame) -> DataFrame:
     return key_violations(deliveries.limit(0), store.matches.read(), "match_id", first_delivery)
 
 
-def sync_progress_by_poll(feed: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per poll: its deliveries, the cursor before and after it, and the candidates that it loads and skips."""
+def replay_polls(feed: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per poll and match id in it, with its `deliveries` and the poll's `cursor_before` and `cursor_after`.
+
+    `candidate` is the id if the match's last version in that poll is eligible, and otherwise null.
+    """
     per_match = materialize(
         feed.select("poll_id", "match_id", "delivery_id", is_eligible().alias("eligible"))
         .distinct()
@@ -43,8 +46,13 @@ def sync_progress_by_poll(feed: DataFrame, matches: DataFrame) -> DataFrame:
     )
     polls = per_match.groupBy("poll_id").agg(F.max("candidate").alias("top"))
     cursors = materialize(with_cursors(materialize(polls), "poll_id", cursor_of(matches)))
+    return per_match.join(broadcast_if_small(cursors), "poll_id")
+
+
+def sync_progress_by_poll(feed: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per poll: its deliveries, the cursor before and after it, and the candidates that it loads and skips."""
     return (
-        per_match.join(broadcast_if_small(cursors), "poll_id")
+        replay_polls(feed, matches)
         .groupBy("poll_id", "cursor_before", "cursor_after")
         .agg(
             F.expr("sum(deliveries) AS deliveries"),

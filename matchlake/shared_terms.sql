@@ -31,6 +31,7 @@ pair_plays AS (
 scopes AS (
     SELECT match_id, unnest(list_filter([
         'all',
+        if(lobby_type = 7 AND game_mode = 22 AND match_id > 0, 'synced', NULL),
         if(lobby_type = 7 AND game_mode = 22 AND avg_rank_tier >= 50 AND avg_rank_tier < 90, 'high rank', NULL),
         if(row_number() OVER (ORDER BY match_id DESC) <= ceil(count(*) OVER () / 4), 'newest quarter', NULL),
         if(row_number() OVER (ORDER BY match_id) <= count(*) OVER () // 2, 'older half', 'newer half')

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from matchlake.session import build_session, tuned
+from matchlake.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import shrunken_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Many short jobs gain nothing from the optimizing compiler or from a large heap.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -51,26 +53,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch) -> Iterator[None]:
-    """Shrink every size limit, so that small tables take the paths meant for very large ones."""
-    limits = {
-        "operators.partitioning.BROADCAST_ROWS": 1,
-        "operators.partitioning.HOT_ROWS": 5,
-        "operators.keys.BROADCAST_KEYS": 1,
-        "operators.ordering.MIN_BLOCK_ROWS": 2,
-        "operators.ordering.HISTOGRAM_BINS": 16,
-        "operators.bloom.MAX_HASHES_PER_WORD": 0,
-        "learning.array_sums.FAN_IN": 3,
-        "plans.models.elo.QUIET_MATCHES": 60,
-    }
-    for name, value in limits.items():
-        monkeypatch.setattr(f"matchlake.{name}", value)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-    }
-    with tuned(spark, settings):
+def as_if_huge(spark) -> Iterator[None]:
+    with shrunken_limits(spark):
         yield
 
 

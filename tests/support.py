@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchlake.files import Folder
+from matchlake.session import tuned
 from matchlake.sources.tables import SCHEMAS, table_path
 from matchlake.sql_specs import sql_specs
 
@@ -94,6 +95,29 @@ def files_under(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def shrunken_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size limit, so that small tables take the paths meant for very large ones."""
+    limits = {
+        "operators.partitioning.BROADCAST_ROWS": 1,
+        "operators.partitioning.HOT_ROWS": 5,
+        "operators.keys.BROADCAST_KEYS": 1,
+        "operators.ordering.MIN_BLOCK_ROWS": 2,
+        "operators.ordering.HISTOGRAM_BINS": 16,
+        "operators.bloom.MAX_HASHES_PER_WORD": 0,
+        "learning.array_sums.FAN_IN": 3,
+    }
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
+    with ExitStack() as patches, tuned(spark, settings):
+        for name, value in limits.items():
+            patches.enter_context(mock.patch(f"matchlake.{name}", value))
+        yield
+
+
 class Stopped(Exception):
     """Stands for a job being stopped from outside."""
 
@@ -125,7 +149,7 @@ def ids(rows: DataFrame, column: str = "match_id") -> list:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return pa.table(database.sql(sql))
