@@ -15,7 +15,7 @@ from matchlake.plans.reports.adhoc import run_adhoc_sql
 from matchlake.plans.sync.corrections import merge_corrections
 from matchlake.plans.sync.from_feed import incremental_sync
 from matchlake.plans.sync.from_pages import full_sync
-from matchlake.plans.sync.from_service import look_back, refetch_ranges, refresh_heroes_from_service, sync_from_service
+from matchlake.plans.sync.from_service import look_back, refetch_ranges, sync_from_service
 from matchlake.plans.sync.routine import publish_reports
 from matchlake.scratch import scratch_scope
 from matchlake.session import build_session
@@ -54,14 +54,14 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _sync(args: argparse.Namespace) -> None:
     """Refresh the heroes and load new matches from the service."""
-    store = MatchStore.ensure(build_session(), args.store)
+    store, service, codes = MatchStore.ensure(build_session(), args.store), _service(args), _codes(args)
     if args.lookback:
-        print(look_back(store, _service(args), args.lookback, _codes(args)))
+        print(look_back(store, service, args.lookback, codes))
+    print(sync_from_service(store, service, codes, args.commits))
+    if args.publish:
+        publish_reports(store)
     if args.every:
-        refresh_heroes_from_service(store, _service(args))
-        follow_service(store, _service(args), _codes(args), args.every)
-    else:
-        print(sync_from_service(store, _service(args), _codes(args), args.commits))
+        follow_service(store, service, codes, args.every, publish_reports if args.publish else None)
 
 
 def _sync_pages(args: argparse.Namespace) -> None:
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     sync = command("sync", _sync, "service", "store")
     sync.add_argument("--commits", type=int, default=1, help="publish a long load in this many resumable slices")
     sync.add_argument("--lookback", type=int, help="first ask again for this many ids up to the cursor")
+    sync.add_argument("--publish", action="store_true", help="update the standard reports after each load")
     sync.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
     command("sync-pages", _sync_pages, "source", "store")
     sync_feed = command("sync-feed", _sync_feed, "source", "store")

@@ -1,7 +1,7 @@
 """Strict conversion of JSON values to column types, as SQL text that also works inside array lambdas.
 
 Spark's own casts are too forgiving here: they turn `true` into 1, 2.5 into 2 and "true" into a boolean.
-So each VARIANT is judged by its JSON kind and its compact text. The usual case is tried first and is the cheapest.
+So a value is first read in a form that takes anything, and then judged by its text.
 """
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType, StringType
@@ -9,32 +9,37 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Inte
 NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 
 
-def typed_value(variant: str, target: DataType) -> str:
-    """The value as the target type, or null if it does not fit. Numbers may be quoted; text takes anything."""
-    name = target.simpleString()
-    kind, text, unquoted = f"schema_of_variant({variant})", f"to_json({variant})", f"CAST({variant} AS STRING)"
-    number = rf"IF({unquoted} RLIKE r'^{NUMBER}\z', {unquoted}, NULL)"
+def raw_type(target: DataType) -> str:
+    """The type in which to read a value first. Text is the cheaper one, but does not show whether it was quoted."""
+    return "variant" if isinstance(target, BooleanType | ArrayType) else "string"
+
+
+def typed_value(raw: str, target: DataType) -> str:
+    """A value of the `raw_type` as the target type, or null if it does not fit. The usual case is tried first."""
+    name, text = target.simpleString(), f"to_json({raw})"
+    number = rf"IF({raw} RLIKE r'^{NUMBER}\z', {raw}, NULL)"
     match target:
         case StringType():
-            return unquoted
+            return raw
         case BooleanType():
-            return f"IF({kind} = 'BOOLEAN', {text} = 'true', NULL)"
+            return f"CASE {text} WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END"
         case DoubleType():
             return f"try_cast({number} AS DOUBLE)"
         case IntegralType():
             exact = f"try_cast({number} AS DECIMAL(38, 18))"
             whole = f"try_cast(IF({exact} % 1 = 0, {exact}, NULL) AS {name})"
-            return f"IF({kind} = 'BIGINT', try_cast({text} AS {name}), {whole})"
+            return rf"IF({raw} RLIKE r'^[0-9]++\z', try_cast({raw} AS {name}), {whole})"
         case ArrayType(elementType=IntegralType()):
             usual = f"try_cast(split(btrim({text}, '[]'), ',') AS {name})"
-            strict = f"IF(startswith({kind}, 'ARRAY'), from_json({text}, '{name}'), NULL)"
+            strict = f"IF(startswith({text}, '['), from_json({text}, '{name}'), NULL)"
             return rf"IF({text} RLIKE r'^\[(?:[0-9]{{1,9}}+[,\]])++\z', {usual}, {strict})"
     raise TypeError(f"No JSON form is declared for {name}")
 
 
-def is_misfit(variant: str, typed: str) -> str:
+def is_misfit(raw: str, typed: str, target: DataType) -> str:
     """Whether a value was sent and lost in the conversion. Null and missing values always fit."""
-    return f"({typed} IS NULL AND {variant} IS NOT NULL AND NOT is_variant_null({variant}))"
+    lost = f"{typed} IS NULL AND {raw} IS NOT NULL"
+    return f"{lost} AND NOT is_variant_null({raw})" if raw_type(target) == "variant" else lost
 
 
 def json_kind(variant: str) -> str:

@@ -72,6 +72,6 @@ def test_a_few_keys_are_looked_up_by_range_and_without_a_shuffle(spark, matches,
     assert "GreaterThanOrEqual(match_id,5), LessThanOrEqual(match_id,8)" in plan(found, "formatted")
 
 
-def test_a_body_is_parsed_once(spark, small_dir, plan):
+def test_the_rows_of_a_body_are_parsed_once(spark, small_dir, plan):
     text = plan(decode_match_pages(read_table(spark, small_dir, "match_pages")), "formatted")
-    assert text.count("parseJson") == 1
+    assert text.count("StructField(rows,") == 1
