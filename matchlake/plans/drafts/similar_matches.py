@@ -9,6 +9,8 @@ Two matches are close if they share eight picks, side for side. They are found b
    incoming matches that still have room, shorter signatures bring up every such pair, to be checked in full.
 """
 
+from bisect import bisect
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from matchlake.sources.tables import read_table
 
 MIN_SHARED = 8
 SHORT_SIGNATURE = 5
+# Above each of these numbers of stored matches a short signature takes one more pick, so that few share it by chance.
+LONGER_ABOVE = (10**8, 10**10)
 
 
 def _pick_sets(matches: DataFrame) -> DataFrame:
@@ -58,9 +62,11 @@ def _proven_pairs(wanted: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, "match_id", [F.desc("past_match_id")], k)
 
 
-def _overlong_candidates(wanted: DataFrame, stored: DataFrame, overlong_stored: DataFrame, k: int) -> DataFrame:
+def _overlong_candidates(wanted: DataFrame, stored: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     """Pairs of ids, among them every close pair in which either match has an overlong team."""
-    signer, stored_signer = Signer(MIN_SHARED, SHORT_SIGNATURE), Signer(MIN_SHARED, SHORT_SIGNATURE, copies=k)
+    overlong_stored = _pick_sets(matches.where(_is_overlong()))
+    length = SHORT_SIGNATURE + bisect(LONGER_ABOVE, matches.count())
+    signer, stored_signer = Signer(MIN_SHARED, length), Signer(MIN_SHARED, length, copies=k)
     overlong, usual = wanted.where(_is_overlong()), wanted.where(~_is_overlong())
     of_overlong = _pairs(signer.sign(overlong), stored_signer.sign(stored, signer.filter_of(overlong)))
     of_usual = _pairs(signer.sign(usual, stored_signer.filter_of(overlong_stored)), stored_signer.sign(overlong_stored))
@@ -72,7 +78,7 @@ def _candidates(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
     stored = _pick_sets(spread(matches, "match_id"))
     proven = stage(_proven_pairs(wanted, stored, k))
     with_room = stage(wanted.join(proven.where(F.col("place") == k), "match_id", "left_anti"))
-    others = _overlong_candidates(with_room, stored, _pick_sets(matches.where(_is_overlong())), k)
+    others = _overlong_candidates(with_room, stored, matches, k)
     both = proven.unionByName(others, allowMissingColumns=True)
     return both.groupBy("match_id", "past_match_id").agg(F.expr("count(place) > 0 AS proven"))
 

@@ -8,6 +8,7 @@ from matchlake.functions.matches import changed_columns, match_values
 from matchlake.functions.times import DAY, HOUR, MICROS, has_start, period
 from matchlake.operators.keys import first_per_key, last_per_key, rows_with_keys
 from matchlake.operators.ordering import max_before, sum_before, with_hot_blocks
+from matchlake.operators.partitioning import join_group_summaries
 from matchlake.schemas import FEED, MATCHES
 from matchlake.scratch import materialize, stage
 from matchlake.sources.tables import stream_table
@@ -67,13 +68,17 @@ def new_changes(deliveries: DataFrame, log: DataFrame) -> DataFrame:
 
     Deliveries after a match's last entry repeat its values until the next change, so that entry is all the state.
     """
+    deliveries = stage(deliveries.distinct())
     logged = last_per_key(rows_with_keys(log, deliveries.select("match_id")), "delivery_id", "match_id")
     last_entries = logged.selectExpr("match_id", "struct(delivery_id, version, sent) AS logged")
-    unseen = (
-        with_hot_blocks(stage(deliveries.distinct()), "match_id", "delivery_id")
-        .join(stage(last_entries), "match_id", "left")
-        .where("logged IS NULL OR delivery_id > logged.delivery_id")
-    )
+    known = deliveries.groupBy("match_id").count().join(last_entries, "match_id", "left")
+    # A plain join would gather a hot match's deliveries in one task, and the windows would then stay there too.
+    unseen = join_group_summaries(
+        with_hot_blocks(deliveries, "match_id", "delivery_id"),
+        stage(known.where("logged IS NOT NULL OR count > 1")),
+        "match_id",
+        "count",
+    ).where("logged IS NULL OR delivery_id > logged.delivery_id")
     changes = (
         max_before(unseen, "delivery_id", F.struct("delivery_id", "sent"), "previous", group=["match_id"])
         .withColumn("old", F.coalesce("previous.sent", "logged.sent"))

@@ -106,6 +106,7 @@ def shrunken_limits(spark: SparkSession) -> Iterator[None]:
         "operators.ordering.HISTOGRAM_BINS": 16,
         "operators.bloom.MAX_HASHES_PER_WORD": 0,
         "learning.array_sums.FAN_IN": 3,
+        "plans.drafts.similar_matches.LONGER_ABOVE": (100,),
     }
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,5 +1,8 @@
 """The command line, from an empty folder to published reports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from matchlake.catalog import jobs
@@ -24,7 +27,8 @@ def test_sync_correct_compact_and_report(spark, command, tmp_path):
     feed = [delivery(1, 1, match(2, radiant_win=False))]
     source = write_tables(tmp_path / "source", public_matches=matches, heroes=HEROES, match_feed=feed)
     store = tmp_path / "store"
-    assert "rows_loaded=2" in command("sync", source, store, "--page-size", 1)
+    assert "rows_loaded=2" in command("sync", source, store, "--page-size", 1, "--lookback", 5, "--publish")
+    assert (store / "reports" / "pair_synergy").is_dir()
     assert "Merged 1 matches" in command("sync-feed", source, store, "--corrections")
     assert "2024-01-01" in command("compact", store)
     assert "pair_synergy: 20 rows" in command("publish", store)
@@ -50,6 +54,11 @@ def test_every_job_is_listed_on_one_line_with_its_purpose(command):
     assert all(len(line.split()) > 4 for line in lines)
 
 
+def test_every_job_is_in_the_documentation():
+    documented = re.findall(r"^\| \[(\w+)\]", (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8"), re.M)
+    assert sorted(documented) == list(jobs())
+
+
 @pytest.mark.parametrize("argv", [["no_such_job", "data"], ["hero_win_rate", "data", "colour=red"]])
 def test_unknown_jobs_and_options_are_refused(argv):
     with pytest.raises(SystemExit, match="`jobs` lists"):
