@@ -11,8 +11,9 @@ from matchlake.catalog import jobs
 from matchlake.functions.matches import ELIGIBLE_CODES
 from matchlake.plans.quality.compaction import compact_matches_by_day
 from matchlake.plans.quality.responses import ranges_to_refetch
-from matchlake.plans.reports.adhoc import run_adhoc_sql
+from matchlake.plans.reports.adhoc import query_tables, register_bridge_views
 from matchlake.plans.sync.corrections import merge_corrections
+from matchlake.plans.sync.from_export import import_tables
 from matchlake.plans.sync.from_feed import incremental_sync
 from matchlake.plans.sync.from_pages import full_sync
 from matchlake.plans.sync.from_service import look_back, refetch_ranges, sync_from_service
@@ -21,7 +22,7 @@ from matchlake.scratch import scratch_scope
 from matchlake.session import build_session
 from matchlake.sources.archive import endpoint_at
 from matchlake.sources.service import Service
-from matchlake.sources.tables import read_table
+from matchlake.sources.tables import matches_and_heroes, read_table
 from matchlake.store.match_store import MatchStore
 from matchlake.streaming.ingest import follow_service
 
@@ -78,6 +79,11 @@ def _sync_feed(args: argparse.Namespace) -> None:
     print(f"Merged {merge_corrections(store, feed)} matches" if args.corrections else incremental_sync(store, feed))
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Copy Parquet exports of both tables into the store."""
+    print(import_tables(MatchStore.ensure(build_session(), args.store), args.source))
+
+
 def _refetch(args: argparse.Namespace) -> None:
     """Ask the service again for the ids at which saved responses failed."""
     store = MatchStore(build_session(), args.store)
@@ -105,8 +111,10 @@ def _status(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Query public_matches and heroes."""
-    _deliver(run_adhoc_sql(build_session(), args.data, args.query), args)
+    """Query public_matches, heroes, hero_appearances and pair_appearances."""
+    tables = matches_and_heroes(build_session(), args.data)
+    register_bridge_views(*tables)
+    _deliver(query_tables(*tables, args.query), args)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sync-pages", _sync_pages, "source", "store")
     sync_feed = command("sync-feed", _sync_feed, "source", "store")
     sync_feed.add_argument("--corrections", action="store_true", help="take late and corrected matches too")
+    command("import", _import, "source", "store")
     refetch = command("refetch", _refetch, "service", "source", "store")
     for subparser in (sync, refetch):
         subparser.add_argument("--page-size", type=int, default=Service.page_size, help="matches per request")

@@ -21,8 +21,12 @@ def _as_row(terms: Iterable[np.ndarray], size: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"total": [total.tobytes()]})
 
 
-def _sum(rows: DataFrame, tasks: int, term: Term, shape: tuple[int, ...]) -> np.ndarray:
-    size = math.prod(shape)
+def sum_arrays(rows: DataFrame, term: Term, shape: tuple[int, ...], tasks: int | None = None) -> np.ndarray:
+    """The sum of `term` over all batches of the rows.
+
+    The number of `tasks` sets the depth of the tree. A caller who knows it roughly saves planning the rows twice.
+    """
+    size, tasks = math.prod(shape), tasks or rows.rdd.getNumPartitions()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_row((np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"]), size)
@@ -34,11 +38,6 @@ def _sum(rows: DataFrame, tasks: int, term: Term, shape: tuple[int, ...]) -> np.
     return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(size)).reshape(shape)
 
 
-def sum_arrays(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of `term` over all batches of the rows."""
-    return _sum(rows, rows.rdd.getNumPartitions(), term, shape)
-
-
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"packed": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
@@ -68,7 +67,7 @@ class CachedRows:
 
     def sum(self, term: Term, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of `term` over all batches of the rows."""
-        return _sum(self._cache, self._tasks, lambda batch: sum(map(term, _unpacked(batch))), shape)
+        return sum_arrays(self._cache, lambda batch: sum(map(term, _unpacked(batch))), shape, self._tasks)
 
     def sample(self, fraction: float) -> DataFrame:
         """About this share of the rows, chosen at random."""

@@ -6,28 +6,37 @@ from pyspark.sql import functions as F
 from matchlake.operators.partitioning import join_group_summaries
 from matchlake.scratch import stage
 
+JUMPS_PER_STEP = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """From rows of `node` and `parent`, where a root is its own parent: each `node`, its `root` and its `depth`.
 
-    Every step points each node at its ancestor's ancestor, so a chain of length n takes about log2(n) steps.
-    Only nodes that another still points at go into the next step; the others are looked up on the way back.
+    Most nodes are leaves. So only the parents look for their roots, and every node then asks its parent once.
     """
-    return _resolve(stage(links.selectExpr("node", "parent AS root", "CAST(node != parent AS INT) AS depth")))
+    pointers = stage(links.selectExpr("node", "parent AS root", "CAST(node != parent AS INT) AS depth"))
+    children = pointers.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("children"))
+    parents = _resolve(stage(pointers.join(children, "node")))
+    asked = join_group_summaries(pointers, _onward(parents, "children"), "root", "children")
+    return asked.selectExpr("node", "next AS root", "depth + further AS depth")
+
+
+def _onward(pointers: DataFrame, *others: str) -> DataFrame:
+    """For whoever has reached a node as its `root`: the `next` one, and how much `further` that is."""
+    return pointers.selectExpr("node AS root", "root AS next", "depth AS further", *others)
 
 
 def _resolve(pointers: DataFrame) -> DataFrame:
-    children = pointers.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("children"))
-    ancestors = stage(pointers.join(children, "node"))
-    if ancestors.where("depth > 0").isEmpty():
-        return pointers
-    resolved = _resolve(stage(_jump(ancestors.drop("children"), ancestors)))
-    return _jump(pointers, stage(resolved.join(ancestors.select("node", "children"), "node")))
-
-
-def _jump(pointers: DataFrame, ancestors: DataFrame) -> DataFrame:
-    """Point each node at whatever its present ancestor points at. An ancestor with many children is a hot key."""
-    onward = ancestors.selectExpr("node AS root", "root AS next", "depth AS further", "children")
-    return join_group_summaries(pointers, onward, "root", "children").selectExpr(
-        "node", "next AS root", "depth + further AS depth"
-    )
+    """Follow pointers to the roots. Each step quadruples their reach, so even a long chain takes few steps.
+
+    Many rows come to point at the same root. These are plain joins of narrow rows, so Spark splits such a key.
+    """
+    while True:
+        moved = pointers
+        for _ in range(JUMPS_PER_STEP):
+            moved = moved.join(_onward(pointers), "root").selectExpr(
+                "node", "next AS root", "depth + further AS depth", "children", "further > 0 AS on_its_way"
+            )
+        pointers = stage(moved)
+        if pointers.where("on_its_way").isEmpty():
+            return pointers

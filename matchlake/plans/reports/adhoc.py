@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.plans.reports.appearances import hero_appearances, pair_appearances
 from matchlake.sources.tables import matches_and_heroes
 
 # A match counts for a kind at its first hero of that kind, which saves the shuffle of COUNT(DISTINCT match_id).
@@ -41,6 +42,12 @@ def register_views(matches: DataFrame, heroes: DataFrame) -> None:
     heroes.createOrReplaceTempView("heroes")
 
 
+def register_bridge_views(matches: DataFrame, heroes: DataFrame) -> None:
+    """Offer `hero_appearances` and `pair_appearances` too. They spare a query the slow join on `array_contains`."""
+    hero_appearances(matches, heroes).createOrReplaceTempView("hero_appearances")
+    pair_appearances(matches, heroes).createOrReplaceTempView("pair_appearances")
+
+
 def query_tables(matches: DataFrame, heroes: DataFrame, sql: str) -> DataFrame:
     """The rows of a query on those two views."""
     register_views(matches, heroes)

@@ -5,6 +5,8 @@
     spark.readStream.format("match_service").load(table="public_matches", after=cursor, lobby_type=7)
 
 For matches, `after` is the cursor, and any other option is a code that the column of its name must have.
+They are options and not pushed-down filters because Spark 4.1 keeps applying a filter that was once pushed into
+a Python source to later, unfiltered reads of the same DataFrame.
 """
 
 from collections.abc import Iterator

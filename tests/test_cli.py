@@ -3,12 +3,14 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchlake.catalog import jobs
 from matchlake.cli import main
-from matchlake.sources.tables import read_table
-from tests.support import delivery, hero, ids, match, page, tuples, write_tables
+from matchlake.sources.tables import read_table, table_path
+from tests.support import arrow_table, delivery, hero, ids, match, page, tuples, write_tables
 
 HEROES = [hero(number) for number in range(1, 11)]
 
@@ -48,6 +50,14 @@ def test_refetch_recovers_what_a_failed_response_lost(spark, command, tmp_path):
     assert ids(read_table(spark, store, "public_matches")) == [1, 2, 3]
 
 
+def test_an_export_with_narrower_ids_is_imported_and_queried(command, tmp_path):
+    export, heroes = write_tables(tmp_path / "export", public_matches=[match(4)]), arrow_table("heroes", HEROES)
+    pq.write_table(heroes.set_column(0, "id", heroes["id"].cast(pa.int32())), table_path(export, "heroes"))
+    assert "cursor_after=4" in command("import", export, tmp_path / "store")
+    question = "SELECT localized_name, result FROM hero_appearances JOIN heroes ON id = hero_id WHERE id = 7"
+    assert re.search(r"Hero 7 +\|Loss", command("sql", tmp_path / "store", question))
+
+
 def test_every_job_is_listed_on_one_line_with_its_purpose(command):
     lines = command("jobs").splitlines()
     assert [line.split()[0] for line in lines] == list(jobs())
