@@ -9,6 +9,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from matchlake.operators.partitioning import core_count
+
+# Each task sends one array, so their number follows the cluster and not the data.
+TASKS_PER_CORE = 4
 FAN_IN = 32
 
 Term = Callable[[pa.RecordBatch], np.ndarray]
@@ -21,17 +25,18 @@ def _as_row(terms: Iterable[np.ndarray], size: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"total": [total.tobytes()]})
 
 
-def sum_arrays(rows: DataFrame, term: Term, shape: tuple[int, ...], tasks: int | None = None) -> np.ndarray:
-    """The sum of `term` over all batches of the rows.
+def _max_tasks(rows: DataFrame) -> int:
+    return TASKS_PER_CORE * core_count(rows)
 
-    The number of `tasks` sets the depth of the tree. A caller who knows it roughly saves planning the rows twice.
-    """
-    size, tasks = math.prod(shape), tasks or rows.rdd.getNumPartitions()
+
+def sum_arrays(rows: DataFrame, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of `term` over all batches of the rows."""
+    size, tasks = math.prod(shape), _max_tasks(rows)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_row((np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"]), size)
 
-    totals = rows.mapInArrow(lambda batches: _as_row(map(term, batches), size), "total binary")
+    totals = rows.coalesce(tasks).mapInArrow(lambda batches: _as_row(map(term, batches), size), "total binary")
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         totals = totals.repartition(tasks).mapInArrow(merge, "total binary")
@@ -56,10 +61,10 @@ class CachedRows:
 
     def __init__(self, rows: DataFrame):
         self._schema = rows.schema
-        self._cache = rows.mapInArrow(_packed, "packed binary")
+        self._cache = rows.coalesce(_max_tasks(rows)).mapInArrow(_packed, "packed binary")
 
     def __enter__(self) -> "CachedRows":
-        self._tasks = self._cache.persist().rdd.getNumPartitions()
+        self._cache.persist()
         return self
 
     def __exit__(self, *_) -> None:
@@ -67,7 +72,7 @@ class CachedRows:
 
     def sum(self, term: Term, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of `term` over all batches of the rows."""
-        return sum_arrays(self._cache, lambda batch: sum(map(term, _unpacked(batch))), shape, self._tasks)
+        return sum_arrays(self._cache, lambda batch: sum(map(term, _unpacked(batch))), shape)
 
     def sample(self, fraction: float) -> DataFrame:
         """About this share of the rows, chosen at random."""

@@ -23,9 +23,6 @@ START_RATING = 1500.0
 RATING_SCALE = 400.0
 K_FACTOR = 32.0
 
-# About as many matches as the smallest split of a Parquet scan holds.
-MATCHES_PER_TASK = 300_000
-
 RATINGS = pa.schema({"hero_id": pa.int64(), "match_day": pa.date32(), "matches": pa.int64(), "rating": pa.float64()})
 
 
@@ -49,9 +46,9 @@ def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
 
     ratings, history = np.full(len(roster), START_RATING), [RATINGS.empty_table()]
     # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected here.
-    for day, count in sorted(by_day.groupBy("day").count().collect()):
-        todays, term = by_day.where(f"day = DATE '{day}'"), partial(_surprises, roster=roster, ratings=ratings)
-        played, surprise = sum_arrays(todays, term, (2, len(roster)), tasks=count // MATCHES_PER_TASK + 1)
+    for (day,) in sorted(by_day.select("day").distinct().collect()):
+        term = partial(_surprises, roster=roster, ratings=ratings)
+        played, surprise = sum_arrays(by_day.where(f"day = DATE '{day}'"), term, (2, len(roster)))
         ratings = ratings + K_FACTOR * surprise / np.maximum(played, 1)
         history.append(pa.table([roster.ids, [day] * len(roster), played, ratings], schema=RATINGS).filter(played > 0))
     return matches.sparkSession.createDataFrame(pa.concat_tables(history).combine_chunks())

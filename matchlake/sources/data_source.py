@@ -57,7 +57,9 @@ class _StreamReader(_RangeReader, DataSourceStreamReader):
         return {"cursor": waiting[0].through if waiting else self.request.after}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return self._split(replace(self.request, after=start["cursor"], through=end["cursor"]))
+        # A batch load may have moved the cursor while the stream was stopped.
+        after = max(start["cursor"], self.request.after)
+        return self._split(replace(self.request, after=after, through=end["cursor"]))
 
 
 class _ServiceSource(DataSource):
