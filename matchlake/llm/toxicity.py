@@ -21,12 +21,12 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.learning.vectors import with_sparse_features
 from matchlake.llm.batches import offsets_of, per_text, text_portions
 from matchlake.llm.classifiers import MAX_EXAMPLES, chance_of, labelled_sample
 from matchlake.llm.tables import one_row_per_id
 from matchlake.llm.words import ALPHANUMERIC, Words
 from matchlake.operators.partitioning import core_count
-from matchlake.scratch import stage
 
 # Terms that can take one another's place in a sentence. Each set starts with a word that names no group.
 IDENTITY_TERMS = (
@@ -123,7 +123,7 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Itera
 
 
 def _differences(examples: DataFrame, vocabulary: pa.Array, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    """The terms that a swap takes away, `present`, and puts in, `absent`, and how many `swaps` make that change."""
+    """Each change that a swap makes to the features, as `indices` and `values`, and how many `swaps` make it."""
     names = "|".join(re.escape(term) for terms in identity_terms for term in terms[1:])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,24 +135,18 @@ def _differences(examples: DataFrame, vocabulary: pa.Array, identity_terms: Sequ
             for some in batched(sentences, 2 * PAIRS_AT_ONCE):
                 lists = map(frozenset, _term_lists(pa.array(some), vocabulary).to_pylist())
                 changes.update((own - swapped, swapped - own) for own, swapped in batched(lists, 2) if own != swapped)
-        for (present, absent), swaps in changes.items():
-            sides = [pa.array([sorted(side)], pa.list_(pa.int32())) for side in (present, absent)]
-            yield pa.record_batch([*sides, [swaps]], ["present", "absent", "swaps"])
+        for (taken, given), swaps in changes.items():
+            indices = sorted(taken | given)
+            values = [1.0 if index in taken else -1.0 for index in indices]
+            yield pa.record_batch({"indices": [indices], "values": [values], "swaps": [swaps]})
 
-    changes = examples.mapInArrow(compare, "present array<int>, absent array<int>, swaps long")
-    return changes.groupBy("present", "absent").agg(F.sum("swaps").alias("swaps"))
+    changes = examples.mapInArrow(compare, "indices array<long>, values array<double>, swaps long")
+    return changes.groupBy("indices", "values").agg(F.sum("swaps").alias("swaps"))
 
 
 def _regression(rows: DataFrame, size: int) -> list[float]:
-    """Fit weighted, labelled rows of `present` and `absent` terms and an `intercept`, whose weight comes last."""
-
-    @F.udf(VectorUDT(), useArrow=False)
-    def vector(present: list[int] | None, absent: list[int] | None, intercept: float | None) -> SparseVector:
-        values = dict.fromkeys(present or (), 1.0) | dict.fromkeys(absent or (), -1.0)
-        return SparseVector(size + 1, values | {size: intercept or 0.0})
-
-    features = vector("present", "absent", "intercept").alias("features")
-    rows = stage(rows.repartition(core_count(rows)).select(features, "label", "weight"))
+    """The sparse weights that fit rows of `indices`, `values`, `label` and `weight`."""
+    rows = with_sparse_features(rows.repartition(core_count(rows)), size)
     penalty = WEIGHT_PENALTY / rows.agg(F.sum("weight")).first()[0]
     learner = LogisticRegression(
         weightCol="weight", fitIntercept=False, standardization=False, regParam=penalty, elasticNetParam=0.9, maxIter=60
@@ -181,16 +175,19 @@ def fit_toxicity(
     if not terms:
         return ToxicityModel(math.log((toxic + 1) / (count - toxic + 1)), {})
     vocabulary = pa.array(terms)
-    present = per_text(lambda texts: _term_lists(texts, vocabulary), "array<int>")("text").alias("present")
-    rows = examples.select(present, "label", F.lit(INTERCEPT_FEATURE).alias("intercept"), F.lit(1.0).alias("weight"))
+    present = per_text(lambda texts: _term_lists(texts, vocabulary), "array<int>")("text")
+    rows = examples.select(present.alias("present"), "label").selectExpr(
+        f"array_append(present, {len(terms)}) AS indices",
+        f"array_append(array_repeat(1D, size(present)), {INTERCEPT_FEATURE}D) AS values",
+        "label",
+        "1D AS weight",
+    )
     # MLlib ignores a feature that never varies. A row without any features costs nothing and makes the intercept vary.
-    blank = docs.sparkSession.range(1).selectExpr("0D AS label", f"{count}D AS weight")
-    rows = rows.unionByName(blank, allowMissingColumns=True)
+    rows = rows.union(docs.sparkSession.range(1).selectExpr("array()", "array()", "0D", f"{count}D"))
     if pairing_weight:
-        both_labels = "explode(array(0D, 1D)) AS label", f"swaps * {pairing_weight / 2}D AS weight"
-        pairs = _differences(examples, vocabulary, identity_terms).selectExpr("present", "absent", *both_labels)
-        rows = rows.unionByName(pairs, allowMissingColumns=True)
-    *weights, intercept = _regression(rows, len(terms))
+        pairs, weight = _differences(examples, vocabulary, identity_terms), F.col("swaps") * pairing_weight / 2
+        rows = rows.union(pairs.select("indices", "values", F.explode(F.lit([0.0, 1.0])), weight))
+    *weights, intercept = _regression(rows, len(terms) + 1)
     return ToxicityModel(intercept * INTERCEPT_FEATURE, {term: own for term, own in zip(terms, weights) if own})
 
 

@@ -53,4 +53,5 @@ def test_odd_rows(spark, monkeypatch):
 
 def test_empty_tables(spark):
     vectors = quantize(frame(spark, [(1, [1.0]), (2, [1.0])], EMBEDDINGS))
-    assert tuples(top_k_search(vectors, vectors.limit(0), 5)) == tuples(top_k_search(vectors.limit(0), vectors, 5)) == []
+    assert tuples(top_k_search(vectors, vectors.limit(0), 5)) == []
+    assert tuples(top_k_search(vectors.limit(0), vectors, 5)) == []

@@ -25,7 +25,8 @@ def biased_examples(spark):
 
 
 def scores(spark, model, *texts):
-    return [score for _, score in tuples(score_toxicity(frame(spark, list(enumerate(texts))), model), "doc_id", "score")]
+    scored = score_toxicity(frame(spark, list(enumerate(texts))), model)
+    return [score for _, score in tuples(scored, "doc_id", "score")]
 
 
 def test_held_out_accuracy(spark, medium_dir):
