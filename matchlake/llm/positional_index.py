@@ -34,7 +34,7 @@ POSTINGS = "segment long, term string, positions array<int>, doc_ids array<long>
 
 def _segment(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(batch["text"], ALPHANUMERIC)
-    terms, codes = words.encoded()
+    terms, codes = words.encoded
     by_term = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
     sizes = np.concatenate(([len(batch)], np.bincount(codes, minlength=len(terms))))
     positions = np.concatenate((words.bounds[1:], by_term)).astype(np.int32)
@@ -82,7 +82,7 @@ class Phrases:
 def _phrases(items: pa.Table, window: int) -> tuple[pa.Array, Phrases]:
     """The distinct terms of the items, and their windows in terms of places among those."""
     words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
-    terms, codes = words.encoded()
+    terms, codes = words.encoded
     counts = np.maximum(words.counts - window + 1, words.counts > 0)
     owners = owners_of(counts)
     sizes = np.minimum(words.counts, window)[owners]

@@ -46,7 +46,7 @@ def _text_features(texts: pa.Array) -> pa.Array:
         is_kind = np.frombuffer(words.data.tobytes().translate(table), bool)
         shares.append(np.diff(np.searchsorted(np.flatnonzero(is_kind), offsets)) / n_bytes)
         shares.append(word_share(is_kind[words.starts[1:] - 2]))
-    lengths, hashes = np.diff(words.starts) - 1, words.gram_hashes(1) + owners.astype(np.uint64)
+    lengths, hashes = np.diff(words.starts) - 1, words.hashes + owners.astype(np.uint64)
     shares += [word_share(lengths <= 3), word_share(lengths > 20), word_share(np.flatnonzero(np.diff(hashes) == 0))]
     triples = (hashes[:-2] * MULTIPLIER + hashes[1:-1]) * MULTIPLIER + hashes[2:]
     for grams in (hashes, triples):

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.batches import owners_of, ranges, text_portions
 from matchlake.llm.spans import merge_spans
-from matchlake.llm.tables import one_row_per_id
-from matchlake.llm.words import AS_WRITTEN, Words
-from matchlake.operators.partitioning import fits_broadcast, join_group_summaries
+from matchlake.llm.tables import one_row_per_id, stage_and_tidy
+from matchlake.llm.words import AS_WRITTEN, MULTIPLIER, Words
+from matchlake.operators.partitioning import join_group_summaries
 from matchlake.scratch import stage
 
 MIN_WORDS = 20
@@ -31,31 +31,64 @@ BLOCK_WORDS = 96
 # An excerpt is copied once for so many seeds that refer to it, so that they are spread over tasks.
 SEEDS_PER_COPY = 1000
 
+HALF = np.uint64(32)
+
+SEEDS = "anchor long, doc_id long, at int, before int, after int, shift int"
 EXTENDED = "doc_id long, start int, end int, source_id long, shift int, anchor binary"
 
 
-def _seeds(batch: pa.RecordBatch, min_words: int, seed_words: int) -> pa.RecordBatch:
-    """Each picked run: its `anchor`, the place it is `at`, and how far its windows reach `before` and `after` that."""
+def _own_repeats(words: Words, windows: np.ndarray, min_words: int) -> np.ndarray:
+    """For each window, how many words back its own document last had it, or 0."""
+    owners, (_, codes) = words.owners(), words.encoded
+    keys = (words.gram_hashes(min_words) + owners.astype(np.uint64))[windows] * MULTIPLIER
+    ordered = np.sort(keys >> HALF << HALF | np.arange(len(keys), dtype=np.uint64))
+    alike = np.flatnonzero(np.diff(ordered >> HALF) == 0)
+    before, after = ordered[alike].astype(np.uint32), ordered[alike + 1].astype(np.uint32)
+    same = owners[windows[before]] == owners[windows[after]]
+    for offset in range(min_words):
+        same &= codes[windows[before] + offset] == codes[windows[after] + offset]
+    shifts = np.zeros(len(windows), np.int64)
+    shifts[after[same]] = (windows[after] - windows[before])[same]
+    return shifts
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last place of each run of equal values, none of which is negative."""
+    return np.flatnonzero(np.diff(values, prepend=-1)), np.flatnonzero(np.diff(values, append=-1))
+
+
+def _seeds(batch: pa.RecordBatch, min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
+    """Each picked run: its `anchor`, the place it is `at`, and how far its windows reach `before` and `after` that.
+
+    What a document repeats of itself needs no join. It gives no seeds, but rows with the `shift` to its source.
+    """
     words = Words(batch["text"], AS_WRITTEN)
+
+    def rows(anchors: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, shift: np.ndarray):
+        owners = np.searchsorted(words.bounds, at, "right") - 1
+        places = np.array([at - words.bounds[owners], at - first, last + min_words - at, shift], np.int32)
+        names = ["anchor", "doc_id", "at", "before", "after", "shift"]
+        return pa.record_batch([anchors, batch["doc_id"].take(owners), *places], names)
+
+    windows = ranges(words.bounds[:-1], np.maximum(words.counts - min_words + 1, 0))
+    shifts = _own_repeats(words, windows, min_words)
+    windows, repeated, shifts = windows[shifts == 0], windows[shifts > 0], shifts[shifts > 0]
+    first, last = _runs(shifts << 32 | repeated - np.arange(len(repeated)))
+    yield rows(np.zeros_like(first), repeated[first], repeated[first], repeated[last], shifts[first])
+
     grams = words.gram_hashes(seed_words)
     # With the position in the low half, the minimum is the leftmost of the lowest hashes.
-    keys = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
+    keys = grams >> HALF << HALF | np.arange(len(grams), dtype=np.uint64)
     lowest = keys.copy()
     for offset in range(1, min_words - seed_words + 1):
         np.minimum(lowest[:-offset], keys[offset:], out=lowest[:-offset])
-    windows = ranges(words.bounds[:-1], np.maximum(words.counts - min_words + 1, 0))
     picks = lowest[windows].astype(np.uint32).astype(np.int64)
-    first, last = np.flatnonzero(np.diff(picks, prepend=-1)), np.flatnonzero(np.diff(picks, append=-1))
-    at = picks[first]
-    owners = np.searchsorted(words.bounds, at, "right") - 1
-    places = {"at": at - words.bounds[owners], "before": at - windows[first], "after": windows[last] + min_words - at}
-    named = {"anchor": grams[at].view(np.int64), "doc_id": batch["doc_id"].take(owners)}
-    return pa.record_batch(named | {name: values.astype(np.int32) for name, values in places.items()})
+    first, last = _runs(picks)
+    yield rows(grams[picks[first]].view(np.int64), picks[first], windows[first], windows[last], np.zeros_like(first))
 
 
 def _joined_to_first(seeds: DataFrame) -> DataFrame:
-    """All seeds but each anchor's first, with that one's document as `source_id` and the `shift` from its place."""
-    seeds = stage(seeds)
+    """All computed seeds but each anchor's first, with that one's document as `source_id` and the `shift` from it."""
     firsts = seeds.groupBy("anchor").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("seeds"))
     joined = join_group_summaries(seeds, stage(firsts.where("seeds > 1")), "anchor", "seeds")
     later = joined.where("first.doc_id != doc_id OR first.at != at")
@@ -79,15 +112,13 @@ def _stretches(joined: DataFrame) -> DataFrame:
 
 
 def _per_document(rows: DataFrame, item: str) -> DataFrame:
-    """Gather computed rows into one sorted list of `items` per document, to be broadcast if they are few."""
-    lists = rows.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({item})) AS items"))
-    return F.broadcast(lists) if fits_broadcast(rows.count()) else lists
+    return rows.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({item})) AS items"))
 
 
 def _excerpts(docs: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """The `text` of each `block` that a stretch needs, and the number of its `last_copy`."""
     needed = stretches.selectExpr("stack(2, doc_id, block, 0, source_id, source_block, copy) AS (doc_id, block, copy)")
-    blocks = stage(needed.groupBy("doc_id", "block").agg(F.max("copy").alias("last_copy")))
+    blocks = needed.groupBy("doc_id", "block").agg(F.max("copy").alias("last_copy"))
     # The outer transform binds the words, so that a text is split only once.
     cut = rf"""
         inline(transform(array(regexp_extract_all(text, '\\S+', 0)), words -> transform(items, item -> struct(
@@ -101,7 +132,7 @@ def _extend(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     """The matches of `min_words` or more in each stretch, and then each window outside them with its own `anchor`."""
     start, end, shift = (batch[name].to_numpy() for name in ("start", "end", "shift"))
     words = Words(pa.concat_arrays([batch["text"], batch["source_text"]]), AS_WRITTEN)
-    _, codes = words.encoded()
+    _, codes = words.encoded
     # One more place after each stretch, which never matches, keeps the runs of different stretches apart.
     rows, places = owners_of(end - start + 1), ranges(start, end - start + 1)
     sources = rows + len(batch)
@@ -124,13 +155,14 @@ def _extend(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
 
 def _matches(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_seeds(batch, min_words, seed_words) for batch in text_portions(batches))
+        return (found for batch in text_portions(batches) for found in _seeds(batch, min_words, seed_words))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for batch in text_portions(batches) for found in _extend(batch, min_words))
 
-    seeds = docs.mapInArrow(seed, "anchor long, doc_id long, at int, before int, after int")
-    stretches = stage(_stretches(_joined_to_first(seeds)))
+    seeds = stage(docs.mapInArrow(seed, SEEDS))
+    own = seeds.where("shift > 0").selectExpr("doc_id", "at", "at + after", "doc_id AS source_id", "shift")
+    stretches = stage(_stretches(_joined_to_first(seeds.where("shift = 0").drop("shift"))))
     excerpts = stage(_excerpts(docs, stretches, BLOCK_WORDS + 2 * min_words - seed_words))
     sources = excerpts.selectExpr(
         "doc_id AS source_id", "block AS source_block", "explode(sequence(0, last_copy)) AS copy", "text AS source_text"
@@ -139,7 +171,7 @@ def _matches(docs: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     extended = stage(aligned.mapInArrow(extend, EXTENDED))
     windows = _joined_to_first(extended.where("anchor IS NOT NULL").selectExpr("anchor", "doc_id", "start AS at"))
     reseeded = windows.selectExpr("doc_id", "at AS start", f"at + {min_words} AS end", "source_id", "shift")
-    return extended.where("anchor IS NULL").drop("anchor").unionByName(reseeded)
+    return extended.where("anchor IS NULL").drop("anchor").union(reseeded).union(own)
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -154,7 +186,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int =
     if min(min_words, seed_words) < 1:
         raise ValueError("Windows and seeds need at least one word")
     docs = one_row_per_id(docs).selectExpr("CAST(doc_id AS LONG)", "text")
-    repeats = merge_spans(_matches(docs, min_words, min(seed_words, min_words)), "source_id", "shift")
+    matches = stage_and_tidy(docs.sparkSession, lambda: _matches(docs, min_words, min(seed_words, min_words)))
+    repeats = merge_spans(matches, "source_id", "shift")
     return repeats.selectExpr("doc_id", "start", "end", "source_id", "start - shift AS source_start")
 
 
@@ -164,7 +197,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     A word goes with the white space after it. All else stays as it is: other white space, a text without repeats, a
     null text, and the other columns, unless they bear one of the two new names. No documents give no rows.
     """
-    cuts = _per_document(stage(merge_spans(find_repeats(docs, min_words, seed_words))), "struct(start, end)")
+    cuts = _per_document(merge_spans(find_repeats(docs, min_words, seed_words)), "struct(start, end)")
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
     kept = r"""
         IF(items IS NULL, row.text, regexp_extract(row.text, '^\\s*', 0) || concat_ws('', flatten(transform(

@@ -1,8 +1,12 @@
-"""The corpus tables, and the rule by which operators treat missing and repeated ids."""
+"""The corpus tables, the rule by which operators treat missing and repeated ids, and large intermediate tables."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.scratch import scratch_folder, scratch_scope
+from matchlake.session import tuned
 from matchlake.sources.tables import table_path
 
 
@@ -21,3 +25,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)).alias("row")).select("row.*")
+
+
+def stage_and_tidy(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of several large steps to the shared folder, and free the disk that they needed on the way.
+
+    Each step's shuffle files go as soon as its table is written, and all those tables go at the end.
+    """
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope(), tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows = steps()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

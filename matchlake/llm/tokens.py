@@ -43,7 +43,7 @@ class WordMemory:
         if len(self._numbers) > REMEMBERED_WORDS:
             self._forget()
         words = Words(texts, AS_WRITTEN)
-        distinct, codes = words.encoded()
+        distinct, codes = words.encoded
         distinct = distinct.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64)
         new = np.flatnonzero(numbers < 0)

@@ -68,7 +68,7 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     # Typographic quotes, dashes and spaces separate words just as those of ASCII do.
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]", " ")
     words = Words(plain, ALPHANUMERIC)
-    distinct, codes = words.encoded()
+    distinct, codes = words.encoded
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, n), "*" * n, "") for n in STEM_LENGTHS]
     terms = pa.concat_arrays([distinct, *stems]).dictionary_encode()
     return terms.dictionary, terms.indices.to_numpy().reshape(len(stems) + 1, -1)[:, codes], words.owners()

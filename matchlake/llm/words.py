@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,7 @@ class Words:
         """For each word, the number of its text."""
         return owners_of(self.counts)
 
+    @cached_property
     def encoded(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and for each word its place among them."""
         offsets, letters = self.starts - np.arange(len(self.starts)), self.data[self.data != SPACE]
@@ -67,12 +69,17 @@ class Words:
         data = self.data.tobytes()
         return (data[a:b] for a, b in zip(self.starts[first].tolist(), (self.starts[end] - 1).tolist()))
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        distinct, codes = self.encoded
+        spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[codes]
+
     def gram_hashes(self, size: int) -> np.ndarray:
         """A hash of the `size` words from each word on. Those that run over the end of a text mean nothing."""
-        distinct, codes = self.encoded()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.cast(pa.binary()).to_pylist()), np.uint64)[codes]
-        grams = hashes.copy()
+        grams = self.hashes.copy()
         for offset in range(1, size):
             grams *= MULTIPLIER
-            grams[:-offset] += hashes[offset:]
+            grams[:-offset] += self.hashes[offset:]
         return grams

@@ -13,7 +13,7 @@ TEXTS = st.lists(st.none() | st.text("aB9 \t\n\x0b\x1c\x00.É 😀"), min_size=
 
 def split(texts, spelling):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:], spelling)
-    distinct, codes = words.encoded()
+    distinct, codes = words.encoded
     flat = distinct.take(codes).to_pylist()
     return [flat[start:end] for start, end in zip(words.bounds, words.bounds[1:])]
 
