@@ -1,32 +1,29 @@
-"""Ridge regression of a number on a match's heroes, codes and a few other numbers, fitted in one pass."""
+"""Ridge regression of a number on a match's heroes, codes and a few other numbers, fitted by MLlib."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import both_teams
-from matchlake.learning.array_sums import sum_arrays
-from matchlake.operators.ordering import top_per_group
+from matchlake.learning.vectors import doubles_literal, with_sparse_features
 from matchlake.operators.roster import Roster
 from matchlake.store.table import Table
 
-CATEGORIES = ("hero", "lobby_type", "game_mode")
-# The most frequent values of a category get a weight each. Any other value has the average effect.
-VOCABULARY_SIZE = 500
+# Each category with the SQL for the array of a match's values.
+CATEGORIES = {
+    "hero": "array_union(coalesce(radiant_team, array()), coalesce(dire_team, array()))",
+    "lobby_type": "array(lobby_type)",
+    "game_mode": "array(game_mode)",
+}
 PENALTY = 20.0
-INTERCEPT_PENALTY = 1e-6
-
-
-def _categories() -> list[Column]:
-    return [(both_teams() if name == "hero" else F.array(name)).alias(name) for name in CATEGORIES]
 
 
 @dataclass(frozen=True)
 class Features:
-    """An indicator per category value in the `vocabulary`, then the `numbers`, as SQL, then a constant."""
+    """An indicator per category value in the `vocabulary`, then the `numbers`, as SQL."""
 
     vocabulary: dict[str, Roster]
     numbers: tuple[str, ...]
@@ -34,89 +31,80 @@ class Features:
     def terms(self) -> list[tuple[str, int | None]]:
         """What each feature stands for: a category and its value, or a number."""
         indicators = [(name, value) for name in CATEGORIES for value in self.vocabulary[name].ids.tolist()]
-        return indicators + [(number, None) for number in (*self.numbers, "1")]
+        return indicators + [(number, None) for number in self.numbers]
 
-    def inputs(self, *further: Column) -> Column:
-        """All that `matrix` needs to know of a match. Any `further` numbers become its last columns."""
-        numbers = [F.expr(f"coalesce(CAST({number} AS DOUBLE), 0D)") for number in (*self.numbers, "1")]
-        return F.struct(*_categories(), F.array(*numbers, *further).alias("numbers"))
+    def indicators(self) -> str:
+        """SQL for the ascending indices of the indicators that a match sets. A value never seen sets none."""
+        parts, offset = [], 0
+        for name, values in CATEGORIES.items():
+            parts.append(f"transform({values}, value -> {offset} + {self.vocabulary[name].position('value')})")
+            offset += len(self.vocabulary[name])
+        return f"sort_array(array_compact(concat({', '.join(parts)})))"
 
-    def matrix(self, inputs: pa.StructArray) -> np.ndarray:
-        """A row of features per match."""
-        numbers = inputs.field("numbers").flatten().to_numpy().reshape(len(inputs), -1)
-        offsets = np.cumsum([0, *(len(self.vocabulary[name]) for name in CATEGORIES)])
-        matrix = np.zeros((len(inputs), offsets[-1] + numbers.shape[1]))
-        for name, offset in zip(CATEGORIES, offsets):
-            rows, positions = self.vocabulary[name].picks(inputs.field(name))
-            matrix[rows, offset + positions] = 1
-        matrix[:, offsets[-1] :] = numbers
-        return matrix
+    def amounts(self) -> dict[int, str]:
+        """By index, SQL for each of the numbers. A missing one is 0."""
+        first = sum(map(len, self.vocabulary.values()))
+        return {index: f"coalesce(double({number}), 0D)" for index, number in enumerate(self.numbers, first)}
 
 
 def learn_vocabulary(matches: DataFrame) -> dict[str, Roster]:
-    """The hero ids and codes that occur, up to VOCABULARY_SIZE of each."""
-    counts = (
-        matches.select(F.posexplode(F.array(*_categories())).alias("category", "values"))
-        .selectExpr("category", "explode_outer(values) AS value")
-        .where("value IS NOT NULL")
-        .groupBy("category", "value")
-        .count()
-    )
-    found = top_per_group(counts, "category", [F.desc("count"), "value"], VOCABULARY_SIZE).collect()
+    """All hero ids and codes that occur, however rarely."""
+    values = matches.selectExpr(f"posexplode(array({', '.join(CATEGORIES.values())})) AS (category, values)")
+    found = values.selectExpr("category", "explode_outer(values) AS value").dropna().distinct().collect()
     return {name: Roster.of(row.value for row in found if row.category == n) for n, name in enumerate(CATEGORIES)}
 
 
-def _fold(folds: int) -> Column:
-    return F.pmod(F.xxhash64("match_id"), F.lit(folds))
+def _fold(folds: int) -> str:
+    return f"int(pmod(xxhash64(match_id), {folds}))"
+
+
+def _ridge(examples: DataFrame, size: int) -> np.ndarray:
+    """The weights, then the constant, with the least sum of squared errors plus PENALTY times the squared weights."""
+    count, mean, deviation = examples.selectExpr("count(*)", "avg(label)", "stddev_pop(label)").first()
+    if not deviation:
+        return np.r_[np.zeros(size), mean or 0]
+    # MLlib takes the mean of the errors, and divides the penalty by the label's deviation.
+    model = LinearRegression(regParam=PENALTY * deviation / count, standardization=False, tol=1e-9).fit(examples)
+    return np.r_[model.coefficients.toArray(), model.intercept]
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """A row of `weights` per fold of the matches, and the root mean squared `error` on those learned from."""
+    """Per fold of the matches a row of `weights`, the last of them a constant, and the root mean squared `error`."""
 
     features: Features
     weights: np.ndarray
-    error: float
+    error: float = 0.0
 
     @classmethod
     def fit(cls, matches: DataFrame, features: Features, target: Column, folds: int = 1) -> "LinearModel":
         """Learn from the matches with a non-null target.
 
         With several folds, each fold's weights are learned from the other folds, so that no match's prediction
-        draws on its own target. That is still one pass, because the folds' moments add up.
+        draws on its own target.
         """
-        size = len(features.terms())
-        shape = folds, size + 1, size + 1
-
-        def moments(batch: pa.RecordBatch) -> np.ndarray:
-            sums, fold_of_row = np.zeros(shape), batch["fold"].to_numpy()
-            for fold in np.unique(fold_of_row):
-                rows = features.matrix(batch["inputs"].filter(fold_of_row == fold))
-                sums[fold] = rows.T @ rows
-            return sums
-
-        examples = matches.where(target.isNotNull()).select(features.inputs(target), _fold(folds))
-        by_fold = sum_arrays(examples.toDF("inputs", "fold"), moments, shape)
-        ridge = np.diag([PENALTY] * (size - 1) + [INTERCEPT_PENALTY])
-        taught = by_fold if folds == 1 else [np.delete(by_fold, fold, axis=0).sum(axis=0) for fold in range(folds)]
-        weights = np.array([np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1]) for sums in taught])
-        misses = np.column_stack([weights, -np.ones(folds)])
-        squared_error = np.einsum("fi,fij,fj->", misses, by_fold, misses)
-        return cls(features, weights, float(np.sqrt(max(squared_error, 0) / max(by_fold[:, -2, -2].sum(), 1))))
+        known, amounts, size = matches.where(target.isNotNull()), features.amounts(), len(features.terms())
+        rows = known.withColumns({"label": target, "indicators": F.expr(features.indicators())}).selectExpr(
+            "label",
+            f"{_fold(folds)} AS fold",
+            f"concat(indicators, array({', '.join(map(str, amounts))})) AS indices",
+            f"concat(array_repeat(1D, size(indicators)), array({', '.join(amounts.values())})) AS values",
+        )
+        examples = with_sparse_features(rows, size)
+        taught = [examples] if folds == 1 else [examples.where(F.col("fold") != fold) for fold in range(folds)]
+        model = cls(features, np.array([_ridge(own, size) for own in taught]))
+        return replace(model, error=known.agg(F.sqrt(F.avg((model.prediction() - target) ** 2))).first()[0] or 0.0)
 
     def prediction(self) -> Column:
         """The predicted target of a match, by the weights of its fold."""
-        features, weights = self.features, self.weights
-
-        @F.arrow_udf("double")
-        def predict(inputs: pa.Array, fold: pa.Array) -> pa.Array:
-            return pa.array((features.matrix(inputs) @ weights.T)[np.arange(len(fold)), fold.to_numpy()])
-
-        return predict(features.inputs(), _fold(len(weights)))
+        own = f"slice(array({', '.join(map(doubles_literal, self.weights))}), {_fold(len(self.weights))} + 1, 1)"
+        rest = ["element_at(own, -1)", *(f"own[{index}] * {sql}" for index, sql in self.features.amounts().items())]
+        total = f"aggregate({self.features.indicators()}, {' + '.join(rest)}, (total, index) -> total + own[index])"
+        return F.expr(f"transform({own}, own -> {total})[0]")
 
     def save(self, table: Table) -> None:
-        """Write the model as one row per feature."""
-        terms, values = zip(*self.features.terms())
+        """Write the model as one row per feature, and one for the constant."""
+        terms, values = zip(*self.features.terms(), ("1", None))
         columns = {"position": range(len(terms)), "term": terms, "value": pa.array(values, pa.int64())}
         rows = table.spark.createDataFrame(pa.table(columns | {"weights": self.weights.T.tolist()}))
         table.replace(rows, error=self.error)

@@ -1,48 +1,14 @@
-"""Penalized logistic regression on features that are rebuilt from the picks in every pass.
+"""Penalized logistic regression of the outcome on sparse features, fitted by MLlib."""
 
-MLlib would cache a feature vector per match, which with pair features is tens of times the size of the match
-itself, and would take hundreds of passes on features this correlated. Here each pass sums the exact loss and
-gradient over all matches. The optimizer is L-BFGS whose first guess at the curvature comes from a small sample
-(Byrd, Chin, Neveitt and Nocedal 2011). The sample only sets the number of passes, not the answer.
-"""
-
-import logging
-from collections.abc import Callable
-from typing import Protocol
+import math
 
 import numpy as np
-import pyarrow as pa
-
-from matchlake.learning.array_sums import CachedRows
-
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 300
-ROUNDING_NOISE = 1e-10
-
-SAMPLE_SIZE = 50_000
-MAX_INNER_STEPS = 20
-INNER_TOLERANCE = 0.03
-
-# The variance of an outcome at the chances that are typical between two teams.
-OUTCOME_VARIANCE = 0.23
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
 
-Rows = pa.RecordBatch | pa.Table
-LinearMap = Callable[[np.ndarray], np.ndarray]
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+from matchlake.learning.vectors import with_sparse_features
 
-
-class Design(Protocol):
-    """The feature matrix X of some matches."""
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """X times the weights: radiant's log odds in each match."""
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """The transpose of X times one value per match."""
-
-    def squares(self) -> np.ndarray:
-        """The sum of squares of each column of X."""
+MAX_PASSES = 2000
 
 
 class NotConverged(RuntimeError):
@@ -54,89 +20,18 @@ def chance(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_logistic(
-    matches: CachedRows,
-    match_count: int,
-    design: Callable[[Rows], Design],
-    penalties: np.ndarray,
-    min_gain: float,
-    smallest: LinearMap = np.asarray,
-) -> np.ndarray:
-    """The weights that minimize the summed log loss on `radiant_win` plus half of `penalties` times their squares.
+def fit_logistic(examples: DataFrame, size: int, penalty: float, tolerance: float = 0.0) -> tuple[np.ndarray, float]:
+    """The `size` weights and the bias that minimize the summed log loss plus half the penalty times the squared weights.
 
-    The search ends with the first step that is expected to lower that sum by no more than `min_gain`. If different
-    weights give the same margins, `smallest` should map them all to the least penalized, where the search then stays.
+    Examples are rows of `radiant_win`, ascending feature `indices` and their `values`. With no tolerance the search goes
+    on while doubles can tell a gain. Unless both outcomes occur, the weights are 0 and the bias is that of the counts.
     """
-    if not match_count:
-        return np.zeros(len(penalties))
-    sample = matches.sample(SAMPLE_SIZE / (SAMPLE_SIZE + max(match_count, SAMPLE_SIZE))).toArrow()
-    solve = _sampled_inverse_curvature(design(sample), match_count / max(len(sample), 1), penalties)
-
-    def first_guess(gradient: np.ndarray) -> np.ndarray:
-        return smallest(solve(smallest(gradient)))
-
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        def loss_and_gradient(batch: pa.RecordBatch) -> np.ndarray:
-            features, won = design(batch), batch["radiant_win"].to_numpy(zero_copy_only=False)
-            margins = features.margins(weights)
-            loss = np.logaddexp(0, np.where(won, -margins, margins)).sum(dtype=np.float64)
-            return np.r_[loss, features.totals(chance(margins) - won)]
-
-        sums = matches.sum(loss_and_gradient, (1 + len(weights),))
-        return sums[0] + penalties * weights @ weights / 2, sums[1:] + penalties * weights
-
-    return _minimize(evaluate, first_guess, np.zeros(len(penalties)), min_gain)
-
-
-def _sampled_inverse_curvature(sample: Design, matches_per_row: float, penalties: np.ndarray) -> LinearMap:
-    """Solve against the sample's Hessian by conjugate gradients. Every feature counts as seen at least once."""
-    scale = OUTCOME_VARIANCE * matches_per_row
-    ridge = np.maximum(penalties, scale)
-    diagonal = scale * sample.squares() + ridge
-
-    def solve(target: np.ndarray) -> np.ndarray:
-        solution, residual = np.zeros(len(target)), target
-        direction = residual / diagonal
-        size = first_size = residual @ direction
-        for _ in range(MAX_INNER_STEPS):
-            if size <= INNER_TOLERANCE**2 * first_size:
-                break
-            pushed = scale * sample.totals(sample.margins(direction)) + ridge * direction
-            length = size / (direction @ pushed)
-            solution, residual = solution + length * direction, residual - length * pushed
-            size, last_size = residual @ (residual / diagonal), size
-            direction = residual / diagonal + size / last_size * direction
-        return solution
-
-    return solve
-
-
-def _minimize(evaluate: Objective, first_guess: LinearMap, weights: np.ndarray, min_gain: float) -> np.ndarray:
-    loss, gradient = evaluate(weights)
-    history = []
-    step = -first_guess(gradient)
-    for number in range(1, MAX_PASSES + 1):
-        gain = -(gradient @ step) / 2
-        log.debug("Pass %d: loss %.6f, expected gain %.2e", number, loss, gain)
-        if abs(gain) <= min_gain:
-            return weights + step
-        new_loss, new_gradient = evaluate(weights + step)
-        change = new_gradient - gradient
-        if new_loss > loss * (1 + ROUNDING_NOISE):
-            step = step * np.clip(2 * gain / (change @ step), 0.05, 0.5)
-            continue
-        if change @ step > 0:
-            history.append((step, change))
-        weights, loss, gradient = weights + step, new_loss, new_gradient
-        step = -_corrected(first_guess, history, gradient)
-    raise NotConverged(f"The loss was still expected to fall by {gain:.1e} after {MAX_PASSES} passes")
-
-
-def _corrected(first_guess: LinearMap, history: list[tuple[np.ndarray, np.ndarray]], vector: np.ndarray) -> np.ndarray:
-    """Apply the BFGS estimate of the inverse Hessian, given each earlier step and its change of the gradient."""
-    if not history:
-        return first_guess(vector)
-    step, change = history[-1]
-    along = step @ vector / (step @ change)
-    rest = _corrected(first_guess, history[:-1], vector - along * change)
-    return rest + step * (along - change @ rest / (step @ change))
+    vectors = with_sparse_features(examples.selectExpr("double(radiant_win) AS label", "indices", "values"), size)
+    count, wins = vectors.selectExpr("count(*)", "count_if(label = 1)").first()
+    if not size or wins in (0, count):
+        return np.zeros(size), math.log((wins + 1) / (count - wins + 1))
+    learner = LogisticRegression(regParam=penalty / count, standardization=False, tol=tolerance, maxIter=MAX_PASSES)
+    model = learner.fit(vectors)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise NotConverged(f"The loss was still falling after {MAX_PASSES} passes")
+    return model.coefficients.toArray(), model.intercept

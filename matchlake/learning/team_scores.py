@@ -1,46 +1,25 @@
-"""Regular matches as the input of models in which a side scores the sum of some weights."""
+"""Matches as the input of models in which a side scores the sum of some weights."""
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import TEAM_SIZE
-from matchlake.learning.logistic import Rows
 from matchlake.operators.roster import Roster
 from matchlake.schemas import TEAMS
 
+# SQL for 1 if a `pick` is radiant's and -1 if it is dire's.
+PICK_SIGN = "(1 - 2 * (pick & 1))"
+
 
 def regular_matches(matches: DataFrame, roster: Roster) -> DataFrame:
     """The decided matches between two teams of five that together list ten different heroes of the roster."""
     return matches.where(F.col("radiant_win").isNotNull() & roster.fields_ten())
 
 
-def team_positions(rows: Rows, roster: Roster) -> list[np.ndarray]:
-    """For each side of some regular matches, its heroes' positions with a row per slot and a column per match."""
-    ids = (pc.list_flatten(rows[team]).to_numpy().reshape(-1, TEAM_SIZE) for team in TEAMS)
-    return [roster.positions(np.ascontiguousarray(side.T)) for side in ids]
-
-
-class TeamScores:
-    """A design of `size` weights that sides can score, and a last one for radiant's own advantage.
-
-    `radiant` and `dire` hold the indexes of each side's weights, with a column per match.
-    """
-
-    def __init__(self, radiant: np.ndarray, dire: np.ndarray, size: int):
-        self.radiant, self.dire, self.size = radiant, dire, size
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """Per match, radiant's score and advantage minus dire's score."""
-        return weights.take(self.radiant).sum(axis=0) - weights.take(self.dire).sum(axis=0) + weights[-1]
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Per weight, the values of the matches in which radiant has it, minus those in which dire has it."""
-        repeated = np.tile(values, len(self.radiant))
-        radiant, dire = (np.bincount(side.ravel(), repeated, self.size) for side in (self.radiant, self.dire))
-        return np.r_[radiant - dire, values.sum()]
-
-    def squares(self) -> np.ndarray:
-        """Per weight, the number of matches in which it occurs."""
-        return np.r_[np.bincount(np.append(self.radiant, self.dire), minlength=self.size), self.radiant.shape[1]]
+def with_picks(matches: DataFrame, roster: Roster) -> DataFrame:
+    """Add the ascending `picks`: for each listed hero that plays on just one side, twice its position, plus 1 for dire."""
+    sides = [
+        f"transform(array_except(coalesce({own}, array()), coalesce({other}, array())),"
+        f" id -> 2 * {roster.position('id')} + {side})"
+        for side, (own, other) in enumerate((TEAMS, TEAMS[::-1]))
+    ]
+    return matches.withColumn("picks", F.expr(f"sort_array(array_compact(concat({', '.join(sides)})))"))

@@ -20,12 +20,12 @@ LOOKUP_RANGE = 1 << 12
 
 
 class RosterTooLarge(ValueError):
-    """The hero list is too long to hold per task."""
+    """The hero list is too long to hold a hero-by-hero matrix per task."""
 
 
 @dataclass(frozen=True, eq=False)
 class Roster:
-    """At most MAX_HEROES ids in ascending order. A hero's position is its index among them."""
+    """Ids in ascending order. A hero's position is its index among them."""
 
     ids: np.ndarray
 
@@ -36,11 +36,16 @@ class Roster:
 
     @classmethod
     def listed(cls, heroes: DataFrame) -> "Roster":
-        """All ids of the hero list."""
-        ids = [row.id for row in heroes.select("id").take(MAX_HEROES + 1)]
-        if len(ids) > MAX_HEROES:
+        """All ids of the hero list, which does not grow with the matches."""
+        return cls.of(row.id for row in heroes.select("id").collect())
+
+    @classmethod
+    def for_matrices(cls, heroes: DataFrame) -> "Roster":
+        """The same for a job that holds a hero-by-hero matrix, and so takes at most MAX_HEROES."""
+        roster = cls.listed(heroes.limit(MAX_HEROES + 1))
+        if len(roster) > MAX_HEROES:
             raise RosterTooLarge(f"This job handles up to {MAX_HEROES} heroes")
-        return cls.of(ids)
+        return roster
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -49,12 +54,18 @@ class Roster:
         """The ids as an array literal."""
         return F.expr(f"CAST(array({', '.join(map(str, self.ids))}) AS ARRAY<BIGINT>)")
 
+    def position(self, hero: str) -> str:
+        """SQL for the position of the team element `hero`; null if it is not on the roster."""
+        places = {number: place for place, number in enumerate(self.ids.tolist())}
+        far = [f"{number}L, {place}" for number, place in places.items() if not 0 <= number < LOOKUP_RANGE]
+        last_near = max((number for number in places if 0 <= number < LOOKUP_RANGE), default=0)
+        table = ",".join(str(places.get(number, "")) for number in range(last_near + 1))
+        near = f"get(try_cast(split('{table}', ',') AS ARRAY<INT>), {hero})"
+        return f"coalesce({near}, try_element_at(map({', '.join(far)}), {hero}))" if far else near
+
     def contains(self, hero: str) -> str:
         """A SQL condition that the team element `hero` is on the roster. Never null."""
-        is_near = (0 <= self.ids) & (self.ids < LOOKUP_RANGE)
-        flags = ",".join(map(str, np.bincount(self.ids[is_near], minlength=1)))
-        far = "" if is_near.all() else f" OR {hero} IN ({', '.join(map(str, self.ids[~is_near]))})"
-        return f"((get(CAST(split('{flags}', ',') AS ARRAY<BOOLEAN>), {hero}){far}) IS TRUE)"
+        return f"({self.position(hero)} IS NOT NULL)"
 
     def fields_ten(self) -> Column:
         """Whether two teams of five meet that together list ten different heroes of the roster. Never null."""

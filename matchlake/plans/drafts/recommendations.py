@@ -60,7 +60,7 @@ def draft_pick_recommendations(
     drafts: DataFrame, matches: DataFrame, heroes: DataFrame, k: int = 3, min_total: int | None = None
 ) -> DataFrame:
     """Per draft, the `k` played heroes in neither team with the highest win rate plus synergy with the allies."""
-    roster = Roster.listed(heroes)
+    roster = Roster.for_matrices(heroes)
     rates, synergy = _rates_and_synergy(matches, heroes, roster, min_total)
     return _best_free_heroes(drafts, roster, rates, {"ally_team": synergy}, k)
 
@@ -69,7 +69,7 @@ def draft_ban_recommendations(
     drafts: DataFrame, matches: DataFrame, heroes: DataFrame, k: int = 3, min_total: int | None = None
 ) -> DataFrame:
     """Per draft, the `k` free heroes with the highest win rate, synergy with the enemies and edge over the allies."""
-    roster = Roster.listed(heroes)
+    roster = Roster.for_matrices(heroes)
     rates, synergy = _rates_and_synergy(matches, heroes, roster, min_total)
     counters = hero_counters(matches, heroes, min_total).select("opponent_id", "hero_id", thousandths("advantage"))
     return _best_free_heroes(drafts, roster, rates, {"enemy_team": synergy, "ally_team": roster.matrix(counters)}, k)

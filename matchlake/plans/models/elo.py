@@ -2,18 +2,18 @@
 
 A day's update needs the ratings of the day before, so the days follow one another. The matches are first
 written into a folder per day. Each day is then one job that reads only its own matches, in as many tasks
-as their size calls for, and returns two sums per hero.
+as their size calls for, and returns two numbers per hero.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.functions.teams import TEAM_SIZE
 from matchlake.functions.times import has_start, match_day
-from matchlake.learning.array_sums import sum_arrays
-from matchlake.learning.team_scores import TeamScores, regular_matches, team_positions
+from matchlake.learning.team_scores import regular_matches
+from matchlake.learning.vectors import doubles_literal
 from matchlake.operators.roster import Roster
 from matchlake.schemas import TEAMS
 from matchlake.scratch import stage
@@ -26,12 +26,19 @@ K_FACTOR = 32.0
 RATINGS = pa.schema({"hero_id": pa.int64(), "match_day": pa.date32(), "matches": pa.int64(), "rating": pa.float64()})
 
 
-def _surprises(batch: pa.RecordBatch, roster: Roster, ratings: np.ndarray) -> np.ndarray:
-    """Two rows with a column per hero: its matches, and the sum of its results minus what its side expected."""
-    sides = TeamScores(*team_positions(batch, roster), len(roster))
-    expected = 1 / (1 + 10 ** (-sides.margins(np.r_[ratings, 0]) / RATING_SCALE))
-    surprise = sides.totals(batch["radiant_win"].to_numpy(zero_copy_only=False) - expected)
-    return np.array([sides.squares()[:-1], surprise[:-1]])
+def mean_surprises(matches: DataFrame, ratings: np.ndarray) -> DataFrame:
+    """Per hero's `position`, its number of matches and the mean of its results minus what its side expected.
+
+    Each match has the `positions` of its ten heroes, radiant's first.
+    """
+    lead = " + ".join(f"(rating[positions[{n}]] - rating[positions[{n + TEAM_SIZE}]])" for n in range(TEAM_SIZE))
+    return (
+        matches.selectExpr("*", f"{doubles_literal(ratings)} AS rating")
+        .selectExpr("positions", f"int(radiant_win) - 1 / (1 + pow(10, -({lead}) / {RATING_SCALE}D)) AS surprise")
+        .selectExpr("posexplode(positions) AS (slot, position)", "surprise")
+        .groupBy("position")
+        .agg(F.expr("count(*)"), F.expr(f"avg(IF(slot < {TEAM_SIZE}, surprise, -surprise))"))
+    )
 
 
 def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
@@ -41,16 +48,18 @@ def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     gains 32 times the mean of its results minus those expectations.
     """
     roster = Roster.listed(heroes)
+    slots = [roster.position(f"get({team}, {slot})") for team in TEAMS for slot in range(TEAM_SIZE)]
     regular = regular_matches(matches.where(has_start()), roster).withColumn("day", match_day())
-    by_day = stage(regular.select("day", "radiant_win", *TEAMS).hint("rebalance", "day"), "day")
+    placed = regular.selectExpr("day", "radiant_win", f"array({', '.join(slots)}) AS positions")
+    by_day = stage(placed.hint("rebalance", "day"), "day")
 
     ratings, history = np.full(len(roster), START_RATING), [RATINGS.empty_table()]
     # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected here.
     for (day,) in sorted(by_day.select("day").distinct().collect()):
-        term = partial(_surprises, roster=roster, ratings=ratings)
-        played, surprise = sum_arrays(by_day.where(f"day = DATE '{day}'"), term, (2, len(roster)))
-        ratings = ratings + K_FACTOR * surprise / np.maximum(played, 1)
-        history.append(pa.table([roster.ids, [day] * len(roster), played, ratings], schema=RATINGS).filter(played > 0))
+        results = mean_surprises(by_day.where(f"day = DATE '{day}'"), ratings).collect()
+        active, played, surprise = map(np.array, zip(*results))
+        ratings[active] += K_FACTOR * surprise
+        history.append(pa.table([roster.ids[active], [day] * len(active), played, ratings[active]], schema=RATINGS))
     return matches.sparkSession.createDataFrame(pa.concat_tables(history).combine_chunks())
 
 

@@ -1,64 +1,42 @@
 """What each hero, and each pair, adds to the odds of winning once the rest of the match is allowed for."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import TEAM_SIZE, sorted_five
-from matchlake.learning.array_sums import CachedRows
-from matchlake.learning.logistic import LinearMap, Rows, fit_logistic
-from matchlake.learning.team_scores import TeamScores, regular_matches, team_positions
+from matchlake.functions.teams import TEAM_SIZE
+from matchlake.learning.logistic import fit_logistic
+from matchlake.learning.team_scores import PICK_SIGN, regular_matches, with_picks
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
-from matchlake.schemas import TEAMS
+from matchlake.operators.tallies import hero_tally, pair_tally
+from matchlake.scratch import stage
 from matchlake.sources.tables import matches_and_heroes
 
 # The loss gains half of the penalty times each squared weight.
 STRENGTH_PENALTY = 1.0
 PAIR_PENALTY = 100.0
-# No weight is expected to be further than this from its exact value.
-TOLERANCE = 1e-7
-
 
-def _fit_team_scores(
-    regular: DataFrame, design: Callable[[Rows], TeamScores], size: int, penalty: float, smallest: LinearMap
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights, and in how many matches each of the first `size` occurs.
-
-    Unless both outcomes occur the side's advantage would be infinite, so then no weight counts as occurring.
-    """
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        return np.r_[design(batch).squares(), batch["radiant_win"].true_count]
-
-    def smallest_with_side(weights: np.ndarray) -> np.ndarray:
-        return np.r_[smallest(weights[:-1]), weights[-1]]
-
-    with CachedRows(regular) as examples:
-        uses, (match_count, radiant_wins) = np.split(examples.sum(count, (size + 2,)).astype(np.int64), [size])
-        if not 0 < radiant_wins < match_count:
-            return np.zeros(size + 1), np.zeros_like(uses)
-        penalties, min_gain = np.r_[np.full(size, penalty), 0], penalty * TOLERANCE**2 / 2
-        return fit_logistic(examples, match_count, design, penalties, min_gain, smallest_with_side), uses
+def _contested(regular: DataFrame) -> DataFrame:
+    """The matches, or none unless both outcomes occur, since the side's advantage would then be infinite."""
+    return regular if regular.select("radiant_win").distinct().count() == 2 else regular.limit(0)
 
 
 def hero_strength_ratings(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which each hero, and the radiant side itself, multiplies the odds of winning."""
     roster = Roster.listed(heroes)
-
-    def design(rows: Rows) -> TeamScores:
-        return TeamScores(*team_positions(rows, roster), len(roster))
-
-    def centred(strengths: np.ndarray) -> np.ndarray:
-        return strengths - strengths.mean()
-
-    regular = regular_matches(matches, roster).select("radiant_win", *TEAMS)
-    weights, uses = _fit_team_scores(regular, design, len(roster), STRENGTH_PENALTY, centred)
-    ratings = pa.table({"hero_id": roster.ids, "matches": uses, "odds_factor": np.exp(weights[:-1])}).filter(uses > 0)
-    return matches.sparkSession.createDataFrame(ratings).withColumn("side_factor", F.exp(F.lit(weights[-1])))
+    regular = _contested(regular_matches(matches, roster))
+    features = "transform(picks, pick -> pick >> 1) AS indices", f"transform(picks, pick -> {PICK_SIGN}) AS values"
+    examples = with_picks(regular, roster).selectExpr("radiant_win", *features)
+    strengths, side = fit_logistic(examples, len(roster), STRENGTH_PENALTY)
+    fitted = matches.sparkSession.createDataFrame(pa.table({"hero_id": roster.ids, "strength": strengths}))
+    played = stage(fitted.join(hero_tally(regular), "hero_id"))
+    # What all strengths have in common changes no match, so the search is slow to remove it.
+    centred = F.col("strength") - (played.agg(F.avg("strength")).first()[0] or 0)
+    factors = F.exp(centred).alias("odds_factor"), F.exp(F.lit(side)).alias("side_factor")
+    return played.select("hero_id", F.col("total").alias("matches"), *factors)
 
 
 def _smallest_split(weights: np.ndarray) -> np.ndarray:
@@ -77,22 +55,21 @@ def _smallest_split(weights: np.ndarray) -> np.ndarray:
 
 def adjusted_pair_effects(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which two teammates multiply the odds, beyond all single heroes and all other pairs."""
-    roster = Roster.listed(heroes)
-    width = len(roster)
+    roster = Roster.for_matrices(heroes)
+    regular, width = _contested(regular_matches(matches, roster)), len(roster)
     # The weights form a hero-by-hero matrix: the pairs lie above its diagonal and the single heroes on it.
-    first, second = np.triu_indices(TEAM_SIZE)
-
-    def design(rows: Rows) -> TeamScores:
-        return TeamScores(*((side * width)[first] + side[second] for side in team_positions(rows, roster)), width**2)
-
-    def smallest(weights: np.ndarray) -> np.ndarray:
-        return _smallest_split(weights.reshape(width, width)).ravel()
-
-    regular = regular_matches(matches, roster).select("radiant_win", *[sorted_five(t).alias(t) for t in TEAMS])
-    weights, uses = _fit_team_scores(regular, design, width**2, PAIR_PENALTY, smallest)
-    id1, id2 = np.repeat(roster.ids, width), np.tile(roster.ids, width)
-    cells = pa.table({"id1": id1, "id2": id2, "total": uses, "odds_factor": np.exp(weights[:-1])})
-    return matches.sparkSession.createDataFrame(cells.filter((id1 < id2) & (uses > 0)))
+    mates = "filter(picks, mate -> mate >= pick AND (mate - pick) % 2 = 0)"
+    examples = with_picks(regular, roster).selectExpr(
+        "radiant_win",
+        f"flatten(transform(picks, pick -> transform({mates}, mate -> (pick >> 1) * {width} + (mate >> 1)))) AS indices",
+        f"flatten(transform(picks, pick -> array_repeat({PICK_SIGN}, size({mates})))) AS values",
+    )
+    weights, _ = fit_logistic(examples, width**2, PAIR_PENALTY)
+    if weights.any():
+        weights = _smallest_split(weights.reshape(width, width)).ravel()
+    cells = {"id1": np.repeat(roster.ids, width), "id2": np.tile(roster.ids, width), "odds_factor": np.exp(weights)}
+    factors = matches.sparkSession.createDataFrame(pa.table(cells))
+    return factors.join(pair_tally(regular), ["id1", "id2"]).select("id1", "id2", "total", "odds_factor")
 
 
 def run_hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +18,23 @@ from matchlake.scratch import stage
 from matchlake.sources.tables import matches_and_heroes, read_table
 from matchlake.store.table import publish
 
-# Ids are hashed to this many dimensions, so that any id has one and two heroes hardly ever share it.
-HERO_DIMENSIONS = 1 << 13
-
 # Added to both the observed and the expected meetings of two heroes, so that rare ones stay near "as expected".
 SMOOTHING = 5.0
 
 
+def lineup_vectors(lineups: DataFrame) -> DataFrame:
+    """Add `features`, a sparse 0-1 vector in which every id that occurs has a dimension of its own."""
+    named = lineups.withColumn("names", F.col("lineup").cast("array<string>"))
+    every_id = CountVectorizer(inputCol="names", outputCol="features", vocabSize=2**30)
+    return every_id.fit(named).transform(named).drop("names")
+
+
 def team_archetypes(matches: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """Each lineup's record and `archetype`, by k-means on its 0-1 vector of heroes, weighted by its teams."""
     lineups = stage(lineup_tally(matches))
     if lineups.isEmpty():
         return lineups.withColumn("archetype", F.lit(0))
-    vectors = HashingTF(inputCol="lineup", outputCol="features", numFeatures=HERO_DIMENSIONS).transform(lineups)
+    vectors = lineup_vectors(lineups)
     model = KMeans(k=k, seed=seed, weightCol="teams", predictionCol="archetype", maxIter=15, tol=0.01).fit(vectors)
     return stage(model.transform(vectors).drop("features"))
 
@@ -58,7 +62,7 @@ def hero_embeddings(matches: DataFrame, heroes: DataFrame, dimensions: int = 8)
     It is the truncated SVD of the heroes' pointwise mutual information with teammates and with opponents,
     which is the matrix that skip-gram training approximates (Levy and Goldberg 2014), taken from exact counts.
     """
-    roster = Roster.listed(heroes)
+    roster = Roster.for_matrices(heroes)
     pairs = pair_tally(matches, with_solo=True).select("id1", "id2", "total")
     meetings = opponent_tally(matches).selectExpr("hero_id AS id1", "opponent_id AS id2", "total")
     together, opposed = (roster.matrix(only_listed(counts, heroes, "id1", "id2")) for counts in (pairs, meetings))

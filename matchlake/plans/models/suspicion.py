@@ -29,7 +29,7 @@ class _PickHabits:
     """How often each listed hero is picked, and how much more often with each teammate."""
 
     def __init__(self, matches: DataFrame, heroes: DataFrame):
-        self.roster = Roster.listed(heroes)
+        self.roster = Roster.for_matrices(heroes)
         pairs = only_listed(pair_tally(matches, with_solo=True), heroes, "id1", "id2")
         together = self.roster.matrix(pairs.select("id1", "id2", "total"))
         picks = together.diagonal() + 1

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import SCALED_TIER
-from matchlake.learning.array_sums import CachedRows
-from matchlake.learning.logistic import Rows, chance, fit_logistic
+from matchlake.learning.logistic import chance, fit_logistic
+from matchlake.learning.team_scores import PICK_SIGN, with_picks
 from matchlake.operators.feed import incoming_matches
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
@@ -22,35 +21,33 @@ from matchlake.store.table import Table, open_table, publish
 log = logging.getLogger(__name__)
 
 # One over the variance that each kind of weight is expected to have.
-SIDE_PENALTY = 1.0
 STRENGTH_PENALTY = 40.0
 TIER_PENALTY = 60.0
-INTERACTION_PENALTY = 800.0
+INTERACTION_PENALTY = 400.0
 
-# Training ends when a pass would lower the mean log loss by less than this, far below its sampling noise.
-MIN_MEAN_GAIN = 1e-4
+# Training ends when the gradient, or the gain of many passes, is this share of the mean log loss.
+TOLERANCE = 1e-3
 MAX_LOG_ODDS = 10.0
 CHANCE_DECIMALS = 4
 
 
-class _Interactions:
-    """The design of `WinModel`: each hero's sign times a constant, the tier and every hero in the match."""
+def _examples(decided: DataFrame, roster: Roster) -> DataFrame:
+    """The sparse features of `WinModel`, each divided by the root of its penalty so that one penalty serves all.
 
-    def __init__(self, rows: Rows, roster: Roster):
-        radiant, dire = (roster.indicators(rows[team], np.int8) for team in TEAMS)
-        self.signs = (radiant - dire).astype(np.float32)
-        self.context = np.empty((len(rows), len(roster) + 2), np.float32)
-        self.context[:, 0], self.context[:, 1], self.context[:, 2:] = 1, rows["tier"].to_numpy(), radiant + dire
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        matrix = weights[:-1].reshape(-1, self.context.shape[1]).astype(np.float32)
-        return _row_dots(self.signs @ matrix, self.context) + weights[-1]
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        return np.r_[((self.signs * values.astype(np.float32)[:, None]).T @ self.context).ravel(), values.sum()]
-
-    def squares(self) -> np.ndarray:
-        return np.r_[(np.square(self.signs).T @ np.square(self.context)).ravel(), len(self.signs)]
+    A hero has a row of weights: its strength, its change with the tier, and for each later hero one weight as a
+    teammate and one as an opponent.
+    """
+    row, later = f"(pick >> 1) * {2 * len(roster) + 2}", "slice(picks, place + 2, size(picks))"
+    indices = f"array({row}, {row} + 1) || transform({later}, other -> {row} + 2 + (other ^ (pick & 1)))"
+    strength, tier, meeting = (
+        f"{PICK_SIGN} / sqrt({penalty})" for penalty in (STRENGTH_PENALTY, TIER_PENALTY, INTERACTION_PENALTY)
+    )
+    values = f"array({strength}, tier * {tier}) || array_repeat({meeting}, size(picks) - place - 1)"
+    return with_picks(decided.select("radiant_win", *TEAMS, _tier()), roster).selectExpr(
+        "radiant_win",
+        f"flatten(transform(picks, (pick, place) -> {indices})) AS indices",
+        f"flatten(transform(picks, (pick, place) -> {values})) AS values",
+    )
 
 
 def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -74,18 +71,13 @@ class WinModel:
     @classmethod
     def fit(cls, matches: DataFrame, heroes: DataFrame) -> "WinModel":
         """Learn from all decided matches."""
-        roster = Roster.listed(heroes)
-        decided = matches.where("radiant_win IS NOT NULL")
-        count = decided.count()
-        of_one_hero = [STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * len(roster)
-        penalties = np.r_[np.tile(of_one_hero, len(roster)), SIDE_PENALTY]
-        design = partial(_Interactions, roster=roster)
-        with CachedRows(decided.select("radiant_win", *TEAMS, _tier())) as examples:
-            weights = fit_logistic(examples, count, design, penalties, min_gain=MIN_MEAN_GAIN * count)
-        matrix = weights[:-1].reshape(len(roster), len(roster) + 2)
-        strength, per_tier, per_hero = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
-        with_itself = per_hero.diagonal()
-        return cls(roster, float(weights[-1]), strength + with_itself, per_tier, per_hero - np.diag(with_itself))
+        roster = Roster.for_matrices(heroes)
+        examples, count = _examples(matches.where("radiant_win IS NOT NULL"), roster), len(roster)
+        weights, side = fit_logistic(examples, count * (2 * count + 2), penalty=1.0, tolerance=TOLERANCE)
+        rows = weights.reshape(count, 2 * count + 2)
+        rows = rows / np.sqrt([STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * (2 * count))
+        together, opposed = rows[:, 2::2], rows[:, 3::2]
+        return cls(roster, side, rows[:, 0], rows[:, 1], (together + together.T + opposed - opposed.T) / 2)
 
     def save(self, table: Table) -> None:
         """Write the model as one row per hero."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.teams import TEAM_SIZE, both_teams
 from matchlake.operators.partitioning import spread
-from matchlake.operators.roster import Roster, RosterTooLarge
+from matchlake.operators.roster import Roster
 from matchlake.operators.tallies import hero_rows
 from matchlake.schemas import MATCH_COLUMNS, TEAMS
 from matchlake.sources.tables import matches_and_heroes
@@ -33,23 +33,12 @@ def _with_faults(flagged: DataFrame) -> DataFrame:
     return flagged.selectExpr(*MATCH_COLUMNS, f"array_compact(array({names})) AS faults")
 
 
-def _split_by_join(matches: DataFrame, heroes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    unknown = hero_rows(matches).join(heroes.selectExpr("id AS hero_id"), "hero_id", "left_anti")
-    flags = unknown.selectExpr("match_id", "TRUE AS has_unknown_hero").distinct()
-    checked = _with_faults(matches.join(flags, "match_id", "left"))
-    return checked.where("size(faults) = 0").drop("faults"), checked.where("size(faults) > 0")
-
-
 def split_by_faults(matches: DataFrame, heroes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The matches that have none of the FAULTS, and the others with the names of theirs as `faults`.
 
-    One quick test passes the clean matches, so only the few others are searched for each fault. Nothing is
-    shuffled, unless the hero list is too long for a roster.
+    One quick test passes the clean matches, so only the few others are searched for each fault. Nothing is shuffled.
     """
-    try:
-        roster = Roster.listed(heroes)
-    except RosterTooLarge:
-        return _split_by_join(matches, heroes)
+    roster = Roster.listed(heroes)
     is_clean = F.expr("(radiant_win IS NOT NULL AND start_time > 0 AND duration > 0) IS TRUE") & roster.fields_ten()
     flag = f"exists(elements, id -> id IS NOT NULL AND NOT {roster.contains('id')}) AS has_unknown_hero"
     faulty = matches.where(~is_clean).withColumn("elements", both_teams()).selectExpr("*", flag)

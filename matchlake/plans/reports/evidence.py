@@ -1,14 +1,14 @@
 """How far the pair statistics can be trusted."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.rates import percentage, thousandths, wins_and_total
 from matchlake.functions.statistics import two_proportion_z, two_sided_p
+from matchlake.functions.teams import hero_set
+from matchlake.operators.lineups import team_rows
 from matchlake.operators.ordering import RankedColumn, sum_before, with_blocks
-from matchlake.operators.partitioning import spread
+from matchlake.operators.partitioning import broadcast_if_small, spread
 from matchlake.operators.roster import Roster
 from matchlake.operators.synergy import FULL_EVIDENCE, synergy_by_id
 from matchlake.operators.tallies import (
@@ -20,7 +20,7 @@ from matchlake.operators.tallies import (
     solo_value,
     wins_of,
 )
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize, stage
 from matchlake.sources.tables import matches_and_heroes
 
 EDGE_BAND = 10
@@ -29,7 +29,7 @@ MATCH_VARIANCE = 2500
 
 
 def hero_pairs(heroes: DataFrame, with_solo: bool = False) -> DataFrame:
-    """Every two ids of the hero list, `id1` below `id2`. The roster's size check bounds the result."""
+    """Every two ids of the hero list, `id1` below `id2`."""
     pairs = heroes.select(F.col("id").alias("id1"), F.explode(Roster.listed(heroes).as_array()).alias("id2"))
     return pairs.where("id1 <= id2" if with_solo else "id1 < id2")
 
@@ -122,19 +122,20 @@ def synergy_backtest(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """
     ids = RankedColumn(matches, "match_id")
     is_newer = F.col("match_id") >= (ids.value_at(ids.count // 2 + 1) if ids.count else 0)
-    roster = Roster.listed(heroes)
     measured = synergy_by_id(matches.where(~is_newer), heroes)
-    synergy = roster.matrix(measured.select("id1", "id2", thousandths("synergy")))
-
-    @F.arrow_udf("double")
-    def team_synergy(teams: pa.Array) -> pa.Array:
-        picked = roster.indicators(teams)
-        return pa.array(np.einsum("ij,ij->i", picked @ synergy, picked) / 2)
-
-    edge = team_synergy("radiant_team") - team_synergy("dire_team")
+    points = broadcast_if_small(stage(measured.select("id1", "id2", thousandths("synergy").alias("points"))))
+    # The outer explodes keep a row for a match without any pair.
+    pairs = (
+        team_rows(matches.where(is_newer & F.col("radiant_win").isNotNull()))
+        .withColumn("team", hero_set("team"))
+        .withColumn("id1", F.explode_outer("team"))
+        .withColumn("id2", F.explode_outer("team"))
+    )
     return (
-        matches.where(is_newer & F.col("radiant_win").isNotNull())
-        .withColumn("edge_band", (F.floor(edge / (1000 * EDGE_BAND)) * EDGE_BAND).cast("int"))
+        pairs.join(points, ["id1", "id2"], "left")
+        .groupBy("match_id", "radiant_win")
+        .agg(F.expr("coalesce(sum(IF(on_radiant, points, -points)), 0) AS edge"))
+        .withColumn("edge_band", (F.floor(F.col("edge") / (1000 * EDGE_BAND)) * EDGE_BAND).cast("int"))
         .groupBy("edge_band")
         .agg(F.count("*").alias("matches"), F.count_if("radiant_win").alias("radiant_wins"))
     )

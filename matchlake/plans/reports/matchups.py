@@ -26,7 +26,7 @@ def hero_counters(matches: DataFrame, heroes: DataFrame, min_total: int | None =
 
 def hero_substitutes(matches: DataFrame, heroes: DataFrame, k: int = 5) -> DataFrame:
     """Each hero's `k` closest stand-ins, by the cosine between their counts of matches with every teammate."""
-    roster = Roster.listed(heroes)
+    roster = Roster.for_matrices(heroes)
     profiles = roster.matrix(only_listed(pair_tally(matches), heroes, "id1", "id2").select("id1", "id2", "total"))
     return most_similar(heroes, roster, profiles, k).withColumnRenamed("other_id", "substitute_id")
 

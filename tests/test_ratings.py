@@ -43,9 +43,7 @@ def test_strengths_minimize_the_penalized_loss(spark, request, tables):
     assert tuples(run_hero_strength_ratings(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("sample_size", [50_000, 20])
-def test_pair_effects_minimize_the_penalized_loss_whatever_the_sample(spark, awkward_dir, monkeypatch, sample_size):
-    monkeypatch.setattr("matchlake.learning.logistic.SAMPLE_SIZE", sample_size)
+def test_pair_effects_minimize_the_penalized_loss(spark, awkward_dir):
     exact = fit_by_newton(regular_rows(awkward_dir), [1, 2], penalty=100)
     expected = [pytest.approx((*group, *found), rel=1e-7) for group, found in exact.items() if len(group) == 2]
     assert tuples(run_adjusted_pair_effects(spark, awkward_dir)) == expected
