@@ -1,107 +1,134 @@
 """Stored matches with nearly the same picks as an incoming one.
 
-Two matches are close if they share eight picks, side for side. They are found by equi-joins on signatures:
+Two matches are close if they share eight picks, side for side. Two equi-joins find them, at any size of the tables:
 
-1. Each match signs every choice of eight among the five lowest ids of its teams, 45 in all. A signature in
-   common proves closeness, so a few stored matches per signature are all that any incoming one can need,
-   and no popular lineup makes a large join.
-2. That leaves out only pairs with an overlong team, whose choices of eight would run into millions. For the
-   incoming matches that still have room, shorter signatures bring up every such pair, to be checked in full.
+1. A match of up to ten picks signs every choice of eight, 45 at most. A signature in common proves closeness, so the
+   newest few stored matches per signature are all that any incoming one can need. No popular lineup makes a large join.
+2. An overlong match has too many such choices. It is joined on trios of teammates, and each candidate is checked in
+   full within the join. This search goes back in time in growing steps, and an incoming match leaves it as soon as it
+   has enough, so its work stops growing with the history.
 """
 
-from bisect import bisect
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import TEAM_SIZE, hero_set
-from matchlake.operators.bloom import BloomFilter
+from matchlake.functions.teams import TEAM_SIZE, sorted_set
 from matchlake.operators.feed import incoming_matches
 from matchlake.operators.keys import rows_with_keys
-from matchlake.operators.ordering import top_per_group
-from matchlake.operators.partitioning import join_group_summaries, spread
-from matchlake.operators.signatures import Signer
+from matchlake.operators.lineups import extend_subset
+from matchlake.operators.ordering import RankedColumn, top_per_group
+from matchlake.operators.partitioning import broadcast_if_small, join_group_summaries, spread
 from matchlake.schemas import TEAMS
 from matchlake.scratch import stage
 from matchlake.sources.tables import read_table
 
 MIN_SHARED = 8
-SHORT_SIGNATURE = 5
-# Above each of these numbers of stored matches a short signature takes one more pick, so that few share it by chance.
-LONGER_ABOVE = (10**8, 10**10)
+USUAL_PICKS = 2 * TEAM_SIZE
+IS_OVERLONG = f"size(radiant_team) + size(dire_team) > {USUAL_PICKS}"
 
+# The second search starts with so many of the newest stored matches, and reaches so many times further in each step.
+FIRST_STEP = 10_000
+STEP_GROWTH = 16
 
-def _pick_sets(matches: DataFrame) -> DataFrame:
-    return matches.select("match_id", *[hero_set(team).alias(team) for team in TEAMS])
-
+TRIO_KEY = ["kind", "id1", "id2", "id3"]
 
-def _lowest_five(pick_sets: DataFrame) -> DataFrame:
-    lowest = "IF(size({team}) > {size}, slice(sort_array({team}), 1, {size}), {team}) AS {team}"
-    return pick_sets.selectExpr("match_id", *[lowest.format(team=team, size=TEAM_SIZE) for team in TEAMS])
 
-
-def _is_overlong() -> Column:
-    return F.greatest(*map(F.size, TEAMS)) > TEAM_SIZE
+def _pick_sets(matches: DataFrame) -> DataFrame:
+    return matches.select("match_id", *[sorted_set(team).alias(team) for team in TEAMS])
 
 
 def _as_past(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({name: f"past_{name}" for name in ("match_id", *TEAMS)})
 
 
-def _pairs(incoming_signatures: DataFrame, stored_signatures: DataFrame) -> DataFrame:
-    return incoming_signatures.join(_as_past(stored_signatures), "signature").select("match_id", "past_match_id")
+def _shared_picks() -> Column:
+    return sum(F.size(F.array_intersect(team, f"past_{team}")) for team in TEAMS)
 
 
-def _proven_pairs(wanted: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """By `place`, each wanted match's `k` newest stored ones that are close within the five lowest ids of each team."""
-    wanted, signer = _lowest_five(wanted), Signer(MIN_SHARED, MIN_SHARED)
-    offered = Signer(MIN_SHARED, MIN_SHARED, copies=k).sign(_lowest_five(stored), signer.filter_of(wanted))
-    newest = stage(top_per_group(offered, "signature", [F.desc("match_id")], k))
-    on_offer = BloomFilter.of(newest, lambda batch: [batch["signature"].to_numpy()], newest.count())
-    pairs = _pairs(signer.sign(wanted, on_offer), newest).distinct()
-    return top_per_group(pairs, "match_id", [F.desc("past_match_id")], k)
+def _signatures(pick_sets: DataFrame) -> DataFrame:
+    """A hash of every choice of eight picks: that of all ten places, with two taken out. Empty places must go."""
+    hashes = ", ".join(f"transform({team}, id -> xxhash64(id, {side}))" for side, team in enumerate(TEAMS))
+    return (
+        pick_sets.where(f"NOT {IS_OVERLONG}")
+        .selectExpr("match_id", f"concat({hashes}) AS hashes")
+        .selectExpr("*", "aggregate(hashes, 0L, (whole, one) -> whole ^ one) AS whole")
+        .selectExpr("*", f"explode(sequence(0, {USUAL_PICKS - 2})) AS one")
+        .selectExpr("*", f"explode(sequence(one + 1, {USUAL_PICKS - 1})) AS other")
+        .where(f"size(hashes) - int(one < size(hashes)) - int(other < size(hashes)) = {MIN_SHARED}")
+        .selectExpr("match_id", "whole ^ coalesce(get(hashes, one), 0) ^ coalesce(get(hashes, other), 0) AS signature")
+    )
+
 
+def _usual_pairs(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """Each wanted match with its `k` newest close ones, where neither is overlong."""
+    newest = top_per_group(_signatures(_pick_sets(spread(matches, "match_id"))), "signature", [F.desc("match_id")], k)
+    pairs = _signatures(wanted).join(_as_past(newest), "signature").select("match_id", "past_match_id").distinct()
+    return top_per_group(pairs, "match_id", [F.desc("past_match_id")], k)
 
-def _overlong_candidates(wanted: DataFrame, stored: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """Pairs of ids, among them every close pair in which either match has an overlong team."""
-    overlong_stored = _pick_sets(matches.where(_is_overlong()))
-    length = SHORT_SIGNATURE + bisect(LONGER_ABOVE, matches.count())
-    signer, stored_signer = Signer(MIN_SHARED, length), Signer(MIN_SHARED, length, copies=k)
-    overlong, usual = wanted.where(_is_overlong()), wanted.where(~_is_overlong())
-    of_overlong = _pairs(signer.sign(overlong), stored_signer.sign(stored, signer.filter_of(overlong)))
-    of_usual = _pairs(signer.sign(usual, stored_signer.filter_of(overlong_stored)), stored_signer.sign(overlong_stored))
-    return of_overlong.union(of_usual)
 
+def _trios(pick_sets: DataFrame, of_long_teams: bool = False) -> DataFrame:
+    """The keys under which a match can meet a close one that has a team of more than five.
 
-def _candidates(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """The distinct pairs that either search finds, and whether the first one has `proven` them."""
-    stored = _pick_sets(spread(matches, "match_id"))
-    proven = stage(_proven_pairs(wanted, stored, k))
-    with_room = stage(wanted.join(proven.where(F.col("place") == k), "match_id", "left_anti"))
-    others = _overlong_candidates(with_room, stored, matches, k)
-    both = proven.unionByName(others, allowMissingColumns=True)
-    return both.groupBy("match_id", "past_match_id").agg(F.expr("count(place) > 0 AS proven"))
+    The two share three heroes of the team opposite that one. Or else they share six of that team itself, and the
+    lowest three of those are not among the highest three of either. `of_long_teams` gives only the keys that a
+    match needs for its own long teams.
+    """
+    kinds = []
+    for own, other in (TEAMS, TEAMS[::-1]):
+        kinds.append(f"IF(size({own}) > {TEAM_SIZE}, {other}, NULL)" if of_long_teams else other)
+        kinds.append(f"IF(size({own}) > {TEAM_SIZE}, slice({own}, 1, size({own}) - 3), NULL)")
+    rows = pick_sets.selectExpr("*", f"posexplode(array({', '.join(kinds)})) AS (kind, ids)")
+    for size in (1, 2, 3):
+        rows = extend_subset(rows, "ids", size)
+    return rows.drop("ids")
+
+
+def _overlong_pairs(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """All close pairs in which either match is overlong."""
+    own, past = (broadcast_if_small(_trios(rows.where(IS_OVERLONG), of_long_teams=True)) for rows in (wanted, stored))
+    candidates = own.join(_as_past(_trios(stored)), TRIO_KEY).unionByName(_trios(wanted).join(_as_past(past), TRIO_KEY))
+    return candidates.where(_shared_picks() >= MIN_SHARED).select("match_id", "past_match_id").distinct()
+
+
+def _back_in_time(matches: DataFrame) -> Iterator[DataFrame]:
+    """All matches in ranges of ids, from a few of the newest to ever more older ones."""
+    ids, reach = RankedColumn(matches, "match_id"), FIRST_STEP
+    while reach < ids.count:
+        is_newer = F.col("match_id") > ids.value_at(ids.count - reach)
+        yield matches.where(is_newer)
+        matches, reach = matches.where(~is_newer), reach * STEP_GROWTH
+    yield matches
+
+
+def _close_pairs(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """Up to `k` rows of `past_match_id` per wanted `match_id`, numbered by `place`."""
+    found = stage(_usual_pairs(wanted, matches, k))
+    for stored in _back_in_time(matches):
+        wanted = stage(wanted.join(found.where(F.col("place") == k), "match_id", "left_anti"))
+        more = _overlong_pairs(wanted, _pick_sets(spread(stored, "match_id")))
+        order = [F.asc_nulls_last("place"), F.desc("past_match_id")]
+        found = stage(top_per_group(found.unionByName(more, allowMissingColumns=True), "match_id", order, k))
+    return found
 
 
 def similar_past_matches(incoming: DataFrame, matches: DataFrame, k: int = 3) -> DataFrame:
     """For each incoming match, `k` stored matches that share at least eight picks with it, or all if there are fewer.
 
-    The newest are chosen, but those that are close only through the higher ids of an overlong team come last.
+    The newest are chosen, but pairs in which a match has more than ten picks come last.
     """
-    incoming = stage(_pick_sets(incoming).withColumns({team: F.sort_array(team) for team in TEAMS}))
+    incoming = stage(_pick_sets(incoming))
     # Incoming matches with the same picks are looked up once, under the lowest of their ids.
     wanted = stage(incoming.groupBy(*TEAMS).agg(F.min("match_id").alias("match_id"), F.count("*").alias("copies")))
-    candidates = stage(_candidates(wanted.drop("copies"), matches, k))
-    past = _as_past(_pick_sets(rows_with_keys(matches, candidates.selectExpr("past_match_id AS match_id"))))
-    close = (
-        candidates.join(past, "past_match_id")
-        .join(wanted, "match_id")
-        .withColumn("shared_picks", sum(F.size(F.array_intersect(team, f"past_{team}")) for team in TEAMS))
-        .where(F.col("shared_picks") >= MIN_SHARED)
-    )
+    pairs = _close_pairs(spread(wanted.drop("copies"), "match_id"), matches, k)
+    past = _as_past(_pick_sets(rows_with_keys(matches, pairs.selectExpr("past_match_id AS match_id"))))
     picks = F.struct(*TEAMS).alias("picks")
     answers = stage(
-        top_per_group(close, "match_id", [F.desc("proven"), F.desc("past_match_id")], k)
+        pairs.join(past, "past_match_id")
+        .join(wanted, "match_id")
+        .withColumn("shared_picks", _shared_picks())
+        .where(F.col("shared_picks") >= MIN_SHARED)
         .groupBy(picks, "copies")
         .agg(F.collect_list(F.struct("past_match_id", "shared_picks")).alias("found"))
     )

@@ -16,8 +16,8 @@ WITH versions AS (
 ), compared AS (
     SELECT DISTINCT new.match_id, old.match_id AS past_match_id,
            (len(list_intersect(new.r, old.r)) + len(list_intersect(new.d, old.d)))::INTEGER AS shared_picks,
-           len(list_intersect(new.r[:5], old.r[:5])) + len(list_intersect(new.d[:5], old.d[:5])) < 8 AS needs_higher_ids
+           greatest(len(new.r) + len(new.d), len(old.r) + len(old.d)) > 10 AS overlong
     FROM keyed new JOIN keyed old USING (common) WHERE new.incoming AND NOT old.incoming
 )
 SELECT match_id, past_match_id, shared_picks FROM compared WHERE shared_picks >= 8
-QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY needs_higher_ids, past_match_id DESC) <= 3
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY overlong, past_match_id DESC) <= 3

@@ -93,7 +93,7 @@ def test_archetypes_cover_every_lineup_and_are_tighter_than_the_whole(spark, req
     assert [(row.lineups, len(row.typical_heroes)) for row in described] == [(len(group), 5) for group in groups]
 
 
-def test_no_close_match_is_missed_among_copies_and_overlong_teams(spark):
+def test_no_close_match_is_missed_among_copies_and_overlong_teams(spark, either_size):
     rng = random.Random(0)
 
     def drawn(match_id: int) -> dict:

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import accumulate, combinations
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.functions.statistics import two_sided_p
-from matchlake.learning.array_sums import CachedRows, sum_arrays
-from matchlake.operators.bloom import BloomFilter
 from matchlake.operators.forest import find_roots
 from matchlake.operators.keys import KeyLookup
 from matchlake.operators.ordering import RankedColumn, max_before, sum_before, with_blocks, with_hot_blocks
 from matchlake.operators.partitioning import join_group_summaries
 from matchlake.operators.roster import Roster, RosterTooLarge
-from matchlake.operators.signatures import Signer
-from tests.support import frame, ids, match, tuples
+from tests.support import ids, tuples
 
 
 def columns(spark, **values):
@@ -83,46 +80,9 @@ def test_a_roster_knows_ids_of_any_size(spark):
         assert tuples(flags) == [(number, number in listed) for number in [None, *asked]]
 
 
-def test_a_roster_refuses_to_outgrow_its_bound(spark):
+def test_a_roster_for_matrices_refuses_to_outgrow_its_bound(spark):
     with pytest.raises(RosterTooLarge):
-        Roster.listed(spark.range(2001))
-
-
-def test_arrays_add_up_over_all_tasks(spark, either_size):
-    rows = spark.range(1000, numPartitions=11)
-
-    def last_digits(batch: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(batch["id"].to_numpy() % 10, minlength=10)
-
-    assert sum_arrays(rows, last_digits, (10,)).tolist() == [100] * 10
-    with CachedRows(rows) as cached:
-        assert cached.sum(last_digits, (10,)).tolist() == [100] * 10
-
-
-def test_a_bloom_filter_misses_nothing_and_rejects_most_others(spark):
-    hashes = spark.range(400_000).select(F.xxhash64("id").alias("hash"))
-    given = hashes.where("hash % 2 = 0")
-    bloom = BloomFilter.of(given, lambda batch: [batch["hash"].to_numpy()], 200_000)
-    asked = hashes.toArrow()["hash"].to_numpy()
-    assert bloom.may_contain(asked[asked % 2 == 0]).all()
-    assert bloom.may_contain(asked[asked % 2 != 0]).mean() < 0.03
-
-
-@pytest.mark.parametrize("length", [4, 8])
-def test_matches_with_enough_picks_in_common_share_a_signature(spark, monkeypatch, length):
-    monkeypatch.setattr("matchlake.operators.signatures.PORTION", 100)
-    rng = random.Random(0)
-    teams = [[rng.sample(range(8), rng.randrange(8)) for _ in range(2)] for _ in range(150)]
-    rows = frame(spark, "public_matches", [match(number, *sides) for number, sides in enumerate(teams)])
-    signed = Signer(8, length).sign(rows)
-    pairs = signed.join(signed.toDF("other_id", "signature"), "signature").where("match_id < other_id")
-    found = set(tuples(pairs.select("match_id", "other_id").distinct()))
-    shared = {
-        (a, b): sum(len(set(own) & set(other)) for own, other in zip(teams[a], teams[b]))
-        for a, b in combinations(range(len(teams)), 2)
-    }
-    assert set() < {pair for pair in shared if shared[pair] >= 8} <= found
-    assert all(shared[pair] >= length for pair in found)
+        Roster.for_matrices(spark.range(2001))
 
 
 def test_normal_p_values(spark):
