@@ -1,5 +1,8 @@
 """Look up, compare and check rows by an integer key."""
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,24 +11,39 @@ from matchlake.operators.partitioning import fits_broadcast
 # Bare keys take less room than rows, so more of them may be broadcast.
 BROADCAST_KEYS = 2_000_000
 
+# Keys are looked up within at most so many ranges, which are found from so many bins between the lowest and highest.
+MAX_RANGES = 32
+RANGE_BINS = 4096
+
+
+def _covering_ranges(keys: DataFrame, low: int, high: int) -> list[tuple[int, int]]:
+    """A few ranges that hold all the keys and leave out the widest gaps between them."""
+    (key,) = keys.columns
+    bins = keys.groupBy(F.shiftright(key, ((high - low) // RANGE_BINS).bit_length())).agg(F.min(key), F.max(key))
+    _, lows, highs = zip(*sorted(bins.collect()))
+    gaps = {n: lows[n] - highs[n - 1] for n in range(1, len(lows)) if lows[n] - highs[n - 1] > 1}
+    cuts = sorted(nlargest(MAX_RANGES - 1, gaps, key=gaps.get))
+    return [(lows[first], highs[end - 1]) for first, end in pairwise([0, *cuts, len(lows)])]
+
 
 class KeyLookup:
     """The keys in the one column of `keys`, prepared for finding their rows in a much larger `table`.
 
     Keys rise with time, so most keys of a large batch lie above the table and need no lookup. Files outside
-    the range of the others are skipped, and as long as those keys are few the table is not shuffled.
+    the ranges of the others are skipped, and as long as those keys are few the table is not shuffled.
     """
 
     def __init__(self, table: DataFrame, keys: DataFrame):
         (self.key,) = keys.columns
         key = F.col(self.key)
+        keys = keys.where(key.isNotNull())
         extent = F.count(key), F.min(key), F.max(key)
         count, low, high = keys.agg(*extent).first()
         if not fits_broadcast(count):
             keys = keys.where(key <= F.lit(table.where(key >= low).agg(F.max(key)).first()[0]))
             count, low, high = keys.agg(*extent).first()
-        self._in_range = key.between(F.lit(low), F.lit(high))
-        keys = keys.where(key.isNotNull())
+        ranges = _covering_ranges(keys, low, high) if count else []
+        self._in_range = F.expr(" OR ".join(f"{self.key} >= {a} AND {self.key} <= {b}" for a, b in ranges) or "FALSE")
         self._keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys.distinct()
 
     def matching(self, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def compact_matches_by_day(store: MatchStore) -> DataFrame:
 
     Matches without a real start time share one folder. Spark splits a busy day over several tasks and files.
     """
-    matches = store.matches.read()
+    matches = store.matches.read_stored()
     expected = matches.count()
 
     def check_count(written: DataFrame) -> None:

@@ -40,6 +40,10 @@ class Load:
     rows_loaded: int
     cursor_after: int
 
+    def then(self, later: "Load") -> "Load":
+        """What this append and the next did together."""
+        return Load(self.cursor_before, self.rows_loaded + later.rows_loaded, later.cursor_after)
+
 
 class MatchStore:
     """The tables `public_matches` and `heroes` in one folder, as they were when the store was opened."""
@@ -76,24 +80,28 @@ class MatchStore:
         history = self.matches.history()
         return [Load(**step.notes["load"]) for step in history if step.notes.get("load_version") == step.number]
 
-    def append_matches(self, batch: DataFrame, origin: Sequence[str] = (), evidence: Sequence[Column] = ()) -> Load:
+    def append_matches(
+        self, batch: DataFrame, origin: Sequence[str] = (), evidence: Sequence[Column] = (), **progress
+    ) -> Load:
         """Append the whole batch, or raise KeyViolationError and leave the table as it is.
 
         The keys are checked on the written files, so the source is read only once. The columns `origin`
         are stored beside the ten declared ones, and `evidence` aggregates can cite them for each violation.
+        Notes on the `progress` through the source are published in the same step as the rows, even if there are none.
         """
         before = self.cursor()
 
-        def check_keys(written: DataFrame) -> dict | None:
+        def check_keys(written: DataFrame) -> dict:
             facts = ("count(*)", "count(DISTINCT match_id)", "min(match_id)", "max(match_id)")
             rows, keys, lowest, highest = written.selectExpr(*facts).first()
             if rows == 0:
-                return None
+                return progress
             if keys < rows or lowest <= before:
                 violations = materialize(key_violations(written, self.matches.read(), "match_id", *evidence))
                 if not violations.isEmpty():
                     raise KeyViolationError(violations)
-            return {"load": asdict(Load(before, rows, max(before, highest))), "load_version": self.matches.version + 1}
+            load = Load(before, rows, max(before, highest))
+            return progress | {"load": asdict(load), "load_version": self.matches.version + 1}
 
         schema = StructType([*MATCHES, *(batch.schema[name] for name in origin)])
         appended = self.matches.append(conform(batch, schema), check_keys)
@@ -101,6 +109,10 @@ class MatchStore:
         log.info("Loaded %d matches; the cursor went from %d to %d", load.rows_loaded, before, load.cursor_after)
         return load
 
+    def replace_matches(self, matches: DataFrame) -> None:
+        """Make these matches, whose keys must be sound, the whole history. What earlier loads noted no longer holds."""
+        self.matches.replace(conform(matches, MATCHES), load={}, archive={}, pages_done=None)
+
     def replace_heroes(self, snapshot: DataFrame, source: str = "") -> None:
         """Make the snapshot the hero list, or raise BadSnapshotError and keep the old list."""
 

@@ -8,14 +8,25 @@ the version that it opened.
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchlake.files import Folder, NewFolder, plain_uri
-from matchlake.operators.keys import KeyLookup
-from matchlake.scratch import scratch_folder
-from matchlake.store.versions import DATA_FOLDER, FIRST_VERSION, Version, newest_number, read_version, write_version
+from matchlake.operators.keys import KeyLookup, rows_with_keys
+from matchlake.scratch import scratch_folder, stage
+from matchlake.store.versions import (
+    DATA_FOLDER,
+    FIRST_VERSION,
+    VERSION_FOLDER,
+    Version,
+    newest_number,
+    read_version,
+    write_version,
+)
+
+FILE_ROWS = 250_000
+RUN = "key_run"
 
 # Gets the rows as written. It raises to keep the old version, and may return notes to publish with the new one.
 Check = Callable[[DataFrame], dict | None]
@@ -48,12 +59,27 @@ class Table:
     def notes(self) -> dict:
         return self._current.notes
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns, then the origin columns: those that some writes have stored beside them."""
+        origin = map(StructField.fromJson, self.notes.get("origin_columns", []))
+        return StructType([*(self._current.schema or ()), *origin])
+
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         """The rows of this or an earlier version. A wider `schema` reads further columns, null where not stored."""
         if not self.exists:
             raise FileNotFoundError(f"No table at {self._folder.uri}")
         return self._scan(self.paths if version is None else read_version(self._folder, version).paths, schema)
 
+    def read_stored(self) -> DataFrame:
+        """The rows with their origin columns, which every rewrite has to keep."""
+        return self.read(self.stored_schema)
+
+    def version_stream(self) -> DataFrame:
+        """A stream with a row for each version, past and future, by which a job can follow the table."""
+        reader = self.spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", "36500d")
+        return reader.text(f"{self._folder.uri}/{VERSION_FOLDER}")
+
     def history(self, after: int = 0) -> list[Version]:
         """The versions after that one, oldest first."""
         return [read_version(self._folder, number) for number in range(after + 1, self.version + 1)]
@@ -92,13 +118,23 @@ class Table:
     def merge(self, rows: DataFrame, key: str, stale_keys: DataFrame | None = None, **notes) -> int:
         """Put `rows` in the place of the stored rows with the same integer `key`, or with one of `stale_keys`.
 
-        Only the files that hold such a row are rewritten. Returns the number of new rows.
+        Only the files that hold such a row are rewritten. New files hold runs of at most FILE_ROWS keys, late keys
+        apart from fresh ones, so the cost of a later correction does not depend on the table's size. A replaced row
+        keeps its origin columns. Returns the number of new rows.
         """
-        folder = self._write(rows)
+        if origin := [name for name in self.stored_schema.names if name not in rows.columns]:
+            rows = stage(rows)
+            rows = rows.join(rows_with_keys(self.read_stored().select(key, *origin), rows.select(key)), key, "left")
+        # Ranges are cut from a sample of the rows, which would otherwise be computed twice.
+        rows = stage(rows)
+        is_late = F.coalesce(F.col(key) <= F.lit(self.notes.get("top_key")), F.lit(False))
+        folder = self._write_runs(rows.repartitionByRange(key), key, is_late)
         kept, removed = self.paths, []
         if kept:
-            keys = self._scan([folder.uri]).select(key)
+            keys = rows.select(key)
             kept, removed = self._take_out(keys if stale_keys is None else keys.union(stale_keys))
+        if (top := rows.agg(F.max(key)).first()[0]) is not None:
+            notes["top_key"] = max(top, self.notes.get("top_key", top))
         return self._add(folder, rows.schema, notes, kept, removed)
 
     def _take_out(self, keys: DataFrame) -> tuple[list[str], list[str]]:
@@ -109,8 +145,10 @@ class Table:
         touched = [plain_uri(row.file_path) for row in files.collect()]
         if not touched:
             return self.paths, []
-        rows = self._scan(touched)
-        survivors, removed = self._write(lookup.others(rows)), self._write(lookup.matching(rows))
+        rows = self._scan(touched, self.stored_schema)
+        # Files of distant keys must not be joined into one, which no later lookup could skip.
+        by_file = lookup.others(rows.withColumn(RUN, F.xxhash64("_metadata.file_path")))
+        survivors, removed = self._write_runs(by_file, lookup.key, F.col(RUN)), self._write(lookup.matching(rows))
         return [*self._paths_without(touched), survivors.uri], [removed.uri]
 
     def _paths_without(self, files: list[str]) -> list[str]:
@@ -126,16 +164,22 @@ class Table:
         added = [folder.uri] if count else []
         if not added:
             folder.discard()
+        elif self.exists and (new := [f.jsonValue() for f in schema if f.name not in self.stored_schema.names]):
+            notes = notes | {"origin_columns": self.notes.get("origin_columns", []) + new}
         if added or removed or notes or not self.exists:
             self._publish(self._current.schema or schema, notes, paths=kept + added, added=added, removed=removed)
         return count
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> NewFolder:
+    def _write(self, rows: DataFrame, *partition_by: str, **options) -> NewFolder:
         folder = self._folder.new_subfolder(DATA_FOLDER)
         with folder.discarded_on_error():
-            rows.write.partitionBy(*partition_by).parquet(folder.uri)
+            rows.write.options(**options).partitionBy(*partition_by).parquet(folder.uri)
         return folder
 
+    def _write_runs(self, rows: DataFrame, key: str, apart: Column) -> NewFolder:
+        """Write the rows in key order and in files of bounded size, of which none mixes two values of `apart`."""
+        return self._write(rows.withColumn(RUN, apart).sortWithinPartitions(RUN, key), RUN, maxRecordsPerFile=FILE_ROWS)
+
     def _checked(self, folder: NewFolder, schema: StructType, check: Check | None) -> dict:
         if check is None:
             return {}

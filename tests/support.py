@@ -104,9 +104,8 @@ def shrunken_limits(spark: SparkSession) -> Iterator[None]:
         "operators.keys.BROADCAST_KEYS": 1,
         "operators.ordering.MIN_BLOCK_ROWS": 2,
         "operators.ordering.HISTOGRAM_BINS": 16,
-        "operators.bloom.MAX_HASHES_PER_WORD": 0,
-        "learning.array_sums.FAN_IN": 3,
-        "plans.drafts.similar_matches.LONGER_ABOVE": (100,),
+        "store.table.FILE_ROWS": 100,
+        "plans.drafts.similar_matches.FIRST_STEP": 100,
     }
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

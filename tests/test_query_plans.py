@@ -7,10 +7,12 @@ import pytest
 from matchlake.catalog import jobs
 from matchlake.operators.keys import rows_with_keys
 from matchlake.operators.tallies import hero_tally, pair_tally
+from matchlake.plans.models.elo import mean_surprises
 from matchlake.plans.quality.validation import split_by_faults
 from matchlake.plans.reports.appearances import pair_appearances
 from matchlake.plans.sync.from_pages import decode_match_pages
 from matchlake.plans.sync.from_service import keyset_page
+from matchlake.session import tuned
 from matchlake.sources.tables import matches_and_heroes, read_table
 
 SHUFFLE = re.compile(r"\bExchange (hash|range|Single|RoundRobin)")
@@ -75,3 +77,15 @@ def test_a_few_keys_are_looked_up_by_range_and_without_a_shuffle(spark, matches,
 def test_the_rows_of_a_body_are_parsed_once(spark, small_dir, plan):
     text = plan(decode_match_pages(read_table(spark, small_dir, "match_pages")), "formatted")
     assert text.count("StructField(rows,") == 1
+
+
+def test_one_old_key_does_not_widen_a_lookup_over_the_history(spark, matches, plan):
+    keys = spark.range(9000, 9100).union(spark.range(7, 8)).toDF("match_id")
+    with tuned(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan(rows_with_keys(matches, keys), "formatted")
+    assert "LessThanOrEqual(match_id,7)" in text and "GreaterThanOrEqual(match_id,9000)" in text
+
+
+def test_a_day_of_ratings_needs_no_python(spark, plan):
+    day = spark.range(9).selectExpr("id > 3 AS radiant_win", "sequence(0, 9) AS positions")
+    assert not re.search("Python|InArrow", plan(mean_surprises(day, [1500.0] * 10)))

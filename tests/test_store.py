@@ -5,10 +5,12 @@ import shutil
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from matchlake.files import Folder
 from matchlake.plans.quality.compaction import RowsLostError, compact_matches_by_day
 from matchlake.sources.tables import read_table
 from matchlake.store.match_store import BadSnapshotError, KeyViolationError, Load, MatchStore
 from matchlake.store.table import Table
+from matchlake.store.versions import Version, write_version
 from tests.support import START, Stopped, files_under, frame, hero, ids, match, stopping_at, tuples, write_tables
 
 
@@ -160,3 +162,26 @@ def test_compaction_that_loses_a_row_is_not_published(spark, store, path, monkey
     with pytest.raises(RowsLostError):
         compact_matches_by_day(store)
     assert ids(read_table(spark, path, "public_matches")) == [10, 20]
+
+
+def test_origin_columns_survive_compaction_and_merges(spark, store):
+    polled = frame(spark, "public_matches", [match(30), match(40)]).selectExpr("*", "match_id + 1 AS poll_id")
+    store.append_matches(polled.coalesce(1), origin=["poll_id"])
+    compact_matches_by_day(store)
+    store.matches.merge(frame(spark, "public_matches", [match(30, duration=5), match(35)]), "match_id")
+    assert store.matches.read().columns == polled.drop("poll_id").columns
+    assert tuples(store.matches.read_stored().where("match_id > 10"), "match_id", "duration", "poll_id") == [
+        (20, 2000, None),
+        (30, 5, 31),
+        (35, 2000, None),
+        (40, 2000, 41),
+    ]
+
+
+def test_version_files_do_not_list_all_earlier_appends(spark, path):
+    folder, schema = Folder(spark, path), values(spark, a=1).schema
+    paths = [f"{folder.uri}/data/{number}" for number in range(63)]
+    for number in range(1, 64):
+        write_version(folder, Version(number, schema, paths[:number]))
+    assert [step.paths for step in Table(spark, path).history(after=60)] == [paths[:61], paths[:62], paths]
+    assert sum(file.read_text().count("data/") for file in files_under(path) if file.suffix == ".json") == 6 * 32
