@@ -14,6 +14,14 @@ def raw_type(target: DataType) -> str:
     return "variant" if isinstance(target, BooleanType | ArrayType) else "string"
 
 
+def _is_whole(number: str) -> str:
+    """Whether the exponent moves the point of a number's text past its last digit other than 0."""
+    digits = f"substring_index(lower({number}), 'e', 1)"
+    needed = f"trim(TRAILING '0' FROM replace({digits}, '.'))"
+    exponent = f"coalesce(try_cast(split_part(lower({number}), 'e', 2) AS DOUBLE), 0)"
+    return f"({needed} IN ('', '-') OR length({needed}) - length(substring_index({digits}, '.', 1)) <= {exponent})"
+
+
 def typed_value(raw: str, target: DataType) -> str:
     """A value of the `raw_type` as the target type, or null if it does not fit. The usual case is tried first."""
     name, text = target.simpleString(), f"to_json({raw})"
@@ -26,8 +34,7 @@ def typed_value(raw: str, target: DataType) -> str:
         case DoubleType():
             return f"try_cast({number} AS DOUBLE)"
         case IntegralType():
-            exact = f"try_cast({number} AS DECIMAL(38, 18))"
-            whole = f"try_cast(IF({exact} % 1 = 0, {exact}, NULL) AS {name})"
+            whole = f"IF({_is_whole(raw)}, try_cast(try_cast({number} AS DECIMAL(38, 0)) AS {name}), NULL)"
             return rf"IF({raw} RLIKE r'^[0-9]++\z', try_cast({raw} AS {name}), {whole})"
         case ArrayType(elementType=IntegralType()):
             usual = f"try_cast(split(btrim({text}, '[]'), ',') AS {name})"

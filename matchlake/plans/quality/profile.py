@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.rates import percentage
 from matchlake.functions.times import match_day
-from matchlake.schemas import MATCH_VALUES, TEAMS
+from matchlake.schemas import MATCH_COLUMNS, TEAMS
 from matchlake.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def daily_column_profile(matches: DataFrame) -> DataFrame:
 
     An outcome counts as 0 or 1, and a team by its length. Matches without a real start time share the null day.
     """
-    summaries = ", ".join(_summary(column) for column in MATCH_VALUES if column != "start_time")
+    summaries = ", ".join(map(_summary, MATCH_COLUMNS))
     return (
         matches.groupBy(match_day().alias("match_day"))
         .agg(F.count("*").alias("matches"), F.expr(f"array({summaries}) AS summaries"))

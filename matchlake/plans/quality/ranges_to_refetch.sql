@@ -1,6 +1,6 @@
--- A failed page lies between the largest id of the good pages before it and the first later page that passes that id.
+-- A failed page lies between the largest eligible id of the good pages before it and the first page that passes that id.
 WITH good AS (
-    SELECT page_id, highest FROM page_verdicts WHERE verdict = 'ok'
+    SELECT page_id, max(match_id) AS highest FROM page_candidates GROUP BY page_id
 ), failed AS (
     SELECT page_id, greatest(0, (SELECT max(highest) FROM good WHERE good.page_id < p.page_id)) AS after_match_id
     FROM page_verdicts p WHERE verdict NOT IN ('ok', 'empty')
