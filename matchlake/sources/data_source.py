@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from matchlake.operators.cursor import FIRST_CURSOR
 from matchlake.schemas import HEROES, MATCHES
-from matchlake.sources.remote import HERO_REQUEST, fetch_pages, key_ranges, match_request
+from matchlake.sources.remote import HERO_REQUEST, fetch_pages, key_ranges, match_request, next_slice
 from matchlake.sources.service import Request, Service
 
 FORMAT = "match_service"
@@ -47,16 +47,21 @@ class _BatchReader(_RangeReader, DataSourceReader):
 
 
 class _StreamReader(_RangeReader, DataSourceStreamReader):
-    """The stream's offset is the cursor, and each batch takes all that the service has above it."""
+    """The stream's offset is the cursor, and each batch takes one commit's worth of what the service has above it."""
+
+    def __init__(self, service: Service, request: Request, schema: StructType):
+        super().__init__(service, request, schema)
+        self._planned_through = request.after
 
     def initialOffset(self) -> dict:
         return {"cursor": self.request.after}
 
     def latestOffset(self) -> dict:
-        waiting = key_ranges(self.service, self.request, 1)
-        return {"cursor": waiting[0].through if waiting else self.request.after}
+        waiting = next_slice(self.service, replace(self.request, after=self._planned_through))
+        return {"cursor": waiting.through if waiting else self._planned_through}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self._planned_through = max(self._planned_through, end["cursor"])
         # A batch load may have moved the cursor while the stream was stopped.
         after = max(start["cursor"], self.request.after)
         return self._split(replace(self.request, after=after, through=end["cursor"]))

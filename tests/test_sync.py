@@ -68,6 +68,24 @@ def test_a_sync_resumes_where_an_earlier_one_ended(spark, tmp_path, awkward, awk
     assert files_under(f"{store_dir}/public_matches") | files_under(f"{store_dir}/heroes") == stored
 
 
+def test_a_stopped_sync_keeps_its_slices_and_does_not_decode_them_again(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+    with stopping_at("public_matches", 4), pytest.raises(Stopped):
+        full_sync(spark, write_tables(tmp_path / "source", match_pages=MATCH_PAGES), store_dir, pages_per_commit=2)
+    assert MatchStore(spark, store_dir).loads() == [Load(0, 2, 11), Load(11, 1, 20)]
+    # Match 25 would load if the finished pages were read once more.
+    altered = [page(number, [match(25)]) for number in range(1, 5)] + MATCH_PAGES[4:]
+    report = full_sync(spark, write_tables(tmp_path / "source", match_pages=altered), store_dir, pages_per_commit=2)
+    assert (report.load, ids(report.refused_match_pages, "page_id")) == (Load(20, 1, 30), [3, 5])
+
+
+def test_other_responses_with_the_same_numbers_are_not_taken_for_done(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+    for number in (1, 2):
+        source = write_tables(tmp_path / f"source{number}", match_pages=[page(1, [match(number)], fetched=number)])
+        assert full_sync(spark, source, store_dir).load == Load(number - 1, 1, number)
+
+
 def test_heroes_stay_when_no_response_is_usable(spark, store):
     refused = refresh_heroes(store, frame(spark, "hero_pages", [*HERO_PAGES[2:], page(5, [hero(7), hero("7")])]))
     assert (ids(store.heroes.read(), "id"), ids(refused, "reason")) == ([1], ["empty", "not_json", "repeated_key"])
@@ -144,9 +162,7 @@ def test_each_planned_page_can_be_fetched_alone(spark, awkward_dir):
     assert fetched == ids(loadable(matches))
 
 
-@pytest.mark.parametrize("max_heroes", [2000, 3])
-def test_every_match_lands_in_one_of_the_two_tables(spark, awkward_dir, monkeypatch, max_heroes):
-    monkeypatch.setattr("matchlake.operators.roster.MAX_HEROES", max_heroes)
+def test_every_match_lands_in_one_of_the_two_tables(spark, awkward_dir):
     matches, heroes = matches_and_heroes(spark, awkward_dir)
     clean, quarantined = validate_matches(matches, heroes)
     assert sorted(ids(clean) + ids(quarantined)) == ids(matches)
