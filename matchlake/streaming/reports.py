@@ -1,5 +1,8 @@
 """Reports that stay current while matches arrive."""
 
+import posixpath
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,42 +41,68 @@ def stream_hero_win_rate(feed: DataFrame, heroes: DataFrame, job: StreamJob) ->
     return job.run(deliveries, update, report)
 
 
-def stream_pair_synergy(matches: DataFrame, heroes: DataFrame, job: StreamJob) -> Table:
+def follow_matches(
+    job: StreamJob,
+    data_dir: str,
+    tally: Callable[..., DataFrame],
+    report_on: Callable[[DataFrame], DataFrame],
+    files_per_batch: int | None = None,
+) -> Table:
+    """Keep the table `report` current with the matches of a store, or with the files that land in a data folder.
+
+    `tally` counts `wins` and `total` in matches, within any further columns that it is given, and `report_on` turns
+    the counts of all matches into the report. Files are counted in Spark's own state. A store is followed by its
+    published changes, so corrections are taken back and a compaction counts nothing twice.
+    """
+    report, stored_path = job.table("report"), posixpath.join(data_dir, "public_matches")
+    if not (stored := Table(job.spark, stored_path)).exists:
+        counts = tally(stream_table(job.spark, data_dir, "public_matches", files_per_batch))
+        return job.run(counts, lambda so_far: report.replace(report_on(materialize(so_far))), report, mode="complete")
+
+    def update(_: DataFrame) -> None:
+        report.replace(report_on(update_tally(job.table("counts"), Table(job.spark, stored_path), tally).read()))
+
+    return job.run(stored.version_stream(), update, report)
+
+
+def stream_pair_synergy(job: StreamJob, data_dir: str, files_per_batch: int | None = None) -> Table:
     """Keep the table `report` at the synergy by id of all matches so far. The state is one count per pair."""
-    report = job.table("report")
-    # The row without ids counts the matches, which set the threshold.
-    rows = pair_rows(matches, with_solo=True).select("id1", "id2", "won")
-    tally = rows.union(matches.selectExpr("NULL", "NULL", "FALSE")).groupBy("id1", "id2").agg(*wins_and_total())
 
-    def update(counts: DataFrame) -> None:
-        counts = materialize(counts)
+    def tally(matches: DataFrame, *by: str) -> DataFrame:
+        # The row without ids counts the matches, which set the threshold.
+        pairs = pair_rows(matches, with_solo=True).select(*by, "id1", "id2", "won")
+        rows = pairs.union(matches.selectExpr(*by, "NULL", "NULL", "FALSE"))
+        return rows.groupBy(*by, "id1", "id2").agg(*wins_and_total())
+
+    def report_on(counts: DataFrame) -> DataFrame:
         threshold = counts.where("id1 IS NULL").agg(threshold_for(F.sum("total"))).scalar()
-        report.replace(rate_pairs(counts, heroes).where(has_evidence(threshold)))
+        return rate_pairs(counts, read_table(job.spark, data_dir, "heroes")).where(has_evidence(threshold))
 
-    return job.run(tally, update, report, mode="complete")
+    return follow_matches(job, data_dir, tally, report_on, files_per_batch)
 
 
-def stream_trending_heroes(matches: DataFrame, heroes: DataFrame, job: StreamJob, k: int = 5) -> Table:
+def stream_trending_heroes(job: StreamJob, data_dir: str, files_per_batch: int | None = None, k: int = 5) -> Table:
     """Keep the table `report` at the `k` most picked heroes of each day-long window, sliding by six hours.
 
     The state is one count per hero and six-hour slot, so it needs no watermark and no match is too late.
     Only these counts, not the matches, are copied into the four windows that overlap.
     """
-    report = job.table("report")
-    slots = matches.where(has_start()).withColumn("slot", period(SLIDE_HOURS * HOUR))
 
-    def update(counts: DataFrame) -> None:
+    def tally(matches: DataFrame, *by: str) -> DataFrame:
+        return hero_tally(matches.where(has_start()).withColumn("slot", period(SLIDE_HOURS * HOUR)), *by, "slot")
+
+    def report_on(counts: DataFrame) -> DataFrame:
         slot_start = F.timestamp_seconds(F.col("slot") * (SLIDE_HOURS * HOUR))
         windows = (
-            only_listed(materialize(counts), heroes, "hero_id")
+            only_listed(counts, read_table(job.spark, data_dir, "heroes"), "hero_id")
             .groupBy(F.window(slot_start, f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"), "hero_id")
             .agg(*sums("total", "wins"))
             .selectExpr("window.start AS window_start", "hero_id", "total AS picks", "wins")
         )
         top = top_per_group(windows, "window_start", [F.desc("picks"), "hero_id"], k)
-        report.replace(top.select("window_start", "place", "hero_id", "picks", "wins"))
+        return top.select("window_start", "place", "hero_id", "picks", "wins")
 
-    return job.run(hero_tally(slots, "slot"), update, report, mode="complete")
+    return follow_matches(job, data_dir, tally, report_on, files_per_batch)
 
 
 def run_stream_hero_win_rate(
@@ -89,15 +118,13 @@ def run_stream_pair_synergy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The synergy report kept current while matches are appended."""
-    matches = stream_table(spark, data_dir, "public_matches", files_per_batch)
     job = StreamJob.under(spark, out_dir, "stream_pair_synergy")
-    return stream_pair_synergy(matches, read_table(spark, data_dir, "heroes"), job).read()
+    return stream_pair_synergy(job, data_dir, files_per_batch).read()
 
 
 def run_stream_trending_heroes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The five most picked heroes over a sliding day."""
-    matches = stream_table(spark, data_dir, "public_matches", files_per_batch)
     job = StreamJob.under(spark, out_dir, "stream_trending_heroes")
-    return stream_trending_heroes(matches, read_table(spark, data_dir, "heroes"), job).read()
+    return stream_trending_heroes(job, data_dir, files_per_batch).read()

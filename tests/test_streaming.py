@@ -3,18 +3,24 @@
 import random
 from itertools import batched
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake.catalog import jobs
+from matchlake.operators.feed import latest_versions
+from matchlake.plans.quality.compaction import compact_matches_by_day
 from matchlake.sources.tables import stream_table
 from matchlake.store.match_store import Load, MatchStore
 from matchlake.store.table import Table
+from matchlake.streaming.runner import fold_into
 from tests.support import (
     START,
     arrow_table,
     assert_matches_sql,
     delivery,
+    frame,
     land_file,
     match,
     page,
@@ -88,6 +94,45 @@ def test_a_sync_reports_each_batch_and_goes_on_after_an_empty_one(spark, tmp_pat
     assert MatchStore(spark, landing.out_dir).loads() == [Load(10, 2, 30), Load(30, 1, 40)]
 
 
+def test_waiting_files_load_in_poll_order_and_a_file_that_comes_too_late_is_an_error(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "streaming_sync")
+    landing.land([], "public_matches")
+    landing.land([delivery(3, 2, match(30))])
+    landing.land([delivery(1, 1, match(10)), delivery(4, 2, match(20)), delivery(5, 3, match(40))])
+    assert tuples(landing.run(), "match_id", "poll_id") == [(10, 1), (20, 2), (30, 2), (40, 3)]
+    landing.land([delivery(2, 1, match(15))])
+    with pytest.raises(StreamingQueryException, match="LateDeliveryError"):
+        landing.run()
+
+
+@pytest.mark.parametrize("name", ["stream_pair_synergy", "stream_trending_heroes"])
+def test_a_report_follows_a_store_through_syncs_corrections_and_compaction(spark, awkward, awkward_dir, tmp_path, name):
+    store = MatchStore.ensure(spark, str(tmp_path / "store"))
+    store.replace_heroes(frame(spark, "heroes", awkward["heroes"]))
+    right, *others = awkward["public_matches"]
+    store.append_matches(frame(spark, "public_matches", [match(right["match_id"]), *others[:100]]))
+    assert not jobs()[name](spark, store.path, store.path).isEmpty()
+    store.append_matches(frame(spark, "public_matches", others[100:]))
+    compact_matches_by_day(store)
+    store.matches.merge(frame(spark, "public_matches", [right]), "match_id")
+    assert_matches_sql(name, jobs()[name](spark, store.path, store.path), awkward_dir)
+
+
+def test_the_state_that_a_batch_rewrites_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchlake.store.table.FILE_ROWS", 50)
+    state, rng, expected = Table(spark, str(tmp_path)), random.Random(0), {}
+    for number in range(10):
+        corrected = rng.sample(sorted(expected), 2) if expected else []
+        batch = dict.fromkeys([*corrected, *range(300 * number, 300 * (number + 1))], number)
+        before = set(state.read().inputFiles()) if expected else set()
+        rows = spark.createDataFrame(pa.table({"match_id": list(batch), "delivery_id": list(batch.values())}))
+        fold_into(state, rows, latest_versions)
+        expected |= batch
+        rewritten = before - set(state.read().inputFiles())
+        assert sum(pq.read_metadata(file).num_rows for file in rewritten) <= 2 * 50
+    assert dict(state.read().collect()) == expected
+
+
 def test_a_status_moves_with_the_clock_of_the_whole_feed(spark, tmp_path):
     landing = Landing(spark, tmp_path, "stream_overdue_outcomes")
     steps = [(match(1, radiant_win=None), 0, "waiting"), (match(None), DAY + 1, "overdue"), (match(1), 2 * DAY, "late")]
