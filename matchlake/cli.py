@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from matchlake.catalog import jobs
 from matchlake.functions.matches import ELIGIBLE_CODES
+from matchlake.functions.times import DAY
 from matchlake.plans.quality.compaction import compact_matches_by_day
 from matchlake.plans.quality.responses import ranges_to_refetch
 from matchlake.plans.reports.adhoc import query_tables, register_bridge_views
@@ -17,6 +18,7 @@ from matchlake.plans.sync.from_export import import_tables
 from matchlake.plans.sync.from_feed import incremental_sync
 from matchlake.plans.sync.from_pages import full_sync
 from matchlake.plans.sync.from_service import look_back, refetch_ranges, sync_from_service
+from matchlake.plans.sync.retention import MAX_AGE, archive_old_matches
 from matchlake.plans.sync.routine import publish_reports
 from matchlake.scratch import scratch_scope
 from matchlake.session import build_session
@@ -39,7 +41,7 @@ POSITIONALS = {
 
 
 def _service(args: argparse.Namespace) -> Service:
-    return Service(endpoint_at(args.service), page_size=args.page_size, connections=args.connections)
+    return Service(endpoint_at(args.service), args.page_size, args.connections, pages_per_commit=args.pages_per_commit)
 
 
 def _codes(args: argparse.Namespace) -> dict[str, int]:
@@ -58,7 +60,7 @@ def _sync(args: argparse.Namespace) -> None:
     store, service, codes = MatchStore.ensure(build_session(), args.store), _service(args), _codes(args)
     if args.lookback:
         print(look_back(store, service, args.lookback, codes))
-    print(sync_from_service(store, service, codes, args.commits))
+    print(sync_from_service(store, service, codes))
     if args.publish:
         publish_reports(store)
     if args.every:
@@ -87,7 +89,7 @@ def _import(args: argparse.Namespace) -> None:
 def _refetch(args: argparse.Namespace) -> None:
     """Ask the service again for the ids at which saved responses failed."""
     store = MatchStore(build_session(), args.store)
-    ranges = ranges_to_refetch(read_table(store.spark, args.source, "match_pages"))
+    ranges = ranges_to_refetch(read_table(store.spark, args.source, "match_pages"), _codes(args))
     print(refetch_ranges(store, _service(args), ranges.select("after_match_id", "through_match_id"), _codes(args)))
 
 
@@ -96,6 +98,11 @@ def _compact(args: argparse.Namespace) -> None:
     _deliver(compact_matches_by_day(MatchStore(build_session(), args.store)).orderBy("match_day"), args)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Move old matches to the store's archive. The published reports still count them."""
+    print(f"Archived {archive_old_matches(MatchStore(build_session(), args.store), args.days * DAY)} matches")
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Write the three standard reports into the store."""
     for name, rows in publish_reports(MatchStore(build_session(), args.store), args.min_total).items():
@@ -155,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     sync = command("sync", _sync, "service", "store")
-    sync.add_argument("--commits", type=int, default=1, help="publish a long load in this many resumable slices")
+    sync.add_argument("--pages-per-commit", type=int, help="publish a long load after every so many pages")
     sync.add_argument("--lookback", type=int, help="first ask again for this many ids up to the cursor")
     sync.add_argument("--publish", action="store_true", help="update the standard reports after each load")
     sync.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
@@ -165,12 +172,15 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, "source", "store")
     refetch = command("refetch", _refetch, "service", "source", "store")
     for subparser in (sync, refetch):
+        subparser.set_defaults(pages_per_commit=Service.pages_per_commit)
         subparser.add_argument("--page-size", type=int, default=Service.page_size, help="matches per request")
         subparser.add_argument("--connections", type=int, default=Service.connections, help="requests at a time")
         for column, code in ELIGIBLE_CODES.items():
             subparser.add_argument(f"--{column.replace('_', '-')}", type=int, default=code, help=f"default {code}")
 
     compact = command("compact", _compact, "store")
+    archive = command("archive", _archive, "store")
+    archive.add_argument("--days", type=int, default=MAX_AGE // DAY, help="keep the matches of so many days live")
     publish = command("publish", _publish, "store")
     publish.add_argument("--min-total", type=int, help="a pair needs more matches than this")
     command("status", _status, "store")

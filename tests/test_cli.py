@@ -33,6 +33,7 @@ def test_sync_correct_compact_and_report(spark, command, tmp_path):
     assert (store / "reports" / "pair_synergy").is_dir()
     assert "Merged 1 matches" in command("sync-feed", source, store, "--corrections")
     assert "2024-01-01" in command("compact", store)
+    assert "Archived 0 matches" in command("archive", store, "--days", 1)
     assert "pair_synergy: 20 rows" in command("publish", store)
     assert "2 matches, 10 heroes, cursor 2" in command("status", store)
     assert "|Hero 7 " in command("sql", store, "SELECT localized_name FROM heroes WHERE id = 7")
