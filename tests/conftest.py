@@ -29,14 +29,26 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The optional sample tables with nulls, repeated rows and repeated keys."""
+    return sample_dir("odd")
 
 
 @pytest.fixture(scope="session")
