@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,40 +20,74 @@ TOKEN = np.dtype("<u4")
 # A task forgets the words that it has encoded once they are this many.
 REMEMBERED_WORDS = 500_000
 
+ACCENTED_LETTERS = "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-Þ{ACCENTED_LETTERS}]+[.,]?$"
+
+# A tokenizer that cannot work word by word gives itself away on this text.
+PROBE = f"One  word,\nÉTÉ {ACCENTED_LETTERS}. It's 42!"
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one text after the other, and how many each has."""
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
 
 
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class WordMemory:
-    """Encodes texts word by word, and asks the tokenizer only about words that it has not met."""
+    """Encodes texts word by word, and asks the tokenizer only about words that it has not met.
+
+    Most words are plain: Latin letters, perhaps with a full stop or a comma after them. Those are lowered, parted from
+    that mark and spelled in bytes all at once, and then go straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._spelling = {
+            ord(letter): "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+            for letter in ACCENTED_LETTERS
+        }
         self._forget()
+        if self.encode(pa.array([PROBE]))[0].tolist() != _encode(tokenizer, [PROBE])[0]:
+            raise ValueError("This tokenizer cannot encode word by word")
 
     def _forget(self) -> None:
         self._numbers, self._ids, self._sizes = {}, np.empty(0, TOKEN), np.empty(0, np.int64)
 
+    def _learn(self, words: pa.Array) -> None:
+        is_plain = pc.match_substring_regex(words, f"^[a-z{ACCENTED_LETTERS}]+$")
+        spelled = " ".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(self._spelling).split()
+        plain = ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
+        others = iter(_encode(self._tokenizer, words.filter(pc.invert(is_plain)).to_pylist()))
+        ids, sizes = _joined([next(plain if own else others) for own in is_plain.to_numpy(zero_copy_only=False)])
+        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of some distinct words start in the memory, and how many they are."""
+        names = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, names, repeat(-1)), np.int64)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        self._numbers.update(zip(names[new], numbers[new].tolist()))
+        self._learn(words.take(new))
+        return offsets_of(self._sizes)[numbers], self._sizes[numbers]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
         if len(self._numbers) > REMEMBERED_WORDS:
             self._forget()
         words = Words(texts, AS_WRITTEN)
         distinct, codes = words.encoded
-        distinct = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64)
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(distinct[new], numbers[new].tolist()))
-        ids, sizes = _encode(self._tokenizer, distinct[new].tolist())
-        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
-        starts, sizes = offsets_of(self._sizes)[numbers][codes], self._sizes[numbers][codes]
-        return self._ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[words.bounds])
+        parted = pc.replace_substring(pc.replace_substring(pc.utf8_lower(distinct), ".", " ."), ",", " ,")
+        parts = Words(pc.if_else(pc.match_substring_regex(distinct, PLAIN_WORD), parted, distinct), AS_WRITTEN)
+        starts, sizes = (values[parts.encoded[1]] for values in self._look_up(parts.encoded[0]))
+        ids, offsets = self._ids[ranges(starts, sizes)], offsets_of(sizes)[parts.bounds]
+        sizes = np.diff(offsets)[codes]
+        return ids[ranges(offsets[codes], sizes)], np.diff(offsets_of(sizes)[words.bounds])
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
@@ -75,7 +110,7 @@ def token_pieces(
     Null and repeated ids follow `one_row_per_id`, and other columns are ignored.
 
     The file is in the JSON format of the `tokenizers` library, and is sent along with the job. Set `by_word` for a
-    tokenizer that drops white space: the ids are then the same, but each task encodes a word only once.
+    tokenizer that ignores case and drops white space: the ids are the same, but each task encodes a word only once.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -88,7 +123,7 @@ def token_pieces(
         memory = WordMemory(tokenizer)
         for batch in text_portions(batches):
             texts = batch["text"].fill_null("")
-            ids, sizes = memory.encode(texts) if by_word else _encode(tokenizer, texts.to_pylist())
+            ids, sizes = memory.encode(texts) if by_word else _joined(_encode(tokenizer, texts.to_pylist()))
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(sizes), separator), sizes + 1, max_tokens)
 
     return one_row_per_id(docs).selectExpr("CAST(doc_id AS LONG)", "text").mapInArrow(tokenize, PIECES)

@@ -4,8 +4,10 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from matchlake.llm import packing, tokens
 from matchlake.llm.packing import assemble_sequences, fullest_combination, pack_pieces, plan_sequences
 from matchlake.llm.queries import TOKENIZER_FILE, run_sequence_packing
 from matchlake.llm.tables import read_corpus_table
-from matchlake.llm.tokens import token_pieces
+from matchlake.llm.tokens import WordMemory, token_pieces
 from tests.llm.support import frame, in_order, prose, tuples, with_clashing_columns
 
 LENGTHS = "doc_id long, piece int, length long"
@@ -96,6 +98,24 @@ def test_odd_rows_make_a_round_trip(spark, monkeypatch, name, by_word):
     assert in_order(read) == in_order(plain_pieces(rows, 64, name))
 
 
+@cache
+def word_memory():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    return tokenizer, WordMemory(tokenizer)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aZßÿÞ×÷µ., ")).map(" ".join))
+def test_encoding_by_word_gives_the_tokenizers_own_ids(text):
+    tokenizer, memory = word_memory()
+    assert memory.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_used_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        WordMemory(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
+
+
 @pytest.mark.parametrize("length", [None, 0, 51])
 def test_a_length_that_cannot_be_packed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
