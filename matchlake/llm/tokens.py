@@ -120,7 +120,7 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        memory = WordMemory(tokenizer)
+        memory = WordMemory(tokenizer) if by_word else None
         for batch in text_portions(batches):
             texts = batch["text"].fill_null("")
             ids, sizes = memory.encode(texts) if by_word else _joined(_encode(tokenizer, texts.to_pylist()))
