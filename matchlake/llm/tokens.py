@@ -1,11 +1,14 @@
 """Turn documents into token ids, cut into pieces that fit one training sequence."""
 
+import json
 import os
+import string
 from collections.abc import Iterator
-from itertools import chain, repeat
-from pathlib import Path
+from functools import partial
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,77 +20,102 @@ from matchlake.llm.words import AS_WRITTEN, Words
 
 TOKEN = np.dtype("<u4")
 
-# A task forgets the words that it has encoded once they are this many.
-REMEMBERED_WORDS = 500_000
+# A word is encoded once for each portion of this much text.
+PORTION_BYTES = 8 << 20
 
-ACCENTED_LETTERS = "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
-PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-Þ{ACCENTED_LETTERS}]+[.,]?$"
+LETTERS = string.ascii_lowercase + "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
+WORD_AND_MARKS = f"^[A-ZÀ-ÖØ-Þ{LETTERS}]+[[:punct:]]*$"
+
+# Merging words side by side takes a step per byte, so the rare longer ones are left to the tokenizer.
+PLAIN_WORD = f"^[{LETTERS}]{{1,32}}$"
 
 # A tokenizer that cannot work word by word gives itself away on this text.
-PROBE = f"One  word,\nÉTÉ {ACCENTED_LETTERS}. It's 42!"
+PROBE = f"One  word,\nÉTÉ {LETTERS[:30]} {LETTERS[30:]}. It's 42! Yes?!"
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one text after the other, and how many each has."""
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _take(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of consecutive runs of ids with these sizes, those at the given places."""
+    return ids[ranges(offsets_of(sizes)[places], sizes[places])], sizes[places]
+
+
+def _per_text(words: Words, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids of the distinct words, those of their texts."""
+    ids, sizes = _take(ids, sizes, words.encoded[1])
+    return ids, np.diff(offsets_of(sizes)[words.bounds])
 
 
-class WordMemory:
-    """Encodes texts word by word, and asks the tokenizer only about words that it has not met.
+class WordEncoder:
+    """Gives the ids of a byte-level BPE tokenizer that ignores case and drops white space, encoding each word once.
 
-    Most words are plain: Latin letters, perhaps with a full stop or a comma after them. Those are lowered, parted from
-    that mark and spelled in bytes all at once, and then go straight to the tokenizer's model.
+    Most words are plain: Latin letters, perhaps with punctuation after them. Those are lowered and parted from it,
+    and the tokenizer's merges are applied to all of them at once. Any other word goes to the tokenizer itself.
     """
 
     def __init__(self, tokenizer: Tokenizer):
+        model = json.loads(tokenizer.to_str())["model"]
+        if not (suffix := model.get("end_of_word_suffix")):
+            raise ValueError("A tokenizer that marks no ends of words cannot encode word by word")
+        vocabulary, merges = model["vocab"], model["merges"]
         self._tokenizer = tokenizer
-        self._spelling = {
-            ord(letter): "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
-            for letter in ACCENTED_LETTERS
-        }
-        self._forget()
-        if self.encode(pa.array([PROBE]))[0].tolist() != _encode(tokenizer, [PROBE])[0]:
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
+        self._merged = np.array([vocabulary[left + right] for left, right in merges])
+        self._inner, self._last = np.zeros((2, 256), np.int64)
+        spelling = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(LETTERS))
+        for byte, symbol in zip(LETTERS.encode(), spelling):
+            self._inner[byte], self._last[byte] = vocabulary[symbol], vocabulary[symbol + suffix]
+        probe = pa.array([PROBE])
+        if not np.array_equal(self.encode(probe)[0], _encode(tokenizer, probe)[0]):
             raise ValueError("This tokenizer cannot encode word by word")
 
-    def _forget(self) -> None:
-        self._numbers, self._ids, self._sizes = {}, np.empty(0, TOKEN), np.empty(0, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        is_plain = pc.match_substring_regex(words, f"^[a-z{ACCENTED_LETTERS}]+$")
-        spelled = " ".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(self._spelling).split()
-        plain = ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
-        others = iter(_encode(self._tokenizer, words.filter(pc.invert(is_plain)).to_pylist()))
-        ids, sizes = _joined([next(plain if own else others) for own in is_plain.to_numpy(zero_copy_only=False)])
-        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
-
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each of some distinct words start in the memory, and how many they are."""
-        names = words.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, names, repeat(-1)), np.int64)
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(names[new], numbers[new].tolist()))
-        self._learn(words.take(new))
-        return offsets_of(self._sizes)[numbers], self._sizes[numbers]
+    def _merge_once(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have a pair to merge, and those rows with the leftmost of their earliest pairs merged."""
+        pairs = symbols[:, :-1] << 32 | symbols[:, 1:]
+        # An unknown pair is found at -1, which as an unsigned number ranks last.
+        ranks = self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+        at = ranks.argmin(axis=1)
+        best = ranks[np.arange(len(at)), at]
+        going = best < len(self._merged)
+        symbols, at = symbols[going], at[going]
+        shorter = np.where(np.arange(pairs.shape[1]) < at[:, None], symbols[:, :-1], symbols[:, 1:])
+        shorter[np.arange(len(at)), at] = self._merged[best[going]]
+        return going, shorter
+
+    def _encode_plain(self, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of one length are the rows of a matrix. After each merge, the words of the next length join them."""
+        words = Words(plain, AS_WRITTEN)
+        starts, lengths = words.starts[:-1], np.diff(words.starts) - 1
+        ids, sizes, ends = self._inner[words.data], lengths.copy(), starts + lengths - 1
+        ids[ends] = self._last[words.data[ends]]
+        for length in range(lengths.max(initial=0), 1, -1):
+            rows = np.flatnonzero(sizes == length)
+            places = starts[rows, None] + np.arange(length)
+            going, shorter = self._merge_once(ids[places])
+            ids[places[going, :-1]], sizes[rows[going]] = shorter, length - 1
+        return ids[ranges(starts, sizes)].astype(TOKEN), sizes
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        both = self._encode_plain(words.filter(is_plain)), _encode(self._tokenizer, words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return _take(*map(np.concatenate, zip(*both)), places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
-        if len(self._numbers) > REMEMBERED_WORDS:
-            self._forget()
         words = Words(texts, AS_WRITTEN)
-        distinct, codes = words.encoded
-        parted = pc.replace_substring(pc.replace_substring(pc.utf8_lower(distinct), ".", " ."), ",", " ,")
-        parts = Words(pc.if_else(pc.match_substring_regex(distinct, PLAIN_WORD), parted, distinct), AS_WRITTEN)
-        starts, sizes = (values[parts.encoded[1]] for values in self._look_up(parts.encoded[0]))
-        ids, offsets = self._ids[ranges(starts, sizes)], offsets_of(sizes)[parts.bounds]
-        sizes = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], sizes)], np.diff(offsets_of(sizes)[words.bounds])
+        distinct, _ = words.encoded
+        lowered = pc.utf8_lower(distinct)
+        letters, marks = pc.ascii_rtrim(lowered, string.punctuation), pc.utf8_ltrim(lowered, LETTERS)
+        parted = pc.binary_join_element_wise(letters, marks, " ")
+        parts = Words(pc.if_else(pc.match_substring_regex(distinct, WORD_AND_MARKS), parted, distinct), AS_WRITTEN)
+        return _per_text(words, *_per_text(parts, *self._encode_distinct(parts.encoded[0])))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
@@ -110,20 +138,18 @@ def token_pieces(
     Null and repeated ids follow `one_row_per_id`, and other columns are ignored.
 
     The file is in the JSON format of the `tokenizers` library, and is sent along with the job. Set `by_word` for a
-    tokenizer that ignores case and drops white space: the ids are the same, but each task encodes a word only once.
+    tokenizer that suits `WordEncoder`: the ids are the same, for a fraction of the work.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = WordEncoder(tokenizer).encode if by_word else partial(_encode, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memory = WordMemory(tokenizer) if by_word else None
-        for batch in text_portions(batches):
-            texts = batch["text"].fill_null("")
-            ids, sizes = memory.encode(texts) if by_word else _joined(_encode(tokenizer, texts.to_pylist()))
+        for batch in text_portions(batches, PORTION_BYTES if by_word else None):
+            ids, sizes = encode(batch["text"].fill_null(""))
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(sizes), separator), sizes + 1, max_tokens)
 
     return one_row_per_id(docs).selectExpr("CAST(doc_id AS LONG)", "text").mapInArrow(tokenize, PIECES)

@@ -2,6 +2,7 @@ import itertools
 import math
 import os
 import random
+import string
 import zlib
 from collections import Counter
 from functools import cache
@@ -17,11 +18,15 @@ from matchlake.llm import packing, tokens
 from matchlake.llm.packing import assemble_sequences, fullest_combination, pack_pieces, plan_sequences
 from matchlake.llm.queries import TOKENIZER_FILE, run_sequence_packing
 from matchlake.llm.tables import read_corpus_table
-from matchlake.llm.tokens import WordMemory, token_pieces
+from matchlake.llm.tokens import WordEncoder, token_pieces
 from tests.llm.support import frame, in_order, prose, tuples, with_clashing_columns
 
 LENGTHS = "doc_id long, piece int, length long"
 
+ODD_TEXTS = st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aZßÿÞ×÷µ., ")
+WORDS = st.text("aehst", max_size=40) | st.text(tokens.LETTERS + "AZÀÖØÞ")
+WORDS_WITH_MARKS = st.tuples(WORDS, st.text(string.punctuation, max_size=3)).map("".join)
+
 
 def tokenizer_file(name=TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -87,7 +92,7 @@ def test_a_frequent_length_is_ranked_in_groups_and_always_alike(spark, monkeypat
 
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_make_a_round_trip(spark, monkeypatch, name, by_word):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(tokens, "PORTION_BYTES", 200)
     odd = "It's  ΟΔΟΣ é ́x y\x1cz  \x0b😀!? 12<|endoftext|>İ\x00"
     rows = [(1, None), (2, ""), (3, " \n"), (4, odd), (5, "a " * 63), (6, "a " * 64)]
     rows.append((7, prose(random.Random(3), 30_000)))
@@ -99,21 +104,21 @@ def test_odd_rows_make_a_round_trip(spark, monkeypatch, name, by_word):
 
 
 @cache
-def word_memory():
+def word_encoder():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    return tokenizer, WordMemory(tokenizer)
+    return tokenizer, WordEncoder(tokenizer)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aZßÿÞ×÷µ., ")).map(" ".join))
+@given(st.lists(ODD_TEXTS | WORDS_WITH_MARKS).map(" ".join))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(text):
-    tokenizer, memory = word_memory()
-    assert memory.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer, encoder = word_encoder()
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_used_by_word():
     with pytest.raises(ValueError, match="word by word"):
-        WordMemory(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
+        WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
 
 
 @pytest.mark.parametrize("length", [None, 0, 51])
