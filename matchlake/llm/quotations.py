@@ -7,6 +7,7 @@ content, which together also order the messages.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.tables import stage_and_tidy
 from matchlake.operators.forest import find_roots
 from matchlake.operators.partitioning import join_group_summaries
 from matchlake.scratch import stage
@@ -17,10 +18,10 @@ MESSAGES_PER_PART = 64
 
 # The patterns take only a line feed as the end of a line. After the first, a quoted line starts with bare marks.
 QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
-ATTRIBUTION = r"(?mdi)^(>*+).*\b(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t]*+\n(?=(?:\1\n)*+\1>)"
+ATTRIBUTION = r"(?mdi)^(>*+)(?=.*+(?<=[: \t])).*\b(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t]*+\n(?=(?:\1\n)*+\1>)"
 QUOTED_LINE = r"(?md)^>.*+\n?"
 QUOTED_BLOCK = r"(?md)^(>++).*+(?:\n\1(?!>).*+)*+"
-SENTENCE_END = r"(?<=[.!?])\s++|\n\s*\n"
+SENTENCE_END = r"[.!?](?=\s)|\n(?=[^\S\n]*+\n)"
 
 # The level of the link to the turn before, which ranks below every quotation.
 UNQUOTED = 2**31 - 1
@@ -43,18 +44,32 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return rows.select("message", "role", own.alias("text"), quotes.alias("quotes"))
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The hashed `passage`s that each message wrote, at `level` 0, or quoted, with their number of `chars`.
+def _passages(said: Column) -> Column:
+    """The hashed `passage`s of a `text` at a quote `level`, with that level and their number of `chars`.
 
-    Whole texts, sentences and lines all count, without case, spaces and punctuation. So a quotation is found
-    although it was shortened or wrapped anew.
+    The whole text, its sentences and its lines all count, without case, spaces and punctuation. So a quotation is
+    found although it was shortened or wrapped anew. The text is normalised once, before it is cut: it holds no carriage
+    return, so that can mark the ends of its sentences.
     """
-    texts = parsed.selectExpr("message", "inline(array_prepend(quotes, named_struct('level', 0, 'text', text)))")
-    parts = F.array_distinct(F.concat(F.array("text"), F.split("text", SENTENCE_END), F.split("text", "\n")))
-    cut = texts.select("message", "level", F.posexplode(parts).alias("part", "raw"))
-    normal = cut.withColumn("normal", F.regexp_replace(F.lower("raw"), r"[^\p{L}\p{N}]++", ""))
-    hashed = normal.selectExpr("*", "xxhash64(message.conv_id, normal) AS passage", "length(normal) AS chars")
-    return hashed.where(f"chars >= IF(part = 0, 1, {MIN_PASSAGE_CHARS})").select("message", "level", "passage", "chars")
+    marked = F.regexp_replace(said["text"], SENTENCE_END, "$0\r")
+    normal = F.regexp_replace(F.replace(F.lower(marked), F.lit(" ")), r"[^\p{L}\p{N}\r\n]++", "")
+
+    def cut(text: Column) -> Column:
+        sentences, lines = F.replace(text, F.lit("\n")), F.replace(text, F.lit("\r"))
+        parts = F.concat(F.split(sentences, "\r"), F.split(lines, "\n"))
+        telling = F.filter(parts, lambda part: F.length(part) >= MIN_PASSAGE_CHARS)
+        return F.array_remove(F.array_union(F.array(F.replace(lines, F.lit("\n"))), telling), "")
+
+    def hashed(part: Column) -> Column:
+        return F.struct(said["level"].alias("level"), F.xxhash64(part).alias("passage"), F.length(part).alias("chars"))
+
+    return F.transform(F.flatten(F.transform(F.array(normal), cut)), hashed)
+
+
+def _with_passages(parsed: DataFrame) -> DataFrame:
+    """Replace the `quotes` with the `passages` that the message wrote, at level 0, or quoted."""
+    texts = F.expr("array_prepend(quotes, named_struct('level', 0, 'text', text))")
+    return parsed.select("message", "role", "text", F.flatten(F.transform(texts, _passages)).alias("passages"))
 
 
 def _turn_passages(nodes: DataFrame) -> DataFrame:
@@ -92,15 +107,18 @@ def link_replies(messages: DataFrame, follow_turns: bool = True) -> DataFrame:
     Repeated rows are one message, and different rows of one turn are all kept. A null text is empty, null ids form one
     conversation, and a message without a turn stands alone. Other columns are ignored. No messages give no rows.
     """
-    parsed = _parsed(messages)
+    parsed = stage_and_tidy(messages.sparkSession, lambda: _with_passages(_parsed(messages)))
     nodes = stage(parsed.select("message").distinct())
-    passages = _passages(parsed)
-    parents = stage(_parents(stage(passages.unionByName(_turn_passages(nodes)) if follow_turns else passages)))
+    passages = parsed.selectExpr("message", "inline(passages)")
+    passages = passages.withColumn("passage", F.xxhash64("message.conv_id", "passage"))
+    if follow_turns:
+        passages = passages.unionByName(_turn_passages(nodes))
+    parents = stage_and_tidy(messages.sparkSession, lambda: _parents(passages))
     first_answers = parents.groupBy("parent").agg(F.min("message").alias("message"))
     chains = nodes.join(first_answers, "message", "left")
     places = find_roots(chains.selectExpr("message AS node", "coalesce(parent, message) AS parent"))
     placed = places.withColumnRenamed("node", "message").join(parents, "message", "left")
-    return parsed.drop("quotes").dropDuplicates(["message"]).join(placed, "message").selectExpr(
+    return parsed.drop("passages").dropDuplicates(["message"]).join(placed, "message").selectExpr(
         "message.conv_id AS conv_id",
         "root.digest AS dialogue_id",
         "depth AS position",
