@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.positional_index import build_index, document_lengths, find_phrases
 from matchlake.llm.spans import merge_spans
-from matchlake.llm.tables import one_row_per_id
+from matchlake.llm.tables import one_row_per_id, stage_and_tidy
 from matchlake.operators.partitioning import broadcast_if_small
 from matchlake.scratch import stage
 
@@ -47,7 +47,14 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, one_word_in: int = ONE_WORD_IN
 ) -> DataFrame:
-    """The documents that `contamination_report` finds clean, with all columns. Ids follow `one_row_per_id`."""
-    report = contamination_report(build_index(docs), benchmark, window, one_word_in)
-    dropped = stage(report.where("contaminated").select("doc_id"))
+    """The documents that `contamination_report` finds clean, with all columns. Ids follow `one_row_per_id`.
+
+    The index is about as large as the corpus, so it is removed as soon as the contaminated ids are known.
+    """
+
+    def contaminated_ids() -> DataFrame:
+        report = contamination_report(build_index(docs), benchmark, window, one_word_in)
+        return report.where("contaminated").select("doc_id")
+
+    dropped = stage_and_tidy(docs.sparkSession, contaminated_ids)
     return one_row_per_id(docs).join(broadcast_if_small(dropped), "doc_id", "left_anti")

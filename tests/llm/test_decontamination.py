@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,7 @@ from matchlake.llm.decontamination import contamination_report, drop_contaminate
 from matchlake.llm.positional_index import build_index, find_phrases
 from matchlake.llm.queries import run_contamination
 from matchlake.llm.statements import CONTAMINATION_SQL
+from matchlake.scratch import shared_folder
 from tests.llm.support import assert_equals_statement, frame, prose, tuples, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -67,6 +69,16 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,), (2,), (4,), (5,), (7,), (9,)]
 
 
+def test_dropping_leaves_only_the_contaminated_ids_in_the_shared_folder(spark):
+    docs, items = frame(spark, [(1, "some words"), (2, "clean")]), frame(spark, [(1, "some words")], ITEMS)
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("matchlake/stage/*"))
+    kept = drop_contaminated(docs, items)
+    (left,) = set(shared.glob("matchlake/stage/*")) - before
+    assert tuples(spark.read.parquet(str(left))) == [(1,)]
+    assert tuples(kept) == [(2, "clean")]
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, "some words")]), frame(spark, [(1, "some words")], ITEMS)
     assert tuples(contamination_report(build_index(docs), items.limit(0))) == [(1, 2, 0, [], [], False)]
