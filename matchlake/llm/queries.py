@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import contamination_report
+from matchlake.llm.divergence import audit_sources
 from matchlake.llm.extraction import extract_main_text
 from matchlake.llm.language import Automaton, fit_languages, identify_languages
 from matchlake.llm.packing import CAPACITY, pack_pieces
+from matchlake.llm.personal_data import find_personal_data, fit_tagger, with_pattern_labels
+from matchlake.llm.personal_patterns import KINDS
 from matchlake.llm.positional_index import build_index
 from matchlake.llm.quality import score_quality
 from matchlake.llm.quotations import format_dialogues, link_replies
 from matchlake.llm.simhash import near_duplicate_groups
+from matchlake.llm.spelling import group_spellings, word_occurrences
 from matchlake.llm.substrings import remove_repeats
 from matchlake.llm.tables import read_corpus_table
 from matchlake.llm.tokens import token_pieces
@@ -124,3 +128,30 @@ def run_language_identification(spark: SparkSession, data_dir: str) -> DataFrame
 def run_sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
     return pack_pieces(checked_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
+
+
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans with the tagger's.
+
+    The tagger learns from the patterns' own matches in the corpus.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = find_personal_data(docs, fit_tagger(with_pattern_labels(docs)))
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    return found.selectExpr("*", "filter(spans, span -> span.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans) - size(base)) AS n_added",
+    )
+
+
+def run_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents with the more frequent spelling that it belongs to."""
+    return group_spellings(word_occurrences(read_documents(spark, data_dir)))
+
+
+def run_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, how far the other sources are from it and which terms set it apart."""
+    return audit_sources(read_documents(spark, data_dir))

@@ -60,3 +60,68 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+WORD_OCCURRENCES_SQL = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-z\x{C0}-\x{FF}]+')) AS word
+FROM documents
+"""
+
+# Takes the query for the occurrences of words. Near words are equal with a gap in the place of a letter, or beside one.
+GROUPED_SPELLINGS_SQL = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), gapped AS (
+    SELECT word, n, word[:place] || '_' || word[place + 1 + covered:] AS pattern
+    FROM (SELECT *, unnest(range(length(word) + 1)) AS place FROM words), (VALUES (0), (1)) gaps(covered)
+), near AS (
+    SELECT DISTINCT own.word, other.word AS other, other.n AS other_n
+    FROM gapped own JOIN gapped other USING (pattern) WHERE own.word != other.word
+), formed AS (
+    SELECT word, n, count(other) AS n_near, if(max(other_n) >= 10 * n, max(other_n), NULL) AS form_n,
+        if(max(other_n) >= 10 * n, first(other ORDER BY other_n DESC, other), NULL) AS form
+    FROM words LEFT JOIN near USING (word) GROUP BY word, n
+), followed AS (
+    SELECT word, word AS root, form AS onward FROM formed
+    UNION ALL
+    SELECT followed.word, formed.word, formed.form FROM followed JOIN formed ON onward = formed.word
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN followed USING (word) WHERE onward IS NULL
+"""
+
+SPELLING_GROUPS_SQL = GROUPED_SPELLINGS_SQL.format(occurrences=WORD_OCCURRENCES_SQL)
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS total FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, total, count(doc_id) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER own AS p,
+        1 + 1000000000::HUGEINT * (total + 2) // sum(total + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source != b.source
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
