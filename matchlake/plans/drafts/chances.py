@@ -11,7 +11,7 @@ from matchlake.functions.teams import TEAM_SIZE, hero_set
 from matchlake.learning.logistic import chance
 from matchlake.operators.partitioning import spread
 from matchlake.operators.tallies import only_listed, pair_tally
-from matchlake.plans.models.winning import WinModel
+from matchlake.plans.models.winning import WinModel, fit_win_model
 from matchlake.sources.tables import matches_and_heroes, read_table
 
 SIDES = ("ally", "enemy")
@@ -44,7 +44,7 @@ def draft_win_probability(drafts: DataFrame, matches: DataFrame, heroes: DataFra
     The open slots are filled with fractions of the heroes likely to take them. The spread of what those heroes
     are worth then pulls the chance towards one half (MacKay's approximation of a logistic-normal mean).
     """
-    model = WinModel.fit(matches, heroes)
+    model = fit_win_model(matches, heroes)
     pairs = only_listed(pair_tally(matches, with_solo=True), heroes, "id1", "id2")
     together = model.roster.matrix(pairs.select("id1", "id2", "total"))
 

@@ -37,7 +37,7 @@ def _examples(decided: DataFrame, roster: Roster) -> DataFrame:
     A hero has a row of weights: its strength, its change with the tier, and for each later hero one weight as a
     teammate and one as an opponent.
     """
-    row, later = f"(pick >> 1) * {2 * len(roster) + 2}", "slice(picks, place + 2, size(picks))"
+    row, later = f"shiftright(pick, 1) * {2 * len(roster) + 2}", "slice(picks, place + 2, size(picks))"
     indices = f"array({row}, {row} + 1) || transform({later}, other -> {row} + 2 + (other ^ (pick & 1)))"
     strength, tier, meeting = (
         f"{PICK_SIGN} / sqrt({penalty})" for penalty in (STRENGTH_PENALTY, TIER_PENALTY, INTERACTION_PENALTY)
@@ -60,6 +60,7 @@ class WinModel:
 
     A hero is worth its `strength`, plus `per_tier` times the scaled tier, plus its `per_hero` weight for every
     other hero in the match. The symmetric part of that matrix acts between teammates, the rest between opponents.
+    The class travels to the tasks, so it holds only arrays and knows nothing of fitting or of tables.
     """
 
     roster: Roster
@@ -68,31 +69,6 @@ class WinModel:
     per_tier: np.ndarray
     per_hero: np.ndarray
 
-    @classmethod
-    def fit(cls, matches: DataFrame, heroes: DataFrame) -> "WinModel":
-        """Learn from all decided matches."""
-        roster = Roster.for_matrices(heroes)
-        examples, count = _examples(matches.where("radiant_win IS NOT NULL"), roster), len(roster)
-        weights, side = fit_logistic(examples, count * (2 * count + 2), penalty=1.0, tolerance=TOLERANCE)
-        rows = weights.reshape(count, 2 * count + 2)
-        rows = rows / np.sqrt([STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * (2 * count))
-        together, opposed = rows[:, 2::2], rows[:, 3::2]
-        return cls(roster, side, rows[:, 0], rows[:, 1], (together + together.T + opposed - opposed.T) / 2)
-
-    def save(self, table: Table) -> None:
-        """Write the model as one row per hero."""
-        columns = {"hero_id": self.roster.ids, "strength": self.strength, "per_tier": self.per_tier}
-        rows = pa.table(columns | {"per_hero": pa.array(list(self.per_hero), pa.list_(pa.float64()))})
-        table.replace(table.spark.createDataFrame(rows), side=self.side)
-
-    @classmethod
-    def load(cls, table: Table) -> "WinModel":
-        """Read a saved model."""
-        rows = table.read().toArrow().sort_by("hero_id").to_pydict()
-        roster = Roster.of(rows["hero_id"])
-        per_hero = np.reshape(rows["per_hero"], (len(roster), len(roster)))
-        return cls(roster, table.notes["side"], np.array(rows["strength"]), np.array(rows["per_tier"]), per_hero)
-
     def edge(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The log odds of one side over the other at the middle tier, from how likely each has each hero."""
         return _row_dots(own - other, self.strength + (own + other) @ self.per_hero.T)
@@ -109,6 +85,32 @@ class WinModel:
         return predict(*TEAMS, _tier())
 
 
+def fit_win_model(matches: DataFrame, heroes: DataFrame) -> WinModel:
+    """Learn from all decided matches."""
+    roster = Roster.for_matrices(heroes)
+    examples, count = _examples(matches.where("radiant_win IS NOT NULL"), roster), len(roster)
+    weights, side = fit_logistic(examples, count * (2 * count + 2), penalty=1.0, tolerance=TOLERANCE)
+    rows = weights.reshape(count, 2 * count + 2)
+    rows = rows / np.sqrt([STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * (2 * count))
+    together, opposed = rows[:, 2::2], rows[:, 3::2]
+    return WinModel(roster, side, rows[:, 0], rows[:, 1], (together + together.T + opposed - opposed.T) / 2)
+
+
+def save_win_model(model: WinModel, table: Table) -> None:
+    """Write the model as one row per hero."""
+    columns = {"hero_id": model.roster.ids, "strength": model.strength, "per_tier": model.per_tier}
+    rows = pa.table(columns | {"per_hero": pa.array(list(model.per_hero), pa.list_(pa.float64()))})
+    table.replace(table.spark.createDataFrame(rows), side=model.side)
+
+
+def load_win_model(table: Table) -> WinModel:
+    """Read a saved model."""
+    rows = table.read().toArrow().sort_by("hero_id").to_pydict()
+    roster = Roster.of(rows["hero_id"])
+    per_hero = np.reshape(rows["per_hero"], (len(roster), len(roster)))
+    return WinModel(roster, table.notes["side"], np.array(rows["strength"]), np.array(rows["per_tier"]), per_hero)
+
+
 def _tier() -> Column:
     return F.expr(f"coalesce({SCALED_TIER}, 0) AS tier")
 
@@ -138,8 +140,8 @@ def run_win_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Radiant's chance in every new match of the feed, from a saved model. The quality is written beside it."""
     matches, heroes = matches_and_heroes(spark, data_dir)
     saved = open_table(spark, out_dir, "win_model")
-    WinModel.fit(spread(matches, "match_id"), heroes).save(saved)
-    prediction = WinModel.load(saved).radiant_chance().alias("radiant_chance")
+    save_win_model(fit_win_model(spread(matches, "match_id"), heroes), saved)
+    prediction = load_win_model(saved).radiant_chance().alias("radiant_chance")
     incoming = incoming_matches(read_table(spark, data_dir, "match_feed"), matches)
     scored = publish(incoming.select("match_id", prediction, "radiant_win"), out_dir, "win_predictions")
     log.info("Win prediction: %s", publish(prediction_quality(scored), out_dir, "win_prediction_quality").first())
