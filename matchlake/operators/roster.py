@@ -59,8 +59,8 @@ class Roster:
         places = {number: place for place, number in enumerate(self.ids.tolist())}
         far = [f"{number}L, {place}" for number, place in places.items() if not 0 <= number < LOOKUP_RANGE]
         last_near = max((number for number in places if 0 <= number < LOOKUP_RANGE), default=0)
-        table = ",".join(str(places.get(number, "")) for number in range(last_near + 1))
-        near = f"get(try_cast(split('{table}', ',') AS ARRAY<INT>), {hero})"
+        table = ",".join(str(places.get(number, "NULL")) for number in range(last_near + 1))
+        near = f"get(CAST(array({table}) AS ARRAY<INT>), {hero})"
         return f"coalesce({near}, try_element_at(map({', '.join(far)}), {hero}))" if far else near
 
     def contains(self, hero: str) -> str:
