@@ -62,9 +62,14 @@ def _signatures(pick_sets: DataFrame) -> DataFrame:
 
 
 def _usual_pairs(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """Each wanted match with its `k` newest close ones, where neither is overlong."""
-    newest = top_per_group(_signatures(_pick_sets(spread(matches, "match_id"))), "signature", [F.desc("match_id")], k)
-    pairs = _signatures(wanted).join(_as_past(newest), "signature").select("match_id", "past_match_id").distinct()
+    """Each wanted match with its `k` newest close ones, where neither is overlong.
+
+    Spark would size a side by its matches and not by their many signatures, so these joins are told to shuffle. Few
+    stored signatures are wanted, and the others go before any are ranked.
+    """
+    asked, stored = _signatures(wanted).hint("merge"), _signatures(_pick_sets(spread(matches, "match_id")))
+    newest = top_per_group(stage(stored.join(asked, "signature", "left_semi")), "signature", [F.desc("match_id")], k)
+    pairs = asked.join(_as_past(newest), "signature").select("match_id", "past_match_id").distinct()
     return top_per_group(pairs, "match_id", [F.desc("past_match_id")], k)
 
 
@@ -88,7 +93,8 @@ def _trios(pick_sets: DataFrame, of_long_teams: bool = False) -> DataFrame:
 def _overlong_pairs(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """All close pairs in which either match is overlong."""
     own, past = (broadcast_if_small(_trios(rows.where(IS_OVERLONG), of_long_teams=True)) for rows in (wanted, stored))
-    candidates = own.join(_as_past(_trios(stored)), TRIO_KEY).unionByName(_trios(wanted).join(_as_past(past), TRIO_KEY))
+    all_own, all_past = (_trios(rows).hint("merge") for rows in (wanted, stored))
+    candidates = own.join(_as_past(all_past), TRIO_KEY).unionByName(all_own.join(_as_past(past), TRIO_KEY))
     return candidates.where(_shared_picks() >= MIN_SHARED).select("match_id", "past_match_id").distinct()
 
 

@@ -7,11 +7,13 @@ import pytest
 from matchlake.catalog import jobs
 from matchlake.operators.keys import rows_with_keys
 from matchlake.operators.tallies import hero_tally, pair_tally
+from matchlake.plans.drafts import similar_matches
 from matchlake.plans.models.elo import mean_surprises
 from matchlake.plans.quality.validation import split_by_faults
 from matchlake.plans.reports.appearances import pair_appearances
 from matchlake.plans.sync.from_pages import decode_match_pages
 from matchlake.plans.sync.from_service import keyset_page
+from matchlake.scratch import stage
 from matchlake.session import tuned
 from matchlake.sources.tables import matches_and_heroes, read_table
 
@@ -89,3 +91,18 @@ def test_one_old_key_does_not_widen_a_lookup_over_the_history(spark, matches, pl
 def test_a_day_of_ratings_needs_no_python(spark, plan):
     day = spark.range(9).selectExpr("id > 3 AS radiant_win", "sequence(0, 9) AS positions")
     assert not re.search("Python|InArrow", plan(mean_surprises(day, [1500.0] * 10)))
+
+
+def test_the_search_for_similar_matches_broadcasts_no_uncounted_explode(spark, small_dir, plan, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(similar_matches, "stage", recording)
+    monkeypatch.setattr("matchlake.operators.partitioning.BROADCAST_ROWS", -1)
+    similar_matches.run_similar_past_matches(spark, small_dir)
+    broadcasts = re.findall(r"^([ :+-]*)BroadcastExchange.*(?=((?:\n.*)*))", "\n".join(plans), re.MULTILINE)
+    inputs = [re.match(rf"(?:\n[ :+-]{{{len(indent) + 1}}}.*)*", rest)[0] for indent, rest in broadcasts]
+    assert inputs and all(inputs) and not any("Generate" in own for own in inputs)
