@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.partitioning import join_group_summaries
-from matchlake.scratch import stage
+from matchlake.scratch import Relay, stage
 
 JUMPS_PER_STEP = 3
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame, length: str = "1") -> DataFrame:
     """From rows of `node` and `parent`, where a root is its own parent: each `node`, its `root` and its `depth`.
 
+    The depth adds up the `length` of the links, which is SQL on their rows.
+
     Most nodes are leaves. So only the parents look for their roots, and every node then asks its parent once.
     """
-    pointers = stage(links.selectExpr("node", "parent AS root", "CAST(node != parent AS INT) AS depth"))
+    pointers = stage(links.selectExpr("node", "parent AS root", f"IF(node = parent, 0, {length}) AS depth"))
     children = pointers.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("children"))
     parents = _resolve(stage(pointers.join(children, "node")))
     asked = join_group_summaries(pointers, _onward(parents, "children"), "root", "children")
@@ -31,12 +33,17 @@ def _resolve(pointers: DataFrame) -> DataFrame:
 
     Many rows come to point at the same root. These are plain joins of narrow rows, so Spark splits such a key.
     """
+    relay = Relay(pointers.sparkSession)
     while True:
-        moved = pointers
-        for _ in range(JUMPS_PER_STEP):
-            moved = moved.join(_onward(pointers), "root").selectExpr(
-                "node", "next AS root", "depth + further AS depth", "children", "further > 0 AS on_its_way"
-            )
-        pointers = stage(moved)
+        pointers = relay.advance(_jumped, pointers)
         if pointers.where("on_its_way").isEmpty():
             return pointers
+
+
+def _jumped(pointers: DataFrame) -> DataFrame:
+    moved = pointers
+    for _ in range(JUMPS_PER_STEP):
+        moved = moved.join(_onward(pointers), "root").selectExpr(
+            "node", "next AS root", "depth + further AS depth", "children", "further > 0 AS on_its_way"
+        )
+    return moved

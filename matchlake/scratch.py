@@ -1,10 +1,16 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
+Each has a lifetime. In a `Relay` it ends when the next result is written, in a `scratch_scope` with the block, and
+otherwise with the program.
+"""
+
+import atexit
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.files import Folder, NewFolder
@@ -12,6 +18,7 @@ from matchlake.files import Folder, NewFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[NewFolder]] = ContextVar("made_in_scope")
+_made_outside_scopes: list[NewFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder. It lasts to the end of the `scratch_scope`, or for good outside one."""
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
     folder = Folder(spark, shared_folder(spark)).new_subfolder(f"matchlake/{label}")
-    _made_in_scope.get([]).append(folder)
-    return folder.uri
+    _made_in_scope.get(_made_outside_scopes).append(folder)
+    return folder
+
+
+@atexit.register
+def _discard_leftovers() -> None:
+    """The JVM outlives a stopped session. If it has died, the folders are left to the shared folder's own expiry."""
+    with suppress(Py4JError, OSError):
+        while _made_outside_scopes:
+            _made_outside_scopes.pop().discard()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under the shared folder. It lasts to the end of the `scratch_scope`, or else of the program."""
+    return _new_folder(spark, label).uri
 
 
 @contextmanager
@@ -57,3 +76,24 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Relay:
+    """A chain of steps of which each needs only the result of the one before. So only two results exist at a time."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._held = spark, None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Stage the rows that the step gives. Then remove what it staged on the way, and the result before it.
+
+        If the step fails, the result before it stays.
+        """
+        folder = _new_folder(self._spark, "stage")
+        with scratch_scope(), folder.discarded_on_error():
+            rows = step(*arguments)
+            rows.write.parquet(folder.uri)
+        if self._held:
+            self._held.discard()
+        self._held = folder
+        return self._spark.read.schema(rows.schema).parquet(folder.uri)

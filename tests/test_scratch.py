@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from matchlake.scratch import scratch_scope, shared_folder, stage
+from matchlake import scratch
+from matchlake.scratch import Relay, scratch_scope, shared_folder, stage
 from matchlake.session import tuned
 from tests.support import files_under
 
@@ -41,6 +42,25 @@ def test_a_scope_removes_its_own_folders_and_no_others(spark):
     assert earlier.count() == 3
 
 
+def test_a_relay_holds_only_its_last_good_result(spark):
+    folder, relay, rows = Path(shared_folder(spark), "matchlake", "stage"), Relay(spark), stage(spark.range(3))
+    before = set(folder.iterdir())
+    for _ in range(3):
+        rows = relay.advance(lambda own: stage(own).union(own), rows)
+        assert len(set(folder.iterdir()) - before) == 1
+    with pytest.raises(ZeroDivisionError):
+        relay.advance(lambda: stage(rows).limit(1 // 0))
+    assert rows.count() == 24 and len(set(folder.iterdir()) ^ before) == 1
+
+
+def test_what_no_scope_owns_goes_when_the_program_ends(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_made_outside_scopes", [])
+    before = files_under(Path(shared_folder(spark), "matchlake"))
+    stage(spark.range(3))
+    scratch._discard_leftovers()
+    assert files_under(Path(shared_folder(spark), "matchlake")) == before
+
+
 def test_tuning_puts_the_sessions_own_settings_back(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "7"}
     before = spark.conf.getAll
