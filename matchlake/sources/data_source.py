@@ -7,6 +7,10 @@
 For matches, `after` is the cursor, and any other option is a code that the column of its name must have.
 They are options and not pushed-down filters because Spark 4.1 keeps applying a filter that was once pushed into
 a Python source to later, unfiltered reads of the same DataFrame.
+
+Partitions are planned by row count. None has more than `pages_per_commit` pages, so that is all a lost task costs.
+Spark runs as many of them at a time as it has cores. To keep within the service's `connections` on a large cluster,
+read it as a stream or load it with `backfill`.
 """
 
 from collections.abc import Iterator
@@ -20,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from matchlake.operators.cursor import FIRST_CURSOR
 from matchlake.schemas import HEROES, MATCHES
-from matchlake.sources.remote import HERO_REQUEST, fetch_pages, key_ranges, match_request, next_slice
+from matchlake.sources.remote import HERO_REQUEST, bounded_ranges, fetch_pages, match_request, next_slice
 from matchlake.sources.service import Request, Service
 
 FORMAT = "match_service"
@@ -34,8 +38,8 @@ class _RangeReader:
         self.request = replace(request, columns=tuple(schema.names))
 
     def _split(self, request: Request) -> list[InputPartition]:
-        ranges = key_ranges(self.service, request, self.service.connections)
-        return [InputPartition(part) for part in ranges or [request]]
+        nothing = replace(request, through=request.after)
+        return [InputPartition(part) for part in bounded_ranges(self.service, request) or [nothing]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return fetch_pages(self.service, partition.value, self.schema)
