@@ -29,6 +29,15 @@ class Folder:
         """Whether there is a file or a folder of this name."""
         return self._fs.exists(self._at(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        entries = self._fs.listStatus(self._root) if self._fs.exists(self._root) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def written_at(self, name: str) -> float:
+        """When the file was written, in Unix seconds."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))
@@ -65,6 +74,17 @@ class NewFolder:
         """Remove the folder with all that this run wrote into it."""
         self._fs.delete(self._path, True)
 
+    def discard_all_but(self, kept: set[str], parents: set[str]) -> int:
+        """Remove what this run wrote here, but for the `kept` paths and their `parents`. Returns the bytes freed."""
+        if self.uri in kept or not self._fs.exists(self._path):
+            return 0
+        if self.uri in parents:
+            inside = (NewFolder(self._fs, entry.getPath()) for entry in self._fs.listStatus(self._path))
+            return sum(own.discard_all_but(kept, parents) for own in inside)
+        size = self._fs.getContentSummary(self._path).getLength()
+        self.discard()
+        return size
+
     @contextmanager
     def discarded_on_error(self) -> Iterator[None]:
         """Remove the folder if the block raises."""

@@ -1,10 +1,15 @@
 """Run any Spark SQL text on the two stored tables."""
 
+from threading import RLock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.reports.appearances import hero_appearances, pair_appearances
 from matchlake.sources.tables import matches_and_heroes
 
+# All threads of a session share its views, so none may replace them while another resolves a query.
+_views_in_use = RLock()
+
 # A match counts for a kind at its first hero of that kind, which saves the shuffle of COUNT(DISTINCT match_id).
 PLAY_BY_KIND_OF_HERO = """
 WITH kinds AS (
@@ -38,8 +43,9 @@ GROUP BY primary_attr, attack_type
 
 def register_views(matches: DataFrame, heroes: DataFrame) -> None:
     """Offer the tables to the session's SQL as `public_matches` and `heroes`."""
-    matches.createOrReplaceTempView("public_matches")
-    heroes.createOrReplaceTempView("heroes")
+    with _views_in_use:
+        matches.createOrReplaceTempView("public_matches")
+        heroes.createOrReplaceTempView("heroes")
 
 
 def register_bridge_views(matches: DataFrame, heroes: DataFrame) -> None:
@@ -50,8 +56,9 @@ def register_bridge_views(matches: DataFrame, heroes: DataFrame) -> None:
 
 def query_tables(matches: DataFrame, heroes: DataFrame, sql: str) -> DataFrame:
     """The rows of a query on those two views."""
-    register_views(matches, heroes)
-    return matches.sparkSession.sql(sql)
+    with _views_in_use:
+        register_views(matches, heroes)
+        return matches.sparkSession.sql(sql)
 
 
 def run_adhoc_sql(spark: SparkSession, data_dir: str, sql: str = PLAY_BY_KIND_OF_HERO) -> DataFrame:

@@ -1,7 +1,7 @@
 """The input tables of a data folder, read with their declared schemas.
 
 A table named `t` is the Parquet file, or the folder of Parquet files, `<data_dir>/t.parquet`. A store serves
-as a data folder too, so every report can run on synced matches.
+as a data folder too, so every report can run on synced matches. Its `public_matches` includes the archived ones.
 """
 
 import posixpath
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
 from matchlake.files import Folder
+from matchlake.store.history import LIVE, MatchHistory
 from matchlake.store.table import Table
 
 SCHEMAS = {
@@ -27,15 +28,24 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table | MatchHistory:
+    """The table as a store keeps it. It does not exist if the folder is a plain one."""
+
+    def table(own: str) -> Table:
+        return Table(spark, posixpath.join(data_dir, own))
+
+    return MatchHistory(table) if name == LIVE else table(name)
+
+
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The files and folders that hold the table, in a store or in a plain data folder."""
-    stored = Table(spark, posixpath.join(data_dir, name))
+    stored = stored_table(spark, data_dir, name)
     return stored.paths if stored.exists else [table_path(data_dir, name)]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of this name."""
-    stored = Table(spark, posixpath.join(data_dir, name))
+    stored = stored_table(spark, data_dir, name)
     return stored.read() if stored.exists else spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

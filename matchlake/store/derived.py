@@ -5,30 +5,46 @@ So an update that is repeated, or resumed after a stop, applies every change exa
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from matchlake.functions.rates import sums
 from matchlake.store.table import Table
+from matchlake.store.versions import VersionExpiredError
 
 
-def unapplied_changes(derived: Table, source: Table) -> DataFrame | None:
+class Source(Protocol):
+    """What a derived table can follow: a table, or the whole history of a store."""
+
+    version: int
+
+    def read(self) -> DataFrame: ...
+
+    def changes_since(self, version: int) -> DataFrame: ...
+
+
+def unapplied_changes(derived: Table, source: Source) -> DataFrame | None:
     """The source's signed changes that `derived` lacks; None if it is up to date."""
     reflected = derived.notes.get("source_version", 0)
     return None if reflected == source.version else source.changes_since(reflected)
 
 
-def update_tally(counts: Table, source: Table, tally: Callable[[DataFrame, str], DataFrame]) -> Table:
+def update_tally(counts: Table, source: Source, tally: Callable[[DataFrame, str], DataFrame]) -> Table:
     """Keep `counts` equal to the `wins` and `total` that `tally` finds in all of the source's matches.
 
-    `tally` takes matches and the name of a column within whose values it counts.
+    `tally` takes matches and the name of a column within whose values it counts. Counts that have fallen so far
+    behind that the changes since have expired are made anew.
     """
-    changes = unapplied_changes(counts, source)
-    if changes is None:
+    if counts.notes.get("source_version", 0) == source.version:
         return counts
-    by_sign = tally(changes if counts.exists else source.read().selectExpr("*", "1 AS sign"), "sign")
+    try:
+        changes = unapplied_changes(counts, source) if counts.exists else None
+    except VersionExpiredError:
+        changes = None
+    by_sign = tally(source.read().selectExpr("*", "1 AS sign") if changes is None else changes, "sign")
     keys = by_sign.drop("sign", "wins", "total").columns
     updated = by_sign.selectExpr(*keys, "sign * wins AS wins", "sign * total AS total")
-    if counts.exists:
+    if changes is not None:
         updated = updated.unionByName(counts.read()).groupBy(keys).agg(*sums("wins", "total")).where("total > 0")
     return counts.replace(updated, source_version=source.version)

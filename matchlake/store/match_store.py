@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlake.files import NewFolder
 from matchlake.operators.cursor import FIRST_CURSOR, cursor_of
-from matchlake.operators.keys import key_violations
+from matchlake.operators.keys import key_violations, rows_with_keys
 from matchlake.schemas import HEROES, MATCHES, conform
 from matchlake.scratch import materialize, scratch_folder
 from matchlake.sources.tables import table_paths
+from matchlake.store.bundle import Bundle
+from matchlake.store.history import MatchHistory
 from matchlake.store.table import Table
 
 log = logging.getLogger(__name__)
@@ -46,11 +49,16 @@ class Load:
 
 
 class MatchStore:
-    """The tables `public_matches` and `heroes` in one folder, as they were when the store was opened."""
+    """The tables `public_matches` and `heroes` in one folder, as they were when the store was opened.
+
+    `matches` is the live table alone, and `history` adds the archive. Keys are unique over the whole history.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.matches = self.table("public_matches")
+        self._written: dict[str, list[NewFolder]] = {}
+        self.history = MatchHistory(self.table)
+        self.matches = self.history.live
         self.heroes = self.table("heroes")
         self._cursor_by_version: dict[int, int] = {}
 
@@ -63,8 +71,18 @@ class MatchStore:
         return store
 
     def table(self, name: str) -> Table:
-        """A table in the store's folder. Reports and logs lie there too."""
-        return Table(self.spark, posixpath.join(self.path, name))
+        """A table in the store's folder. Counts and logs lie there too."""
+        return Table(self.spark, posixpath.join(self.path, name), self._written.setdefault(name, []))
+
+    def reports(self) -> Bundle:
+        """The published reports. Their notes name the one state of the store that they all describe."""
+        return Bundle(self.spark, posixpath.join(self.path, "reports"), self._written.setdefault("reports", []))
+
+    def unstored(self, matches: DataFrame) -> DataFrame:
+        """Of some already computed matches, those whose id is neither live nor archived."""
+        (lowest,) = matches.agg(F.min("match_id")).first()
+        stored = rows_with_keys(self.history.read(from_id=lowest).select("match_id"), matches.select("match_id"))
+        return matches.join(stored, "match_id", "left_anti")
 
     def cursor(self) -> int:
         """The largest stored `match_id`, or 0. What the last load noted only serves to skip the older files."""
@@ -97,7 +115,8 @@ class MatchStore:
             if rows == 0:
                 return progress
             if keys < rows or lowest <= before:
-                violations = materialize(key_violations(written, self.matches.read(), "match_id", *evidence))
+                stored = self.history.read(from_id=lowest)
+                violations = materialize(key_violations(written, stored, "match_id", *evidence))
                 if not violations.isEmpty():
                     raise KeyViolationError(violations)
             load = Load(before, rows, max(before, highest))
@@ -106,6 +125,8 @@ class MatchStore:
         schema = StructType([*MATCHES, *(batch.schema[name] for name in origin)])
         appended = self.matches.append(conform(batch, schema), check_keys)
         load = Load(**self.matches.notes["load"]) if appended else Load(before, 0, before)
+        if load.cursor_after > FIRST_CURSOR:
+            self._cursor_by_version = {self.matches.version: load.cursor_after}
         log.info("Loaded %d matches; the cursor went from %d to %d", load.rows_loaded, before, load.cursor_after)
         return load
 

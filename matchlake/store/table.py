@@ -1,8 +1,8 @@
 """A Parquet table that readers see either before a change or after it.
 
 Spark writes every change into a new folder, which becomes visible when the next version lists it. Published
-files are never altered or removed, so a job that stops halfway changes nothing, and a running reader keeps
-the version that it opened.
+files are never altered, so a job that stops halfway changes nothing, and a running reader keeps the version
+that it opened until that expires.
 """
 
 import posixpath
@@ -20,7 +20,12 @@ from matchlake.store.versions import (
     FIRST_VERSION,
     VERSION_FOLDER,
     Version,
+    VersionExpiredError,
+    has_expired,
+    mark_expired,
     newest_number,
+    number_at,
+    oldest_readable,
     read_version,
     write_version,
 )
@@ -35,12 +40,15 @@ Check = Callable[[DataFrame], dict | None]
 class Table:
     """The table at `path`, pinned to the version found on opening or since published through this object.
 
-    Each write publishes the next version, so it fails if another writer got there first.
+    Each write publishes the next version, so it fails if another writer got there first. `written` gathers the folders
+    that this run makes for the table, and may be shared by all the objects through which it does.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, written: list[NewFolder] | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.uri = self._folder.uri
+        self._written = [] if written is None else written
         self._current = read_version(self._folder, newest_number(self._folder))
 
     @property
@@ -67,9 +75,9 @@ class Table:
 
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         """The rows of this or an earlier version. A wider `schema` reads further columns, null where not stored."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table at {self._folder.uri}")
-        return self._scan(self.paths if version is None else read_version(self._folder, version).paths, schema)
+        number = self.version if version is None else version
+        self._require_readable(number)
+        return self._scan(self.at(number).paths, schema)
 
     def read_stored(self) -> DataFrame:
         """The rows with their origin columns, which every rewrite has to keep."""
@@ -80,13 +88,22 @@ class Table:
         reader = self.spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", "36500d")
         return reader.text(f"{self._folder.uri}/{VERSION_FOLDER}")
 
+    def at(self, number: int) -> Version:
+        """The version of this number."""
+        return self._current if number == self.version else read_version(self._folder, number)
+
+    def version_at(self, moment: float) -> int:
+        """The number of the oldest version that a read begun at this Unix time, or since, can be using."""
+        return number_at(self._folder, moment, self.version)
+
     def history(self, after: int = 0) -> list[Version]:
         """The versions after that one, oldest first."""
-        return [read_version(self._folder, number) for number in range(after + 1, self.version + 1)]
+        return [self.at(number) for number in range(after + 1, self.version + 1)]
 
-    def changes_since(self, version: int) -> DataFrame:
+    def changes_since(self, version: int, through: int | None = None) -> DataFrame:
         """The rows added since that version with `sign` 1, and those removed with -1. No other row is read."""
-        later = self.history(after=version)
+        self._require_readable(max(version, FIRST_VERSION))
+        later = [self.at(number + 1) for number in range(version, through or self.version)]
         added = self._scan([path for step in later for path in step.added])
         removed = self._scan([path for step in later for path in step.removed])
         return added.selectExpr("*", "1 AS sign").union(removed.selectExpr("*", "-1 AS sign"))
@@ -110,10 +127,10 @@ class Table:
         folder = self._write(same_rows, partition_by)
         self._publish(self._current.schema, self._checked(folder, same_rows.schema, check), paths=[folder.uri])
 
-    def append(self, rows: DataFrame, check: Check | None = None) -> int:
+    def append(self, rows: DataFrame, check: Check | None = None, **notes) -> int:
         """Add rows without touching the stored ones, and return their number."""
         folder = self._write(rows)
-        return self._add(folder, rows.schema, self._checked(folder, rows.schema, check), self.paths, removed=[])
+        return self._add(folder, rows.schema, notes | self._checked(folder, rows.schema, check), self.paths, removed=[])
 
     def merge(self, rows: DataFrame, key: str, stale_keys: DataFrame | None = None, **notes) -> int:
         """Put `rows` in the place of the stored rows with the same integer `key`, or with one of `stale_keys`.
@@ -137,6 +154,38 @@ class Table:
             notes["top_key"] = max(top, self.notes.get("top_key", top))
         return self._add(folder, rows.schema, notes, kept, removed)
 
+    def restore(self, version: int, **notes) -> None:
+        """Publish the rows of an earlier version anew, unless that would change nothing. No file is copied."""
+        self._require_readable(version)
+        paths = self.at(version).paths
+        if paths != self.paths or not notes.items() <= self.notes.items():
+            added, removed = sorted(set(paths) - set(self.paths)), sorted(set(self.paths) - set(paths))
+            self._publish(self._current.schema, notes, paths=paths, added=added, removed=removed)
+
+    def needed_paths(self) -> set[str]:
+        """The files and folders of all versions that have not expired, and of the changes between them."""
+        oldest, needed = oldest_readable(self._folder), set()
+        for step in map(self.at, range(oldest, newest_number(self._folder) + 1)):
+            needed.update(step.paths, step.added + step.removed if step.number > oldest else ())
+        return needed
+
+    def expire_before(self, version: int) -> int:
+        """Give up the earlier versions, remove what this run wrote for them alone, and return its size in bytes."""
+        mark_expired(self._folder, min(version, self.version))
+        if not self._written:
+            return 0
+        needed = self.needed_paths()
+        parents = {parent for path in needed for parent in _with_parents(path)}
+        freed = sum(folder.discard_all_but(needed, parents) for folder in self._written)
+        self._written[:] = [folder for folder in self._written if folder.uri in parents]
+        return freed
+
+    def _require_readable(self, version: int) -> None:
+        if not self.exists:
+            raise FileNotFoundError(f"No table at {self.uri}")
+        if has_expired(self._folder, version):
+            raise VersionExpiredError(f"Version {version} of {self.uri} has expired")
+
     def _take_out(self, keys: DataFrame) -> tuple[list[str], list[str]]:
         """Paths that hold the stored rows without these keys, and paths that hold those with them."""
         stored = self.read()
@@ -170,8 +219,12 @@ class Table:
             self._publish(self._current.schema or schema, notes, paths=kept + added, added=added, removed=removed)
         return count
 
+    def _new_folder(self) -> NewFolder:
+        self._written.append(self._folder.new_subfolder(DATA_FOLDER))
+        return self._written[-1]
+
     def _write(self, rows: DataFrame, *partition_by: str, **options) -> NewFolder:
-        folder = self._folder.new_subfolder(DATA_FOLDER)
+        folder = self._new_folder()
         with folder.discarded_on_error():
             rows.write.options(**options).partitionBy(*partition_by).parquet(folder.uri)
         return folder
@@ -204,9 +257,14 @@ def _with_parents(path: str) -> Iterator[str]:
         path = path.rpartition("/")[0]
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The path `name` under `out_dir`, or a new one in the scratch folder if there is no `out_dir`."""
+    return posixpath.join(out_dir, name) if out_dir else scratch_folder(spark, name)
+
+
 def open_table(spark: SparkSession, out_dir: str | None, name: str) -> Table:
-    """The table `name` under `out_dir`, or a new one in the scratch folder if there is no `out_dir`."""
-    return Table(spark, posixpath.join(out_dir, name) if out_dir else scratch_folder(spark, name))
+    """The table at that `output_path`."""
+    return Table(spark, output_path(spark, out_dir, name))
 
 
 def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reports that stay current while matches arrive."""
 
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from matchlake.operators.synergy import has_evidence, rate_pairs, threshold_for
 from matchlake.operators.tallies import hero_tally, only_listed, pair_rows
 from matchlake.schemas import TEAMS
 from matchlake.scratch import materialize
-from matchlake.sources.tables import read_table, stream_table
+from matchlake.sources.tables import read_table, stored_table, stream_table
 from matchlake.store.derived import update_tally
 from matchlake.store.table import Table
 from matchlake.streaming.runner import StreamJob, fold_into
@@ -52,17 +51,18 @@ def follow_matches(
 
     `tally` counts `wins` and `total` in matches, within any further columns that it is given, and `report_on` turns
     the counts of all matches into the report. Files are counted in Spark's own state. A store is followed by its
-    published changes, so corrections are taken back and a compaction counts nothing twice.
+    published changes, so corrections are taken back, and neither compaction nor archiving changes the report.
     """
-    report, stored_path = job.table("report"), posixpath.join(data_dir, "public_matches")
-    if not (stored := Table(job.spark, stored_path)).exists:
+    report = job.table("report")
+    if not (stored := stored_table(job.spark, data_dir, "public_matches")).exists:
         counts = tally(stream_table(job.spark, data_dir, "public_matches", files_per_batch))
         return job.run(counts, lambda so_far: report.replace(report_on(materialize(so_far))), report, mode="complete")
 
     def update(_: DataFrame) -> None:
-        report.replace(report_on(update_tally(job.table("counts"), Table(job.spark, stored_path), tally).read()))
+        history = stored_table(job.spark, data_dir, "public_matches")
+        report.replace(report_on(update_tally(job.table("counts"), history, tally).read()))
 
-    return job.run(stored.version_stream(), update, report)
+    return job.run(stored.live.version_stream(), update, report)
 
 
 def stream_pair_synergy(job: StreamJob, data_dir: str, files_per_batch: int | None = None) -> Table:
