@@ -7,7 +7,7 @@ from matchlake.operators.tallies import pair_tally
 from matchlake.plans.quality.validation import validate_matches
 from matchlake.plans.sync.corrections import merge_corrections, update_pair_counts, with_actions
 from matchlake.plans.sync.from_feed import append_deliveries, incremental_sync
-from matchlake.plans.sync.from_pages import full_sync
+from matchlake.plans.sync.from_pages import full_sync, slices_to_do
 from matchlake.plans.sync.from_service import keyset_page, keyset_page_bounds, loadable
 from matchlake.plans.sync.heroes import refresh_heroes
 from matchlake.plans.sync.routine import publish_reports
@@ -15,12 +15,14 @@ from matchlake.sources.tables import matches_and_heroes, read_table
 from matchlake.store.match_store import Load, MatchStore
 from tests.support import (
     Stopped,
+    arrow_table,
     assert_matches_sql,
     delivery,
     files_under,
     frame,
     hero,
     ids,
+    land_file,
     match,
     page,
     stopping_at,
@@ -79,6 +81,21 @@ def test_a_stopped_sync_keeps_its_slices_and_does_not_decode_them_again(spark, t
     assert (report.load, ids(report.refused_match_pages, "page_id")) == (Load(20, 1, 30), [3, 5])
 
 
+def test_a_slice_reads_only_its_own_files_and_carries_the_digest_on(spark, tmp_path):
+    source = str(tmp_path / "saved at 100%")
+    for first in range(0, 6, 2):
+        land_file(source, "match_pages", arrow_table("match_pages", MATCH_PAGES[first : first + 2]))
+    pages = read_table(spark, source, "match_pages")
+    (whole,), (first, *rest) = slices_to_do(pages, None, 6), slices_to_do(pages, None, 2)
+    resumed = slices_to_do(pages, [first.through, first.digest], 2)
+    assert [(part.through, part.digest) for part in resumed] == [(4, rest[0].digest), (6, whole.digest)]
+    for file, part in zip(sorted(files_under(source)), slices_to_do(pages, None, 2), strict=True):
+        assert ids(part.pages, "page_id") == [part.through - 1, part.through]
+        # A later slice would fail on this deliberately corrupted file if it opened it.
+        file.write_text("unreadable")
+    assert part.digest == whole.digest
+
+
 def test_other_responses_with_the_same_numbers_are_not_taken_for_done(spark, tmp_path):
     store_dir = str(tmp_path / "store")
     for number in (1, 2):
@@ -135,7 +152,7 @@ def test_pair_counts_follow_the_changes_without_reading_the_old_matches(spark, s
         ("merge_match_corrections", "public_matches", 2),
         ("incremental_pair_counts", "pair_counts", 2),
         ("sync_and_publish_reports", "public_matches", 2),
-        ("sync_and_publish_reports", "hero_win_rate", 1),
+        ("sync_and_publish_reports", "reports", 1),
     ],
 )
 def test_a_stopped_job_gives_the_same_result_when_run_again(spark, awkward_dir, tmp_path, name, table, version):
@@ -150,7 +167,7 @@ def test_published_reports_equal_the_direct_ones(spark, awkward_dir):
     assert set(reports) == {"hero_match_count", "hero_win_rate", "pair_synergy"}
     for name, rows in reports.items():
         assert_matches_sql(name, rows, awkward_dir)
-        assert store.table(f"reports/{name}").notes == {"matches_version": 1, "heroes_version": 1}
+    assert store.reports().notes == {"matches_version": 1, "heroes_version": 1, "min_total": None}
 
 
 def test_each_planned_page_can_be_fetched_alone(spark, awkward_dir):
