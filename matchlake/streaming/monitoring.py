@@ -14,7 +14,7 @@ from matchlake.scratch import materialize, stage
 from matchlake.sources.tables import stream_table
 from matchlake.store.derived import unapplied_changes
 from matchlake.store.table import Table
-from matchlake.streaming.runner import StreamJob, fold_into
+from matchlake.streaming.runner import LateDeliveryError, StreamJob, fold_into
 
 CHANGE_LOG = StructType(
     [
@@ -92,16 +92,43 @@ def new_changes(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def stream_match_changes(feed: DataFrame, job: StreamJob) -> Table:
-    """Append to the table `changes` each match's first delivery and each one that differs from the one before.
+def _revise_log(log: Table, seen: DataFrame, match_ids: DataFrame, **notes) -> None:
+    """Derive the entries of these matches anew from all their deliveries, and replace those that differ."""
+    old = stage(rows_with_keys(log.read(), match_ids))
+    new = stage(new_changes(rows_with_keys(seen, match_ids), old.limit(0)))
+    log.merge(new.subtract(old), "delivery_id", stage(old.subtract(new).select("delivery_id")), **notes)
 
-    A match's deliveries may be in any order within a batch, but must land in order from batch to batch.
+
+def stream_match_changes(feed: DataFrame, job: StreamJob, append_only: bool = False) -> Table:
+    """Keep in the table `changes` each match's first delivery and each one that differs from the one before.
+
+    The log is the same in whatever order the deliveries land. A batch beyond all earlier ones is appended to it. One
+    that is not may turn a repeat into a change, or the reverse, so the entries of its matches are revised from the
+    table `deliveries`. With `append_only`, such a batch raises LateDeliveryError instead and leaves the log as it is.
     """
-    log = job.table("changes").create(CHANGE_LOG)
     deliveries = feed.where("match_id IS NOT NULL").select(
         "delivery_id", "match_id", "seen_at", match_values().alias("sent")
     )
-    return job.run(deliveries, lambda batch: log.append(new_changes(batch, log.read())), log)
+    seen, log = job.table("deliveries").create(deliveries.schema), job.table("changes").create(CHANGE_LOG)
+
+    def update(batch: DataFrame) -> None:
+        known = rows_with_keys(seen.read().select("delivery_id"), batch.select("delivery_id"))
+        seen.append(batch.distinct().join(known, "delivery_id", "left_anti"))
+        if (fresh := unapplied_changes(log, seen)) is None:
+            return
+        first, last = fresh.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        if last is None:
+            return
+        reached = log.notes.get("last_delivery", first)
+        notes = {"source_version": seen.version, "last_delivery": max(reached, last)}
+        if first >= reached:
+            log.append(new_changes(fresh.drop("sign"), log.read()), **notes)
+        elif append_only:
+            raise LateDeliveryError(f"Delivery {first} landed after delivery {reached} was logged")
+        else:
+            _revise_log(log, seen.read(), fresh.select("match_id"), **notes)
+
+    return job.run(deliveries, update, log)
 
 
 def _first_and_first_decided(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from matchlake.plans.quality.compaction import compact_matches_by_day
 from matchlake.sources.tables import stream_table
 from matchlake.store.match_store import Load, MatchStore
 from matchlake.store.table import Table
-from matchlake.streaming.runner import fold_into
+from matchlake.streaming.monitoring import stream_match_changes
+from matchlake.streaming.runner import StreamJob, fold_into
 from tests.support import (
     START,
     arrow_table,
@@ -105,6 +106,27 @@ def test_waiting_files_load_in_poll_order_and_a_file_that_comes_too_late_is_an_e
         landing.run()
 
 
+def test_the_change_log_is_the_same_whatever_the_order_of_the_files(spark, awkward, awkward_dir, tmp_path):
+    landing = Landing(spark, tmp_path, "stream_match_changes")
+    for part in three_parts(awkward["match_feed"], order=None):
+        landing.land(part)
+    with stopping_at("changes", 3), pytest.raises(StreamingQueryException, match="Stopped"):
+        landing.run()
+    assert_matches_sql("stream_match_changes", landing.run(), awkward_dir)
+
+
+def test_a_late_delivery_turns_a_repeat_into_a_change_unless_the_log_is_append_only(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "stream_match_changes")
+    landing.land([delivery(1, 1, match(7)), delivery(3, 3, match(7))])
+    landing.land([delivery(2, 2, match(7, duration=1))])
+    job = StreamJob.under(spark, landing.out_dir, "stream_match_changes")
+    with pytest.raises(StreamingQueryException, match="LateDeliveryError"):
+        stream_match_changes(stream_table(spark, landing.data_dir, "match_feed", 1), job, append_only=True)
+    assert tuples(job.table("changes").read(), "delivery_id") == [(1,)]
+    log = tuples(landing.run(), "delivery_id", "version", "changed_columns")
+    assert log == [(1, 1, None), (2, 2, "duration"), (3, 3, "duration")]
+
+
 @pytest.mark.parametrize("name", ["stream_pair_synergy", "stream_trending_heroes"])
 def test_a_report_follows_a_store_through_syncs_corrections_and_compaction(spark, awkward, awkward_dir, tmp_path, name):
     store = MatchStore.ensure(spark, str(tmp_path / "store"))
