@@ -20,16 +20,21 @@ from matchlake.plans.sync.from_pages import full_sync
 from matchlake.plans.sync.from_service import look_back, refetch_ranges, sync_from_service
 from matchlake.plans.sync.retention import MAX_AGE, archive_old_matches
 from matchlake.plans.sync.routine import publish_reports
+from matchlake.plans.sync.upkeep import maintain_store
 from matchlake.scratch import scratch_scope
 from matchlake.session import build_session
 from matchlake.sources.archive import endpoint_at
 from matchlake.sources.service import Service
 from matchlake.sources.tables import matches_and_heroes, read_table
+from matchlake.store.expiry import KEEP_SECONDS, expire_versions, expired_files
 from matchlake.store.match_store import MatchStore
 from matchlake.streaming.ingest import follow_service
 
 RECENT_LOADS = 10
 
+# The published reports, each with the column whose largest values come first.
+REPORT_ORDERS = {"hero_match_count": "Count", "hero_win_rate": "Win_Rate", "pair_synergy": "synergy"}
+
 POSITIONALS = {
     "service": "the service's HTTP address, or a folder with a Parquet copy of its tables",
     "source": "a folder of input tables",
@@ -61,10 +66,18 @@ def _sync(args: argparse.Namespace) -> None:
     if args.lookback:
         print(look_back(store, service, args.lookback, codes))
     print(sync_from_service(store, service, codes))
-    if args.publish:
-        publish_reports(store)
+
+    def after_load(loaded: MatchStore) -> None:
+        if args.archive_days is not None:
+            archive_old_matches(loaded, args.archive_days * DAY)
+        if args.publish:
+            publish_reports(loaded)
+        if args.keep_days is not None:
+            expire_versions(loaded, args.keep_days * DAY)
+
+    after_load(store)
     if args.every:
-        follow_service(store, service, codes, args.every, publish_reports if args.publish else None)
+        follow_service(store, service, codes, args.every, after_load)
 
 
 def _sync_pages(args: argparse.Namespace) -> None:
@@ -109,10 +122,32 @@ def _publish(args: argparse.Namespace) -> None:
         print(f"{name}: {rows.count()} rows")
 
 
+def _report(args: argparse.Namespace) -> None:
+    """Show one of the published reports."""
+    rows = MatchStore(build_session(), args.store).reports().members()[args.report]
+    _deliver(rows.orderBy(rows[REPORT_ORDERS[args.report]].desc(), *rows.columns), args)
+
+
+def _maintain(args: argparse.Namespace) -> None:
+    """Merge the feed, archive old matches, publish the reports and let replaced data expire."""
+    store = MatchStore.ensure(build_session(), args.store)
+    maintain_store(store, read_table(store.spark, args.source, "match_feed"), args.days * DAY, args.keep_days * DAY)
+    _status(args)
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Give up old versions, and list the files that can now be removed."""
+    store = MatchStore(build_session(), args.store)
+    expire_versions(store, args.keep_days * DAY)
+    _deliver(expired_files(store, args.keep_days * DAY).orderBy("path"), args)
+
+
 def _status(args: argparse.Namespace) -> None:
     """Show the store's size, its cursor and its last loads."""
     store = MatchStore(build_session(), args.store)
-    print(f"{store.matches.read().count()} matches, {store.heroes.read().count()} heroes, cursor {store.cursor()}")
+    live, archived = store.matches.read().count(), store.history.archived_count
+    print(f"{live + archived} matches, {store.heroes.read().count()} heroes, cursor {store.cursor()}")
+    print(f"{live} matches are live and {archived} archived")
     for load in store.loads()[-RECENT_LOADS:]:
         print(load)
 
@@ -165,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--pages-per-commit", type=int, help="publish a long load after every so many pages")
     sync.add_argument("--lookback", type=int, help="first ask again for this many ids up to the cursor")
     sync.add_argument("--publish", action="store_true", help="update the standard reports after each load")
+    sync.add_argument("--archive-days", type=int, help="after each load, archive matches older than so many days")
+    sync.add_argument("--keep-days", type=float, help="after each load, expire data replaced so many days ago")
     sync.add_argument("--every", help='keep polling at this interval, such as "5 minutes"')
     command("sync-pages", _sync_pages, "source", "store")
     sync_feed = command("sync-feed", _sync_feed, "source", "store")
@@ -180,15 +217,21 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = command("compact", _compact, "store")
     archive = command("archive", _archive, "store")
-    archive.add_argument("--days", type=int, default=MAX_AGE // DAY, help="keep the matches of so many days live")
+    maintain, expire = command("maintain", _maintain, "source", "store"), command("expire", _expire, "store")
+    for subparser in (archive, maintain):
+        subparser.add_argument("--days", type=int, default=MAX_AGE // DAY, help="keep the matches of so many days live")
+    for subparser in (maintain, expire):
+        subparser.add_argument("--keep-days", type=float, default=KEEP_SECONDS / DAY, help="keep replaced data so long")
     publish = command("publish", _publish, "store")
     publish.add_argument("--min-total", type=int, help="a pair needs more matches than this")
+    report = command("report", _report, "store")
+    report.add_argument("report", choices=REPORT_ORDERS)
     command("status", _status, "store")
     sql = command("sql", _sql, "data", "query")
     command("jobs", _list_jobs)
     run = command("run", _run, "job", "data")
     run.add_argument("options", nargs="*", type=_option, metavar="option=value", help="an option of the job")
-    for subparser in (compact, sql, run):
+    for subparser in (compact, expire, report, sql, run):
         subparser.add_argument("--rows", type=int, default=200, help="rows to print")
         subparser.add_argument("--save", help="write the whole result to this new Parquet folder instead")
     return parser

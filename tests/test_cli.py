@@ -30,7 +30,7 @@ def test_sync_correct_compact_and_report(spark, command, tmp_path):
     source = write_tables(tmp_path / "source", public_matches=matches, heroes=HEROES, match_feed=feed)
     store = tmp_path / "store"
     assert "rows_loaded=2" in command("sync", source, store, "--page-size", 1, "--lookback", 5, "--publish")
-    assert (store / "reports" / "pair_synergy").is_dir()
+    assert re.search(r"Hero 1 +\|1 +\|1 +\|2 +\|50.0", command("report", store, "hero_win_rate"))
     assert "Merged 1 matches" in command("sync-feed", source, store, "--corrections")
     assert "2024-01-01" in command("compact", store)
     assert "Archived 0 matches" in command("archive", store, "--days", 1)
@@ -42,6 +42,17 @@ def test_sync_correct_compact_and_report(spark, command, tmp_path):
     assert tuples(saved.where("id1 = 9"), "id2", "pair_win_rate", "total") == [(10, 100.0, 1)]
 
 
+def test_an_archived_store_is_maintained_queried_and_expired(command, tmp_path):
+    matches, feed = [match(1, start_time=5), match(2)], [delivery(1, 1, match(1, start_time=5, duration=77))]
+    source = write_tables(tmp_path / "source", public_matches=matches, heroes=HEROES, match_feed=feed)
+    store = tmp_path / "store"
+    command("sync", source, store, "--archive-days", 1, "--keep-days", 0)
+    assert "1 matches are live and 1 archived" in command("maintain", source, store)
+    assert "|2077 " in command("sql", store, "SELECT sum(duration) FROM public_matches")
+    assert ".parquet" not in command("expire", store)
+    assert "|archived_matches " in command("expire", store, "--keep-days", 0)
+
+
 def test_refetch_recovers_what_a_failed_response_lost(spark, command, tmp_path):
     pages = [page(1, [match(1)]), page(2, None, http_status=503), page(3, [match(3)])]
     tables = {"public_matches": [match(1), match(2), match(3)], "match_pages": pages, "hero_pages": [page(1, HEROES)]}
