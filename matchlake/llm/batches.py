@@ -1,17 +1,34 @@
 """Vectorised work inside tasks, in portions of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Work on text needs some twenty times its size. A portion has this many bytes at most, or is one longer text.
 PORTION_BYTES = 2 << 20
 
 
+class _WithItsClasses:
+    """Unpickles as the value itself. A broadcast would refer to the value's classes by name, which executors lack."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to each executor once, along with whatever it needs of this package."""
+    return spark.sparkContext.broadcast(_WithItsClasses(model))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

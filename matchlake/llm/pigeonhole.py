@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.batches import portions, ranges, whole_groups
+from matchlake.llm.batches import portions, ranges, share, whole_groups
 from matchlake.llm.components import LINKS, contracted
 from matchlake.operators.partitioning import broadcast_if_small
 from matchlake.scratch import stage
@@ -210,7 +210,7 @@ def hamming_links(nodes: DataFrame, distance: int, partition_count: int | None =
         raise ValueError(f"The search needs 2 to {BITS} partitions and a distance of 0 or more")
     partitions = group_bits(_summed(nodes, _joint_bit_counts), size, count)
     # The model's size depends on the number of bits alone.
-    model = nodes.sparkSession.sparkContext.broadcast(CostModel(nodes, size, partitions, distance))
+    model = share(nodes.sparkSession, CostModel(nodes, size, partitions, distance))
 
     def enumerate_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (entries for batch in batches for entries in _entries(batch, model.value))

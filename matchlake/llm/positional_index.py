@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.batches import offsets_of, owners_of, portions, ranges, text_portions
+from matchlake.llm.batches import offsets_of, owners_of, portions, ranges, share, text_portions
 from matchlake.llm.tables import one_row_per_id
 from matchlake.llm.words import ALPHANUMERIC, Words
 from matchlake.scratch import stage
@@ -168,7 +168,7 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     spark = index.sparkSession
     terms, phrases = _phrases(items.toArrow(), window)
     codes = pa.table({"term": pa.concat_arrays([pa.array([DIRECTORY]), terms]), "code": np.arange(-1, len(terms))})
-    shared = spark.sparkContext.broadcast(phrases)
+    shared = share(spark, phrases)
 
     def search(rows: pa.Table) -> pa.Table:
         return SegmentSearch(rows, shared.value, slop).matches()
