@@ -16,17 +16,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.batches import offsets_of, owners_of, per_text, ranges, text_portions
+from matchlake.llm.batches import offsets_of, owners_of, per_text, ranges, share, text_portions
 from matchlake.llm.words import ALPHABETIC, Words
 
 UNDETERMINED = "und"
 REFERENCE_BYTES = 128 << 10
 
-# The most reference text of all languages together. The automata take about 20 times as much.
+# Many languages share this much reference text equally. The automata take about 20 times as much.
 MODEL_BYTES = 8 << 20
 
-# Texts are parsed in pieces of this length, side by side. Each piece opens a new phrase.
+# Texts are parsed in pieces of this length, side by side.
 PIECE_BYTES = 512
+# Two parses that start apart soon fall into step, so this many bytes before a piece nearly always give its true state.
+RUN_UP_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -97,23 +99,50 @@ class Pieces:
         self.sizes = np.minimum(offsets[self.owners + 1] - self.starts, PIECE_BYTES)
 
 
+class Lanes:
+    """Stretches of bytes laid out step by step, so that an automaton can walk all of them at once."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self._order = np.argsort(-sizes, kind="stable")
+        # With the longest stretches first, those that have a byte at a given step are a prefix of all.
+        self._active = np.searchsorted(-sizes[self._order], -np.arange(sizes.max(initial=0)))
+        starts = starts[self._order]
+        self._by_step = b"".join(data[starts[:lanes] + step].tobytes() for step, lanes in enumerate(self._active))
+
+    def walk(self, columns: bytes, table: np.ndarray, first_entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, the entry at which it ends and the number of phrases that it opens."""
+        symbols = np.frombuffer(self._by_step.translate(columns), np.uint8)
+        entries, phrases = first_entries[self._order], np.zeros(len(self._order), np.int32)
+        for offset, lanes in zip(offsets_of(self._active).tolist(), self._active.tolist()):
+            entries[:lanes] = table.take((entries[:lanes] >> 1) + symbols[offset : offset + lanes])
+            phrases[:lanes] += entries[:lanes] & 1
+        back = np.argsort(self._order)
+        return entries[back], phrases[back]
+
+
 def phrase_counts(texts: pa.Array, automata: list[Automaton]) -> np.ndarray:
-    """By language and text, the number of longest matches that the text falls into."""
-    pieces = Pieces(texts)
-    order = np.argsort(-pieces.sizes, kind="stable")
-    # With the longest pieces first, those that have a byte at a given step are a prefix of all.
-    active = np.searchsorted(-pieces.sizes[order], -np.arange(pieces.sizes.max(initial=0)))
-    starts = pieces.starts[order]
-    by_step = b"".join(pieces.data[starts[:lanes] + step].tobytes() for step, lanes in enumerate(active))
-    counts = []
+    """By language and text, the number of longest matches that the whole text falls into.
+
+    Each piece starts from the state that a short run-up suggests. Where the piece before it really ends in another
+    state, it is parsed again from that one, so the counts are exactly those of one pass over each text.
+    """
+    pieces, counts = Pieces(texts), []
+    goes_on = np.diff(pieces.owners, prepend=-1) == 0
+    run_ups = Lanes(pieces.data, pieces.starts - RUN_UP_BYTES, RUN_UP_BYTES * goes_on)
+    lanes = Lanes(pieces.data, pieces.starts, pieces.sizes)
     for automaton in automata:
         columns, table, start = automaton.parser()
-        symbols = np.frombuffer(by_step.translate(columns), np.uint8)
-        entries, phrases = np.full(len(order), start, np.int32), np.zeros(len(order), np.int32)
-        for offset, lanes in zip(offsets_of(active).tolist(), active.tolist()):
-            entries = table.take((entries[:lanes] >> 1) + symbols[offset : offset + lanes])
-            phrases[:lanes] += entries & 1
-        counts.append(np.bincount(pieces.owners[order], phrases, len(texts)))
+        firsts, _ = run_ups.walk(columns, table, np.full(len(goes_on), start, np.int32))
+        (lasts, phrases), moves = lanes.walk(columns, table, firsts), memoryview(table)
+        for piece in np.flatnonzero(goes_on & (firsts != np.roll(lasts, 1))).tolist():
+            while piece < len(goes_on) and goes_on[piece] and firsts[piece] != lasts[piece - 1]:
+                firsts[piece] = entry = int(lasts[piece - 1])
+                opened = 0
+                for symbol in pieces.data[pieces.starts[piece] :][: pieces.sizes[piece]].tobytes().translate(columns):
+                    entry = moves[(entry >> 1) + symbol]
+                    opened += entry & 1
+                lasts[piece], phrases[piece], piece = entry, opened, piece + 1
+        counts.append(np.bincount(pieces.owners, phrases, len(texts)))
     return np.array(counts)
 
 
@@ -145,12 +174,11 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = REFERENCE_BYTES) -
 
     The sample is drawn evenly from all the labelled text, and a repeated text counts once. Rows without a language
     or without a letter teach nothing. The languages come in the order of their number of rows, then of their names.
+    There may be any number of them: where their samples would exceed MODEL_BYTES, each gets an equal share of that.
     """
     labelled = labelled.selectExpr("CAST(lang AS STRING)", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    most = MODEL_BYTES // reference_bytes
-    languages = [row.lang for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most + 1)]
-    if len(languages) > most:
-        raise ValueError(f"More than {most} languages do not fit one model; choose a smaller reference_bytes")
+    languages = [row.lang for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    reference_bytes = min(reference_bytes, math.ceil(MODEL_BYTES / max(len(languages), 1)))
 
     def narrow(rows: pa.Table) -> pa.Table:
         pieces = _lowest_by_hash(set(rows["piece"].to_pylist()), reference_bytes)
@@ -186,7 +214,7 @@ def _predict(texts: pa.Array, automata: list[Automaton]) -> pa.Array:
 
 
 def _prediction(docs: DataFrame, automata: list[Automaton]) -> Column:
-    model = docs.sparkSession.sparkContext.broadcast(automata)
+    model = share(docs.sparkSession, automata)
     return per_text(lambda texts: _predict(texts, model.value), "lang_pred string, score double")("text")
 
 

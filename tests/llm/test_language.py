@@ -1,12 +1,10 @@
 import random
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchlake.llm.language import (
-    MODEL_BYTES,
     PIECE_BYTES,
     fit_languages,
     identify_languages,
@@ -23,14 +21,12 @@ EXAMPLES = [(1, "the weather is fine this morning", "en"), (2, "погода с
 
 
 def plain_phrase_count(text, reference):
-    count, normal = 0, "".join(f"{word} " for word in text.split()).encode()
-    for piece in (normal[start : start + PIECE_BYTES] for start in range(0, len(normal), PIECE_BYTES)):
-        start = 0
-        while start < len(piece):
-            end = start + 1
-            while end < len(piece) and piece[start : end + 1] in reference:
-                end += 1
-            count, start = count + 1, end
+    count, start, normal = 0, 0, "".join(f"{word} " for word in text.split()).encode()
+    while start < len(normal):
+        end = start + 1
+        while end < len(normal) and normal[start : end + 1] in reference:
+            end += 1
+        count, start = count + 1, end
     return count
 
 
@@ -42,6 +38,12 @@ def test_the_automaton_finds_the_longest_matches(reference, texts, repeats):
     assert counts.tolist() == [plain_phrase_count(text, reference.encode()) for text in texts]
 
 
+def test_a_match_runs_on_from_piece_to_piece():
+    text = "".join(random.Random(1).choices("abcdef", k=3 * PIECE_BYTES))
+    automaton = suffix_automaton("any", f"{text} ".encode())
+    assert phrase_counts(pa.array([text, text[500:] + text, None]), [automaton]).tolist() == [[1, 2, 0]]
+
+
 def test_held_out_accuracy(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
     rows = run_language_identification(spark, medium_dir).join(docs.select("doc_id", "lang"), "doc_id").collect()
@@ -61,8 +63,12 @@ def test_the_reference_is_bounded_and_ignores_partitioning(spark):
     docs = frame(spark, [(n, "".join(chance.choices("abc ", k=900)), "xx") for n in range(60)], LABELLED)
     (one,), (many,) = (fit_languages(docs.repartition(parts), reference_bytes=3000) for parts in (1, 5))
     assert 3000 <= one.length < 3000 + PIECE_BYTES and one.targets.tolist() == many.targets.tolist()
-    with pytest.raises(ValueError, match="languages"):
-        fit_languages(frame(spark, EXAMPLES, LABELLED), reference_bytes=MODEL_BYTES)
+
+
+def test_any_number_of_languages_fits_one_model(spark):
+    rows = [(n, f"{chr(0x4E00 + n)}{chr(0x4F00 + n)} " * 5, f"language {n}") for n in range(70)]
+    docs = frame(spark, rows, LABELLED)
+    assert all(row.lang == row.lang_pred for row in identify_languages(docs, fit_languages(docs)).collect())
 
 
 def test_odd_rows(spark):
