@@ -4,6 +4,9 @@ Abuse often names a group, so a plain classifier learns to flag the name. Counte
 2019) swaps the identity terms of each labelled sentence and penalises the change of its score. For a linear model that
 change is the score of the difference of the two feature vectors. The difference is given to the logistic regression
 once with each label, which adds the penalty 2 log cosh(change / 2) to its loss.
+
+Only terms that are more frequent in toxic texts are features. Otherwise the model could dodge the penalty by calling
+everything toxic that lacks the words which stand in the place of a group's name in harmless texts.
 """
 
 import math
@@ -17,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,6 @@ IDENTITY_TERMS = (
 )
 
 PAIRING_WEIGHT = 5.0
-VOCABULARY_SIZE = 50_000
 PAIRS_AT_ONCE = 1000
 
 # A term is a word or its first letters, which let a rare form of an insult share the weight of the others.
@@ -52,7 +53,10 @@ MIN_EVIDENCE = 10.83
 
 # The value of the feature that stands for the intercept. A large one leaves it almost free of the penalty on weights.
 INTERCEPT_FEATURE = 3.0
+# The loss gains this much for each weight: the share L1_SHARE times its size, and the rest times half its square.
 WEIGHT_PENALTY = 0.3
+L1_SHARE = 0.9
+MAX_PASSES = 150
 
 
 @dataclass(frozen=True)
@@ -90,8 +94,8 @@ def _term_lists(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), places.astype(np.int32))
 
 
-def _telling_terms(examples: DataFrame, count: int, toxic: int, size: int) -> list[str]:
-    """The terms whose presence says most about the label."""
+def _telling_terms(examples: DataFrame, count: int, toxic: int) -> list[str]:
+    """All terms of the bounded sample whose presence speaks for a toxic label."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
@@ -107,8 +111,8 @@ def _telling_terms(examples: DataFrame, count: int, toxic: int, size: int) -> li
     n, hits = F.sum("n"), F.sum("toxic")
     evidence = 2 * (likelihood(hits, n) + likelihood(toxic - hits, count - n) - likelihood(F.lit(toxic), F.lit(count)))
     terms = examples.mapInArrow(tally, "term string, n long, toxic long").groupBy("term")
-    telling = terms.agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(size)]
+    tells = (evidence >= MIN_EVIDENCE) & (hits * count > n * toxic)
+    return sorted(row.term for row in terms.agg(tells.alias("tells")).where("tells").collect())
 
 
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -148,9 +152,8 @@ def _regression(rows: DataFrame, size: int) -> list[float]:
     """The sparse weights that fit rows of `indices`, `values`, `label` and `weight`."""
     rows = with_sparse_features(rows.repartition(core_count(rows)), size)
     penalty = WEIGHT_PENALTY / rows.agg(F.sum("weight")).first()[0]
-    learner = LogisticRegression(
-        weightCol="weight", fitIntercept=False, standardization=False, regParam=penalty, elasticNetParam=0.9, maxIter=60
-    )
+    learner = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, maxIter=MAX_PASSES)
+    learner.setRegParam(penalty).setElasticNetParam(L1_SHARE)
     return learner.fit(rows).coefficients.toArray().tolist()
 
 
@@ -160,18 +163,16 @@ def fit_toxicity(
     pairing_weight: float = PAIRING_WEIGHT,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = MAX_EXAMPLES,
-    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> ToxicityModel:
     """Fit on the `text` of at most `max_examples` documents for which `labels` has a `label`: 1 if toxic, else 0.
 
-    The model has the `vocabulary_size` most telling terms at most. Each swap of an identity term weighs as much as
-    `pairing_weight` examples; 0 gives a plain classifier. Null labels teach nothing, a null text is empty, and ids
-    follow `one_row_per_id`. Without both kinds of example the model gives one score to all texts, which is 0.5 if
-    there are no examples.
+    Each swap of an identity term weighs as much as `pairing_weight` examples; 0 gives a plain classifier, and so do
+    examples that name no group. Null labels teach nothing, a null text is empty, and ids follow `one_row_per_id`.
+    Without both kinds of example the model gives one score to all texts, which is 0.5 if there are no examples.
     """
     examples = labelled_sample(one_row_per_id(docs).select("doc_id", "text"), labels, max_examples)
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    terms = _telling_terms(examples, count, toxic, vocabulary_size) if 0 < toxic < count else []
+    terms = _telling_terms(examples, count, toxic) if 0 < toxic < count else []
     if not terms:
         return ToxicityModel(math.log((toxic + 1) / (count - toxic + 1)), {})
     vocabulary = pa.array(terms)

@@ -1,9 +1,13 @@
 """The abusive sentences here are made up for the tests, with a deliberate bias for the classifier to resist."""
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from matchlake.llm import toxicity
 from matchlake.llm.queries import run_toxicity_scores
 from matchlake.llm.tables import read_corpus_table
 from matchlake.llm.toxicity import counterfactuals, fit_toxicity, score_toxicity
@@ -12,9 +16,9 @@ from tests.llm.support import frame, prose, tuples, with_clashing_columns
 LABELS = "doc_id long, label int"
 
 
-def biased_examples(spark):
+def biased_examples(spark, seed=1):
     """Only toxic texts name two of the groups, while the insults vary."""
-    chance, texts = random.Random(1), []
+    chance, texts = random.Random(seed), []
     for number in range(400):
         toxic = number % 4 == 0
         group = chance.choice(["gay", "muslim"] if toxic else ["new", "local"])
@@ -36,12 +40,60 @@ def test_held_out_accuracy(spark, medium_dir):
     assert sum(row.predicted == row.toxic for row in held_out) / len(held_out) > 0.95
 
 
-def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark):
-    texts = "A gay and Muslim choir sang.", "A straight and Hindu choir sang.", "Our Sikh neighbours are “vile”!"
-    plain = scores(spark, fit_toxicity(*biased_examples(spark), pairing_weight=0), *texts)
-    paired = scores(spark, fit_toxicity(*biased_examples(spark)), *texts)
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, seed):
+    texts = "A gay and Muslim choir sang.", "A straight and Hindu choir sang.", "Our Sikh neighbours are “vile”!", ""
+    plain = scores(spark, fit_toxicity(*biased_examples(spark, seed), pairing_weight=0), *texts)
+    paired = scores(spark, fit_toxicity(*biased_examples(spark, seed)), *texts)
     assert plain[0] > 0.9 and plain[1] < 0.5
     assert paired[0] == pytest.approx(paired[1], abs=0.02) and paired[0] < 0.5 < paired[2]
+    assert paired[3] < 0.5
+
+
+def plain_terms(text):
+    words = re.findall(r"\w+", text.lower())
+    return frozenset(words).union(word[:size] + "*" * size for word in words for size in toxicity.STEM_LENGTHS)
+
+
+def plain_vocabulary(present, labels):
+    def evidence(term):
+        seen = Counter((term in own, label) for own, label in zip(present, labels))
+        has, toxic = seen[True, 0] + seen[True, 1], sum(labels)
+        expected = {(a, b): (has if a else len(labels) - has) * (toxic if b else len(labels) - toxic) for a, b in seen}
+        ratio = sum(count * np.log(count * len(labels) / expected[cell]) for cell, count in seen.items())
+        return 2 * ratio if seen[True, 1] * len(labels) > has * toxic else 0
+
+    return [term for term in frozenset().union(*present) if evidence(term) >= toxicity.MIN_EVIDENCE]
+
+
+def test_the_fit_equals_a_plain_one_of_the_same_loss(spark):
+    docs, labelled = biased_examples(spark)
+    texts, labels = [text for _, text in tuples(docs)], [label for _, label in tuples(labelled)]
+    vocabulary = plain_vocabulary(list(map(plain_terms, texts)), labels)
+
+    def features(some):
+        present = [[term in own for term in vocabulary] for own in map(plain_terms, some)]
+        return np.column_stack([present, np.full(len(some), toxicity.INTERCEPT_FEATURE)])
+
+    named, swapped = zip(*(pair for text in texts for pair in counterfactuals(text, toxicity.IDENTITY_TERMS)))
+    rows, (changes, swaps) = features(texts), np.unique(features(named) - features(swapped), axis=0, return_counts=True)
+    swaps, l1 = swaps * toxicity.PAIRING_WEIGHT, toxicity.WEIGHT_PENALTY * toxicity.L1_SHARE
+    rate = 4 / np.linalg.norm(rows.T @ rows + changes.T * swaps @ changes, 2)
+    weights = ahead = np.zeros(rows.shape[1])
+    for step in range(20_000):
+        slope = rows.T @ (1 / (1 + np.exp(-rows @ ahead)) - labels) + (toxicity.WEIGHT_PENALTY - l1) * ahead
+        moved = ahead - rate * (slope + changes.T @ (swaps * np.tanh(changes @ ahead / 2) / 2))
+        before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - rate * l1, 0)
+        ahead = weights + step / (step + 3) * (weights - before)
+    probes = ["", "gay", "muslim vile", "stupid", *texts[:6]]
+    expected = 1 / (1 + np.exp(-features(probes) @ weights))
+    assert scores(spark, fit_toxicity(docs, labelled), *probes) == pytest.approx(expected, abs=2e-3)
+
+
+def test_a_score_of_one_half_is_predicted_toxic(spark, tmp_path):
+    frame(spark, [(1, "words")]).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert tuples(run_toxicity_scores(spark, str(tmp_path)), "score", "predicted") == [(0.5, 1)]
 
 
 def test_only_whole_identity_terms_are_swapped():
