@@ -2,117 +2,165 @@
 
 One page alone can mislead: a long thread of comments outweighs a short article. But the pages of a host share their
 templates. So each page votes for the tag-and-class path of its best container, Spark counts the votes per host, and
-each page is then read again at the path that won.
+each page is then read again at the path of its own that has the most votes.
+
+A page is parsed once. Pages of a host that have text at the same paths form a layout and get the same answer, so only
+the layouts are joined with the votes, however many templates a host has.
 """
 
-from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from matchlake.llm.batches import per_text, text_portions
-from matchlake.llm.html_outline import Outline
+from matchlake.llm.batches import per_text
+from matchlake.llm.html_outline import Container, Doubt, Outline
 from matchlake.llm.urls import host_of
-from matchlake.operators.ordering import top_per_group
 from matchlake.operators.partitioning import join_group_summaries
 from matchlake.scratch import stage
 
-# A host has so many winning paths at most, one for each of its templates, and each needs so many votes.
-PATHS_PER_HOST = 4
 MIN_VOTES = 2
-PATH_CHARS = 120
 
 # A container passes this share of its score to its parent, so the tightest container of the text wins.
 INHERITED = 0.7
 SEMANTIC_BONUS = 2.0
 HEADLINE_BONUS = 1.5
+# So many characters outside links are more than a site's name and motto.
+PROSE_CHARS = 120
+
+READING = pa.struct({"path": pa.int64(), "first": pa.int32(), "size": pa.int32()})
+PARSED = pa.struct({"blocks": pa.list_(pa.string()), "readings": pa.list_(READING), "vote": pa.int64(), "name": "utf8"})
+
+
+def _is_content(own: Container, holds: set[str], prose: int, last_resort: bool) -> bool:
+    """Whether what a container holds outweighs the doubt that its tag and its names raise."""
+    if own.doubt is Doubt.NONE or "main" in holds:
+        return True
+    if own.doubt is Doubt.HINTED:
+        return prose >= PROSE_CHARS or (prose > 0 and bool(holds))
+    if own.doubt is Doubt.CERTAIN:
+        return False
+    has_story = "h1" in holds and (own.doubt is Doubt.LAYOUT or prose >= PROSE_CHARS)
+    return has_story or (last_resort and "article" in holds)
 
 
 class Page:
-    """A page's containers outside its menus, adverts and other furniture, scored by their text outside links."""
+    """A page's `blocks` of text outside its menus, adverts and other furniture, and the containers that hold them."""
 
     def __init__(self, html: str | None):
         outline = Outline(html or "")
         self._containers = outline.containers
-        eligible = [True]
-        for own in self._containers[1:]:
-            eligible.append(eligible[own.parent] and not own.furniture)
-        self._blocks = [block for block in outline.blocks if eligible[block.container]]
-        sums = [0.0] * len(self._containers)
-        for block in self._blocks:
-            sums[block.container] += len(block.text) - 2 * block.link_chars
-        self._scores = {}
-        for number in reversed(range(len(sums))):
+        for last_resort in (False, True):
+            eligible = self._eligible(outline, last_resort)
+            self.blocks = [block for block in outline.blocks if eligible[block.container]]
+            self._scores = self._positive_scores(eligible)
+            if self._scores:
+                break
+        self._best = max(self._scores, key=self._scores.get, default=None)
+
+    def _eligible(self, outline: Outline, last_resort: bool) -> list[bool]:
+        prose, holds = [0] * len(self._containers), [set(own.marks) for own in self._containers]
+        for block in outline.blocks:
+            prose[block.container] += block.prose
+        eligible = [True] * len(prose)
+        for number in reversed(range(1, len(prose))):
+            own = self._containers[number]
+            eligible[number] = _is_content(own, holds[number], prose[number], last_resort)
             if eligible[number]:
-                own = self._containers[number]
-                self._scores[number] = sums[number] * SEMANTIC_BONUS**own.semantic * HEADLINE_BONUS**own.has_headline
-                sums[own.parent] += INHERITED * sums[number]
-
-    def _path(self, number: int) -> str:
-        return ">".join(self._containers[number].path)[-PATH_CHARS:]
-
-    def best_path(self) -> str | None:
-        """The generalised path of the container with the highest score, or None if the page has no prose."""
-        best = max(self._scores, key=self._scores.get)
-        return self._path(best) if self._scores[best] > 0 else None
-
-    def extract(self, winners: list[str]) -> dict:
-        """The text at the first of the winning paths that the page has, or else at its own best path."""
-        by_path = {}
-        for number in reversed(self._scores):
-            by_path.setdefault(self._path(number), []).append(number)
-        agreed = next((path for path in winners if path in by_path), None)
-        path = self.best_path() if agreed is None else agreed
-        chosen = by_path.get(path, [])
-        # Nothing says that containers without a class or a meaning belong together.
-        if len(chosen) > 1 and path.rpartition(">")[2] in ("div", "table", "td"):
-            chosen = [max(chosen, key=self._scores.get)]
-        inside = set()
-        for number in chosen:
-            if number not in inside:
-                inside.update(range(number, self._containers[number].end))
-        text = "\n\n".join(block.text for block in self._blocks if block.container in inside)
-        return {"text": text, "path": path, "by_consensus": agreed is not None}
-
-
-def _best_path(html: str) -> Column:
-    def vote(pages: pa.Array) -> pa.Array:
-        return pa.array([Page(page).best_path() for page in pages.to_pylist()], pa.string())
-
-    return per_text(vote, "string")(html)
-
-
-def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """Each `host` with its number of `pages` and its winning `paths`, by falling votes and then by name.
+                prose[own.parent] += prose[number]
+                holds[own.parent] |= holds[number]
+        for number, own in enumerate(self._containers[1:], 1):
+            eligible[number] &= eligible[own.parent]
+        self._has_headline = ["h1" in own for own in holds]
+        return eligible
+
+    def _positive_scores(self, eligible: list[bool]) -> dict[int, float]:
+        sums, scores = [0.0] * len(eligible), {}
+        for block in self.blocks:
+            sums[block.container] += block.prose
+        for number in reversed(range(len(sums))):
+            own = self._containers[number]
+            if sums[number] > 0:
+                bonus = SEMANTIC_BONUS ** ("article" in own.marks) * HEADLINE_BONUS ** self._has_headline[number]
+                scores[number] = sums[number] * bonus
+            sums[own.parent] += INHERITED * sums[number]
+        return scores
+
+    def vote(self) -> tuple[int | None, str | None]:
+        """The hash and the name of the path of the container with the highest score. None without prose."""
+        if self._best is None:
+            return None, None
+        steps, number = [], self._best
+        while number:
+            steps.append(self._containers[number].step)
+            number = self._containers[number].parent
+        return self._containers[self._best].path, ">".join(reversed(steps))
+
+    def readings(self) -> list[tuple[int, int, int]]:
+        """In page order, the path, the first block and the number of blocks of each container that has prose."""
+        first, counts = [len(self.blocks)] * len(self._containers), [0] * len(self._containers)
+        for place, block in enumerate(self.blocks):
+            first[block.container] = min(first[block.container], place)
+            counts[block.container] += 1
+        for number in reversed(range(1, len(first))):
+            parent = self._containers[number].parent
+            first[parent] = min(first[parent], first[number])
+        before = [0, *accumulate(counts)]
+        best_at = {self._containers[number].path: number for number in sorted(self._scores, key=self._scores.get)}
+        # Nothing says that containers without a class or a meaning belong together, so the best stands for its path.
+        return [
+            (own.path, first[number], before[own.end] - before[number])
+            for number, own in enumerate(self._containers)
+            if number in self._scores and (own.step not in ("div", "table", "td") or best_at[own.path] == number)
+        ]
+
+    def text_at(self, path: int | None) -> str:
+        """The blocks of the containers at this path."""
+        parts = (self.blocks[first : first + size] for own, first, size in self.readings() if own == path)
+        return "\n\n".join(block.text for part in parts for block in part)
+
+
+def _parse(pages: pa.Array) -> pa.Array:
+    parsed = map(Page, pages.to_pylist())
+    return pa.array([([block.text for block in page.blocks], page.readings(), *page.vote()) for page in parsed], PARSED)
+
+
+def _winners(parsed: DataFrame, min_votes: int) -> DataFrame:
+    """For each `layout` with an agreed path: its `pages`, and that `winner` with its `winner_name`.
 
     The whole page or its whole body never wins: every page has those, whatever its template.
     """
-    ballots = pages.select(host_of("url").alias("host"), _best_path("html").alias("path")).where("host IS NOT NULL")
-    votes = stage(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
-    contenders = votes.where((F.col("votes") >= min_votes) & ~F.col("path").isin("", "body"))
-    winners = top_per_group(contenders, "host", [F.desc("votes"), "path"], PATHS_PER_HOST)
-    paths = winners.groupBy("host").agg(F.expr("sort_array(collect_list(struct(place, path))).path AS paths"))
-    return votes.groupBy("host").agg(F.sum("votes").alias("pages")).join(paths, "host", "left")
+    ballots = stage(parsed.groupBy("layout", "host", "paths", "vote", "name").count().where("host IS NOT NULL"))
+    votes = ballots.groupBy("host", "vote", "name").agg(F.sum("count").alias("votes"))
+    agreed = stage(votes.where((F.col("votes") >= min_votes) & ~F.col("name").isin("", "body")))
+    layouts = stage(ballots.groupBy("layout", "host", "paths").agg(F.sum("count").alias("pages")))
+    offers = layouts.withColumn("vote", F.explode("paths")).drop("paths").join(agreed.hint("merge"), ["host", "vote"])
+    best = offers.groupBy("layout", "pages").agg(F.expr("min(struct(-votes AS lead, name, vote)) AS best"))
+    return stage(best.selectExpr("layout", "pages", "best.vote AS winner", "best.name AS winner_name"))
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """From rows of `page_id`, `url` and `html`: the article's `text`, its `path`, and whether that came `by_consensus`.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are joined by a blank
-    line. Broken markup is read as far as it goes. A null page, or one without prose, gives an empty text. A page
-    without a host, or without any of its host's winning paths, is read at its own best path. Every row votes and gives
-    one row, also a repeated one or one without an id. Other columns are ignored.
-    """
+    Of the paths at which a page has prose, that with the most votes on its host is read, or of several the first by
+    name. A page without a host, or without a path of `min_votes`, is read at its own best path. Character references
+    are decoded, white space within a block becomes one space, and blocks are joined by a blank line.
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.schema({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
-        for batch in text_portions(batches):
-            rows = zip(batch["text"].to_pylist(), batch["paths"].to_pylist())
-            read = pa.RecordBatch.from_pylist([Page(html).extract(paths or []) for html, paths in rows], found)
-            yield pa.record_batch([batch["page_id"], batch["url"], *read.columns], ["page_id", "url", *found.names])
-
-    rows = pages.select("page_id", "url", F.col("html").alias("text"), host_of("url").alias("host"))
-    informed = join_group_summaries(rows, stage(host_paths(pages, min_votes)), "host", "pages")
-    schema = f"{rows.select('page_id', 'url').schema.toDDL()}, text string, path string, by_consensus boolean"
-    return informed.mapInArrow(extract, schema)
+    Broken markup is read as far as it goes, and a very long or deep page to its end. A null page, or one without prose,
+    gives an empty text. Every row votes and gives one row, also a repeated one or one without an id. Other columns are
+    ignored, and no pages give no rows.
+    """
+    page = per_text(_parse, from_arrow_type(PARSED).simpleString())("html").alias("page")
+    parsed = stage(pages.select("page_id", "url", page).select("page_id", "url", "page.*"))
+    parsed = parsed.withColumns({"host": host_of("url"), "paths": F.sort_array(F.array_distinct("readings.path"))})
+    parsed = parsed.withColumn("layout", F.xxhash64("host", "paths"))
+    read = "filter(readings, own -> own.path = coalesce(winner, vote))"
+    return join_group_summaries(parsed, _winners(parsed, min_votes), "layout", "pages").selectExpr(
+        "page_id",
+        "url",
+        rf"array_join(flatten(transform({read}, own -> slice(blocks, own.first + 1, own.size))), '\n\n') AS text",
+        "coalesce(winner_name, name) AS path",
+        "winner IS NOT NULL AS by_consensus",
+    )

@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 
+import xxhash
+
 # HTML elements by the part that they play in a page.
 CONTAINERS = frozenset("body main article section div center table td header footer nav aside form dialog menu".split())
 BLOCKS = CONTAINERS | frozenset(
@@ -22,10 +25,17 @@ IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 LAYOUT_WORDS = frozenset("sidebar nav navbar navigation menu widget widgets ad ads".split())
 FURNITURE_WORDS = frozenset(
     "header masthead banner topbar footer contentinfo copyright breadcrumb breadcrumbs pagination pager aside"
-    " complementary advert adverts advertisement advertising sponsor sponsored promo comment comments replies"
+    " complementary advert adverts advertisement advertising sponsor sponsored promo"
     " cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search"
     " share sharing social related recommended".split()
 )
+COMMENT_WORDS = frozenset("comment comments replies".split())
+# Words that only say what shape a thing has or where it is. The last other word of a name says what the thing is.
+SHAPE_WORDS = frozenset(
+    "area bar block body bottom box button buttons col column container content form icons inner item items left link"
+    " links list main message outer panel posts articles stories primary right secondary section slot text thread top"
+    " unit wrap wrapper".split()
+)
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
@@ -38,53 +48,74 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
-PATH_STEPS = 12
+
+class Doubt(IntEnum):
+    """How strongly an element's tag and names say that it is no part of the article."""
+
+    NONE = 0
+    # A name mentions furniture but is about something else, as "comments-open" and "related-work" are.
+    HINTED = 1
+    LAYOUT = 2
+    NAMED = 3
+    CERTAIN = 4
 
 
 @dataclass(slots=True)
 class Container:
-    """An element that may hold the article, or one that is known not to. It covers the containers up to `end`."""
+    """An element that may hold the article, or one that is doubted to. It covers the containers up to `end`.
+
+    `path` is a hash of all steps down to its own `step`. Its `marks` say whether it is or directly holds a headline
+    ("h1"), a paragraph ("p"), any element meant for content ("article"), or the main one ("main").
+    """
 
     parent: int
-    path: tuple[str, ...]
-    furniture: bool = False
-    maybe_wrapper: bool = False
-    semantic: bool = False
-    has_headline: bool = False
+    path: int
+    step: str
+    doubt: Doubt = Doubt.NONE
+    marks: set[str] = field(default_factory=set)
     end: int = 0
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags. Its `prose` is its characters outside links less those inside."""
 
     container: int
     text: str
-    link_chars: int
+    prose: int
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's step in a path, and whether it is furniture, may be a mere wrapper, and is marked as content."""
+def _doubt_of(name: str) -> Doubt:
+    words = [word for word in map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name)) if word not in SHAPE_WORDS]
+    kinds = (COMMENT_WORDS, Doubt.CERTAIN), (FURNITURE_WORDS, Doubt.NAMED), (LAYOUT_WORDS, Doubt.LAYOUT)
+    raised = (doubt if words[-1] in own else Doubt.HINTED for own, doubt in kinds if not own.isdisjoint(words))
+    return max(raised, default=Doubt.NONE)
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, Doubt, bool]:
+    """An element's step in a path, the doubt about it, and whether it is marked as content."""
+    doubt = Doubt.CERTAIN if tag in FURNITURE else Doubt.LAYOUT if tag == "form" else Doubt.NONE
     if not attributes:
-        return tag, tag in FURNITURE or tag == "form", tag == "form", tag in ("article", "main")
+        return tag, doubt, tag in ("article", "main")
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not name.startswith(STATE_PREFIXES)]
-    names = "" if tag in ("body", "main") else " ".join([*classes, values.get("id", ""), values.get("role", "")])
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
-    certain = bool(hidden or tag in FURNITURE or words & FURNITURE_WORDS)
-    doubtful = not certain and (tag == "form" or bool(words & LAYOUT_WORDS))
+    # A heading's id usually repeats its words, whatever those are.
+    names = [*classes, values.get("role", ""), "" if re.fullmatch("h[1-6]", tag) else values.get("id", "")]
+    if "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", "")):
+        doubt = Doubt.CERTAIN
+    elif tag not in ("body", "main"):
+        doubt = max([doubt, *map(_doubt_of, filter(None, names))])
     semantic = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody"
     # Numbers in class names, and the classes of the body, differ from page to page of one site.
     general = [] if tag == "body" else sorted({re.sub(r"\d+", "", name.lower()) for name in classes})
-    return ".".join([tag, *general]), certain or doubtful, doubtful, semantic
+    return ".".join([tag, *general]), doubt, semantic
 
 
 class Outline:
     """The `containers` of a page in document order, of which the first is the page itself, and its text `blocks`."""
 
     def __init__(self, html: str):
-        self.containers, self.blocks = [Container(-1, ())], []
+        self.containers, self.blocks = [Container(-1, 0, "")], []
         # For each open element: its tag, its container, and whether its text is muted.
         self._open, self._open_tags = [("", 0, False)], Counter()
         self._pending, self._link_chars = [], 0
@@ -113,7 +144,7 @@ class Outline:
     def _flush(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+                self.blocks.append(Block(self._open[-1][1], text, len(text) - 2 * min(self._link_chars, len(text))))
             self._pending, self._link_chars = [], 0
 
     def _end(self, tag: str) -> None:
@@ -136,26 +167,19 @@ class Outline:
             self._text(" ")
         if tag in VOID or tag in ("html", "head") or (tag == "svg" and attributes.endswith("/")):
             return
-        step, furniture, maybe_wrapper, semantic = _describe(tag, attributes)
-        _, container, muted = self._open[-1]
-        if tag in ("h1", "main") and not furniture:
-            container = self._mark_content(container, is_headline=tag == "h1")
-        if tag in CONTAINERS or (furniture and tag in BLOCKS):
-            path = (*self.containers[container].path, step)[-PATH_STEPS:]
-            self.containers.append(Container(container, path, furniture, maybe_wrapper, semantic))
-            container = len(self.containers) - 1
-        self._open.append((tag, container, muted or (furniture and tag not in BLOCKS)))
-        self._open_tags[tag] += 1
-
-    def _mark_content(self, container: int, is_headline: bool) -> int:
-        """Note on the enclosing containers that they hold the headline or the main element, and say which owns it."""
-        own = self.containers[container]
+        step, doubt, semantic = _describe(tag, attributes)
+        _, number, muted = self._open[-1]
+        around = self.containers[number]
         # The headline in an article's own header belongs to the article.
-        if is_headline and own.furniture and "header" in own.path[-1] and self.containers[own.parent].semantic:
-            container = own.parent
-        number = container
-        while number >= 0 and not (own := self.containers[number]).has_headline:
-            if is_headline and own.furniture and not own.maybe_wrapper:
-                break
-            own.furniture, own.has_headline, number = False, is_headline, own.parent
-        return container
+        if tag == "h1" and "header" in around.step and "article" in self.containers[around.parent].marks:
+            number = around.parent if around.doubt > Doubt.HINTED else number
+        if tag in CONTAINERS or (doubt and tag in BLOCKS):
+            path = xxhash.xxh3_64_intdigest(step.encode(), self.containers[number].path) >> 1
+            self.containers.append(Container(number, path, step, doubt))
+            number = len(self.containers) - 1
+        if tag in ("h1", "p", "main") and doubt <= Doubt.HINTED:
+            self.containers[number].marks.add(tag)
+        if semantic:
+            self.containers[number].marks.add("article")
+        self._open.append((tag, number, muted or (doubt > Doubt.HINTED and tag not in BLOCKS)))
+        self._open_tags[tag] += 1

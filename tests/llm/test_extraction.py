@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +16,16 @@ from tests.llm.support import frame, in_order, tuples, with_clashing_columns
 PAGES = "page_id long, url string, html string"
 
 
+def alone(markup):
+    page = Page(markup)
+    return page.text_at(page.vote()[0])
+
+
+def on_one_host(spark, pages):
+    rows = [(number, f"https://site.example/{number}", markup) for number, markup in enumerate(pages)]
+    return [row.text for row in extract_main_text(frame(spark, rows, PAGES)).orderBy("page_id").collect()]
+
+
 def test_sample_pages_give_their_articles(spark, medium_dir):
     expected = []
     for page_id, url, markup in read_corpus_table(spark, medium_dir, "pages").collect():
@@ -38,16 +50,22 @@ def test_sample_pages_give_their_articles(spark, medium_dir):
         ("<form><div class=sidebar-left><h1>Title</h1><p>Text<form>Sign up</form></div></form>", "Title\n\nText"),
         ("<div><a>Home</a> <a>About us</a></div><div><ul><li>one item<li>another</div>", "one item\n\nanother"),
         ("<article><b>bold<div>still</b> one</div><table><tr><td>x<td>y</table>", "bold\n\nstill one\n\nx\n\ny"),
+        ("<article class='post comments-open'><p>Text<div class=comment-list><p>A longer remark", "Text"),
+        ("<div class='page header-fixed'><div class=site-header><h1>Site</h1></div><p>One<p>Two", "One\n\nTwo"),
+        ("<article><p>A<section id=related-work><p>B</section><div class=related-posts><p>C", "A\n\nB"),
+        ("<article><h2 id=search>Search</h2><div class=share-twitter><a>Tweet</a></div><p>Text", "Search\n\nText"),
+        ("<div class=modal><article><p>The only text</article></div><div class=cookie-bar>Agree", "The only text"),
+        ("<div class=cookie-bar><p>Agree</div><div id=comments><article>First!</article></div>", ""),
     ],
 )
 def test_one_page_alone(markup, text):
-    assert Page(markup).extract([])["text"] == text
+    assert alone(markup) == text
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a </a> <li> <h1> <main> <nav> <tr> <td> < > = ' &# x".split())))
 def test_any_markup_can_be_read(parts):
-    text = Page("".join(parts)).extract([])["text"]
+    text = alone("".join(parts))
     assert text == text.strip()
 
 
@@ -67,6 +85,39 @@ def test_the_host_outvotes_a_misleading_page(spark, either_size):
     ]
 
 
+def test_every_template_of_a_host_counts(spark):
+    names = [name for name in "abcdefg" for _ in range(2)]
+    pages = [f"<div class={name}>{'A story. ' * 30}</div><div class=z>Nice.</div>" for name in names]
+    assert on_one_host(spark, [*pages, f"<div class=g>Brief.</div><div class=z>{'Me too. ' * 50}</div>"])[-1] == "Brief."
+
+
+def test_long_paths_that_differ_only_at_their_start_stay_apart(spark):
+    def nested(name, text):
+        return f"<div class={name}>" + "<div class=a-rather-long-name>" * 20 + text + "</div>" * 21
+
+    assert on_one_host(spark, [nested("x", "The whole story.") + nested("y", "Nice.")] * 2) == ["The whole story."] * 2
+
+
+def test_an_empty_container_at_the_winning_path_is_passed_over(spark):
+    pages = ["<div class=story>Text</div>"] * 2 + ["<div class=story> </div><article>Elsewhere</article>"]
+    assert on_one_host(spark, pages) == ["Text", "Text", "Elsewhere"]
+
+
+def test_the_vote_equals_a_plain_one_with_many_templates_and_ties(spark, either_size):
+    chance, pages = random.Random(1), []
+    for _ in range(150):
+        sizes = dict(zip(chance.sample("abcdefgh", 3), (100, chance.randrange(9), 9)))
+        pages.append((f"//host{chance.randrange(8)}.example/", {name: name * size for name, size in sizes.items()}))
+    votes, expected = Counter((url, next(iter(parts))) for url, parts in pages), []
+    for number, (url, parts) in enumerate(pages):
+        agreed = [(-votes[url, name], name) for name, text in parts.items() if text and votes[url, name] >= 2]
+        name = min(agreed)[1] if agreed else next(iter(parts))
+        expected.append((number, parts[name], f"div.{name}", bool(agreed)))
+    markups = ["".join(f"<div class={name}>{text}</div>" for name, text in parts.items()) for _, parts in pages]
+    found = extract_main_text(frame(spark, [(n, pages[n][0], markup) for n, markup in enumerate(markups)], PAGES))
+    assert tuples(found, "page_id", "text", "path", "by_consensus") == in_order(expected)
+
+
 def test_odd_rows(spark):
     url, deep = "https://site.example/", "<article>" + "<div>word" * 50_000
     rows = [(1, url, None), (2, None, ""), (3, "no address", "<p>x"), (4, url, deep), *[(None, url, "<p>y")] * 2]
