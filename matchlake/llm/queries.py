@@ -59,8 +59,8 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def run_chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations as chat text, in reply order and without quotations."""
-    return format_dialogues(link_replies(read_corpus_table(spark, data_dir, "conversations")))
+    """The conversations as chat text, in reply order and without quotations. A branch opens with what it answers."""
+    return format_dialogues(link_replies(read_corpus_table(spark, data_dir, "conversations"), with_answered=True))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

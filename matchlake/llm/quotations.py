@@ -1,19 +1,20 @@
 """Rebuild conversations from messages that quote one another with `>` marks, as in mail and forums.
 
-Everything here is DataFrame and SQL functions. A message is known by its conversation, its turn and a digest of its
-content, which together also order the messages.
+Everything here is DataFrame and SQL functions. The messages are numbered once, in the order of their conversations and
+turns. All linking works on those numbers and on hashes, and the texts are joined to the outcome at the very end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.tables import stage_and_tidy
 from matchlake.operators.forest import find_roots
-from matchlake.operators.partitioning import join_group_summaries
+from matchlake.operators.ordering import max_before, top_per_group
+from matchlake.operators.partitioning import fits_broadcast, join_group_summaries
 from matchlake.scratch import stage
 
-# A line or a sentence needs so many letters and digits to identify its author. A whole text always counts.
-MIN_PASSAGE_CHARS = 16
+# A passage of so many letters and digits belongs to its first writer. A shorter one must have had no other.
+TELLING_CHARS = 16
 MESSAGES_PER_PART = 64
 
 # The patterns take only a line feed as the end of a line. After the first, a quoted line starts with bare marks.
@@ -23,110 +24,167 @@ QUOTED_LINE = r"(?md)^>.*+\n?"
 QUOTED_BLOCK = r"(?md)^(>++).*+(?:\n\1(?!>).*+)*+"
 SENTENCE_END = r"[.!?](?=\s)|\n(?=[^\S\n]*+\n)"
 
-# The level of the link to the turn before, which ranks below every quotation.
-UNQUOTED = 2**31 - 1
+# A fenced block of code, or else a line. A fence of backticks that is never closed runs to the end.
+CODE_OR_LINE = r"(?msd)^ {0,3}(?:(`{3,}+)[^`\n]*+\n.*?(?:^ {0,3}\1|\z)|(~{3,}+).*?^ {0,3}\2)[^\n]*+\n?|[^\n]*+\n?"
+
+# What tells a message from all others, until it has its number.
+CONTENT_KEY = ["conversation", "digest"]
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+BLOCK = "int(shiftright(message, 33))"
+
+
+def _with_code_as_one_line(lines: Column) -> Column:
+    """The text, which has no carriage return, with those in the place of the line feeds inside fenced code."""
+    parts = F.regexp_extract_all(lines, F.lit(CODE_OR_LINE), 0)
+    joined = F.array_join(F.transform(parts, lambda part: F.regexp_replace(part, r"\n(?!\z)", "\r")), "")
+    return F.when(lines.contains("```") | lines.contains("~~~"), joined).otherwise(lines)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each `message` with its `role`, its own `text`, and its `quotes`: the runs of lines of one level."""
-    lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    marked = F.regexp_replace(F.regexp_replace(lines, QUOTE_MARK, ">"), ATTRIBUTION, "")
-    message = F.struct("conv_id", "turn", F.xxhash64("turn", "role", F.isnull("role"), lines).alias("digest"))
-    rows = messages.select(message.alias("message"), "role", marked.alias("text"))
-    own = F.btrim(F.regexp_replace("text", QUOTED_LINE, ""), F.lit(" \t\n"))
+    """Each message with its key, its own `text`, and its `quotes`: the runs of quoted lines of one level."""
+    sent, text = F.coalesce("text", F.lit("")), F.col("text")
+    lines = F.when(sent.contains("\r"), F.regexp_replace(sent, r"\r\n?", "\n")).otherwise(sent)
+    marked = F.regexp_replace(F.regexp_replace(_with_code_as_one_line(text), QUOTE_MARK, ">"), ATTRIBUTION, "")
+    own = F.coalesce(F.replace(F.regexp_replace("marked", QUOTED_LINE, ""), F.lit("\r"), F.lit("\n")), text)
     quotes = F.transform(
-        F.regexp_extract_all("text", F.lit(QUOTED_BLOCK), 0),
+        F.regexp_extract_all("marked", F.lit(QUOTED_BLOCK), 0),
         lambda block: F.struct(
             F.length(F.regexp_extract(block, "^>+", 0)).alias("level"),
             F.regexp_replace(block, "(?md)^>+", "").alias("text"),
         ),
     )
-    return rows.select("message", "role", own.alias("text"), quotes.alias("quotes"))
+    rows = messages.select("conv_id", "turn", "role", lines.alias("text"))
+    return rows.withColumn("marked", F.when(text.contains(">"), marked)).select(
+        F.xxhash64("conv_id").alias("conversation"),
+        F.xxhash64("turn", "role", F.isnull("role"), text).alias("digest"),
+        *("conv_id", "turn", "role"),
+        F.btrim(own, F.lit(" \t\n")).alias("text"),
+        quotes.alias("quotes"),
+    )
 
 
-def _passages(said: Column) -> Column:
-    """The hashed `passage`s of a `text` at a quote `level`, with that level and their number of `chars`.
+def _passages(said: DataFrame, *carried: str) -> DataFrame:
+    """A row for each `passage` of each `text`, hashed with its conversation, with its number of `chars`.
 
     The whole text, its sentences and its lines all count, without case, spaces and punctuation. So a quotation is
     found although it was shortened or wrapped anew. The text is normalised once, before it is cut: it holds no carriage
     return, so that can mark the ends of its sentences.
     """
-    marked = F.regexp_replace(said["text"], SENTENCE_END, "$0\r")
+    marked = F.regexp_replace("text", SENTENCE_END, "$0\r")
     normal = F.regexp_replace(F.replace(F.lower(marked), F.lit(" ")), r"[^\p{L}\p{N}\r\n]++", "")
 
     def cut(text: Column) -> Column:
         sentences, lines = F.replace(text, F.lit("\n")), F.replace(text, F.lit("\r"))
         parts = F.concat(F.split(sentences, "\r"), F.split(lines, "\n"))
-        telling = F.filter(parts, lambda part: F.length(part) >= MIN_PASSAGE_CHARS)
-        return F.array_remove(F.array_union(F.array(F.replace(lines, F.lit("\n"))), telling), "")
-
-    def hashed(part: Column) -> Column:
-        return F.struct(said["level"].alias("level"), F.xxhash64(part).alias("passage"), F.length(part).alias("chars"))
-
-    return F.transform(F.flatten(F.transform(F.array(normal), cut)), hashed)
-
-
-def _with_passages(parsed: DataFrame) -> DataFrame:
-    """Replace the `quotes` with the `passages` that the message wrote, at level 0, or quoted."""
-    texts = F.expr("array_prepend(quotes, named_struct('level', 0, 'text', text))")
-    return parsed.select("message", "role", "text", F.flatten(F.transform(texts, _passages)).alias("passages"))
-
+        return F.array_union(F.array(F.replace(lines, F.lit("\n"))), parts)
+
+    parts = said.withColumn("part", F.explode_outer(F.flatten(F.transform(F.array(normal), cut)))).where("part != ''")
+    return parts.selectExpr(*CONTENT_KEY, *carried, "xxhash64(conversation, part) AS passage", "length(part) AS chars")
+
+
+def _quoted_parents(parsed: DataFrame) -> DataFrame:
+    """For each message that quotes an earlier one, the digest of that `source` and the `level` of the quotation."""
+    quoted = stage(_passages(parsed.select(*CONTENT_KEY, "turn", F.inline_outer("quotes")), "turn", "level"))
+    quoting = stage(quoted.select("conversation").distinct())
+    if fits_broadcast(quoting.count()):
+        parsed = parsed.join(F.broadcast(quoting), "conversation", "left_semi")
+    # Only a passage's first two writers matter, so even one that everybody writes and quotes multiplies no rows.
+    writers = top_per_group(_passages(parsed, "turn").drop("chars").distinct(), "passage", ["turn", "digest"], 2)
+    originals = writers.groupBy("passage").agg(
+        F.expr("min(turn) AS source_turn"),
+        F.expr("min_by(digest, place) AS source"),
+        F.expr("min(turn) FILTER (WHERE place = 2) AS second_turn"),
+    )
+    originals = stage(originals.join(quoted.groupBy("passage").count().hint("merge"), "passage"))
+    linked = join_group_summaries(quoted, originals, "passage", "count").where(
+        f"source_turn < turn AND (chars >= {TELLING_CHARS} OR (second_turn < turn) IS NOT TRUE)"
+    )
+    votes = linked.groupBy(*CONTENT_KEY, "level", "source_turn", "source").agg(F.sum("chars").alias("chars"))
+    best = votes.groupBy(CONTENT_KEY).agg(F.expr("max(struct(-level AS shallow, chars, source_turn, source)) AS best"))
+    return best.selectExpr(*CONTENT_KEY, "best.source AS source", "-best.shallow AS level")
+
+
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Each distinct message with its `copies` and its number, `message`. The sort splits a long conversation."""
+    distinct = stage(parsed.groupBy(*CONTENT_KEY, "turn").agg(F.count("*").alias("copies")))
+    in_order = distinct.orderBy("conversation", "turn", "digest")
+    return stage(in_order.withColumn("message", F.monotonically_increasing_id()))
+
+
+def _with_previous_turn(nodes: DataFrame) -> DataFrame:
+    """Add `previous`: the first `message` of the conversation's last turn before this one, and that `turn`."""
+    nodes = nodes.withColumn("moment", F.when(F.col("turn").isNotNull(), F.xxhash64("conversation", "turn")))
+    turns = nodes.where("turn IS NOT NULL").groupBy("conversation", "turn", "moment")
+    firsts = turns.agg(F.expr("min(message) AS message"), F.expr("count(*) AS tied")).withColumn("block", F.expr(BLOCK))
+    chained = max_before(firsts, "message", F.struct("message", "turn"), "previous", ["conversation"])
+    return join_group_summaries(nodes, stage(chained.select("moment", "tied", "previous")), "moment", "tied")
+
+
+def _with_parents(parsed: DataFrame, follow_turns: bool) -> DataFrame:
+    """The numbered messages, each with its `parent`, the turn that it is a `reply_to`, and any `quote_level`."""
+    nodes = _numbered(parsed)
+    sources = nodes.selectExpr("conversation", "digest AS source", "struct(message, turn) AS quoted")
+    by_quotation = stage(stage(_quoted_parents(parsed)).join(sources, ["conversation", "source"]))
+    rows, parent = (_with_previous_turn(nodes), "coalesce(quoted, previous)") if follow_turns else (nodes, "quoted")
+    return rows.join(by_quotation, CONTENT_KEY, "left").selectExpr(
+        *nodes.columns, f"{parent}.message AS parent", f"{parent}.turn AS reply_to", "level AS quote_level"
+    )
 
-def _turn_passages(nodes: DataFrame) -> DataFrame:
-    """The order of turns in the form of passages: a message writes its own turn's number and quotes the one before."""
-    own, before = (f"xxhash64(message.conv_id, true, try_subtract(bigint(message.turn), {back}))" for back in (0, 1))
-    both = f"stack(2, 0, {own}, {UNQUOTED}, {before}) AS (level, passage)"
-    return nodes.where("message.turn IS NOT NULL").selectExpr("message", both, "1 AS chars")
 
+def _in_dialogues(nodes: DataFrame) -> DataFrame:
+    """Add `dialogue_id`, the digest of the first message in a chain of first answers, and the `position` in that.
 
-def _parents(passages: DataFrame) -> DataFrame:
-    """For each message that has one, its `parent` and the `level` at which it quotes that."""
-    # A passage has one original, its first writer, so even a passage that everyone quotes multiplies no rows.
-    originals = passages.groupBy("passage").agg(
-        F.expr("min(message) FILTER (WHERE level = 0) AS parent"), F.expr("count_if(level > 0) AS quotations")
+    Most messages answer the one numbered just before them. A window finds the `head` of each such run, so only whole
+    runs have to be chained by pointer jumping.
+    """
+    in_block = Window.partitionBy(F.expr(BLOCK)).orderBy("message").rowsBetween(Window.unboundedPreceding, 0)
+    head = F.last(F.expr("IF(parent <=> message - 1, NULL, struct(message, digest))"), True).over(in_block)
+    runs = stage(nodes.withColumns({"head": head["message"], "dialogue_id": head["digest"]}))
+    firsts = runs.groupBy("parent").agg(F.min("message").alias("node")).where("parent != node - 1")
+    jumps = stage(
+        firsts.join(runs.selectExpr("message AS parent", "head"), "parent")
+        .selectExpr("stack(2, node, head, parent - head + 1, head, head, 0L) AS (node, parent, length)")
+        .groupBy("node")
+        .agg(F.min("parent").alias("parent"), F.max("length").alias("length"))
     )
-    originals = stage(originals.where("parent IS NOT NULL AND quotations > 0"))
-    linked = join_group_summaries(passages.where("level > 0"), originals, "passage", "quotations")
-    earlier = linked.where("parent.turn < message.turn AND parent.conv_id <=> message.conv_id")
-    votes = earlier.groupBy("message", "level", "parent").agg(F.sum("chars").alias("chars"))
-    best = votes.groupBy("message").agg(F.expr("max(struct(-level AS shallow, chars, parent)) AS best"))
-    return best.selectExpr("message", "best.parent AS parent", "-best.shallow AS level")
+    runs = runs.withColumn("position", F.col("message") - F.col("head"))
+    if jumps.isEmpty():
+        return runs
+    roots = stage(find_roots(jumps, "length")).join(runs.selectExpr("message AS root", "digest AS root_digest"), "root")
+    chained = runs.join(stage(roots.withColumnRenamed("node", "head")), "head", "left")
+    moved = {"dialogue_id": F.coalesce("root_digest", "dialogue_id"), "position": F.expr("position + nvl(depth, 0)")}
+    return chained.withColumns(moved).select(runs.columns)
 
 
-def link_replies(messages: DataFrame, follow_turns: bool = True) -> DataFrame:
+def link_replies(messages: DataFrame, follow_turns: bool = True, with_answered: bool = False) -> DataFrame:
     """Find what each message answers, and order the messages into dialogues without quotations.
 
     Messages are rows of `conv_id`, within which quotations are looked up, an integer `turn` that rises with time,
     `role` and `text`. A message answers the earlier one whose own words it quotes at the shallowest level; of several,
-    the one it quotes most, then the latest. With `follow_turns`, one that quotes no known message answers the turn
-    whose number is one less. A message's first answer continues its dialogue, and each further answer opens a new one.
+    the one it quotes most, then the latest. With `follow_turns`, one that quotes no known message answers the last
+    turn before its own. A message's first answer continues its dialogue, and each further answer opens a new one.
+    `with_answered` repeats the answered message before each such branch, at position -1.
 
     The result has `conv_id`, `dialogue_id`, `position` from 0, `turn`, `role`, the `text` without quoted lines and
-    their "... wrote:" lines, the turn in `reply_to`, and the `quote_level` that showed it, if any did.
+    their "... wrote:" lines, the turn in `reply_to`, and the `quote_level` that showed it, if any did. Fenced code is
+    never taken for a quotation.
 
-    Repeated rows are one message, and different rows of one turn are all kept. A null text is empty, null ids form one
-    conversation, and a message without a turn stands alone. Other columns are ignored. No messages give no rows.
+    Repeated rows are one message, and different rows of one turn are all kept. A null text is empty, a very long one
+    counts whole, null ids form one conversation, and a message without a turn stands alone. Other columns are ignored.
+    No messages give no rows.
     """
-    parsed = stage_and_tidy(messages.sparkSession, lambda: _with_passages(_parsed(messages)))
-    nodes = stage(parsed.select("message").distinct())
-    passages = parsed.selectExpr("message", "inline(passages)")
-    passages = passages.withColumn("passage", F.xxhash64("message.conv_id", "passage"))
-    if follow_turns:
-        passages = passages.unionByName(_turn_passages(nodes))
-    parents = stage_and_tidy(messages.sparkSession, lambda: _parents(passages))
-    first_answers = parents.groupBy("parent").agg(F.min("message").alias("message"))
-    chains = nodes.join(first_answers, "message", "left")
-    places = find_roots(chains.selectExpr("message AS node", "coalesce(parent, message) AS parent"))
-    placed = places.withColumnRenamed("node", "message").join(parents, "message", "left")
-    return parsed.drop("passages").dropDuplicates(["message"]).join(placed, "message").selectExpr(
-        "message.conv_id AS conv_id",
-        "root.digest AS dialogue_id",
-        "depth AS position",
-        "message.turn AS turn",
-        "role",
-        "text",
-        "parent.turn AS reply_to",
-        f"nullif(level, {UNQUOTED}) AS quote_level",
+    parsed = _parsed(messages)
+    places = stage_and_tidy(messages.sparkSession, lambda: _in_dialogues(stage(_with_parents(parsed, follow_turns))))
+    texts = parsed.drop("quotes")
+    if not places.where("copies > 1").isEmpty():
+        texts = texts.dropDuplicates(CONTENT_KEY)
+    shown = places.select(*CONTENT_KEY, "dialogue_id", "position", "reply_to", "quote_level")
+    if with_answered:
+        branches = places.where("position = 0").selectExpr("parent AS message", "dialogue_id", "-1L AS position")
+        answered = stage(branches.join(places.select("message", *CONTENT_KEY), "message").drop("message"))
+        shown = shown.unionByName(answered, allowMissingColumns=True)
+    return shown.join(texts.hint("merge"), CONTENT_KEY).select(
+        "conv_id", "dialogue_id", "position", "turn", "role", "text", "reply_to", "quote_level"
     )
 
 
