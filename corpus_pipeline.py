@@ -16,7 +16,7 @@ from matchlake.llm.simhash import drop_near_duplicates
 from matchlake.llm.substrings import remove_repeats
 from matchlake.llm.tables import read_corpus_table
 from matchlake.operators.partitioning import spread
-from matchlake.scratch import stage
+from matchlake.scratch import Relay
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -29,30 +29,50 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told. The languages are learned from the documents' own labels."""
+    """Drop the documents whose language cannot be told. The languages are learned from the documents' own labels.
+
+    Null and empty texts go, very long ones are judged whole, and repeated rows all stay. A tie of two languages is
+    no reason to go. Extra columns are dropped.
+    """
     docs = _documents(docs)
     return keep_identified(docs, language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group, very long ones count whole, and repeated rows leave one. Extra columns are
+    dropped.
+    """
     return drop_near_duplicates(_documents(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long passage only where it first occurs. A document that thereby loses all its words goes."""
+    """Keep each long passage only where it first occurs. A document that thereby loses all its words goes.
+
+    Null and empty texts stay, very long ones are searched whole, and repeated rows leave one. Extra columns are
+    dropped.
+    """
     cut = remove_repeats(_documents(docs)).where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark."""
+    """Drop the documents of which a twentieth or more comes from the benchmark.
+
+    Null and empty texts stay, very long ones are searched whole, and repeated rows leave one. Extra columns are
+    dropped.
+    """
     return drop_contaminated(_documents(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids and its place in a training sequence."""
+    """Each piece of each document with its token ids and its place in a training sequence.
+
+    A null or empty text is one end token, a very long one is cut into pieces, and repeated rows are packed once. Extra
+    columns are dropped.
+    """
     return pack_pieces(checked_pieces(_documents(docs))).selectExpr("* EXCEPT (ids)", "ids")
 
 
@@ -66,8 +86,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's result is written to the shared folder and reread."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written to the shared folder as Parquet and reread. It is removed once the next is written.
+    """
+    rows, relay = read_corpus_table(spark, sf_dir, "documents"), Relay(spark)
     for _, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir))
+        rows = relay.advance(apply, spark, rows, sf_dir)
     return rows

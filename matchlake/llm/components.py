@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.scratch import stage
+from matchlake.scratch import Relay, stage
 
 LINKS = "node long, parent long"
 
@@ -53,9 +53,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return contracted(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
 
-    links = stage(links.select("node", "parent").distinct().mapInArrow(contract, LINKS))
+    relay = Relay(links.sparkSession)
+    links = relay.advance(links.select("node", "parent").distinct().mapInArrow, contract, LINKS)
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = relay.advance(lambda own: _small_star(_large_star(own)), links)
     return links
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.scratch import scratch_folder, scratch_scope
+from matchlake.scratch import Relay
 from matchlake.session import tuned
 from matchlake.sources.tables import table_path
 
@@ -32,8 +32,5 @@ def stage_and_tidy(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataF
 
     Each step's shuffle files go as soon as its table is written, and all those tables go at the end.
     """
-    folder = scratch_folder(spark, "stage")
-    with scratch_scope(), tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows = steps()
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return Relay(spark).advance(steps)

@@ -1,9 +1,10 @@
 import random
+from pathlib import Path
 
 import pytest
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
-from matchlake.scratch import stage
+from matchlake.scratch import shared_folder, stage
 from tests.llm.support import frame, prose, tuples, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,3 +48,10 @@ def test_each_stage_takes_odd_rows(spark, data_dir, place, kept):
 def test_no_documents_give_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert tuples(run(spark, data_dir)) == []
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, data_dir):
+    documents(spark, [(1, FIRST), (2, FIRST), (3, SECOND)]).write.parquet(f"{data_dir}/documents.parquet")
+    before = set(Path(shared_folder(spark)).glob("matchlake/*/*"))
+    assert tuples(run(spark, data_dir), "doc_id") == [(1,), (3,)]
+    assert len(set(Path(shared_folder(spark)).glob("matchlake/*/*")) - before) == 1
