@@ -26,7 +26,8 @@ def contamination_report(
     - `near_items`: the further items that occur once up to `slop` words may be put between theirs. They hit nothing.
     - `contaminated`: whether any words are hit, and at least one in `one_word_in`.
 
-    A null or empty text has no words and is clean. Under an empty benchmark all documents are clean.
+    A null or empty text has no words and is clean, and a very long one is searched to its end. Under an empty
+    benchmark all documents are clean.
     """
     matches = stage(find_phrases(index, benchmark, window, slop))
     hit = merge_spans(matches.where("gaps = 0")).groupBy("doc_id").agg(F.expr("sum(end - start) AS n_hit"))

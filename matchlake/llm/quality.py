@@ -120,7 +120,8 @@ def score_quality(
     out, so that its evidence is not counted twice.
 
     A null level is a group of its own, and a null text is scored as empty. Every row counts and gives one row, also a
-    repeated one or one without an id. Without labels all scores are 0.5. Other columns are ignored.
+    repeated one or one without an id. Without labels all scores are 0.5. Other columns are ignored. A very long text
+    is measured whole, and no documents give no rows.
     """
     site = F.array(*[(F.col(level) if isinstance(level, str) else level).cast("string") for level in levels])
     features = per_text(_text_features, "array<double>")("text")

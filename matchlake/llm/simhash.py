@@ -58,7 +58,7 @@ def near_duplicate_groups(
 
     Documents with one fingerprint enter the search as one node, however many they are. Texts without words share
     fingerprint 0 and are linked like any others. Null and repeated ids follow `one_row_per_id`. Other columns are
-    ignored, and no documents give no rows.
+    ignored, every shingle of a very long text counts, and no documents give no rows.
     """
     prints = stage(one_row_per_id(docs).select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     first = F.min("doc_id").cast("long")

@@ -195,7 +195,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
     """The documents with `find_repeats` cut out of their `text`, with `n_words` of the whole text and `n_removed`.
 
     A word goes with the white space after it. All else stays as it is: other white space, a text without repeats, a
-    null text, and the other columns, unless they bear one of the two new names. No documents give no rows.
+    null text, and the other columns, unless they bear one of the two new names. A very long text is searched to its
+    end, and no documents give no rows.
     """
     cuts = _per_document(merge_spans(find_repeats(docs, min_words, seed_words)), "struct(start, end)")
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
