@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.partitioning import join_group_summaries
+from matchlake.operators.partitioning import join_group_summaries, look_up
 from matchlake.scratch import Relay, stage
 
-JUMPS_PER_STEP = 3
-
 
 def find_roots(links: DataFrame, length: str = "1") -> DataFrame:
     """From rows of `node` and `parent`, where a root is its own parent: each `node`, its `root` and its `depth`.
@@ -29,10 +27,7 @@ def _onward(pointers: DataFrame, *others: str) -> DataFrame:
 
 
 def _resolve(pointers: DataFrame) -> DataFrame:
-    """Follow pointers to the roots. Each step quadruples their reach, so even a long chain takes few steps.
-
-    Many rows come to point at the same root. These are plain joins of narrow rows, so Spark splits such a key.
-    """
+    """Follow pointers to the roots. Each step doubles their reach, so even a long chain takes few steps."""
     relay = Relay(pointers.sparkSession)
     while True:
         pointers = relay.advance(_jumped, pointers)
@@ -41,9 +36,6 @@ def _resolve(pointers: DataFrame) -> DataFrame:
 
 
 def _jumped(pointers: DataFrame) -> DataFrame:
-    moved = pointers
-    for _ in range(JUMPS_PER_STEP):
-        moved = moved.join(_onward(pointers), "root").selectExpr(
-            "node", "next AS root", "depth + further AS depth", "children", "further > 0 AS on_its_way"
-        )
-    return moved
+    """Many rows come to point at the same root, which is then a hot key."""
+    moved = "next AS root", "depth + further AS depth", "further > 0 AS on_its_way"
+    return look_up(pointers, _onward(pointers), "root").selectExpr("node", "children", *moved)

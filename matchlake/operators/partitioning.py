@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.scratch import stage
+
 BROADCAST_ROWS = 200_000
 
 # A key is hot if it has more than HOT_ROWS rows and more than one row in HOT_SHARE.
@@ -52,3 +54,9 @@ def join_group_summaries(rows: DataFrame, groups: DataFrame, key: str, size: str
     probed = rows.join(hot, key, "left")
     settled = F.col(size).isNotNull() | F.col(key).isNull()
     return probed.where(settled).unionByName(probed.where(~settled).select(rows.columns).join(groups, key, "left"))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join already computed rows with a table of one row per key at most, however hot a key is in the rows."""
+    asked = rows.groupBy(key).agg(F.count("*").alias("times_asked"))
+    return join_group_summaries(rows, stage(asked.join(table, key, "left")), key, "times_asked").drop("times_asked")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import match_values
+from matchlake.operators.partitioning import look_up
 from matchlake.plans.drafts.history import draft_history_lookup
 from matchlake.plans.quality.completeness import duplicate_matches
 from matchlake.plans.reports.form import team_form_before_match
@@ -44,3 +45,11 @@ def test_heroes_that_play_every_match(spark):
 def test_drafts_that_all_hold_the_same_picks(spark):
     drafts = frame(spark, "drafts", [{"draft_id": number, "ally_team": [2, 1]} for number in range(ROWS)])
     assert_spread(draft_history_lookup(drafts.repartition(8), copies(spark)), ROWS)
+
+
+@pytest.mark.parametrize("hot_key, answer", [(7, -7), (-1, None)])
+def test_a_lookup_of_one_key_by_most_rows(spark, hot_key, answer):
+    rows = spark.range(ROWS, numPartitions=8).selectExpr(f"IF(id % 10 = 0, id, {hot_key}) AS key")
+    found = look_up(rows, spark.range(ROWS).selectExpr("id AS key", "-id AS answer"), "key")
+    assert_spread(found, ROWS)
+    assert dict(found.collect()) == {key: -key for key in range(0, ROWS, 10)} | {hot_key: answer}
