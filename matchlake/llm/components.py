@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.partitioning import look_up
 from matchlake.scratch import Relay, stage
 
 LINKS = "node long, parent long"
@@ -56,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     relay = Relay(links.sparkSession)
     links = relay.advance(links.select("node", "parent").distinct().mapInArrow, contract, LINKS)
     while not _are_stars(links):
-        links = relay.advance(lambda own: _small_star(_large_star(own)), links)
+        links = relay.advance(lambda own: _small_star(stage(_large_star(own))), links)
     return links
 
 
@@ -72,15 +73,12 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link on to its parent's lowest parent.
-
-    The root of a huge component is a hot key here. Both sides are plain tables, so Spark splits that key.
-    """
-    onward = stage(_lowest_parents(links)).withColumnRenamed("node", "parent")
-    return links.join(onward, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    """Move each link on to its parent's lowest parent. The root of a huge component is a hot key here."""
+    onward = _lowest_parents(links).withColumnRenamed("node", "parent")
+    return look_up(links, onward, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its other parents to its lowest parent."""
-    tied = links.join(_lowest_parents(links), "node")
+    tied = look_up(links, _lowest_parents(links), "node")
     return tied.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
