@@ -129,3 +129,16 @@ def test_a_length_that_cannot_be_packed_is_an_error(spark, length):
 
 def test_no_documents(spark):
     assert tuples(pack_pieces(token_pieces(frame(spark, []), tokenizer_file(), 64))) == []
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=11))
+def test_every_sequence_of_the_plan_is_as_full_as_a_plain_search_makes_it(lengths):
+    left = Counter(lengths)
+    for combination in (own for own, times in plan_sequences(Counter(lengths), 20) for _ in range(times)):
+        longest, *others = sorted(left.elements(), reverse=True)
+        sums = (longest + sum(some) for size in range(len(others) + 1) for some in itertools.combinations(others, size))
+        assert longest in combination and combination <= left
+        assert sum(combination.elements()) == max(total for total in sums if total <= 20)
+        left -= combination
+    assert not left

@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
-from matchlake.llm.quality import STRONGEST_PRIOR, prior_strength, score_quality, url_levels
+from matchlake.llm.quality import STRONGEST_PRIOR, WEAKEST_PRIOR, prior_strength, score_quality, url_levels
 from matchlake.llm.queries import run_quality_scores
 from matchlake.llm.tables import read_corpus_table
 from tests.llm.support import frame, tuples, with_clashing_columns
@@ -58,3 +59,35 @@ def test_empty_tables(spark):
     docs, labels = frame(spark, [(1, "a", "x"), (2, None, "y")], PAGES), frame(spark, [], LABELS)
     assert tuples(score_quality(docs, labels, ["url"])) == [(1, 0.5, 0.5, 0.5), (2, 0.5, 0.5, 0.5)]
     assert tuples(score_quality(docs.limit(0), labels, ["url"])) == []
+
+
+def plain_priors(sites, outcomes):
+    """Each document's prior without itself, from the corpus down through its host to its path."""
+    n, good, shares = Counter(), Counter(), {(): sum(outcomes) / len(outcomes)}
+    for site, outcome in zip(sites, outcomes):
+        n.update(site[:depth] for depth in range(3))
+        good.update({site[:depth]: outcome for depth in range(3)})
+    priors = [shares[()]] * len(sites)
+    for depth in (1, 2):
+        above = {site[:depth]: shares[site[: depth - 1]] for site in sites}
+        chi_square = sum((good[own] - n[own] * p) ** 2 / (n[own] * p * (1 - p)) for own, p in above.items())
+        spread = sum(n[own] - n[own] ** 2 / n[own[:-1]] for own in above)
+        freedom = len(above) - len({own[:-1] for own in above})
+        strength = max((spread - freedom) / (chi_square - freedom) - 1, WEAKEST_PRIOR)
+        shares |= {own: (good[own] + strength * p) / (n[own] + strength) for own, p in above.items()}
+        own_groups = zip((site[:depth] for site in sites), outcomes, priors)
+        priors = [(good[own] - outcome + strength * p) / (n[own] - 1 + strength) for own, outcome, p in own_groups]
+    return shares[()], priors
+
+
+def test_priors_and_scores_equal_a_plain_calculation(spark):
+    chance = random.Random(2)
+    sites = [(chance.randrange(5), chance.randrange(3)) for _ in range(400)]
+    labels = {n: int(chance.random() < 0.12 * host + 0.25 * path) for n, (host, path) in enumerate(sites) if n % 5}
+    rows = [(n, prose(chance, chance.randint(3, 9) + labels.get(n, 0)), *site) for n, site in enumerate(sites)]
+    docs = frame(spark, rows, "doc_id long, text string, host int, path int")
+    scored = sorted(score_quality(docs, frame(spark, list(labels.items()), LABELS), ["host", "path"]).collect())
+    share, priors = plain_priors(sites, [labels.get(row.doc_id, row.text_score) for row in scored])
+    for row, prior in zip(scored, priors, strict=True):
+        good, bad = row.text_score * prior / share, (1 - row.text_score) * (1 - prior) / (1 - share)
+        assert (row.site_prior, row.score) == pytest.approx((prior, good / (good + bad)))
