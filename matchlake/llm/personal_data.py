@@ -88,7 +88,8 @@ def _sample_snippets(labelled: DataFrame, per_stratum: int) -> list[tuple[str, b
         snippets = labelled.select("text", "spans").mapInArrow(cut, "stratum string, text string, tags binary")
         snippets, order = stage(snippets.distinct()), (F.xxhash64("text", "tags"), "text", "tags")
         samples = (snippets.where(F.col("stratum") == name).orderBy(*order).limit(per_stratum) for name in STRATA)
-        return sorted((row.text, bytes(row.tags)) for row in reduce(lambda some, more: some.union(more), samples).collect())
+        rows = reduce(lambda some, more: some.union(more), samples).collect()
+    return sorted((row.text, bytes(row.tags)) for row in rows)
 
 
 def _inside(text: str, spans: list[dict | None] | None) -> list[Span]:
@@ -113,7 +114,7 @@ def fit_tagger(
 ) -> Tagger | None:
     """Train on rows of `text` and `spans`, an array of `kind`, `start` and `end` in code points, the end excluded.
 
-    The sample has at most `snippets_per_stratum` snippets from each of the seven strata. Text outside the spans is taken
+    The sample has at most `snippets_per_stratum` snippets from each of seven strata. Text outside the spans is taken
     as harmless, and nothing is learned near a span whose kind is null or unknown. Null texts, null spans and spans
     that do not lie in their text are ignored, and repeated rows count once. Without any span there is no tagger.
     """

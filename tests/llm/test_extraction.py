@@ -88,7 +88,8 @@ def test_the_host_outvotes_a_misleading_page(spark, either_size):
 def test_every_template_of_a_host_counts(spark):
     names = [name for name in "abcdefg" for _ in range(2)]
     pages = [f"<div class={name}>{'A story. ' * 30}</div><div class=z>Nice.</div>" for name in names]
-    assert on_one_host(spark, [*pages, f"<div class=g>Brief.</div><div class=z>{'Me too. ' * 50}</div>"])[-1] == "Brief."
+    misleading = f"<div class=g>Brief.</div><div class=z>{'Me too. ' * 50}</div>"
+    assert on_one_host(spark, [*pages, misleading])[-1] == "Brief."
 
 
 def test_long_paths_that_differ_only_at_their_start_stay_apart(spark):
