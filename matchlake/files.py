@@ -1,5 +1,6 @@
 """The few file operations that tables need, on any file system that Spark can read."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -68,7 +69,7 @@ class NewFolder:
 
     def __init__(self, fs, path):
         self._fs, self._path = fs, path
-        self.uri = path.toString()
+        self.uri, self.chosen_at = path.toString(), time.time()
 
     def discard(self) -> None:
         """Remove the folder with all that this run wrote into it."""

@@ -68,7 +68,7 @@ def run_incremental_sync(spark: SparkSession, data_dir: str, out_dir: str | None
     store = MatchStore.ensure(spark, out_dir, seed_dir=data_dir)
     incremental_sync(store, read_table(spark, data_dir, "match_feed"))
     appended = F.col("match_id") > cursor_of(store.matches.read(version=FIRST_VERSION))
-    return store.matches.read().withColumns(teams_as_json() | {"appended": appended})
+    return store.history.read().withColumns(teams_as_json() | {"appended": appended})
 
 
 def run_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,9 @@
 A version expires once it was replaced longer ago than a given age. A read that began within that age uses a version
 that has not, so it finds all its files. Expired versions are marked before any file goes, and reading one is an error.
 
-The library removes only what the same `MatchStore` object wrote, so a wrong path or a damaged version file can never
-cost anybody's data. A long-running sync therefore cleans up after itself. What earlier runs left behind is listed by
-`expired_files`, for the storage's own tools to remove.
+The library removes only what the running program itself wrote, so a wrong path or a damaged version file can never
+cost anybody else's data. A long-running sync therefore cleans up after itself. What earlier runs left behind is listed
+by `expired_files`, for the storage's own tools to remove.
 """
 
 import logging
@@ -45,17 +45,19 @@ def _cutoff(keep_seconds: float) -> float:
 def expire_versions(store: MatchStore, keep_seconds: float = KEEP_SECONDS) -> int:
     """Expire what was replaced longer ago than this in all tables, and return the bytes that this freed.
 
-    The archive and its counts also keep every version that a remaining version of the live table names.
+    The state that the published reports describe stays, however old it is. The archive and its counts keep every
+    version that a remaining version of the live table names.
     """
-    cutoff, live = _cutoff(keep_seconds), store.table(LIVE)
-    remaining = live.history(after=live.version_at(cutoff) - 1)
+    cutoff, live, reported = _cutoff(keep_seconds), store.table(LIVE), store.reports().notes
+    held = {LIVE: [reported["matches_version"]], "heroes": [reported["heroes_version"]]} if reported else {}
+    remaining = live.history(after=min([live.version_at(cutoff), *held.get(LIVE, ())]) - 1)
     named = [note for step in remaining if (note := step.notes.get("archive"))]
+    held |= {name: [note[entry] for note in named] for name, entry in NAMED_VERSIONS.items()}
     freed = 0
     # The live table goes first, so that after a stop none of its readable versions names an expired one.
     for name in sorted(table_names(store), key=lambda name: name != LIVE):
         table = store.table(name)
-        still_named = [note[NAMED_VERSIONS[name]] for note in named if name in NAMED_VERSIONS]
-        freed += table.expire_before(min([table.version_at(cutoff), *still_named]))
+        freed += table.expire_before(min([table.version_at(cutoff), *held.get(name, ())]), cutoff)
     log.info("Freed %d bytes of replaced data", freed)
     return freed
 
@@ -73,7 +75,7 @@ def _unneeded_files(table: Table, name: str) -> DataFrame:
 def expired_files(store: MatchStore, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
     """The `table`, `path`, `bytes` and `written_at` of each file that only expired versions need, or none at all.
 
-    It is safe to remove them all. Files younger than `keep_seconds` are left out, as a running job may yet publish them.
+    It is safe to remove them all. Files younger than `keep_seconds` are left out, as a running job may publish them.
     """
     none = store.spark.sql("SELECT '' AS table, '' AS path, 0L AS bytes, now() AS written_at LIMIT 0")
     with_data = [name for name in table_names(store) if Folder(store.spark, store.path).has(f"{name}/{DATA_FOLDER}")]

@@ -32,9 +32,12 @@ class MatchHistory:
     def __init__(self, table: Callable[[str], Table]):
         self._table, self.live = table, table(LIVE)
 
+    def _named_by(self, version: int) -> dict:
+        return self.live.at(version).notes.get("archive", {})
+
     @property
     def _named(self) -> dict:
-        return self.live.notes.get("archive", {})
+        return self._named_by(self.version)
 
     @property
     def exists(self) -> bool:
@@ -60,16 +63,17 @@ class MatchHistory:
         """The kept `pair_tally` of the archived matches, with solo rows. None if nothing was ever archived."""
         return self._table(ARCHIVE_COUNTS).read(version=self._named["counts_version"]) if self._named else None
 
-    def read(self, from_id: int | None = None) -> DataFrame:
-        """All matches, or those from this id on. An archive that lies wholly below that is not even listed."""
-        is_below = from_id is not None and self._named.get("top_id", from_id) < from_id
-        rows = self.live.read().union(self.archived()) if self._named and not is_below else self.live.read()
+    def read(self, version: int | None = None, from_id: int | None = None) -> DataFrame:
+        """All matches as of this or an earlier version, or those from an id on. An archive below that is not opened."""
+        rows, named = self.live.read(version=version), self._named_by(version or self.version)
+        if named and (from_id is None or from_id <= named.get("top_id", from_id)):
+            rows = rows.union(self._table(ARCHIVE).read(version=named["version"]))
         return rows if from_id is None else rows.where(F.col("match_id") >= from_id)
 
     def changes_since(self, version: int) -> DataFrame:
         """Like a table's. A match that merely moved to the archive comes with both signs, which cancel."""
         changes = self.live.changes_since(version)
-        then, now = self.live.at(version).notes.get("archive", {}).get("version"), self._named.get("version")
+        then, now = self._named_by(version).get("version"), self._named.get("version")
         if then == now:
             return changes
         if then and now:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.files import NewFolder
 from matchlake.operators.cursor import FIRST_CURSOR, cursor_of
 from matchlake.operators.keys import key_violations, rows_with_keys
 from matchlake.schemas import HEROES, MATCHES, conform
@@ -56,7 +55,6 @@ class MatchStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._written: dict[str, list[NewFolder]] = {}
         self.history = MatchHistory(self.table)
         self.matches = self.history.live
         self.heroes = self.table("heroes")
@@ -72,11 +70,17 @@ class MatchStore:
 
     def table(self, name: str) -> Table:
         """A table in the store's folder. Counts and logs lie there too."""
-        return Table(self.spark, posixpath.join(self.path, name), self._written.setdefault(name, []))
+        return Table(self.spark, posixpath.join(self.path, name))
 
     def reports(self) -> Bundle:
         """The published reports. Their notes name the one state of the store that they all describe."""
-        return Bundle(self.spark, posixpath.join(self.path, "reports"), self._written.setdefault("reports", []))
+        return Bundle(self.spark, posixpath.join(self.path, "reports"))
+
+    def as_published(self) -> tuple[DataFrame, DataFrame]:
+        """All matches and the heroes in the state that the published reports describe, whatever has happened since."""
+        if not (state := self.reports().notes):
+            raise FileNotFoundError(f"No reports have been published in {self.path}")
+        return self.history.read(state["matches_version"]), self.heroes.read(version=state["heroes_version"])
 
     def unstored(self, matches: DataFrame) -> DataFrame:
         """Of some already computed matches, those whose id is neither live nor archived."""

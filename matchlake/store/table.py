@@ -6,6 +6,7 @@ that it opened until that expires.
 """
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ from matchlake.store.versions import (
     number_at,
     oldest_readable,
     read_version,
+    read_versions,
     write_version,
 )
 
@@ -36,19 +38,20 @@ RUN = "key_run"
 # Gets the rows as written. It raises to keep the old version, and may return notes to publish with the new one.
 Check = Callable[[DataFrame], dict | None]
 
+# By table, the folders that this program has made for it. No others are ever removed.
+_made_in_this_run: dict[str, set[NewFolder]] = defaultdict(set)
+
 
 class Table:
     """The table at `path`, pinned to the version found on opening or since published through this object.
 
-    Each write publishes the next version, so it fails if another writer got there first. `written` gathers the folders
-    that this run makes for the table, and may be shared by all the objects through which it does.
+    Each write publishes the next version, so it fails if another writer got there first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, written: list[NewFolder] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.uri = self._folder.uri
-        self._written = [] if written is None else written
         self._current = read_version(self._folder, newest_number(self._folder))
 
     @property
@@ -98,12 +101,12 @@ class Table:
 
     def history(self, after: int = 0) -> list[Version]:
         """The versions after that one, oldest first."""
-        return [self.at(number) for number in range(after + 1, self.version + 1)]
+        return read_versions(self._folder, range(after + 1, self.version + 1))
 
     def changes_since(self, version: int, through: int | None = None) -> DataFrame:
         """The rows added since that version with `sign` 1, and those removed with -1. No other row is read."""
         self._require_readable(max(version, FIRST_VERSION))
-        later = [self.at(number + 1) for number in range(version, through or self.version)]
+        later = read_versions(self._folder, range(version + 1, (through or self.version) + 1))
         added = self._scan([path for step in later for path in step.added])
         removed = self._scan([path for step in later for path in step.removed])
         return added.selectExpr("*", "1 AS sign").union(removed.selectExpr("*", "-1 AS sign"))
@@ -165,19 +168,22 @@ class Table:
     def needed_paths(self) -> set[str]:
         """The files and folders of all versions that have not expired, and of the changes between them."""
         oldest, needed = oldest_readable(self._folder), set()
-        for step in map(self.at, range(oldest, newest_number(self._folder) + 1)):
+        for step in read_versions(self._folder, range(oldest, newest_number(self._folder) + 1)):
             needed.update(step.paths, step.added + step.removed if step.number > oldest else ())
         return needed
 
-    def expire_before(self, version: int) -> int:
-        """Give up the earlier versions, remove what this run wrote for them alone, and return its size in bytes."""
+    def expire_before(self, version: int, begun_by: float) -> int:
+        """Give up the earlier versions, remove what this run wrote for them alone, and return its size in bytes.
+
+        A folder that was begun after the Unix time `begun_by` stays, since another thread may still be writing it.
+        """
         mark_expired(self._folder, min(version, self.version))
-        if not self._written:
+        if not (own := {folder for folder in list(_made_in_this_run[self.uri]) if folder.chosen_at <= begun_by}):
             return 0
         needed = self.needed_paths()
         parents = {parent for path in needed for parent in _with_parents(path)}
-        freed = sum(folder.discard_all_but(needed, parents) for folder in self._written)
-        self._written[:] = [folder for folder in self._written if folder.uri in parents]
+        freed = sum(folder.discard_all_but(needed, parents) for folder in own)
+        _made_in_this_run[self.uri] -= {folder for folder in own if folder.uri not in parents}
         return freed
 
     def _require_readable(self, version: int) -> None:
@@ -220,8 +226,9 @@ class Table:
         return count
 
     def _new_folder(self) -> NewFolder:
-        self._written.append(self._folder.new_subfolder(DATA_FOLDER))
-        return self._written[-1]
+        folder = self._folder.new_subfolder(DATA_FOLDER)
+        _made_in_this_run[self.uri].add(folder)
+        return folder
 
     def _write(self, rows: DataFrame, *partition_by: str, **options) -> NewFolder:
         folder = self._new_folder()

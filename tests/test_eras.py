@@ -13,6 +13,7 @@ from matchlake.store.bundle import Bundle
 from tests.support import START, assert_matches_sql, hero, match, tuples, write_tables
 
 DAY = 86_400
+DAILY_COUNTS = st.tuples(*[st.sampled_from([0, 1, 4, 30])] * 3).filter(any)
 
 
 def plain_split(counts: np.ndarray, era_cost: float) -> list[tuple[int, int]]:
@@ -25,7 +26,7 @@ def plain_split(counts: np.ndarray, era_cost: float) -> list[tuple[int, int]]:
     return [(first, end - 1) for first, end in pairwise(min(splits, key=cost))]
 
 
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 4, 30])] * 3).filter(any), min_size=1, max_size=7), st.integers(0, 5))
+@given(st.lists(DAILY_COUNTS, min_size=1, max_size=7), st.integers(0, 5))
 def test_the_split_is_the_cheapest_of_all(days, era_cost):
     assert cheapest_split(np.array(days), era_cost) == plain_split(np.array(days), era_cost)
 

@@ -1,13 +1,17 @@
 """Replaced data goes after a set age. Readers within that age are safe, and nobody else's files are touched."""
 
 import os
+import time
+from collections import defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from matchlake.operators.tallies import pair_tally
 from matchlake.plans.sync.corrections import update_pair_counts
 from matchlake.plans.sync.retention import archive_old_matches
+from matchlake.plans.sync.routine import publish_reports
 from matchlake.store.expiry import expire_versions, expired_files, table_names
 from matchlake.store.match_store import MatchStore
 from matchlake.store.versions import VersionExpiredError
@@ -28,28 +32,33 @@ def correct(store: MatchStore, match_id: int, **values) -> None:
     store.history.upsert(frame(store.spark, "public_matches", [match(match_id, **values)]))
 
 
-def let_hours_pass(store: MatchStore, hours: int) -> None:
-    for file in files_under(store.path):
-        os.utime(file, (file.stat().st_mtime - hours * HOUR,) * 2)
-
-
 def data_files(store: MatchStore) -> set[Path]:
     return set(Path(store.path).rglob("*.parquet"))
 
 
-def test_a_reader_is_safe_for_the_whole_age_after_its_data_was_replaced(store):
-    let_hours_pass(store, 100)
+def test_a_reader_is_safe_for_the_whole_age_after_its_data_was_replaced(store, monkeypatch):
+    now = time.time()
+    for file in files_under(store.path):
+        os.utime(file, (now - 100 * HOUR,) * 2)
     opened, first_files = store.matches.read(), data_files(store)
     correct(store, 4, duration=5)
-    let_hours_pass(store, 1)
+    monkeypatch.setattr("matchlake.store.expiry.time", Mock(time=lambda: now + HOUR))
     assert expire_versions(store, 2 * HOUR) == 0 and expired_files(store, 2 * HOUR).isEmpty()
     assert ids(opened, "duration") == [2000] * 4
-    let_hours_pass(store, 2)
+    monkeypatch.setattr("matchlake.store.expiry.time", Mock(time=lambda: now + 3 * HOUR))
     assert expire_versions(store, 2 * HOUR) > 0
-    assert len(first_files & data_files(store)) == 1 and len(data_files(store)) == len(store.matches.read().inputFiles())
+    assert len(first_files & data_files(store)) == 1
+    assert len(data_files(store)) == len(store.matches.read().inputFiles())
     assert ids(MatchStore(store.spark, store.path).matches.read(), "duration") == [5, 2000, 2000, 2000]
 
 
+def test_a_write_that_is_under_way_is_left_alone(spark, store):
+    def expire_meanwhile(_) -> None:
+        expire_versions(store, HOUR)
+
+    assert store.matches.append(frame(spark, "public_matches", [match(9)]), expire_meanwhile) == 1
+
+
 def test_an_expired_version_is_an_error_and_not_a_part_of_its_rows(store):
     stale = MatchStore(store.spark, store.path)
     correct(store, 4, duration=5)
@@ -75,10 +84,21 @@ def test_the_archive_keeps_the_version_that_the_live_table_names(store):
     assert set(ids(store.history.archived_pair_counts(), "total")) == {2}
 
 
-def test_what_other_runs_wrote_is_listed_and_not_removed(spark, store):
+def test_the_state_behind_the_published_reports_stays_readable(store):
+    archive_old_matches(store, max_age=100)
+    publish_reports(store)
+    correct(store, 1, duration=5)
+    expire_versions(store, 0)
+    assert ids(store.as_published()[0], "duration") == [2000] * 4
+    publish_reports(store)
+    assert expire_versions(store, 0) > 0 and ids(store.as_published()[0], "duration") == [5, 2000, 2000, 2000]
+
+
+def test_what_other_runs_wrote_is_listed_and_not_removed(spark, store, monkeypatch):
     correct(store, 4, duration=5)
     with stopping_at("public_matches", store.matches.version + 1), pytest.raises(Stopped):
         store.append_matches(frame(spark, "public_matches", [match(9)]))
+    monkeypatch.setattr("matchlake.store.table._made_in_this_run", defaultdict(set))
     later, before = MatchStore(spark, store.path), data_files(store)
     assert expired_files(later, HOUR).isEmpty()
     assert (expire_versions(later, 0), data_files(store)) == (0, before)
