@@ -12,7 +12,8 @@ from matchlake.functions.matches import ELIGIBLE_CODES
 from matchlake.functions.times import DAY
 from matchlake.plans.quality.compaction import compact_matches_by_day
 from matchlake.plans.quality.responses import ranges_to_refetch
-from matchlake.plans.reports.adhoc import query_tables, register_bridge_views
+from matchlake.plans.quality.store_audit import audit_store
+from matchlake.plans.reports.adhoc import query_tables, register_bridge_views, register_store_views
 from matchlake.plans.sync.corrections import merge_corrections
 from matchlake.plans.sync.from_export import import_tables
 from matchlake.plans.sync.from_feed import incremental_sync
@@ -142,6 +143,15 @@ def _expire(args: argparse.Namespace) -> None:
     _deliver(expired_files(store, args.keep_days * DAY).orderBy("path"), args)
 
 
+def _audit(args: argparse.Namespace) -> None:
+    """Recount the store and compare it with its kept counts and published reports. Any fault fails the command."""
+    findings = audit_store(MatchStore(build_session(), args.store)).collect()
+    for row in findings:
+        print(f"{row.subject}: {row.faults} faults in {row.expected} rows")
+    if any(row.faults for row in findings):
+        raise SystemExit("The store has faults")
+
+
 def _status(args: argparse.Namespace) -> None:
     """Show the store's size, its cursor and its last loads."""
     store = MatchStore(build_session(), args.store)
@@ -153,8 +163,11 @@ def _status(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Query public_matches, heroes, hero_appearances and pair_appearances."""
-    tables = matches_and_heroes(build_session(), args.data)
+    """Query public_matches, heroes, hero_appearances and pair_appearances, and a store's reports."""
+    store = MatchStore(build_session(), args.data)
+    if store.matches.exists:
+        register_store_views(store)
+    tables = store.as_published() if args.as_published else matches_and_heroes(store.spark, args.data)
     register_bridge_views(*tables)
     _deliver(query_tables(*tables, args.query), args)
 
@@ -226,8 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--min-total", type=int, help="a pair needs more matches than this")
     report = command("report", _report, "store")
     report.add_argument("report", choices=REPORT_ORDERS)
+    command("audit", _audit, "store")
     command("status", _status, "store")
     sql = command("sql", _sql, "data", "query")
+    sql.add_argument("--as-published", action="store_true", help="query the state that the published reports describe")
     command("jobs", _list_jobs)
     run = command("run", _run, "job", "data")
     run.add_argument("options", nargs="*", type=_option, metavar="option=value", help="an option of the job")

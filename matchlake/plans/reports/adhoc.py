@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.reports.appearances import hero_appearances, pair_appearances
 from matchlake.sources.tables import matches_and_heroes
+from matchlake.store.match_store import MatchStore
 
 # All threads of a session share its views, so none may replace them while another resolves a query.
 _views_in_use = RLock()
@@ -54,6 +55,13 @@ def register_bridge_views(matches: DataFrame, heroes: DataFrame) -> None:
     pair_appearances(matches, heroes).createOrReplaceTempView("pair_appearances")
 
 
+def register_store_views(store: MatchStore) -> None:
+    """Offer a store's `live_matches` and `archived_matches` apart, and each published report under its name."""
+    parts = {"live_matches": store.matches.read(), "archived_matches": store.history.archived()}
+    for name, rows in (parts | (reports.members() if (reports := store.reports()).exists else {})).items():
+        rows.createOrReplaceTempView(name)
+
+
 def query_tables(matches: DataFrame, heroes: DataFrame, sql: str) -> DataFrame:
     """The rows of a query on those two views."""
     with _views_in_use:

@@ -49,6 +49,9 @@ def test_an_archived_store_is_maintained_queried_and_expired(command, tmp_path):
     command("sync", source, store, "--archive-days", 1, "--keep-days", 0)
     assert "1 matches are live and 1 archived" in command("maintain", source, store)
     assert "|2077 " in command("sql", store, "SELECT sum(duration) FROM public_matches")
+    assert "|2077 " in command("sql", store, "SELECT sum(duration) FROM public_matches", "--as-published")
+    assert "|77 " in command("sql", store, "SELECT duration FROM archived_matches WHERE EXISTS (TABLE pair_synergy)")
+    assert "keys: 0 faults in 2 rows" in command("audit", store)
     assert ".parquet" not in command("expire", store)
     assert "|archived_matches " in command("expire", store, "--keep-days", 0)
 
