@@ -8,7 +8,7 @@ A page is parsed once. Pages of a host that have text at the same paths form a l
 the layouts are joined with the votes, however many templates a host has.
 """
 
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,16 +34,18 @@ READING = pa.struct({"path": pa.int64(), "first": pa.int32(), "size": pa.int32()
 PARSED = pa.struct({"blocks": pa.list_(pa.string()), "readings": pa.list_(READING), "vote": pa.int64(), "name": "utf8"})
 
 
-def _is_content(own: Container, holds: set[str], prose: int, last_resort: bool) -> bool:
+def _is_content(own: Container, holds: set[str], prose: int, page_prose: int, last_resort: bool) -> bool:
     """Whether what a container holds outweighs the doubt that its tag and its names raise."""
     if own.doubt is Doubt.NONE or "main" in holds:
         return True
-    if own.doubt is Doubt.HINTED:
-        return prose >= PROSE_CHARS or (prose > 0 and bool(holds))
     if own.doubt is Doubt.CERTAIN:
         return False
-    has_story = "h1" in holds and (own.doubt is Doubt.LAYOUT or prose >= PROSE_CHARS)
-    return has_story or (last_resort and "article" in holds)
+    wraps_page = 2 * prose > page_prose
+    if own.doubt is Doubt.HINTED:
+        return wraps_page or (prose > 0 and ("h1" in holds or "article" in holds or {"section", "p"} <= holds))
+    if own.doubt is Doubt.LAYOUT and ("h1" in holds or (wraps_page and "article" in holds)):
+        return True
+    return ("h1" in holds and prose >= PROSE_CHARS) or (last_resort and "article" in holds)
 
 
 class Page:
@@ -64,12 +66,15 @@ class Page:
         prose, holds = [0] * len(self._containers), [set(own.marks) for own in self._containers]
         for block in outline.blocks:
             prose[block.container] += block.prose
-        eligible = [True] * len(prose)
+        eligible = [True]
+        for own in self._containers[1:]:
+            eligible.append(eligible[own.parent] and own.doubt <= Doubt.HINTED)
+        page_prose = sum(max(own, 0) for own in compress(prose, eligible))
         for number in reversed(range(1, len(prose))):
             own = self._containers[number]
-            eligible[number] = _is_content(own, holds[number], prose[number], last_resort)
+            eligible[number] = _is_content(own, holds[number], prose[number], page_prose, last_resort)
             if eligible[number]:
-                prose[own.parent] += prose[number]
+                prose[own.parent] += max(prose[number], 0)
                 holds[own.parent] |= holds[number]
         for number, own in enumerate(self._containers[1:], 1):
             eligible[number] &= eligible[own.parent]

@@ -14,6 +14,7 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption tr th hr address details summary"
     " fieldset".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("header footer nav aside dialog menu button select label svg object canvas audio video".split())
 
@@ -65,7 +66,7 @@ class Container:
     """An element that may hold the article, or one that is doubted to. It covers the containers up to `end`.
 
     `path` is a hash of all steps down to its own `step`. Its `marks` say whether it is or directly holds a headline
-    ("h1"), a paragraph ("p"), any element meant for content ("article"), or the main one ("main").
+    ("h1"), a paragraph ("p"), a titled part ("section"), an element meant for content ("article"), or the main one.
     """
 
     parent: int
@@ -99,8 +100,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, Doubt, bool]:
         return tag, doubt, tag in ("article", "main")
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not name.startswith(STATE_PREFIXES)]
-    # A heading's id usually repeats its words, whatever those are.
-    names = [*classes, values.get("role", ""), "" if re.fullmatch("h[1-6]", tag) else values.get("id", "")]
+    names = [*classes, values.get("role", ""), values.get("id", "")]
+    if tag in HEADINGS:
+        # A heading's id usually repeats its words, whatever those are, and it may well be called a header.
+        names = [name for name in classes if "header" not in name.lower()]
     if "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", "")):
         doubt = Doubt.CERTAIN
     elif tag not in ("body", "main"):
@@ -179,6 +182,8 @@ class Outline:
             number = len(self.containers) - 1
         if tag in ("h1", "p", "main") and doubt <= Doubt.HINTED:
             self.containers[number].marks.add(tag)
+        if tag == "section" or tag in HEADINGS:
+            self.containers[number].marks.add("section")
         if semantic:
             self.containers[number].marks.add("article")
         self._open.append((tag, number, muted or (doubt > Doubt.HINTED and tag not in BLOCKS)))

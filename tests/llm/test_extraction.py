@@ -54,6 +54,8 @@ def test_sample_pages_give_their_articles(spark, medium_dir):
         ("<div class='page header-fixed'><div class=site-header><h1>Site</h1></div><p>One<p>Two", "One\n\nTwo"),
         ("<article><p>A<section id=related-work><p>B</section><div class=related-posts><p>C", "A\n\nB"),
         ("<article><h2 id=search>Search</h2><div class=share-twitter><a>Tweet</a></div><p>Text", "Search\n\nText"),
+        ("<article><h2 class=part-header>Part</h2><div class=ad-inline><p>Buy</div><p>Long text", "Part\n\nLong text"),
+        ("<div>Hi</div><div class='page sidebar-right'><article>The story</article></div>", "The story"),
         ("<div class=modal><article><p>The only text</article></div><div class=cookie-bar>Agree", "The only text"),
         ("<div class=cookie-bar><p>Agree</div><div id=comments><article>First!</article></div>", ""),
     ],
