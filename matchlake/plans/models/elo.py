@@ -50,8 +50,8 @@ def daily_hero_elo(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     roster = Roster.listed(heroes)
     slots = [roster.position(f"get({team}, {slot})") for team in TEAMS for slot in range(TEAM_SIZE)]
     regular = regular_matches(matches.where(has_start()), roster).withColumn("day", match_day())
-    placed = regular.selectExpr("day", "radiant_win", f"array({', '.join(slots)}) AS positions")
-    by_day = stage(placed.hint("rebalance", "day"), "day")
+    placed = regular.selectExpr("day", "match_id", "radiant_win", f"array({', '.join(slots)}) AS positions")
+    by_day = stage(placed.repartitionByRange("day", "match_id"), "day")
 
     ratings, history = np.full(len(roster), START_RATING), [RATINGS.empty_table()]
     # A 32-bit start time spans fewer than 25,000 days, which bounds all that is collected here.

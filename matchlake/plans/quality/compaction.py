@@ -19,7 +19,7 @@ class RowsLostError(RuntimeError):
 def compact_matches_by_day(store: MatchStore) -> DataFrame:
     """Replace the store's match files with folders by UTC day, and describe each folder as written.
 
-    Matches without a real start time share one folder. Spark splits a busy day over several tasks and files.
+    Matches without a real start time share one folder. A busy day is split by id over several tasks and files.
     """
     matches = store.matches.read_stored()
     expected = matches.count()
@@ -28,7 +28,7 @@ def compact_matches_by_day(store: MatchStore) -> DataFrame:
         if (found := written.count()) != expected:
             raise RowsLostError(f"Wrote {found} of {expected} matches")
 
-    by_day = matches.withColumn("match_day", match_day()).hint("rebalance", "match_day")
+    by_day = matches.withColumn("match_day", match_day()).repartitionByRange("match_day", "match_id")
     store.matches.rearrange(by_day.sortWithinPartitions("match_day", "match_id"), "match_day", check_count)
     return (
         store.spark.read.schema(MATCHES_BY_DAY)
