@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.tables import stage_and_tidy
 from matchlake.operators.forest import find_roots
 from matchlake.operators.ordering import max_before, top_per_group
-from matchlake.operators.partitioning import fits_broadcast, join_group_summaries
+from matchlake.operators.partitioning import fits_broadcast, hot_size, join_group_summaries
 from matchlake.scratch import stage
 
 # A passage of so many letters and digits belongs to its first writer. A shorter one must have had no other.
@@ -106,7 +106,7 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
 
 def _numbered(parsed: DataFrame) -> DataFrame:
     """Each distinct message with its `copies` and its number, `message`. The sort splits a long conversation."""
-    distinct = stage(parsed.groupBy(*CONTENT_KEY, "turn").agg(F.count("*").alias("copies")))
+    distinct = stage(parsed.groupBy(*CONTENT_KEY, "conv_id", "turn").agg(F.count("*").alias("copies")))
     in_order = distinct.orderBy("conversation", "turn", "digest")
     return stage(in_order.withColumn("message", F.monotonically_increasing_id()))
 
@@ -156,6 +156,22 @@ def _in_dialogues(nodes: DataFrame) -> DataFrame:
     return chained.withColumns(moved).select(runs.columns)
 
 
+def _with_texts(shown: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Give each row the `role` and the `text` of its message.
+
+    Unless a conversation is too long for one task, they meet by conversation. Rendering then needs no further shuffle.
+    """
+    sizes = shown.groupBy("conversation").agg(F.sum("copies").alias("size"))
+    longest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    if total and longest > hot_size(total):
+        texts = parsed.select(*CONTENT_KEY, "role", "text").dropDuplicates(CONTENT_KEY)
+        return shown.join(texts.hint("merge"), CONTENT_KEY)
+    texts, same_message = parsed.select("conv_id", "digest", "role", "text"), Window.partitionBy("conv_id", "digest")
+    both = shown.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    said = {name: F.first(name, ignorenulls=True).over(same_message) for name in ("role", "text")}
+    return both.withColumns(said).where("position IS NOT NULL")
+
+
 def link_replies(messages: DataFrame, follow_turns: bool = True, with_answered: bool = False) -> DataFrame:
     """Find what each message answers, and order the messages into dialogues without quotations.
 
@@ -175,15 +191,13 @@ def link_replies(messages: DataFrame, follow_turns: bool = True, with_answered:
     """
     parsed = _parsed(messages)
     places = stage_and_tidy(messages.sparkSession, lambda: _in_dialogues(stage(_with_parents(parsed, follow_turns))))
-    texts = parsed.drop("quotes")
-    if not places.where("copies > 1").isEmpty():
-        texts = texts.dropDuplicates(CONTENT_KEY)
-    shown = places.select(*CONTENT_KEY, "dialogue_id", "position", "reply_to", "quote_level")
+    identity = [*CONTENT_KEY, "conv_id", "turn", "copies"]
+    shown = places.select(*identity, "dialogue_id", "position", "reply_to", "quote_level")
     if with_answered:
         branches = places.where("position = 0").selectExpr("parent AS message", "dialogue_id", "-1L AS position")
-        answered = stage(branches.join(places.select("message", *CONTENT_KEY), "message").drop("message"))
+        answered = stage(branches.join(places.select("message", *identity), "message").drop("message"))
         shown = shown.unionByName(answered, allowMissingColumns=True)
-    return shown.join(texts.hint("merge"), CONTENT_KEY).select(
+    return _with_texts(shown, parsed).select(
         "conv_id", "dialogue_id", "position", "turn", "role", "text", "reply_to", "quote_level"
     )
 
