@@ -1,6 +1,7 @@
 """The command line, from an empty folder to published reports."""
 
 import re
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,8 +17,10 @@ HEROES = [hero(number) for number in range(1, 11)]
 
 
 @pytest.fixture
-def command(spark, capsys):
+def command(spark, capsys, monkeypatch):
     def output_of(*argv) -> str:
+        # Each command is a program of its own, which has written nothing yet.
+        monkeypatch.setattr("matchlake.store.table._made_in_this_run", defaultdict(set))
         main([str(argument) for argument in argv])
         return capsys.readouterr().out
 
