@@ -1,7 +1,7 @@
 """Split the history into eras of steady hero popularity, as between game updates, and report on each era alone.
 
 The matches are counted twice: per day and hero to find the eras, then per era and pair for the reports. Only the first
-counts reach the driver. A 32-bit start time has fewer than 25,000 days, so they do not grow with the matches.
+counts are collected. A 32-bit start time has fewer than 25,000 days, so they do not grow with the matches.
 """
 
 import numpy as np

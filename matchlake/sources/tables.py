@@ -37,12 +37,6 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table | Match
     return MatchHistory(table) if name == LIVE else table(name)
 
 
-def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The files and folders that hold the table, in a store or in a plain data folder."""
-    stored = stored_table(spark, data_dir, name)
-    return stored.paths if stored.exists else [table_path(data_dir, name)]
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of this name."""
     stored = stored_table(spark, data_dir, name)

@@ -63,12 +63,13 @@ def expire_versions(store: MatchStore, keep_seconds: float = KEEP_SECONDS) -> in
 
 
 def _unneeded_files(table: Table, name: str) -> DataFrame:
-    """Spark lists the files without reading them. A version names a file itself, or a folder up to two above it."""
+    """Spark lists the files without reading them. A version names a file, its folder, or that of its whole write."""
     spark = table.spark
     files = spark.read.format("binaryFile").load(f"{table.uri}/{DATA_FOLDER}", recursiveFileLookup=True)
+    # A file that lies in no write's folder is not the table's own. It gives the empty name, and so is never listed.
     needed = spark.createDataFrame(pa.table({"needed": ["", *table.needed_paths()]}))
-    for levels in range(3):
-        files = files.join(needed, F.regexp_replace("path", f"(/[^/]*){{{levels}}}$", "") == needed["needed"], "anti")
+    for named in (".*", ".*(?=/)", f".*/{DATA_FOLDER}/[0-9a-f]{{32}}(?=/)"):
+        files = files.join(needed, F.regexp_extract("path", named, 0) == needed["needed"], "anti")
     return files.select(F.lit(name), "path", "length", "modificationTime")
 
 

@@ -47,10 +47,6 @@ class MatchHistory:
     def version(self) -> int:
         return self.live.version
 
-    @property
-    def paths(self) -> list[str]:
-        return self.live.paths + (self._table(ARCHIVE).at(self._named["version"]).paths if self._named else [])
-
     @property
     def archived_count(self) -> int:
         return self._named.get("matches", 0)

@@ -13,7 +13,7 @@ from matchlake.operators.cursor import FIRST_CURSOR, cursor_of
 from matchlake.operators.keys import key_violations, rows_with_keys
 from matchlake.schemas import HEROES, MATCHES, conform
 from matchlake.scratch import materialize, scratch_folder
-from matchlake.sources.tables import table_paths
+from matchlake.sources.tables import stored_table, table_path
 from matchlake.store.bundle import Bundle
 from matchlake.store.history import MatchHistory
 from matchlake.store.table import Table
@@ -62,10 +62,15 @@ class MatchStore:
 
     @classmethod
     def ensure(cls, spark: SparkSession, path: str | None = None, seed_dir: str | None = None) -> "MatchStore":
-        """Open the store and create the tables that are absent: empty, or starting as those in `seed_dir`."""
+        """Open the store and create the tables that are absent: empty, or starting as those in `seed_dir`.
+
+        The files of a plain data folder are referred to. Another store is copied, since its files may expire.
+        """
         store = cls(spark, path or scratch_folder(spark, "store"))
         for table, name, schema in ((store.matches, "public_matches", MATCHES), (store.heroes, "heroes", HEROES)):
-            table.create(schema, table_paths(spark, seed_dir, name) if seed_dir else ())
+            if seed_dir and not table.exists and (other := stored_table(spark, seed_dir, name)).exists:
+                table.replace(other.read())
+            table.create(schema, [table_path(seed_dir, name)] if seed_dir else ())
         return store
 
     def table(self, name: str) -> Table:

@@ -109,11 +109,13 @@ def test_what_other_runs_wrote_is_listed_and_not_removed(spark, store, monkeypat
     assert ids(MatchStore(spark, store.path).matches.read(), "duration") == [5, 2000, 2000, 2000]
 
 
-def test_a_seed_is_neither_removed_nor_listed(spark, tmp_path):
+def test_a_seed_or_a_stray_file_is_neither_removed_nor_listed(spark, tmp_path):
     seed = write_tables(tmp_path / "seed", public_matches=[match(1)])
     seeded, before = MatchStore.ensure(spark, str(tmp_path / "store"), seed_dir=seed), files_under(seed)
     correct(seeded, 1, duration=5)
     seeded.table("job/report").replace(spark.range(1))
+    stray = tmp_path / "store" / "public_matches" / "data" / "notes.txt"
+    stray.write_text("left here by hand")
     expire_versions(seeded, 0)
-    assert files_under(seed) == before and expired_files(seeded, 0).isEmpty()
+    assert files_under(seed) == before and stray.exists() and expired_files(seeded, 0).isEmpty()
     assert table_names(seeded) == ["heroes", "job/report", "public_matches"]
