@@ -20,6 +20,12 @@ CATEGORIES = {
 }
 PENALTY = 20.0
 
+# A model has weights of their own for so many category values: twenty times the heroes and codes of the game.
+MAX_VALUES = 4000
+
+# Stands for all further values of a category. It is greater than any of them.
+OTHER = 1 << 62
+
 
 @dataclass(frozen=True)
 class Features:
@@ -34,12 +40,15 @@ class Features:
         return indicators + [(number, None) for number in self.numbers]
 
     def indicators(self) -> str:
-        """SQL for the ascending indices of the indicators that a match sets. A value never seen sets none."""
+        """SQL for the ascending indices of the indicators that a match sets. Unlisted values set OTHER's, if any."""
         parts, offset = [], 0
         for name, values in CATEGORIES.items():
-            parts.append(f"transform({values}, value -> {offset} + {self.vocabulary[name].position('value')})")
-            offset += len(self.vocabulary[name])
-        return f"sort_array(array_compact(concat({', '.join(parts)})))"
+            roster = self.vocabulary[name]
+            other = len(roster) - 1 if OTHER in roster.ids else "NULL"
+            index = f"{offset} + coalesce({roster.position('value')}, {other})"
+            parts.append(f"transform(array_compact({values}), value -> {index})")
+            offset += len(roster)
+        return f"sort_array(array_distinct(array_compact(concat({', '.join(parts)}))))"
 
     def amounts(self) -> dict[int, str]:
         """By index, SQL for each of the numbers. A missing one is 0."""
@@ -47,11 +56,20 @@ class Features:
         return {index: f"coalesce(double({number}), 0D)" for index, number in enumerate(self.numbers, first)}
 
 
-def learn_vocabulary(matches: DataFrame) -> dict[str, Roster]:
-    """All hero ids and codes that occur, however rarely."""
+def learn_vocabulary(matches: DataFrame, max_values: int = MAX_VALUES) -> dict[str, Roster]:
+    """All hero ids and codes that occur, however rarely, as long as they are at most `max_values`.
+
+    Faulty ids can grow with the matches, and a model must not. So the rarest values beyond that number share the
+    entry OTHER of their category. Their matches are still learned from and predicted.
+    """
     values = matches.selectExpr(f"posexplode(array({', '.join(CATEGORIES.values())})) AS (category, values)")
-    found = values.selectExpr("category", "explode_outer(values) AS value").dropna().distinct().collect()
-    return {name: Roster.of(row.value for row in found if row.category == n) for n, name in enumerate(CATEGORIES)}
+    by_value = values.selectExpr("category", "explode_outer(values) AS value").dropna().groupBy("category", "value")
+    found = by_value.count().orderBy(F.desc("count"), "category", "value").take(max_values + 1)
+    other = [OTHER] if len(found) > max_values else []
+    return {
+        name: Roster.of(other + [row.value for row in found[:max_values] if row.category == number])
+        for number, name in enumerate(CATEGORIES)
+    }
 
 
 def _fold(folds: int) -> str:
