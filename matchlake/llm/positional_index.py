@@ -7,7 +7,6 @@ its terms. So the most frequent word has no longer list than a segment, and all
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +14,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.batches import offsets_of, owners_of, portions, ranges, share, text_portions
+from matchlake.llm.batches import offsets_of, owners_of, portions, ranges, text_portions
 from matchlake.llm.tables import one_row_per_id
 from matchlake.llm.words import ALPHANUMERIC, Words
 from matchlake.scratch import stage
 
 SEGMENT_BYTES = 8 << 20
 
-# The searched items go to the executors in blocks of about this much text.
+# A segment is searched for one block of items at a time, and a block has about this size.
 BLOCK_BYTES = 2 << 20
 CANDIDATES_AT_ONCE = 1 << 19
 
-# The row of this term, which no word equals, lists the segment's documents and where each of them ends.
+# One key of the join between terms and posting lists pairs about so many blocks with so many segments.
+PARTS_PER_KEY = 16
+
+# The row of this term, which no word equals, lists a segment's documents and where each ends, or a block's items.
 DIRECTORY = ""
 
 POSTINGS = "segment long, term string, positions array<int>, doc_ids array<long>"
@@ -79,22 +81,36 @@ class Phrases:
     item_ids: pa.Array
 
 
-def _phrases(items: pa.Table, window: int) -> tuple[pa.Array, Phrases]:
-    """The distinct terms of the items, and their windows in terms of places among those."""
+def _block_terms(items: pa.Table) -> pa.Table:
+    """Each `term` of one block with its `code`. The directory row carries the block's `items`, written in codes."""
     words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
     terms, codes = words.encoded
-    counts = np.maximum(words.counts - window + 1, words.counts > 0)
-    owners = owners_of(counts)
-    sizes = np.minimum(words.counts, window)[owners]
-    return terms, Phrases(codes, ranges(words.bounds[:-1], counts), sizes, owners, items["item_id"].combine_chunks())
+    fields = items["item_id"].combine_chunks(), pa.ListArray.from_arrays(words.bounds, codes)
+    listed = pa.ListArray.from_arrays([0, len(items)], pa.StructArray.from_arrays(fields, ["item_id", "codes"]))
+    columns = {
+        "block": pa.repeat(items["block"][0], len(terms) + 1),
+        "term": pa.concat_arrays([pa.array([DIRECTORY]), terms]),
+        "code": np.arange(-1, len(terms)),
+        "items": pa.concat_arrays([listed, pa.nulls(len(terms), listed.type)]),
+    }
+    return pa.table(columns)
+
+
+def _phrases(items: pa.StructArray, window: int) -> Phrases:
+    """The windows of a block's items."""
+    item_ids, codes = items.flatten()
+    lengths = codes.value_lengths().to_numpy().astype(np.int64)
+    counts = np.maximum(lengths - window + 1, lengths > 0)
+    owners, starts = owners_of(counts), ranges(offsets_of(lengths)[:-1], counts)
+    return Phrases(codes.flatten().to_numpy(), starts, np.minimum(lengths, window)[owners], owners, item_ids)
 
 
 class SegmentSearch:
-    """The posting lists that one segment has for the terms of some phrases."""
+    """The posting lists that one segment has for the terms of one block."""
 
-    def __init__(self, rows: pa.Table, phrases: Phrases, slop: int):
+    def __init__(self, rows: pa.Table, window: int, slop: int):
         rows = rows.sort_by("code")
-        lists = rows["positions"].combine_chunks()
+        phrases, lists = _phrases(rows["items"][0].values, window), rows["positions"].combine_chunks()
         codes, sizes = rows["code"].to_numpy()[1:], lists.value_lengths().to_numpy()[1:]
         self._phrases, self._slop = phrases, slop
         self._doc_ids, self._doc_ends = rows["doc_ids"][0].values, lists[0].values.to_numpy()
@@ -164,18 +180,18 @@ def _united(found: np.ndarray) -> np.ndarray:
     return np.vstack([found[:4, first], np.maximum.reduceat(found[4], first)])
 
 
-def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
-    spark = index.sparkSession
-    terms, phrases = _phrases(items.toArrow(), window)
-    codes = pa.table({"term": pa.concat_arrays([pa.array([DIRECTORY]), terms]), "code": np.arange(-1, len(terms))})
-    shared = share(spark, phrases)
+def _salted_join(terms: DataFrame, blocks: int, index: DataFrame) -> DataFrame:
+    """Pair terms with their posting lists. A frequent term is in every block and segment, so both sides are salted."""
+    parts = {"block": blocks, "segment": index.where(F.col("term") == DIRECTORY).count()}
+    salts = {name: max(1, math.ceil(count / PARTS_PER_KEY)) for name, count in parts.items()}
 
-    def search(rows: pa.Table) -> pa.Table:
-        return SegmentSearch(rows, shared.value, slop).matches()
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        one, every = f"int(pmod(xxhash64({own}), {salts[own]}))", f"explode(sequence(0, {salts[other] - 1}))"
+        return rows.selectExpr("*", f"{one} AS {own}_salt", f"{every} AS {other}_salt")
 
-    lists = index.join(F.broadcast(spark.createDataFrame(codes)), "term").drop("term")
-    schema = f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, start long, end long, gaps long"
-    return lists.groupBy("segment").applyInArrow(search, schema)
+    # Spark would size a side before its explode, and might broadcast it.
+    lists = salted(index, "segment", "block").hint("merge")
+    return salted(terms, "block", "segment").join(lists, ["term", "block_salt", "segment_salt"])
 
 
 def find_phrases(
@@ -187,10 +203,22 @@ def find_phrases(
     phrase occurs where its words stand in order with up to `slop` others between them. A row has the `doc_id`, the
     `item_id`, the range of words from `start` up to `end`, and that number of `gaps`: 0 for an exact match. Occurrences
     of one item with equal gaps are united where they overlap. Repeated items count once, and a null id is kept.
+
+    The posting lists are read once, however many items there are. The terms of a single block are broadcast to them,
+    and those of more blocks meet them in a shuffle.
     """
     if window < 1 or slop < 0:
         raise ValueError("A phrase needs at least one word, and the slop cannot be negative")
     items = stage(items.select("item_id", "text").distinct())
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return reduce(DataFrame.union, (_search_block(index, items.where(block == n), window, slop) for n in range(blocks)))
+    size = items.selectExpr("sum(octet_length(concat_ws(' ', string(item_id), text)))").first()[0]
+    blocks, id_type = math.ceil((size or 1) / block_bytes), items.schema["item_id"].dataType.simpleString()
+    in_blocks = items.selectExpr("*", f"pmod(xxhash64(item_id, text), {blocks}) AS block").groupBy("block")
+    listed = f"array<struct<item_id: {id_type}, codes: array<int>>>"
+    terms = in_blocks.applyInArrow(_block_terms, f"block long, term string, code long, items {listed}")
+
+    def search(rows: pa.Table) -> pa.Table:
+        return SegmentSearch(rows, window, slop).matches()
+
+    joined = index.join(F.broadcast(terms), "term") if blocks == 1 else _salted_join(terms, blocks, index)
+    lists = joined.select("segment", "block", "code", "items", "positions", "doc_ids").groupBy("segment", "block")
+    return lists.applyInArrow(search, f"doc_id long, item_id {id_type}, start long, end long, gaps long")

@@ -31,6 +31,7 @@ def test_sample_documents_equal_the_statement(spark, small_dir):
 @pytest.mark.parametrize("slop", [0, 2])
 def test_matches_equal_brute_force_across_segments_and_blocks(spark, monkeypatch, slop):
     monkeypatch.setattr(positional_index, "CANDIDATES_AT_ONCE", 200)
+    monkeypatch.setattr(positional_index, "PARTS_PER_KEY", 2)
     chance = random.Random(slop)
     docs = [(doc_id, prose(chance, chance.randrange(60), 4)) for doc_id in range(50)]
     items = [(item_id, prose(chance, chance.randrange(1, 12), 5)) for item_id in range(25)]
@@ -45,6 +46,20 @@ def test_matches_equal_brute_force_across_segments_and_blocks(spark, monkeypatch
     assert {(doc, item, gaps, at) for doc, item, start, end, gaps in found for at in range(start, end)} == expected
 
 
+def test_many_blocks_read_the_index_once_and_find_what_one_block_finds(spark):
+    chance = random.Random(3)
+    items = [(f"item {number}", prose(chance, 6)) for number in range(200)]
+    docs = [(number, f"{prose(chance, 5)} {text}") for number, (_, text) in enumerate(items[::4])]
+    odd = [(None, items[0][1]), ("null", None), ("no words", "?!"), (None, None)]
+    index, items = build_index(frame(spark, docs), 1000), frame(spark, items + odd, "item_id string, text string")
+    found = find_phrases(index, items, window=4, block_bytes=40)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("FileScan parquet [segment") == 1
+    expected = tuples(find_phrases(index, items, window=4))
+    assert len(expected) == len(docs) + 1 and tuples(found) == expected
+    assert tuples(find_phrases(index.limit(0), items, window=4, block_bytes=40)) == []
+
+
 def test_odd_rows(spark):
     chance = random.Random(1)
     item = prose(chance, 13)
