@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from matchlake.llm.batches import offsets_of, owners_of
 from matchlake.llm.tables import one_row_per_id
 from matchlake.operators.ordering import top_per_group
+from matchlake.operators.partitioning import core_count
 from matchlake.scratch import stage
 
-# A shard or a block has about so many vectors or so many weights, whichever makes it smaller.
-PART_VECTORS = 8192
-PART_WEIGHTS = 2_000_000
+# A shard or a block has about so many vectors or so many weights, whichever makes it smaller. Each side is copied once
+# for every part of the other, so parts are as large as a task can hold with ease: 64 MB, and four times that to invert.
+PART_VECTORS = 65_536
+PART_WEIGHTS = 4_000_000
 
 LONG = np.iinfo(np.int64)
 
@@ -123,6 +125,7 @@ def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bo
     if k < 1:
         raise ValueError("k must be at least 1")
     (queries, blocks), (corpus, shards) = _in_parts(queries), _in_parts(corpus)
+    shards = max(shards, core_count(corpus) // blocks)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k + exclude_self)
