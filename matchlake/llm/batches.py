@@ -1,5 +1,6 @@
 """Vectorised work inside tasks, in portions of bounded size."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -58,11 +59,19 @@ def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its largest need."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def text_portions(batches: Iterable[pa.RecordBatch], limit: int | None = None) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` column is of bounded size."""
     for batch in batches:
         for part in portions(_byte_lengths(batch["text"]), limit or PORTION_BYTES):
             yield batch[part]
+        _release_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
@@ -70,7 +79,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
 
     @F.arrow_udf(result_type)
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in portions(_byte_lengths(texts), PORTION_BYTES)])
+        results = [function(texts[part]) for part in portions(_byte_lengths(texts), PORTION_BYTES)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return in_portions
 
