@@ -59,7 +59,7 @@ def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its largest need."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
@@ -70,8 +70,9 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int | None = None) -
     """The same rows in batches whose `text` column is of bounded size."""
     for batch in batches:
         for part in portions(_byte_lengths(batch["text"]), limit or PORTION_BYTES):
+            release_memory()
             yield batch[part]
-        _release_memory()
+    release_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
@@ -80,7 +81,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     @F.arrow_udf(result_type)
     def in_portions(texts: pa.Array) -> pa.Array:
         results = [function(texts[part]) for part in portions(_byte_lengths(texts), PORTION_BYTES)]
-        _release_memory()
+        release_memory()
         return pa.concat_arrays(results)
 
     return in_portions

@@ -3,9 +3,9 @@
 import json
 import os
 import string
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from matchlake.llm.batches import offsets_of, owners_of, ranges, text_portions
+from matchlake.llm.batches import offsets_of, owners_of, ranges, release_memory, text_portions
 from matchlake.llm.tables import one_row_per_id
 from matchlake.llm.words import AS_WRITTEN, Words
 
@@ -29,6 +29,10 @@ WORD_AND_MARKS = f"^[A-ZÀ-ÖØ-Þ{LETTERS}]+[[:punct:]]*$"
 # Merging words side by side takes a step per byte, so the rare longer ones are left to the tokenizer.
 PLAIN_WORD = f"^[{LETTERS}]{{1,32}}$"
 
+# The tokenizer's results, and the indices that gather ids, are far larger than the ids. Few exist at a time.
+TEXTS_AT_ONCE = 2048
+RUNS_AT_ONCE = 1 << 16
+
 # A tokenizer that cannot work word by word gives itself away on this text.
 PROBE = f"One  word,\nÉTÉ {LETTERS[:30]} {LETTERS[30:]}. It's 42! Yes?!"
 
@@ -37,19 +41,37 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one text after the other, and how many each has."""
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
+    ids, sizes = array("I"), array("q")
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            sizes.append(len(encoding))
+    return np.array(ids, TOKEN), np.array(sizes, np.int64)
 
 
 def _take(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of consecutive runs of ids with these sizes, those at the given places."""
-    return ids[ranges(offsets_of(sizes)[places], sizes[places])], sizes[places]
+    offsets, parts = offsets_of(sizes), np.array_split(places, len(places) // RUNS_AT_ONCE + 1)
+    return np.concatenate([ids[ranges(offsets[part], sizes[part])] for part in parts]), sizes[places]
+
+
+def _by_word(texts: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Encode the distinct words of the texts, and from their ids put together those of the texts."""
+    words = Words(texts, AS_WRITTEN)
+    (distinct, codes), bounds = words.encoded, words.bounds
+    del words
+    release_memory()
+    ids, sizes = _take(*encode(distinct), codes)
+    return ids, np.diff(offsets_of(sizes)[bounds])
 
 
-def _per_text(words: Words, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the ids of the distinct words, those of their texts."""
-    ids, sizes = _take(ids, sizes, words.encoded[1])
-    return ids, np.diff(offsets_of(sizes)[words.bounds])
+def _parted(words: pa.Array) -> pa.Array:
+    """The same words, those of Latin letters lowered and with a space before their punctuation."""
+    lowered = pc.utf8_lower(words)
+    letters, marks = pc.ascii_rtrim(lowered, string.punctuation), pc.utf8_ltrim(lowered, LETTERS)
+    parted = pc.binary_join_element_wise(letters, marks, " ")
+    return pc.if_else(pc.match_substring_regex(words, WORD_AND_MARKS), parted, words)
 
 
 class WordEncoder:
@@ -109,13 +131,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
-        words = Words(texts, AS_WRITTEN)
-        distinct, _ = words.encoded
-        lowered = pc.utf8_lower(distinct)
-        letters, marks = pc.ascii_rtrim(lowered, string.punctuation), pc.utf8_ltrim(lowered, LETTERS)
-        parted = pc.binary_join_element_wise(letters, marks, " ")
-        parts = Words(pc.if_else(pc.match_substring_regex(distinct, WORD_AND_MARKS), parted, distinct), AS_WRITTEN)
-        return _per_text(words, *_per_text(parts, *self._encode_distinct(parts.encoded[0])))
+        return _by_word(texts, lambda words: _by_word(_parted(words), self._encode_distinct))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
