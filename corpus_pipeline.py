@@ -3,11 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return the
 columns of the documents. Rows without a letter go in the first stage, and rows without an id in the second, where one
 row stands for all that share an id. No documents give no sequences.
+
+To bound the executors' memory, the stages set the session's Arrow batch size if it has none of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.llm.batches import prefer_small_batches
 from matchlake.llm.decontamination import drop_contaminated
 from matchlake.llm.language import keep_identified
 from matchlake.llm.packing import pack_pieces
@@ -25,6 +28,7 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     return spread(docs.select(*DOCUMENT_COLUMNS), "doc_id")
 
 

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Work on text needs some twenty times its size. A portion has this many bytes at most, or is one longer text.
 PORTION_BYTES = 2 << 20
 
+# Arrow's buffers double as they fill. Batches that end a little below 8 MB do not make them double once more.
+BATCH_BYTES = 7680 << 10
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithItsClasses:
     """Unpickles as the value itself. A broadcast would refer to the value's classes by name, which executors lack."""
@@ -59,6 +63,15 @@ def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of about BATCH_BYTES, unless the session names a size of its own.
+
+    A task holds its batch several times outside the heap, where Spark cannot spill it. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its largest need."""
     pa.default_memory_pool().release_unused()

@@ -126,11 +126,13 @@ def phrase_counts(texts: pa.Array, automata: list[Automaton]) -> np.ndarray:
     Each piece starts from the state that a short run-up suggests. Where the piece before it really ends in another
     state, it is parsed again from that one, so the counts are exactly those of one pass over each text.
     """
-    pieces, counts = Pieces(texts), []
+    pieces = Pieces(texts)
     goes_on = np.diff(pieces.owners, prepend=-1) == 0
     run_ups = Lanes(pieces.data, pieces.starts - RUN_UP_BYTES, RUN_UP_BYTES * goes_on)
     lanes = Lanes(pieces.data, pieces.starts, pieces.sizes)
-    for automaton in automata:
+
+    # A transition table is large, so each is gone before the next is built.
+    def count(automaton: Automaton) -> np.ndarray:
         columns, table, start = automaton.parser()
         firsts, _ = run_ups.walk(columns, table, np.full(len(goes_on), start, np.int32))
         (lasts, phrases), moves = lanes.walk(columns, table, firsts), memoryview(table)
@@ -142,8 +144,9 @@ def phrase_counts(texts: pa.Array, automata: list[Automaton]) -> np.ndarray:
                     entry = moves[(entry >> 1) + symbol]
                     opened += entry & 1
                 lasts[piece], phrases[piece], piece = entry, opened, piece + 1
-        counts.append(np.bincount(pieces.owners, phrases, len(texts)))
-    return np.array(counts)
+        return np.bincount(pieces.owners, phrases, len(texts))
+
+    return np.array([count(automaton) for automaton in automata])
 
 
 def _lowest_by_hash(pieces: set[bytes], limit: int) -> list[bytes]:

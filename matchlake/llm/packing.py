@@ -5,9 +5,11 @@ than one sequence whatever the size of the corpus, and each piece then finds its
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.partitioning import broadcast_if_small
@@ -75,11 +77,17 @@ def _slots(histogram: dict[int, int], capacity: int) -> Iterator[tuple[int, ...]
         sequence += times
 
 
+def _number_table(spark: SparkSession, rows: Iterable[tuple[int, ...]], names: list[str]) -> DataFrame:
+    """Rows of integers, sent as Arrow. For a list, each executor would start and keep more Python workers."""
+    columns = np.array(list(rows), np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table(list(columns), names))
+
+
 def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add `rank`, from 0 within each length. A frequent length is ranked in many groups, side by side."""
     group_rows = max(MIN_GROUP_ROWS, sum(histogram.values()) // MAX_GROUPS)
     counts = [(length, count // group_rows + 1) for length, count in histogram.items()]
-    splits = F.broadcast(rows.sparkSession.createDataFrame(counts, "length long, groups long"))
+    splits = F.broadcast(_number_table(rows.sparkSession, counts, ["length", "groups"]))
     salt = F.pmod(F.xxhash64("row.doc_id", "row.piece"), "groups")
     salted = rows.join(splits, "length").select("length", "row", salt.alias("salt"))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
@@ -100,8 +108,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    schema = "size long, first_rank long, end_rank long, each long, first_sequence long, first_offset long"
-    slots = broadcast_if_small(pieces.sparkSession.createDataFrame(list(_slots(histogram, capacity)), schema))
+    names = ["size", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
+    slots = broadcast_if_small(_number_table(pieces.sparkSession, _slots(histogram, capacity), names))
     ranked = _ranked(pieces.select("length", F.struct("*").alias("row")), histogram)
     placed = ranked.join(slots, F.expr("length = size AND rank >= first_rank AND rank < end_rank"))
     row = (
