@@ -1,101 +1,120 @@
 """Stored matches with nearly the same picks as an incoming one.
 
-Two matches are close if they share eight picks, side for side. Two equi-joins find them, at any size of the tables:
-
-1. A match of up to ten picks signs every choice of eight, 45 at most. A signature in common proves closeness, so the
-   newest few stored matches per signature are all that any incoming one can need. No popular lineup makes a large join.
-2. An overlong match has too many such choices. It is joined on trios of teammates, and each candidate is checked in
-   full within the join. This search goes back in time in growing steps, and an incoming match leaves it as soon as it
-   has enough, so its work stops growing with the history.
+Two matches are close if they share eight picks, side for side. Two exact searches find them:
+
+1. A match signs every choice of eight of its picks, 45 for the usual ten. A signature in common proves closeness, so
+   the newest few stored matches per signature are all that any incoming one can need. The signatures are never
+   shuffled. Equal ones begin and end with the same picks, so a usual match goes to the six buckets of its possible
+   ends and is signed there. The ends lie in opposite teams, which spreads a popular lineup over many buckets.
+2. A match of more than sixteen picks has too many such choices. Its shared picks are counted directly, block against
+   block. An incoming one goes back in time in growing steps, and leaves the search as soon as it has enough.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.teams import TEAM_SIZE, sorted_set
+from matchlake.functions.teams import hero_set
+from matchlake.operators.chunks import chunks, gathered
 from matchlake.operators.feed import incoming_matches
-from matchlake.operators.keys import rows_with_keys
-from matchlake.operators.lineups import extend_subset
 from matchlake.operators.ordering import RankedColumn, top_per_group
-from matchlake.operators.partitioning import broadcast_if_small, join_group_summaries, spread
+from matchlake.operators.partitioning import broadcast_if_small, core_count, spread
+from matchlake.plans.drafts.pick_sets import (
+    MAX_SIGNED,
+    MIN_SHARED,
+    PAIRS,
+    PARCELS,
+    USUAL_PICKS,
+    Routes,
+    Signed,
+    counted_pairs,
+    pack,
+    signed_pairs,
+)
 from matchlake.schemas import TEAMS
 from matchlake.scratch import stage
 from matchlake.sources.tables import read_table
 
-MIN_SHARED = 8
-USUAL_PICKS = 2 * TEAM_SIZE
-IS_OVERLONG = f"size(radiant_team) + size(dire_team) > {USUAL_PICKS}"
+USUAL_SIGNATURES = math.comb(USUAL_PICKS, MIN_SHARED)
+# A task holds about so many signatures of either side at a time, and gets about so many matches in all.
+HELD_SIGNATURES = 2_000_000
+TASK_MATCHES = 500_000
+# Each pick that helps to choose the bucket spreads the matches over about so many times more of them.
+SPREAD_PER_PICK = 32
 
 # The second search starts with so many of the newest stored matches, and reaches so many times further in each step.
 FIRST_STEP = 10_000
 STEP_GROWTH = 16
+BLOCK_MATCHES = 100_000
 
-TRIO_KEY = ["kind", "id1", "id2", "id3"]
-
-
-def _pick_sets(matches: DataFrame) -> DataFrame:
-    return matches.select("match_id", *[sorted_set(team).alias(team) for team in TEAMS])
 
+def _is_unsigned() -> Column:
+    """Whether a match has too many picks to sign. The plain lengths rule out nearly all, and cost less."""
+    listed = sum(F.coalesce(F.array_size(team), F.lit(0)) for team in TEAMS)
+    return F.when(listed > MAX_SIGNED, sum(F.size(hero_set(team)) for team in TEAMS) > MAX_SIGNED).otherwise(False)
 
-def _as_past(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"past_{name}" for name in ("match_id", *TEAMS)})
 
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.repartition("match_id").distinct()
+    return top_per_group(distinct, "match_id", ["overlong", F.desc("past_match_id")], k)
 
-def _shared_picks() -> Column:
-    return sum(F.size(F.array_intersect(team, f"past_{team}")) for team in TEAMS)
 
+def _by_signatures(wanted: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """Close pairs of matches that can be signed, among them the best `k` of each wanted one."""
+    wanted_count, stored_count = wanted.count(), stored.count()
+    tasks = max(core_count(stored), math.ceil((wanted_count + stored_count) / TASK_MATCHES))
+    loads = max(wanted_count * USUAL_SIGNATURES / HELD_SIGNATURES, 1)
+    buckets = 4 * max(tasks, math.ceil(loads))
+    routes = Routes(min(max(2, round(math.log(loads, SPREAD_PER_PICK))), MIN_SHARED))
 
-def _signatures(pick_sets: DataFrame) -> DataFrame:
-    """A hash of every choice of eight picks: that of all ten places, with two taken out. Empty places must go."""
-    hashes = ", ".join(f"transform({team}, id -> xxhash64(id, {side}))" for side, team in enumerate(TEAMS))
-    return (
-        pick_sets.where(f"NOT {IS_OVERLONG}")
-        .selectExpr("match_id", f"concat({hashes}) AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (whole, one) -> whole ^ one) AS whole")
-        .selectExpr("*", f"explode(sequence(0, {USUAL_PICKS - 2})) AS one")
-        .selectExpr("*", f"explode(sequence(one + 1, {USUAL_PICKS - 1})) AS other")
-        .where(f"size(hashes) - int(one < size(hashes)) - int(other < size(hashes)) = {MIN_SHARED}")
-        .selectExpr("match_id", "whole ^ coalesce(get(hashes, one), 0) ^ coalesce(get(hashes, other), 0) AS signature")
-    )
+    def parcels(matches: DataFrame, copies: int | None) -> DataFrame:
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                yield from pack(chunk, routes, buckets, copies)
 
+        return spread(matches, "match_id").mapInArrow(packed, PARCELS)
 
-def _usual_pairs(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """Each wanted match with its `k` newest close ones, where neither is overlong.
-
-    Spark would size a side by its matches and not by their many signatures, so these joins are told to shuffle. Few
-    stored signatures are wanted, and the others go before any are ranked.
-    """
-    asked, stored = _signatures(wanted).hint("merge"), _signatures(_pick_sets(spread(matches, "match_id")))
-    newest = top_per_group(stage(stored.join(asked, "signature", "left_semi")), "signature", [F.desc("match_id")], k)
-    pairs = asked.join(_as_past(newest), "signature").select("match_id", "past_match_id").distinct()
-    return top_per_group(pairs, "match_id", [F.desc("past_match_id")], k)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
+        for _, own in groupby(rows, itemgetter("bucket", "part")):
+            asked = None
+            for is_stored, side in groupby(own, itemgetter("is_stored")):
+                if not is_stored:
+                    asked = Signed(list(side), routes)
+                elif asked:
+                    for some in gathered(side, HELD_SIGNATURES, itemgetter("signatures")):
+                        yield signed_pairs(asked, Signed(some, routes), k)
 
+    # The wanted matches of a crowded bucket are dealt into parts, and each part meets all its stored ones.
+    questions = stage(parcels(wanted, None))
+    parts = questions.groupBy("bucket").agg(F.ceil(F.sum("signatures") / HELD_SIGNATURES).alias("parts"))
+    parts = broadcast_if_small(stage(parts))
+    dealt = questions.join(parts, "bucket").selectExpr("*", "pmod(xxhash64(ids), parts) AS part", "FALSE AS is_stored")
+    copied = parcels(stored, k).join(parts, "bucket").selectExpr("*", "explode(sequence(0, parts - 1))", "TRUE")
+    together = dealt.union(copied).repartition(tasks, "bucket", "part")
+    return together.sortWithinPartitions("bucket", "part", "is_stored").mapInArrow(search, PAIRS)
 
-def _trios(pick_sets: DataFrame, of_long_teams: bool = False) -> DataFrame:
-    """The keys under which a match can meet a close one that has a team of more than five.
 
-    The two share three heroes of the team opposite that one. Or else they share six of that team itself, and the
-    lowest three of those are not among the highest three of either. `of_long_teams` gives only the keys that a
-    match needs for its own long teams.
-    """
-    kinds = []
-    for own, other in (TEAMS, TEAMS[::-1]):
-        kinds.append(f"IF(size({own}) > {TEAM_SIZE}, {other}, NULL)" if of_long_teams else other)
-        kinds.append(f"IF(size({own}) > {TEAM_SIZE}, slice({own}, 1, size({own}) - 3), NULL)")
-    rows = pick_sets.selectExpr("*", f"posexplode(array({', '.join(kinds)})) AS (kind, ids)")
-    for size in (1, 2, 3):
-        rows = extend_subset(rows, "ids", size)
-    return rows.drop("ids")
+def _by_counting(wanted: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """The same where one side has only unsigned matches. Every block of wanted matches meets every stored block."""
+    blocks = {"own": math.ceil(wanted.count() / BLOCK_MATCHES), "past": math.ceil(stored.count() / BLOCK_MATCHES)}
+    if not (meetings := math.prod(blocks.values())):
+        return wanted.sparkSession.createDataFrame([], PAIRS).limit(0)
 
+    def dealt(matches: DataFrame, side: str, other: str) -> GroupedData:
+        own = f"int(pmod(xxhash64(match_id), {blocks[side]})) AS {side}"
+        rows = matches.selectExpr("*", own, f"explode(sequence(0, {blocks[other] - 1})) AS {other}")
+        tasks = min(meetings, max(2 * core_count(matches), meetings * BLOCK_MATCHES // TASK_MATCHES))
+        return rows.repartition(tasks, *blocks).groupBy(*blocks)
 
-def _overlong_pairs(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """All close pairs in which either match is overlong."""
-    own, past = (broadcast_if_small(_trios(rows.where(IS_OVERLONG), of_long_teams=True)) for rows in (wanted, stored))
-    all_own, all_past = (_trios(rows).hint("merge") for rows in (wanted, stored))
-    candidates = own.join(_as_past(all_past), TRIO_KEY).unionByName(all_own.join(_as_past(past), TRIO_KEY))
-    return candidates.where(_shared_picks() >= MIN_SHARED).select("match_id", "past_match_id").distinct()
+    grid = dealt(wanted, "own", "past").cogroup(dealt(stored, "past", "own"))
+    return grid.applyInArrow(lambda own, past: counted_pairs(own, past, k), PAIRS)
 
 
 def _back_in_time(matches: DataFrame) -> Iterator[DataFrame]:
@@ -108,15 +127,20 @@ def _back_in_time(matches: DataFrame) -> Iterator[DataFrame]:
     yield matches
 
 
-def _close_pairs(wanted: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """Up to `k` rows of `past_match_id` per wanted `match_id`, numbered by `place`."""
-    found = stage(_usual_pairs(wanted, matches, k))
-    for stored in _back_in_time(matches):
-        wanted = stage(wanted.join(found.where(F.col("place") == k), "match_id", "left_anti"))
-        more = _overlong_pairs(wanted, _pick_sets(spread(stored, "match_id")))
-        order = [F.asc_nulls_last("place"), F.desc("past_match_id")]
-        found = stage(top_per_group(found.unionByName(more, allowMissingColumns=True), "match_id", order, k))
-    return found
+def _close_pairs(incoming: DataFrame, matches: DataFrame, k: int) -> Iterator[DataFrame]:
+    """Tables of close pairs that together hold the best `k` of each incoming match."""
+    found = stage(_best(_by_signatures(incoming, matches, k), k))
+    yield found.drop("place")
+    settled = found.where(f"place = {k} AND NOT overlong")
+    lacking = incoming.where(~_is_unsigned()).join(settled, "match_id", "left_anti")
+    yield _by_counting(lacking, stage(matches.where(_is_unsigned())), k)
+    wanted = stage(incoming.where(_is_unsigned()).withColumn("lacks", F.lit(k)))
+    steps = _back_in_time(matches)
+    while wanted.count() and (stored := next(steps, None)) is not None:
+        more = stage(_by_counting(wanted, stored, k))
+        yield more
+        counted = wanted.join(more.groupBy("match_id").count(), "match_id", "left")
+        wanted = stage(counted.selectExpr("match_id", *TEAMS, "lacks - coalesce(count, 0) AS lacks").where("lacks > 0"))
 
 
 def similar_past_matches(incoming: DataFrame, matches: DataFrame, k: int = 3) -> DataFrame:
@@ -124,25 +148,13 @@ def similar_past_matches(incoming: DataFrame, matches: DataFrame, k: int = 3) ->
 
     The newest are chosen, but pairs in which a match has more than ten picks come last.
     """
-    incoming = stage(_pick_sets(incoming))
-    # Incoming matches with the same picks are looked up once, under the lowest of their ids.
-    wanted = stage(incoming.groupBy(*TEAMS).agg(F.min("match_id").alias("match_id"), F.count("*").alias("copies")))
-    pairs = _close_pairs(spread(wanted.drop("copies"), "match_id"), matches, k)
-    past = _as_past(_pick_sets(rows_with_keys(matches, pairs.selectExpr("past_match_id AS match_id"))))
-    picks = F.struct(*TEAMS).alias("picks")
-    answers = stage(
-        pairs.join(past, "past_match_id")
-        .join(wanted, "match_id")
-        .withColumn("shared_picks", _shared_picks())
-        .where(F.col("shared_picks") >= MIN_SHARED)
-        .groupBy(picks, "copies")
-        .agg(F.collect_list(F.struct("past_match_id", "shared_picks")).alias("found"))
-    )
-    answered = join_group_summaries(incoming.select("match_id", picks), answers, "picks", "copies")
-    return answered.select("match_id", F.inline("found"))
+    incoming, matches = (rows.select(F.col("match_id").cast("long"), *TEAMS) for rows in (incoming, matches))
+    pairs = reduce(DataFrame.union, _close_pairs(stage(incoming), matches.where("match_id IS NOT NULL"), k))
+    return _best(pairs, k).select("match_id", "past_match_id", "shared_picks")
 
 
 def run_similar_past_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three stored matches with nearly the same picks as each new match of the feed."""
     matches = read_table(spark, data_dir, "public_matches")
-    return similar_past_matches(incoming_matches(read_table(spark, data_dir, "match_feed"), matches), matches)
+    feed = read_table(spark, data_dir, "match_feed").select("delivery_id", "match_id", *TEAMS)
+    return similar_past_matches(incoming_matches(feed, matches), matches)
