@@ -1,7 +1,9 @@
 """Predict the winner of a match from its picks and its rank."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.matches import SCALED_TIER
-from matchlake.learning.logistic import chance, fit_logistic
-from matchlake.learning.team_scores import PICK_SIGN, with_picks
+from matchlake.learning.logistic import chance
+from matchlake.learning.outcomes import Block, example_blocks, fit_outcomes, teammate_cells
 from matchlake.operators.feed import incoming_matches
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
@@ -31,23 +33,25 @@ MAX_LOG_ODDS = 10.0
 CHANCE_DECIMALS = 4
 
 
-def _examples(decided: DataFrame, roster: Roster) -> DataFrame:
-    """The sparse features of `WinModel`, each divided by the root of its penalty so that one penalty serves all.
+def _terms(count: int, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
+    """The features of a `WinModel` of `count` heroes.
 
-    A hero has a row of weights: its strength, its change with the tier, and for each later hero one weight as a
-    teammate and one as an opponent.
+    Their cells form rows of one per hero: a matrix of teammates, a row of strengths, a row of their changes with the
+    tier, and a matrix of radiant against dire heroes.
     """
-    row, later = f"shiftright(pick, 1) * {2 * len(roster) + 2}", "slice(picks, place + 2, size(picks))"
-    indices = f"array({row}, {row} + 1) || transform({later}, other -> {row} + 2 + (other ^ (pick & 1)))"
-    strength, tier, meeting = (
-        f"{PICK_SIGN} / sqrt({penalty})" for penalty in (STRENGTH_PENALTY, TIER_PENALTY, INTERACTION_PENALTY)
-    )
-    values = f"array({strength}, tier * {tier}) || array_repeat({meeting}, size(picks) - place - 1)"
-    return with_picks(decided.select("radiant_win", *TEAMS, _tier()), roster).selectExpr(
-        "radiant_win",
-        f"flatten(transform(picks, (pick, place) -> {indices})) AS indices",
-        f"flatten(transform(picks, (pick, place) -> {values})) AS values",
-    )
+    for team, sign in block.sides():
+        yield teammate_cells(team, count), sign
+        yield count * count + team, sign
+        yield (count + 1) * count + team, sign * block.tier
+    for hero in block.radiant:
+        yield (count + 2 + hero) * count + block.dire, 1
+
+
+def _ties(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two opponents have one weight whichever is radiant. It lies in the teammates' matrix, below the diagonal."""
+    own, (radiant, dire) = np.arange((count + 2) * count), np.indices((count, count)).reshape(2, count * count)
+    opposed = np.maximum(radiant, dire) * count + np.minimum(radiant, dire)
+    return np.r_[own, opposed], np.r_[np.ones_like(own), np.sign(dire - radiant)]
 
 
 def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -88,12 +92,12 @@ class WinModel:
 def fit_win_model(matches: DataFrame, heroes: DataFrame) -> WinModel:
     """Learn from all decided matches."""
     roster = Roster.for_matrices(heroes)
-    examples, count = _examples(matches.where("radiant_win IS NOT NULL"), roster), len(roster)
-    weights, side = fit_logistic(examples, count * (2 * count + 2), penalty=1.0, tolerance=TOLERANCE)
-    rows = weights.reshape(count, 2 * count + 2)
-    rows = rows / np.sqrt([STRENGTH_PENALTY, TIER_PENALTY] + [INTERACTION_PENALTY] * (2 * count))
-    together, opposed = rows[:, 2::2], rows[:, 3::2]
-    return WinModel(roster, side, rows[:, 0], rows[:, 1], (together + together.T + opposed - opposed.T) / 2)
+    examples, count = example_blocks(matches.where("radiant_win IS NOT NULL"), roster, _tier()), len(roster)
+    penalties = np.repeat([INTERACTION_PENALTY] * count + [STRENGTH_PENALTY, TIER_PENALTY], count)
+    weights, side = fit_outcomes(examples, roster, partial(_terms, count), penalties, TOLERANCE, ties=_ties(count))
+    rows = weights.reshape(count + 2, count)
+    together, opposed = np.triu(rows[:count]), np.tril(rows[:count]).T
+    return WinModel(roster, side, rows[-2], rows[-1], (together + together.T + opposed - opposed.T) / 2)
 
 
 def save_win_model(model: WinModel, table: Table) -> None:
