@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.teams import TEAM_SIZE
 from matchlake.learning.logistic import fit_logistic
+from matchlake.learning.outcomes import Block, example_blocks, fit_outcomes, teammate_cells
 from matchlake.learning.team_scores import PICK_SIGN, regular_matches, with_picks
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
@@ -57,16 +58,19 @@ def adjusted_pair_effects(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which two teammates multiply the odds, beyond all single heroes and all other pairs."""
     roster = Roster.for_matrices(heroes)
     regular, width = _contested(regular_matches(matches, roster)), len(roster)
-    # The weights form a hero-by-hero matrix: the pairs lie above its diagonal and the single heroes on it.
-    mates = "filter(picks, mate -> mate >= pick AND (mate - pick) % 2 = 0)"
-    examples = with_picks(regular, roster).selectExpr(
-        "radiant_win",
-        f"flatten(transform(picks, pick -> transform({mates}, mate -> (pick >> 1) * {width} + (mate >> 1)))) AS indices",
-        f"flatten(transform(picks, pick -> array_repeat({PICK_SIGN}, size({mates})))) AS values",
-    )
-    weights, _ = fit_logistic(examples, width**2, PAIR_PENALTY)
+
+    def terms(block: Block) -> list[tuple[np.ndarray, int]]:
+        return [(teammate_cells(team, width), sign) for team, sign in block.sides()]
+
+    def pairs_own(joint: np.ndarray) -> np.ndarray:
+        return np.triu(_smallest_split(joint.reshape(width, width)), 1).ravel()
+
+    # Each fitted weight is a pair's together with a share of its heroes'. No match tells these apart, so a search
+    # for the split would take longer the more matches there are.
+    penalties = np.full(width**2, PAIR_PENALTY)
+    weights, _ = fit_outcomes(example_blocks(regular, roster), roster, terms, penalties, penalized=pairs_own)
     if weights.any():
-        weights = _smallest_split(weights.reshape(width, width)).ravel()
+        weights = pairs_own(weights)
     cells = {"id1": np.repeat(roster.ids, width), "id2": np.tile(roster.ids, width), "odds_factor": np.exp(weights)}
     factors = matches.sparkSession.createDataFrame(pa.table(cells))
     return factors.join(pair_tally(regular), ["id1", "id2"]).select("id1", "id2", "total", "odds_factor")
