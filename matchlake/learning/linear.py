@@ -1,15 +1,21 @@
-"""Ridge regression of a number on a match's heroes, codes and a few other numbers, fitted by MLlib."""
+"""Ridge regression of a number on a match's heroes, codes and a few other numbers.
 
-from dataclasses import dataclass, replace
+One pass sums the products of every two features, fold by fold. The weights and errors of all folds follow from those.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.learning.vectors import doubles_literal, with_sparse_features
+from matchlake.operators.chunks import chunks, elements, places_by_value, sorted_distinct
 from matchlake.operators.roster import Roster
+from matchlake.scratch import stage
 from matchlake.store.table import Table
 
 # Each category with the SQL for the array of a match's values.
@@ -26,6 +32,9 @@ MAX_VALUES = 4000
 # Stands for all further values of a category. It is greater than any of them.
 OTHER = 1 << 62
 
+# A task multiplies about so many pairs of indicators at a time.
+HELD_PRODUCTS = 500_000
+
 
 @dataclass(frozen=True)
 class Features:
@@ -39,21 +48,27 @@ class Features:
         indicators = [(name, value) for name in CATEGORIES for value in self.vocabulary[name].ids.tolist()]
         return indicators + [(number, None) for number in self.numbers]
 
-    def indicators(self) -> str:
-        """SQL for the ascending indices of the indicators that a match sets. Unlisted values set OTHER's, if any."""
-        parts, offset = [], 0
-        for name, values in CATEGORIES.items():
-            roster = self.vocabulary[name]
-            other = len(roster) - 1 if OTHER in roster.ids else "NULL"
-            index = f"{offset} + coalesce({roster.position('value')}, {other})"
-            parts.append(f"transform(array_compact({values}), value -> {index})")
-            offset += len(roster)
-        return f"sort_array(array_distinct(array_compact(concat({', '.join(parts)}))))"
+    def columns(self) -> list[Column]:
+        """A match's values in each category, then its numbers. A missing number is 0."""
+        numbers = (f"coalesce(double({number}), 0D)" for number in self.numbers)
+        return [F.expr(sql).alias(f"input{place}") for place, sql in enumerate([*CATEGORIES.values(), *numbers])]
+
+    def encode(self, columns: Sequence[pa.Array | pa.ChunkedArray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the `columns`, the row and index of every indicator set, in order, and a row per number and for 1.
 
-    def amounts(self) -> dict[int, str]:
-        """By index, SQL for each of the numbers. A missing one is 0."""
-        first = sum(map(len, self.vocabulary.values()))
-        return {index: f"coalesce(double({number}), 0D)" for index, number in enumerate(self.numbers, first)}
+        Unlisted values set the indicator of OTHER, if there is one.
+        """
+        codes, offset = [], 0
+        for name, column in zip(CATEGORIES, columns):
+            roster, (rows, values) = self.vocabulary[name], elements(column)
+            positions = roster.positions(values)
+            if OTHER in roster.ids:
+                positions %= len(roster)
+            codes.append((rows << 32 | offset + positions)[positions >= 0])
+            offset += len(roster)
+        codes = sorted_distinct(np.concatenate(codes))
+        amounts = [column.to_numpy() for column in columns[len(CATEGORIES) :]]
+        return codes >> 32, codes & 0xFFFFFFFF, np.array([*amounts, np.ones(len(columns[0]))])
 
 
 def learn_vocabulary(matches: DataFrame, max_values: int = MAX_VALUES) -> dict[str, Roster]:
@@ -76,14 +91,43 @@ def _fold(folds: int) -> str:
     return f"int(pmod(xxhash64(match_id), {folds}))"
 
 
-def _ridge(examples: DataFrame, size: int) -> np.ndarray:
+def _products(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By fold, sums of products of the features, 1 and the label, as cells in the upper half of a matrix."""
+    width = len(features.terms()) + 2
+    for chunk in chunks(batches):
+        for fold, places in places_by_value(chunk["fold"].to_numpy()):
+            _, labels, *columns = chunk.take(places).columns
+            rows, indices, amounts = features.encode(columns)
+            amounts, sums = np.vstack([amounts, labels.to_numpy()]), np.zeros((width, width))
+            sums[-len(amounts) :, -len(amounts) :] = np.triu(np.einsum("in,jn->ij", amounts, amounts))
+            for column, own in enumerate(amounts, -len(amounts)):
+                sums[:, column] += np.bincount(indices, own[rows], width)
+            sizes, sums = np.bincount(rows, minlength=len(places)), sums.ravel()
+            starts = sizes.cumsum() - sizes
+            for size, alike in places_by_value(sizes):
+                lower, higher = np.triu_indices(size)
+                for some in np.array_split(alike, min(len(alike) * len(lower) // HELD_PRODUCTS + 1, len(alike))):
+                    own = indices[starts[some] + np.arange(size)[:, None]]
+                    np.add.at(sums, ((own * width)[lower] + own[higher]).ravel(), 1.0)
+            cells = np.flatnonzero(sums)
+            yield pa.record_batch({"fold": np.full(len(cells), fold), "cell": cells, "amount": sums[cells]})
+
+
+def _matrices(products: DataFrame, width: int, *conditions: str) -> Iterator[np.ndarray]:
+    """For each condition on the folds, the symmetric matrix of their `_products`."""
+    sums = products.groupBy("cell").agg(*(F.expr(f"sum(IF({folds}, amount, 0))") for folds in conditions))
+    cells, *columns = sums.toArrow().columns
+    for column in columns:
+        upper = np.bincount(cells.to_numpy(), column.to_numpy(), width**2).reshape(width, width)
+        yield upper + np.triu(upper, 1).T
+
+
+def _ridge(products: np.ndarray) -> np.ndarray:
     """The weights, then the constant, with the least sum of squared errors plus PENALTY times the squared weights."""
-    count, mean, deviation = examples.selectExpr("count(*)", "avg(label)", "stddev_pop(label)").first()
-    if not deviation:
-        return np.r_[np.zeros(size), mean or 0]
-    # MLlib takes the mean of the errors, and divides the penalty by the label's deviation.
-    model = LinearRegression(regParam=PENALTY * deviation / count, standardization=False, tol=1e-9).fit(examples)
-    return np.r_[model.coefficients.toArray(), model.intercept]
+    size = len(products) - 2
+    if not products[size, size]:
+        return np.zeros(size + 1)
+    return np.linalg.solve(products[:-1, :-1] + np.diag([PENALTY] * size + [0]), products[:-1, -1])
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,24 +145,30 @@ class LinearModel:
         With several folds, each fold's weights are learned from the other folds, so that no match's prediction
         draws on its own target.
         """
-        known, amounts, size = matches.where(target.isNotNull()), features.amounts(), len(features.terms())
-        rows = known.withColumns({"label": target, "indicators": F.expr(features.indicators())}).selectExpr(
-            "label",
-            f"{_fold(folds)} AS fold",
-            f"concat(indicators, array({', '.join(map(str, amounts))})) AS indices",
-            f"concat(array_repeat(1D, size(indicators)), array({', '.join(amounts.values())})) AS values",
-        )
-        examples = with_sparse_features(rows, size)
-        taught = [examples] if folds == 1 else [examples.where(F.col("fold") != fold) for fold in range(folds)]
-        model = cls(features, np.array([_ridge(own, size) for own in taught]))
-        return replace(model, error=known.agg(F.sqrt(F.avg((model.prediction() - target) ** 2))).first()[0] or 0.0)
+        labelled = [F.expr(_fold(folds)).alias("fold"), target.cast("double").alias("label"), *features.columns()]
+        known = matches.where(target.isNotNull()).select(labelled)
+        cells = known.mapInArrow(partial(_products, features), "fold bigint, cell bigint, amount double")
+        products = stage(cells.groupBy("fold", "cell").agg(F.sum("amount").alias("amount")))
+        weights, squares, count = [], 0, 0
+        for fold in range(folds):
+            others = f"fold != {fold}" if folds > 1 else "TRUE"
+            matrices = _matrices(products, len(features.terms()) + 2, others, f"fold = {fold}")
+            weights.append(_ridge(next(matrices)))
+            own, miss = next(matrices), np.r_[weights[-1], -1]
+            squares, count = squares + max(miss @ own @ miss, 0), count + own[-2, -2]
+        return cls(features, np.array(weights), math.sqrt(squares / max(count, 1)))
 
     def prediction(self) -> Column:
         """The predicted target of a match, by the weights of its fold."""
-        own = f"slice(array({', '.join(map(doubles_literal, self.weights))}), {_fold(len(self.weights))} + 1, 1)"
-        rest = ["element_at(own, -1)", *(f"own[{index}] * {sql}" for index, sql in self.features.amounts().items())]
-        total = f"aggregate({self.features.indicators()}, {' + '.join(rest)}, (total, index) -> total + own[index])"
-        return F.expr(f"transform({own}, own -> {total})[0]")
+        features, weights = self.features, self.weights
+
+        @F.arrow_udf("double")
+        def predict(*columns: pa.Array) -> pa.Array:
+            folds, (rows, indices, amounts) = columns[0].to_numpy(), features.encode(columns[1:])
+            indicated = np.bincount(rows, weights[folds[rows], indices], len(folds))
+            return pa.array(indicated + (weights[folds, -len(amounts) :].T * amounts).sum(axis=0))
+
+        return predict(F.expr(_fold(len(weights))), *features.columns())
 
     def save(self, table: Table) -> None:
         """Write the model as one row per feature, and one for the constant."""
