@@ -17,6 +17,8 @@ from matchlake.sources.tables import matches_and_heroes
 
 NO_HISTORY_FORM = 50.0
 LOSS, WIN = b"LW"
+# A task holds a whole block with several numbers per pick, so blocks stay near this size however long the history.
+BLOCK_MATCHES = 100_000
 
 
 class _Block:
@@ -89,7 +91,8 @@ def team_form_before_match(matches: DataFrame, heroes: DataFrame, span: int = 50
             }
         )
 
-    blocks = with_blocks(matches.select("match_id", "radiant_win", *TEAMS), "match_id").groupBy("block")
+    played = matches.select("match_id", "radiant_win", *TEAMS)
+    blocks = with_blocks(played, "match_id", max_rows=BLOCK_MATCHES).groupBy("block")
     # A hero has a row only for blocks in which it played, so the `span` rows before hold enough results.
     recent_blocks = Window.partitionBy("hero").orderBy("tail_block").rowsBetween(-span, -1)
     history = blocks.applyInArrow(last_results, "tail_block int, hero int, results string").withColumn(
