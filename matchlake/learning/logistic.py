@@ -1,53 +1,8 @@
-"""Penalized logistic regression of the outcome on sparse features, fitted by MLlib."""
-
-import math
+"""The link between log odds and chances."""
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
-
-from matchlake.learning.vectors import with_sparse_features
-
-MAX_PASSES = 1000
-# The search ends when twenty passes together gain less than this share of the loss.
-TOLERANCE = 1e-13
-BALLAST_VALUE = 1e14
-
-
-class NotConverged(RuntimeError):
-    """The weights were still moving after the last pass allowed."""
 
 
 def chance(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return (1 + np.tanh(log_odds / 2)) / 2
-
-
-def _ballast(spark: SparkSession, size: int, penalty: float) -> DataFrame:
-    """For each feature, one row that widens its spread and is far too light to move the fit.
-
-    MLlib scales every feature by its spread. A rare feature's penalty then dwarfs all other curvature, and the search
-    crawls. With these rows the spread matches the whole curvature, a quarter of the feature's count plus the penalty.
-    """
-    weight = 4 * penalty / BALLAST_VALUE**2
-    return spark.range(size, numPartitions=1).selectExpr("0D", f"{weight}D", "array(id)", f"array({BALLAST_VALUE}D)")
-
-
-def fit_logistic(
-    examples: DataFrame, size: int, penalty: float, tolerance: float = TOLERANCE
-) -> tuple[np.ndarray, float]:
-    """The `size` weights and the bias with the least summed log loss plus half the penalty times the squared weights.
-
-    Examples are rows of `radiant_win`, ascending feature `indices` and their `values`. Unless both outcomes occur, the
-    weights are 0 and the bias is that of the counts.
-    """
-    rows = examples.selectExpr("double(radiant_win) AS label", "1D AS weight", "indices", "values")
-    vectors = with_sparse_features(rows.union(_ballast(examples.sparkSession, size, penalty)), size)
-    count, wins = vectors.selectExpr("count_if(weight = 1)", "count_if(label = 1)").first()
-    if not size or wins in (0, count):
-        return np.zeros(size), math.log((wins + 1) / (count - wins + 1))
-    learner = LogisticRegression(regParam=penalty / count, standardization=False, tol=tolerance, maxIter=MAX_PASSES)
-    model = learner.setWeightCol("weight").fit(vectors)
-    if model.summary.totalIterations >= MAX_PASSES:
-        raise NotConverged(f"The loss was still falling after {MAX_PASSES} passes")
-    return model.coefficients.toArray(), model.intercept

@@ -4,22 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.roster import Roster
-from matchlake.schemas import TEAMS
-
-# SQL for 1 if a `pick` is radiant's and -1 if it is dire's.
-PICK_SIGN = "(1 - 2 * (pick & 1))"
 
 
 def regular_matches(matches: DataFrame, roster: Roster) -> DataFrame:
     """The decided matches between two teams of five that together list ten different heroes of the roster."""
     return matches.where(F.col("radiant_win").isNotNull() & roster.fields_ten())
-
-
-def with_picks(matches: DataFrame, roster: Roster) -> DataFrame:
-    """Add the ascending `picks`: for each listed hero that plays on just one side, twice its position, plus 1 for dire."""
-    sides = [
-        f"transform(array_except(coalesce({own}, array()), coalesce({other}, array())),"
-        f" id -> 2 * {roster.position('id')} + {side})"
-        for side, (own, other) in enumerate((TEAMS, TEAMS[::-1]))
-    ]
-    return matches.withColumn("picks", F.expr(f"sort_array(array_compact(concat({', '.join(sides)})))"))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.teams import TEAM_SIZE
-from matchlake.learning.logistic import fit_logistic
 from matchlake.learning.outcomes import Block, example_blocks, fit_outcomes, teammate_cells
-from matchlake.learning.team_scores import PICK_SIGN, regular_matches, with_picks
+from matchlake.learning.team_scores import regular_matches
 from matchlake.operators.partitioning import spread
 from matchlake.operators.roster import Roster
 from matchlake.operators.tallies import hero_tally, pair_tally
@@ -29,12 +28,11 @@ def hero_strength_ratings(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     """The factor by which each hero, and the radiant side itself, multiplies the odds of winning."""
     roster = Roster.listed(heroes)
     regular = _contested(regular_matches(matches, roster))
-    features = "transform(picks, pick -> pick >> 1) AS indices", f"transform(picks, pick -> {PICK_SIGN}) AS values"
-    examples = with_picks(regular, roster).selectExpr("radiant_win", *features)
-    strengths, side = fit_logistic(examples, len(roster), STRENGTH_PENALTY)
+    examples, penalties = example_blocks(regular, roster), np.full(len(roster), STRENGTH_PENALTY)
+    # What all strengths have in common changes no match, so the search leaves it aside and it is removed afterwards.
+    strengths, side = fit_outcomes(examples, roster, Block.sides, penalties, penalized=lambda own: own - own.mean())
     fitted = matches.sparkSession.createDataFrame(pa.table({"hero_id": roster.ids, "strength": strengths}))
     played = stage(fitted.join(hero_tally(regular), "hero_id"))
-    # What all strengths have in common changes no match, so the search is slow to remove it.
     centred = F.col("strength") - (played.agg(F.avg("strength")).first()[0] or 0)
     factors = F.exp(centred).alias("odds_factor"), F.exp(F.lit(side)).alias("side_factor")
     return played.select("hero_id", F.col("total").alias("matches"), *factors)

@@ -1,9 +1,9 @@
-"""More matches must not make the fit of the pair effects take more passes."""
+"""More matches must not make the fit of the pair effects, or of the strengths, take more passes."""
 
 from unittest import mock
 
 from matchlake.learning import outcomes
-from matchlake.plans.models.ratings import adjusted_pair_effects
+from matchlake.plans.models.ratings import adjusted_pair_effects, hero_strength_ratings
 from tests.league import HEROES, league_matches
 from tests.support import frame
 
@@ -14,3 +14,10 @@ def test_a_long_history_takes_few_passes(spark):
     with mock.patch.object(outcomes, "_summed", wraps=outcomes._summed) as passes:
         assert adjusted_pair_effects(matches, frame(spark, "heroes", HEROES)).count()
     assert 0 < passes.call_count < 80
+
+
+def test_strengths_are_fitted_from_under_twenty_bytes_a_match(spark):
+    matches = frame(spark, "public_matches", league_matches(range(500))).coalesce(1)
+    with mock.patch.object(outcomes, "_summed", wraps=outcomes._summed) as passes:
+        assert hero_strength_ratings(matches, frame(spark, "heroes", HEROES)).count() == len(HEROES)
+    assert sum(len(part) for block in passes.call_args.args[0].collect() for part in block) < 20 * 500
