@@ -1,5 +1,7 @@
 """Styles of team and roles of hero, learned from who is picked with whom and never from outcomes."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -21,6 +23,9 @@ from matchlake.store.table import publish
 # Added to both the observed and the expected meetings of two heroes, so that rare ones stay near "as expected".
 SMOOTHING = 5.0
 
+# K-means keeps its vectors, which are many times larger than the stored lineups. A task gets about so many at most.
+TASK_LINEUPS = 500_000
+
 
 def lineup_vectors(lineups: DataFrame) -> DataFrame:
     """Add `features`, a sparse 0-1 vector in which every id that occurs has a dimension of its own."""
@@ -32,10 +37,11 @@ def lineup_vectors(lineups: DataFrame) -> DataFrame:
 def team_archetypes(matches: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """Each lineup's record and `archetype`, by k-means on its 0-1 vector of heroes, weighted by its teams."""
     lineups = stage(lineup_tally(matches))
-    if lineups.isEmpty():
+    if not (count := lineups.count()):
         return lineups.withColumn("archetype", F.lit(0))
-    vectors = lineup_vectors(lineups)
-    model = KMeans(k=k, seed=seed, weightCol="teams", predictionCol="archetype", maxIter=15, tol=0.01).fit(vectors)
+    vectors, tasks = lineup_vectors(lineups), math.ceil(count / TASK_LINEUPS)
+    dealt = vectors.repartition(tasks, "lineup") if tasks > lineups.rdd.getNumPartitions() else vectors
+    model = KMeans(k=k, seed=seed, weightCol="teams", predictionCol="archetype", maxIter=15, tol=0.01).fit(dealt)
     return stage(model.transform(vectors).drop("features"))
 
 
