@@ -5,6 +5,7 @@ each pass derives the features anew. Every task sums the loss and its gradient o
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from matchlake.learning.descent import minimize
 from matchlake.learning.logistic import chance
-from matchlake.operators.chunks import among_first, chunks, places_by_value, sorted_distinct
+from matchlake.operators.chunks import among_first, chunks, gathered, places_by_value, sorted_distinct
+from matchlake.operators.partitioning import core_count
 from matchlake.operators.roster import Roster
 from matchlake.schemas import TEAMS
 from matchlake.scratch import stage
@@ -25,8 +27,12 @@ from matchlake.session import tuned
 # The search ends when the gradient, or the gain of many passes, is this share of the mean loss.
 TOLERANCE = 1e-9
 # A block has at most so many meetings of two heroes, so that its features stay in the processor's cache.
-BLOCK_MEETINGS = 250_000
-FILE_BLOCKS = 400
+BLOCK_MEETINGS = 1_000_000
+# Every block costs time in every pass, so rare team sizes are gathered from so many matches into one.
+GATHERED_MATCHES = 1_000_000
+# From this many matches on, a block is worked through one row of cells at a time, which needs no large copies.
+LONG_BLOCK = 1000
+ROW_GROUP_BYTES = 4 << 20
 # The sums of more tasks than this are first combined on the executors.
 DIRECT_TASKS = 32
 
@@ -49,38 +55,52 @@ class Block:
 Terms = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray | int]]]
 
 
-def teammate_cells(team: np.ndarray, width: int) -> np.ndarray:
-    """For each pair in a team, its cell above the diagonal of a hero-by-hero matrix."""
-    lower, higher = np.triu_indices(len(team), 1)
-    return (team * width)[lower] + team[higher]
+def teammate_cells(team: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each pair in a team, its cell above the diagonal of a hero-by-hero matrix, in one part per higher hero."""
+    starts = team * width
+    return (starts[:higher] + team[higher] for higher in range(1, len(team)))
 
 
-def _packed(matches: pa.Table, roster: Roster) -> pa.RecordBatch:
-    """A row of bytes per block. Unlisted ids, and heroes that play on both sides, are left out."""
+def _blocks(matches: pa.Table, roster: Roster) -> Iterator[Block]:
+    """A block per pair of team sizes. Unlisted ids, and heroes that play on both sides, are left out."""
     listed = enumerate(roster.picks(matches[team]) for team in TEAMS)
     codes = sorted_distinct(np.concatenate([rows << 32 | heroes << 1 | side for side, (rows, heroes) in listed]))
     codes = codes[among_first(codes >> 1) & among_first(codes[::-1] >> 1)[::-1]]
     sides = [codes[codes & 1 == side] for side in range(2)]
     heroes = [(own.astype(np.uint32) >> 1).astype(np.min_scalar_type(len(roster))) for own in sides]
     sizes = np.array([np.bincount(own >> 32, minlength=len(matches)) for own in sides])
-    starts, blocks = sizes.cumsum(axis=1) - sizes, []
+    starts = sizes.cumsum(axis=1) - sizes
     tiers, outcomes = matches["tier"].to_numpy(), matches["radiant_win"].to_numpy()
     for _, alike in places_by_value(sizes[0] * (sizes.max() + 1) + sizes[1]):
         shape = sizes[:, alike[0]]
-        length = max(BLOCK_MEETINGS // max(shape.sum(), 10) ** 2, 1)
-        for rows in np.split(alike, range(length, len(alike), length)):
-            teams = [heroes[side][starts[side, rows] + np.arange(shape[side])[:, None]] for side in range(2)]
-            blocks.append([array.tobytes() for array in (*teams, tiers[rows], outcomes[rows])])
-    return pa.record_batch(list(map(pa.array, zip(*blocks))), ["radiant", "dire", "tier", "radiant_win"])
+        teams = [heroes[side][starts[side, alike] + np.arange(shape[side])[:, None]] for side in range(2)]
+        yield Block(*teams, tiers[alike], outcomes[alike])
+
+
+def _packed(batches: Iterable[pa.RecordBatch], roster: Roster) -> Iterator[pa.RecordBatch]:
+    """A row of bytes per block, after joining the short blocks and cutting the long ones."""
+    blocks = (block for chunk in chunks(batches) for block in _blocks(chunk, roster))
+    for held in gathered(blocks, GATHERED_MATCHES, lambda block: len(block.tier)):
+        by_shape, rows = defaultdict(list), []
+        for block in held:
+            arrays = block.radiant, block.dire, block.tier, block.radiant_win
+            by_shape[len(block.radiant), len(block.dire)].append(arrays)
+        for shape, alike in by_shape.items():
+            arrays = [np.concatenate(parts, axis=-1) for parts in zip(*alike)]
+            length = max(BLOCK_MEETINGS // max(sum(shape), 10) ** 2, 1)
+            for start in range(0, len(arrays[-1]), length):
+                rows.append([array[..., start : start + length].tobytes() for array in arrays])
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["radiant", "dire", "tier", "radiant_win"])
 
 
 def example_blocks(decided: DataFrame, roster: Roster, tier: Column | None = None) -> RDD:
     """Compute the matches once, in the form that `fit_outcomes` reads. A `tier` must not be null."""
     rows = decided.select("radiant_win", *TEAMS, (F.lit(0) if tier is None else tier).cast("double").alias("tier"))
     schema = "radiant binary, dire binary, tier binary, radiant_win binary"
-    packed = rows.mapInArrow(lambda batches: (_packed(chunk, roster) for chunk in chunks(batches)), schema)
-    with tuned(decided.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(FILE_BLOCKS)}):
-        return stage(packed).rdd
+    packed = rows.mapInArrow(lambda batches: _packed(batches, roster), schema)
+    # Every pass waits for its slowest task, so each core gets an equal file, which can be split at many places.
+    with tuned(decided.sparkSession, {"parquet.block.size": str(ROW_GROUP_BYTES)}):
+        return stage(packed.repartition(core_count(packed))).rdd
 
 
 def _summed(examples: RDD, roster: Roster, size: int, add: Callable[[Block, np.ndarray], None]) -> np.ndarray:
@@ -99,8 +119,23 @@ def _summed(examples: RDD, roster: Roster, size: int, add: Callable[[Block, np.n
     return examples.mapPartitions(task_sums).treeReduce(np.add, max(math.ceil(math.log(tasks, DIRECT_TASKS)), 1))
 
 
+def _column_sums(by_cell: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    # All cells lie within the array, and "clip" is far quicker than checking that.
+    if indices.shape[1] < LONG_BLOCK or not len(indices):
+        return by_cell.take(indices, mode="clip").sum(axis=0)
+    total = by_cell.take(indices[0], mode="clip")
+    for row in indices[1:]:
+        total += by_cell.take(row, mode="clip")
+    return total
+
+
 def _scatter(sums: np.ndarray, indices: np.ndarray, amounts: np.ndarray | int) -> None:
-    np.add.at(sums, indices.ravel(), np.broadcast_to(np.asarray(amounts, float), indices.shape).ravel())
+    amounts = np.asarray(amounts, float)
+    if indices.shape[1] < LONG_BLOCK:
+        np.add.at(sums, indices.ravel(), np.full(indices.shape, amounts).ravel())
+    else:
+        for row in indices:
+            np.add.at(sums, row, amounts)
 
 
 def fit_outcomes(
@@ -144,10 +179,12 @@ def fit_outcomes(
         by_cell = signs * weights[owners]
 
         def add_loss(block: Block, sums: np.ndarray) -> None:
-            parts = list(terms(block))
-            margins = bias + sum(by_cell.take(indices).sum(axis=0) * values for indices, values in parts)
+            # Deriving the cells twice is quicker than holding them, which would overflow the processor's cache.
+            margins = np.full(len(block.tier), bias)
+            for indices, values in terms(block):
+                margins += _column_sums(by_cell, indices) * values
             misses = chance(margins) - block.radiant_win
-            for indices, values in parts:
+            for indices, values in terms(block):
                 _scatter(sums, indices, misses * values)
             losses = np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - margins * block.radiant_win
             sums[-2:] += misses.sum(), losses.sum()

@@ -1,5 +1,7 @@
 """What each hero, and each pair, adds to the odds of winning once the rest of the match is allowed for."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +59,8 @@ def adjusted_pair_effects(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     roster = Roster.for_matrices(heroes)
     regular, width = _contested(regular_matches(matches, roster)), len(roster)
 
-    def terms(block: Block) -> list[tuple[np.ndarray, int]]:
-        return [(teammate_cells(team, width), sign) for team, sign in block.sides()]
+    def terms(block: Block) -> Iterator[tuple[np.ndarray, int]]:
+        return ((cells, sign) for team, sign in block.sides() for cells in teammate_cells(team, width))
 
     def pairs_own(joint: np.ndarray) -> np.ndarray:
         return np.triu(_smallest_split(joint.reshape(width, width)), 1).ravel()

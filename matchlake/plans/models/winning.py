@@ -40,7 +40,7 @@ def _terms(count: int, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray |
     tier, and a matrix of radiant against dire heroes.
     """
     for team, sign in block.sides():
-        yield teammate_cells(team, count), sign
+        yield from ((cells, sign) for cells in teammate_cells(team, count))
         yield count * count + team, sign
         yield (count + 1) * count + team, sign * block.tier
     for hero in block.radiant:
