@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.tallies import pair_tally
+from matchlake.functions.rates import sums
+from matchlake.operators.tallies import hero_tally, pair_tally
 from matchlake.plans.reports.heroes import hero_match_count, hero_win_rate
 from matchlake.plans.reports.synergy import pair_synergy
 from matchlake.plans.sync.corrections import update_pair_counts
 from matchlake.plans.sync.retention import MAX_AGE, archive_old_matches
 from matchlake.plans.sync.routine import publish_reports
+from matchlake.scratch import stage
 from matchlake.store.match_store import MatchStore
 
 
@@ -32,13 +34,19 @@ def _findings(store: MatchStore) -> Iterator[tuple[str, DataFrame]]:
     copies = history.read().groupBy("match_id").count()
     yield "keys", copies.selectExpr("count(match_id)", "count_if(match_id IS NULL OR count > 1)")
     yield "archive_size", history.archived().selectExpr("count(*)", f"abs(count(*) - {history.archived_count})")
-    yield "archived_counts", _compared(history.archived_pair_counts(), pair_tally(history.archived(), with_solo=True))
-    yield "live_counts", _compared(update_pair_counts(store).read(), pair_tally(store.matches.read(), with_solo=True))
+    archived, live = (stage(pair_tally(own, with_solo=True)) for own in (history.archived(), store.matches.read()))
+    yield "archived_counts", _compared(history.archived_pair_counts(), archived)
+    yield "live_counts", _compared(update_pair_counts(store).read(), live)
     if (reports := store.reports()).exists:
-        published, tables = reports.members(), store.as_published()
-        yield "hero_match_count", _compared(published["hero_match_count"], hero_match_count(*tables))
-        yield "hero_win_rate", _compared(published["hero_win_rate"], hero_win_rate(*tables))
-        yield "pair_synergy", _compared(published["pair_synergy"], pair_synergy(*tables, reports.notes["min_total"]))
+        published, (matches, heroes) = reports.members(), store.as_published()
+        singles, pairs = stage(hero_tally(matches)), None
+        # Reports on an earlier version describe other matches than those just recounted.
+        if reports.notes["matches_version"] == history.version:
+            pairs = archived.union(live).groupBy("id1", "id2").agg(*sums("wins", "total"))
+        synergy = pair_synergy(matches, heroes, reports.notes["min_total"], pairs)
+        yield "hero_match_count", _compared(published["hero_match_count"], hero_match_count(matches, heroes, singles))
+        yield "hero_win_rate", _compared(published["hero_win_rate"], hero_win_rate(matches, heroes, singles))
+        yield "pair_synergy", _compared(published["pair_synergy"], synergy)
 
 
 def audit_store(store: MatchStore) -> DataFrame:
